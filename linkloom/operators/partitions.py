@@ -1,0 +1,42 @@
+"""How large a table is, and how many tasks should share it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_WORTH_A_SHUFFLE = 512 << 10
+_SPLIT_BYTES = 32 << 20
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle width, but at least one task for each core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(configured), spark.sparkContext.defaultParallelism)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the tables that ``rows`` is computed from; huge if one is unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within the session's broadcast limit."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimate <= settings.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share ``rows`` among all tasks ahead of a step that costs far more than their size suggests.
+
+    Adaptive execution merges partitions by their bytes, which starves a step that multiplies rows.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def spread_if_few_splits(rows: DataFrame) -> DataFrame:
+    """Spread a table that is worth parsing in parallel but too small to give each core a split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_starved = _WORTH_A_SHUFFLE < input_bytes(rows) < cores * _SPLIT_BYTES
+    return rows.repartition(cores, rows.columns[0]) if is_starved else rows

@@ -1,0 +1,118 @@
+"""Order within groups, without ever sorting a very large group in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linkloom.operators.partitions import task_count
+from linkloom.operators.skew import HotKeys
+from linkloom.storage.scratch import materialize
+
+
+def top_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in ``pos``.
+
+    Each partition is cut to ``k`` rows per group before the groups are brought together. Spark
+    does that by itself up to a configured ``k``; beyond it the first cut is spelled out.
+    """
+
+    def first_k(candidates: DataFrame, *group: str) -> DataFrame:
+        pos = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("pos", pos).where(F.col("pos") <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_k(rows.withColumn("_part", F.spark_partition_id()), key, "_part")
+    return first_k(rows, key).drop("_part")
+
+
+def top_overall(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The ``k`` rows with the lowest values of ``order``, numbered from 1 in ``pos``."""
+    entry = F.struct(F.struct(*order).alias("rank"), F.struct(*rows.columns).alias("row"))
+    best = rows.orderBy(*order).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("best"))
+    return best.select(F.posexplode("best.row")).selectExpr("pos + 1 AS pos", "col.*")
+
+
+def number_rows(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    *,
+    previous: str | None = None,
+    weight: str | None = None,
+) -> DataFrame:
+    """Number all rows of each non-null ``key`` by the ascending ``order``, which has no ties.
+
+    Adds ``pos``, from 1, and ``group_size``. Naming a column as ``previous`` adds ``previous``,
+    its value in the row before. Naming one as ``weight`` adds ``weight_before``, its sum over the
+    earlier rows, and ``group_weight``, its sum over the group.
+
+    A hot group is cut into consecutive slices that are numbered in parallel. One summary row per
+    slice then tells each slice what came before it.
+    """
+    marked = rows.withColumns(
+        {
+            "_weight": F.col(weight) if weight else F.lit(1),
+            "_carried": F.col(previous) if previous else F.lit(0),
+        }
+    )
+    hot = HotKeys(rows, key)
+    if hot.salts:
+        marked = materialize(marked)
+        numbered = _number(marked.where(~hot.is_hot()), [key], order).unionByName(
+            _number_in_slices(marked.where(hot.is_hot()), key, order)
+        )
+    else:
+        numbered = _number(marked, [key], order)
+    added = ["pos", "group_size"]
+    added += ["previous"] if previous else []
+    added += ["weight_before", "group_weight"] if weight else []
+    return numbered.select(*rows.columns, *added)
+
+
+def _number(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "pos": F.row_number().over(ordered).cast("long"),
+            "group_size": F.count("*").over(whole),
+            "previous": F.lag("_carried").over(ordered),
+            "weight_before": F.sum("_weight").over(so_far) - F.col("_weight"),
+            "group_weight": F.sum("_weight").over(whole),
+        }
+    )
+
+
+def _number_in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    # Range boundaries come from a sample, so the slices are stored before they are read twice.
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), key, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    summaries = sliced.groupBy(key, "_slice").agg(
+        F.count("*").alias("size"),
+        F.sum("_weight").alias("weight"),
+        F.max_by("_carried", F.struct(*order)).alias("last"),
+    )
+    slices = Window.partitionBy(key).orderBy("_slice")
+    group = Window.partitionBy(key)
+    context = summaries.select(
+        key,
+        "_slice",
+        (F.sum("size").over(slices) - F.col("size")).alias("_rows_before"),
+        (F.sum("weight").over(slices) - F.col("weight")).alias("_weight_before"),
+        F.lag("last").over(slices).alias("_last_before"),
+        F.sum("size").over(group).alias("group_size"),
+        F.sum("weight").over(group).alias("group_weight"),
+    )
+    local = _number(sliced, [key, "_slice"], order).drop("group_size", "group_weight")
+    return local.join(context, [key, "_slice"]).select(
+        *rows.columns,
+        F.expr("pos + _rows_before AS pos"),
+        "group_size",
+        F.expr("if(pos = 1, _last_before, previous) AS previous"),
+        F.expr("weight_before + _weight_before AS weight_before"),
+        "group_weight",
+    )

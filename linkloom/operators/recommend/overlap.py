@@ -1,0 +1,162 @@
+"""Articles that share editors, and editors that share articles. Both searches are exact."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.operators.editors import MAX_PAGES
+from linkloom.operators.partitions import spread
+from linkloom.operators.ranking import top_per_group
+from linkloom.operators.skew import HotKeys, skew_join
+from linkloom.storage.scratch import materialize
+
+# A page with more editors than this is counted by several tasks.
+_EDITORS_PER_TASK = 20_000
+# Editors with one and the same page set are matched up in blocks of about this many.
+_COPIES_PER_BLOCK = 500
+_ROUNDING_SLACK = 1e-9
+
+
+def coedited_articles(
+    interactions: DataFrame,
+    top: int = 10,
+    min_shared: int = 2,
+    max_pages: int = MAX_PAGES,
+    editors_per_task: int = _EDITORS_PER_TASK,
+) -> DataFrame:
+    """``(page_id, pos, other_id, n_shared, jaccard)``: the pages that share most editors with each.
+
+    Editors of more than ``max_pages`` pages are presumed bots and count nowhere.
+
+    No table of page pairs is built. A page's task receives its editors' lists, tallies them and
+    passes on only the best partners. The few pages with too many editors for one task are tallied
+    where their editors' lists already are, and those partial tallies are added up.
+    """
+    pairs = materialize(_with_pages_between(interactions, 1, max_pages))
+    pages = materialize(
+        pairs.groupBy("page_id").agg(F.count("*").alias("n_editors")).where(F.col("n_editors") >= min_shared)
+    )
+    is_crowded = F.col("n_editors") > editors_per_task
+    lists = materialize(
+        skew_join(pairs, pages, "page_id")
+        .groupBy("user_id")
+        .agg(
+            F.sort_array(F.collect_list("page_id")).alias("pages"),
+            F.sort_array(F.collect_list(F.when(is_crowded, F.col("page_id")))).alias("crowded"),
+        )
+        .groupBy("pages", "crowded")
+        .agg(F.count("*").alias("copies"))
+    )
+
+    def best_partners(received: DataFrame) -> DataFrame:
+        tallies = (
+            received.select("page_id", "copies", F.explode("pages").alias("other_id"))
+            .where("other_id != page_id")
+            .groupBy("page_id", "other_id")
+            .agg(F.sum("copies").alias("n_shared"))
+            .where(F.col("n_shared") >= min_shared)
+        )
+        return top_per_group(tallies, "page_id", [F.desc("n_shared"), "other_id"], top)
+
+    ordinary = lists.withColumn("page_id", F.explode(F.array_except("pages", "crowded")))
+    partners = best_partners(spread(ordinary, "page_id")).union(
+        best_partners(lists.withColumn("page_id", F.explode("crowded")))
+    )
+    others = HotKeys(pairs.selectExpr("page_id AS other_id"), "other_id")
+    return others.join(partners.join(pages, "page_id"), pages.toDF("other_id", "n_other")).selectExpr(
+        "page_id",
+        "pos",
+        "other_id",
+        "n_shared",
+        "n_shared / (n_editors + n_other - n_shared) AS jaccard",
+    )
+
+
+def similar_editors(
+    interactions: DataFrame,
+    min_jaccard: float = 0.5,
+    min_pages: int = 10,
+    max_pages: int = MAX_PAGES,
+) -> DataFrame:
+    """``(user_a, user_b, jaccard)`` for all editors whose page sets overlap by ``min_jaccard``.
+
+    Two sets can only be that similar if they share one of their rarest pages, so sets are matched
+    on those alone and popular pages never bring editors together. Every match is then checked on
+    the whole sets. Identical sets are searched once and expanded to their editors at the end.
+    """
+    if not 0 < min_jaccard <= 1:
+        raise ValueError("min_jaccard must be above 0 and at most 1")
+    pairs = materialize(_with_pages_between(interactions, min_pages, max_pages))
+    editors = materialize(
+        skew_join(pairs, pairs.groupBy("page_id").count(), "page_id")
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(count, page_id))).page_id AS pages"))
+    )
+    sets = materialize(
+        editors.groupBy("pages").agg(F.min("user_id").alias("set"), F.count("*").alias("copies"))
+    )
+
+    matches = _sharing_a_rare_page(sets, min_jaccard)
+    for side in "ab":
+        matches = skew_join(matches, _suffixed(sets, side), f"set_{side}")
+    similar = (
+        matches.withColumn("shared", F.size(F.array_intersect("pages_a", "pages_b")))
+        .withColumn("jaccard", F.expr("shared / (size(pages_a) + size(pages_b) - shared)"))
+        .where(F.col("jaccard") >= min_jaccard)
+        .select("set_a", "copies_a", "set_b", "copies_b", "jaccard")
+        .union(sets.where("copies > 1").selectExpr("set", "copies", "set", "copies", "1D"))
+    )
+
+    members = skew_join(editors, sets, "pages").select(
+        "set",
+        F.pmod(F.xxhash64("user_id"), _n_blocks("copies")).alias("block"),
+        F.col("user_id").alias("user"),
+    )
+    for side in "ab":
+        blocks = F.explode(F.sequence(F.lit(0), _n_blocks(f"copies_{side}") - 1))
+        similar = similar.withColumn(f"block_{side}", blocks).join(
+            _suffixed(members, side), [f"set_{side}", f"block_{side}"]
+        )
+    return similar.where("set_a != set_b OR user_a < user_b").selectExpr(
+        "least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b", "jaccard"
+    )
+
+
+def _sharing_a_rare_page(sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """``(set_a, set_b)``, the smaller first, for all sets that could reach ``min_jaccard``.
+
+    With pages ordered from rare to popular, the first page that two such sets share must leave
+    enough pages after it, in both, for the overlap that they need.
+    """
+    needed_per_page = min_jaccard / (1 + min_jaccard) - _ROUNDING_SLACK
+
+    def rare_pages(side: str, smallest_overlap: float) -> DataFrame:
+        places = sets.selectExpr("set", "size(pages) AS size", "posexplode(pages) AS (index, page)")
+        rest = places.selectExpr("set", "size", "page", "size - index AS rest")
+        return _suffixed(rest.where(F.col("rest") >= F.col("size") * smallest_overlap), side)
+
+    smaller = rare_pages("a", 2 * needed_per_page).withColumnRenamed("page_a", "page_b")
+    larger = rare_pages("b", min_jaccard - _ROUNDING_SLACK)
+    needed = (F.col("size_a") + F.col("size_b")) * needed_per_page
+    return (
+        skew_join(larger, smaller, "page_b")
+        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
+        .where(F.least("rest_a", "rest_b") >= needed)
+        .select("set_a", "set_b")
+        .distinct()
+    )
+
+
+def _with_pages_between(interactions: DataFrame, fewest: int, most: int) -> DataFrame:
+    pairs = materialize(interactions.select("user_id", "page_id"))
+    outside = pairs.groupBy("user_id").count().where(~F.col("count").between(fewest, most))
+    return skew_join(pairs, outside.select("user_id"), "user_id", "left_anti")
+
+
+def _n_blocks(copies: str) -> Column:
+    return F.ceil(F.col(copies) / _COPIES_PER_BLOCK)
+
+
+def _suffixed(rows: DataFrame, side: str) -> DataFrame:
+    return rows.toDF(*(f"{name}_{side}" for name in rows.columns))

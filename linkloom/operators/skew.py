@@ -1,0 +1,104 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Wiki data is full of such keys: the title that everything links to, the bot that edits every
+page, the giant component. Aggregates cope by combining rows before the shuffle, but a shuffled
+join sends all rows of a key to one task. Adaptive execution splits only some plan shapes, so
+large joins look for hot keys first and salt exactly those.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.functions.draws import DEFAULT_SEED
+from linkloom.operators.literals import small_table
+from linkloom.operators.partitions import input_bytes, is_broadcastable, task_count
+
+# Input below this many bytes is one task's worth in total, so no key in it can overload a task.
+MIN_BYTES_SETTING = "spark.linkloom.skew.minInputBytes"
+_DEFAULT_MIN_BYTES = 64 << 20
+
+_SAMPLE_BYTES_PER_TASK = 1 << 20
+_MIN_SAMPLE = 0.001
+
+
+class HotKeys:
+    """The values of ``keys`` that hold more than one task's share of ``rows``.
+
+    Fewer keys than tasks can do so, which bounds what is collected and broadcast. They are
+    estimated from a sample on first use. The estimate only steers where rows go, never a result,
+    so one instance can serve every table with a similar key distribution.
+    """
+
+    def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
+        self._rows = rows
+        self._keys = [keys] if isinstance(keys, str) else list(keys)
+
+    @cached_property
+    def salts(self) -> dict[int, int]:
+        """For the hash of each hot key, the number of tasks to spread it over."""
+        if self._is_small:
+            return {}
+        tasks = task_count(self._rows.sparkSession)
+        fraction = min(1.0, max(_MIN_SAMPLE, tasks * _SAMPLE_BYTES_PER_TASK / self._size))
+        sample = self._rows.select(self._hash().alias("key")).sample(fraction, DEFAULT_SEED)
+        largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(tasks + 1)
+        counts = dict(largest.collect())
+        fair_share = counts.pop(None, 0) / tasks
+        return {key: math.ceil(2 * n / fair_share) for key, n in counts.items() if n > fair_share}
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return self._hash().isin(list(self.salts))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to ``lookup``, spreading hot rows and copying their matches to meet them."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join cannot be salted")
+        if self._is_small or is_broadcastable(lookup) or not self.salts:
+            return rows.join(lookup, self._keys, how)
+
+        key_types = dict(rows.dtypes)
+        lookup = lookup.withColumns({key: F.col(key).cast(key_types[key]) for key in self._keys})
+        # The partition id separates identical copies of a row, and unlike a random number it is
+        # the same when a task is run again.
+        scatter = F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows))
+        left = self._salted(rows, F.pmod(scatter, F.col("_salts")).cast("int"))
+        right = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        return left.join(right, [*self._keys, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _size(self) -> int:
+        return input_bytes(self._rows)
+
+    @cached_property
+    def _is_small(self) -> bool:
+        settings = self._rows.sparkSession.conf
+        return self._size <= int(settings.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES)))
+
+    def _hash(self) -> Column:
+        return F.xxhash64(*self._keys)
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        hot = small_table(rows.sparkSession, list(self.salts.items()), "_hot long, _salts int")
+        return (
+            rows.join(F.broadcast(hot), self._hash() == F.col("_hot"), "left")
+            .fillna({"_salts": 1})
+            .select(*rows.columns, salt.alias("_salt"))
+        )
+
+
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)``, for ``rows`` in which some keys may be very frequent."""
+    return HotKeys(rows, keys).join(rows, lookup, how)
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind in ("bigint", "int", "string", "timestamp")]

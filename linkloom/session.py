@@ -1,0 +1,45 @@
+"""Opening and sharing a Spark session. Only the command line opens one; jobs are given theirs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+# Results do not depend on these settings; they only make the jobs run better.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def open_session(
+    name: str = "linkloom", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Get a session, adding each recommended setting that the cluster has not chosen itself."""
+    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    if master:
+        builder = builder.master(master)
+    spark = builder.getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent steps at the same time, so that one's last tasks do not idle the cluster.
+
+    All steps end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,0 +1,63 @@
+"""Paths on any file system that the Spark session can reach."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    """The path of ``names`` inside ``folder``."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and its path object."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside ``folder`` that match a glob pattern, in order."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
+    system, location = locate(spark, child(literal_folder, pattern))
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    system, location = locate(spark, path)
+    system.create(location, False).close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name on the same file system."""
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def require_inputs(spark: SparkSession, **patterns: str | None) -> None:
+    """Refuse to start unless each named path or glob pattern matches something."""
+    for name, pattern in patterns.items():
+        if not pattern:
+            raise ValueError(f"{name} is required")
+        system, location = locate(spark, pattern)
+        if not system.globStatus(location):
+            raise FileNotFoundError(f"{name}: nothing found at {pattern}")
+
+
+def require_new(spark: SparkSession, **paths: str | None) -> None:
+    """Refuse to start if a named output is not given or exists: jobs never overwrite."""
+    for name, path in paths.items():
+        if not path:
+            raise ValueError(f"{name} is required")
+        if exists(spark, path):
+            raise FileExistsError(f"{name}: {path} already exists")

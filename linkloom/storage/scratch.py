@@ -1,0 +1,97 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A result that is read more than once, or that feeds the next pass of a loop, is written as
+Parquet under ``spark.checkpoint.dir``. That cuts its lineage and survives the loss of any
+executor. It also tells the optimizer the true size, so a side is broadcast only when it has been
+measured to be small.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from linkloom.storage import files
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_RUN_NAME = f"linkloom-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside this run's own scratch folder."""
+    folder = files.child(shared_folder(spark), _RUN_NAME)
+    _run_folders.add(folder)
+    return files.child(folder, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this run made. Results that read them become unusable."""
+    while _run_folders:
+        _remove(spark, _run_folders.pop())
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as a scratch table."""
+    return _write(rows, scratch_path(rows.sparkSession, "table"), {})[0]
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also returning aggregates taken during the same pass."""
+    return _write(rows, scratch_path(rows.sparkSession, "table"), measures)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also returning the number of rows."""
+    table, measured = materialize_measured(rows, n=F.count("*"))
+    return table, measured["n"]
+
+
+class LoopState:
+    """The table that a loop replaces in every pass. Only the newest version takes up space."""
+
+    def __init__(self, rows: DataFrame, **measures: Column):
+        self._measures = measures
+        self._path: str | None = None
+        self.advance(rows)
+
+    def advance(self, rows: DataFrame) -> None:
+        """Make ``rows`` the current state and take its measures."""
+        spark = rows.sparkSession
+        superseded, self._path = self._path, scratch_path(spark, "state")
+        self.rows, self.measured = _write(rows, self._path, self._measures)
+        if superseded:
+            _remove(spark, superseded)
+
+
+def _write(
+    rows: DataFrame, path: str, measures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    if measures:
+        rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    rows.write.parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return table, observation.get if measures else {}
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    system, location = files.locate(spark, own_path)
+    system.delete(location, True)
