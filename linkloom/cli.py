@@ -54,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, job: Callable, is_report: bool = False) -> argparse.ArgumentParser:
-        purpose = inspect.getdoc(job).replace("``", "")
+        purpose = (inspect.getdoc(job) or "").replace("``", "")
         summary = purpose.partition("\n")[0].replace("%", "%%")
         options = commands.add_parser(
             name, help=summary, description=purpose, argument_default=argparse.SUPPRESS

@@ -17,7 +17,15 @@ from linkloom.session import side_by_side
 from linkloom.storage import files
 from linkloom.storage.stages import run_stage
 
-DATASETS = ("edges", "clean_edges", "labels", "sitelinks", "language_pairs", "revisions", "histories")
+DATASETS = (
+    "edges",
+    "clean_edges",
+    "labels",
+    "sitelinks",
+    "language_pairs",
+    "revisions",
+    "histories",
+)
 
 
 def build_dataset(
@@ -58,7 +66,13 @@ def build_dataset(
     def graph() -> None:
         dumps = {"pages": pages, "redirects": redirects, "pagelinks": pagelinks}
         run_stage(spark, build_article_graph, folders["edges"], **dumps)
-        run_stage(spark, clean_edge_list, folders["clean_edges"], edges=folders["edges"], max_rate=max_rate)
+        run_stage(
+            spark,
+            clean_edge_list,
+            folders["clean_edges"],
+            edges=folders["edges"],
+            max_rate=max_rate,
+        )
 
     def labels() -> None:
         run_stage(spark, label_articles, folders["labels"], pages=pages, categories=categories)
@@ -77,7 +91,9 @@ def build_dataset(
         )
 
     def histories() -> None:
-        histories_from_xml(spark, source=history, output=output, min_date=min_date, min_bytes=min_bytes)
+        histories_from_xml(
+            spark, source=history, output=output, min_date=min_date, min_bytes=min_bytes
+        )
 
     side_by_side(spark, [graph, labels, language_pairs, histories])
     written = {name: spark.read.text(folder) for name, folder in folders.items()}

@@ -88,7 +88,9 @@ def editor_statistics(
     """Count the editors in a revision file by their number of articles, to choose limits."""
     files.require_inputs(spark, revisions=revisions)
     rows = read_revision_tsv(spark, revisions).rows
-    return editors.editor_activity_histogram(editors.filter_revisions(rows, min_date, min_bytes, minor))
+    return editors.editor_activity_histogram(
+        editors.filter_revisions(rows, min_date, min_bytes, minor)
+    )
 
 
 def histories_from_xml(
@@ -104,7 +106,12 @@ def histories_from_xml(
     revisions, histories = files.child(output, "revisions"), files.child(output, "histories")
     run_stage(spark, extract_revisions, revisions, source=source)
     run_stage(
-        spark, build_histories, histories, revisions=revisions, min_date=min_date, min_bytes=min_bytes
+        spark,
+        build_histories,
+        histories,
+        revisions=revisions,
+        min_date=min_date,
+        min_bytes=min_bytes,
     )
     return _read_back(spark, histories)
 

@@ -44,7 +44,7 @@ def analyze_graph(spark: SparkSession, *, edges: str) -> DataFrame:
 def clean_edge_list(
     spark: SparkSession, *, edges: str, output: str | None = None, max_rate: int = MAX_OUT_RATE
 ) -> CleanedGraph:
-    """Remove orphans, dead ends and list-like pages; write the other edges if there is an output."""
+    """Remove orphans, dead ends and list-like pages; write what is left, given an output."""
     if output is not None:
         files.require_new(spark, output=output)
     intake = _take_in(spark, edges)

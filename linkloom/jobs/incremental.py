@@ -23,11 +23,13 @@ class StoredHistories:
 
     def __init__(self, spark: SparkSession, path: str, max_pages: int = MAX_PAGES):
         edit = "struct<first_ts: timestamp, page_id: bigint, last_ts: timestamp>"
-        self.table = StoredTable(spark, path, f"user_id bigint, edits array<{edit}>", key=["user_id"])
+        self.table = StoredTable(
+            spark, path, f"user_id bigint, edits array<{edit}>", key=["user_id"]
+        )
         self._max_pages = max_pages
 
     def merge(self, revisions: DataFrame, version: int | None = None) -> None:
-        """Take in filtered revisions. Only the histories of their editors are read and rewritten."""
+        """Take in filtered revisions. Only their editors' histories are read and rewritten."""
         stored = self.table.read(before=version, matching=revisions.select("user_id").distinct())
         edits = materialize(
             revisions.selectExpr("user_id", "ts AS first_ts", "page_id", "ts AS last_ts")
@@ -52,11 +54,15 @@ class StoredHistories:
     def histories(self) -> DataFrame:
         """``(user_id, page_ids, last_ts)``, with the pages in order of first edit."""
         current = self.table.read().where("edits IS NOT NULL")
-        return current.selectExpr("user_id", "edits.page_id AS page_ids", "array_max(edits.last_ts) AS last_ts")
+        return current.selectExpr(
+            "user_id", "edits.page_id AS page_ids", "array_max(edits.last_ts) AS last_ts"
+        )
 
     def changes_since(self, version: int) -> DataFrame:
-        """``(user_id, page_id, pos, first_ts, last_ts, status)``, compared with an older version."""
-        current = self.table.read().select("user_id", F.posexplode("edits")).selectExpr("*", "col.*")
+        """``(user_id, page_id, pos, first_ts, last_ts, status)``, against an older version."""
+        current = (
+            self.table.read().select("user_id", F.posexplode("edits")).selectExpr("*", "col.*")
+        )
         earlier = (
             self.table.read(before=version + 1)
             .select("user_id", F.inline("edits"))
@@ -68,7 +74,12 @@ class StoredHistories:
             .otherwise("unchanged")
         )
         return current.join(earlier, ["user_id", "page_id"], "left").select(
-            "user_id", "page_id", F.expr("pos + 1 AS pos"), "first_ts", "last_ts", status.alias("status")
+            "user_id",
+            "page_id",
+            F.expr("pos + 1 AS pos"),
+            "first_ts",
+            "last_ts",
+            status.alias("status"),
         )
 
 
@@ -76,7 +87,9 @@ class StoredGraph:
     """An article graph as ``(src, dst, n_edges)``, of which a refresh writes only what changed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, "src bigint, dst bigint, n_edges bigint", key=["src", "dst"])
+        self.table = StoredTable(
+            spark, path, "src bigint, dst bigint, n_edges bigint", key=["src", "dst"]
+        )
 
     def load(self, edges: DataFrame) -> None:
         """Make ``edges`` the stored graph."""
@@ -84,10 +97,14 @@ class StoredGraph:
 
     def refresh(self, edges: DataFrame) -> DataFrame:
         """Bring the stored graph up to ``edges`` and return the changes that this took."""
-        changes = materialize(edge_changes(self.table.read(), edges.withColumn("n_edges", F.lit(1))))
+        changes = materialize(
+            edge_changes(self.table.read(), edges.withColumn("n_edges", F.lit(1)))
+        )
         self.apply(changes)
         return changes
 
     def apply(self, changes: DataFrame) -> None:
         """Merge changes in. They state new counts, not differences, so a repeat does no harm."""
-        self.table.write(changes.withColumnRenamed("new_edges", "n_edges"), delete=F.col("n_edges") == 0)
+        self.table.write(
+            changes.withColumnRenamed("new_edges", "n_edges"), delete=F.col("n_edges") == 0
+        )

@@ -74,7 +74,9 @@ def map_editions(
     return LanguageMapping(written, counts)
 
 
-def _explain(titles: DataFrame, right_pages: DataFrame, written: DataFrame, fold: bool) -> DataFrame:
+def _explain(
+    titles: DataFrame, right_pages: DataFrame, written: DataFrame, fold: bool
+) -> DataFrame:
     articles = select_pages(right_pages, is_redirect=False).select("page_id", "title")
     titles = titles.drop("entity_id")
     unmatched = languages.unmatched_titles(titles, right_pages, fold)
@@ -82,6 +84,9 @@ def _explain(titles: DataFrame, right_pages: DataFrame, written: DataFrame, fold
     log_table("right-hand articles", preview(articles))
     log_table("title pairs without a right-hand article", preview(unmatched, 200, fraction=0.1))
     counts = stage_counts(
-        title_pairs=titles, right_articles=articles, unmatched_pairs=unmatched, written_pairs=written
+        title_pairs=titles,
+        right_articles=articles,
+        unmatched_pairs=unmatched,
+        written_pairs=written,
     )
-    return counts.withColumnRenamed("stage", "measure")
+    return log_table("counts", counts.withColumnRenamed("stage", "measure"))

@@ -21,7 +21,9 @@ def staged_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
         columns = "dump_name string, reason string, raw string"
     else:
         columns = ", ".join(f"{column} {field.sql_type}" for column, field in LAYOUTS[name].items())
-    return StoredTable(spark, files.child(folder, name), f"{columns}, wiki string", partition_by=["wiki"])
+    return StoredTable(
+        spark, files.child(folder, name), f"{columns}, wiki string", partition_by=["wiki"]
+    )
 
 
 def stage_dumps(lines: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +39,9 @@ def stage_dumps(lines: DataFrame, folder: str) -> DataFrame:
         own_lines = lines.where(F.col("dump_name") == kind)
         parsed = parse_table(own_lines, LAYOUTS[kind], keep=["wiki", "dump_name"]).staged()
         tables[kind].replace(parsed.rows)
-        return parsed.records.where("reason IS NOT NULL").select("wiki", "dump_name", "reason", "raw")
+        return parsed.records.where("reason IS NOT NULL").select(
+            "wiki", "dump_name", "reason", "raw"
+        )
 
     unknown = split_tuples(lines.where(~F.col("dump_name").isin(*LAYOUTS)), ["wiki", "dump_name"])
     reason = F.when(F.col("literals").isNull(), BAD_LINE).otherwise("unknown_dump")

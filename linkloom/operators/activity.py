@@ -40,7 +40,9 @@ def revision_size_changes(revisions: DataFrame) -> DataFrame:
     A dump only gives the page's size after an edit. Copies of an edit count once.
     """
     edits = revisions.select("page_id", "ts", "bytes", "user_id").dropna(subset=["ts", "bytes"])
-    numbered = number_rows(edits.distinct(), "page_id", ["ts", "bytes", "user_id"], previous="bytes")
+    numbered = number_rows(
+        edits.distinct(), "page_id", ["ts", "bytes", "user_id"], previous="bytes"
+    )
     return numbered.selectExpr(
         "page_id", "pos AS seq", "ts", "user_id", "bytes", "bytes - previous AS size_change"
     )
@@ -67,16 +69,41 @@ def join_spans(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
     return starts.withColumn("session_start", F.max("session_start").over(in_order))
 
 
-def windows_covering(daily: DataFrame, days: int) -> DataFrame:
-    """Repeat each row for every ``window_start`` whose ``days`` days include the row's ``day``."""
-    starts = F.sequence(F.date_sub("day", days - 1), F.col("day"))
-    return daily.withColumn("window_start", F.explode(starts))
+def window_blocks(visits: DataFrame, days: int) -> DataFrame:
+    """Each ``(day, page_id, user_id)`` with a ``block`` of windows and its ``offset`` from there.
 
+    A block is ``days`` consecutive window starts. A day lies in the windows of only two blocks,
+    so this takes two rows per visit however long the windows are.
+    """
+    own_block = f"unix_date(day) - pmod(unix_date(day), {days})"
+    blocks = visits.selectExpr("*", f"explode(array({own_block}, {own_block} - {days})) AS block")
+    return blocks.selectExpr("page_id", "user_id", "block", "unix_date(day) - block AS offset")
 
-def trending_articles(windowed: DataFrame, top: int = 10) -> DataFrame:
-    """``(window_start, pos, page_id, n_editors)``: each window's pages with most editors."""
-    counts = windowed.groupBy("window_start", "page_id").agg(
-        F.count_distinct("user_id").alias("n_editors")
+
+def editors_per_window(blocks: DataFrame, days: int) -> DataFrame:
+    """``(window_start, page_id, n_editors)`` from the output of :func:`window_blocks`.
+
+    An editor is in the windows up to their last visit inside the block, and in those that reach
+    their first visit after it.
+    """
+    editors = blocks.groupBy("page_id", "block", "user_id").agg(
+        F.expr(f"max(if(offset < {days}, offset, NULL)) AS last_inside"),
+        F.expr(f"min(if(offset < {days}, NULL, offset)) AS first_after"),
+    )
+    counts = [
+        F.expr(f"count_if(last_inside >= {start} OR first_after < {start + days})")
+        for start in range(days)
+    ]
+    return (
+        editors.groupBy("page_id", "block")
+        .agg(F.array(*counts).alias("counts"))
+        .selectExpr("page_id", "block", "posexplode(counts) AS (start, n_editors)")
+        .where("n_editors > 0")
+        .selectExpr("date_from_unix_date(block + start) AS window_start", "page_id", "n_editors")
     )
+
+
+def trending_articles(counts: DataFrame, top: int = 10) -> DataFrame:
+    """``(window_start, pos, page_id, n_editors)``: each window's pages with most editors."""
     ranked = top_per_group(counts, "window_start", [F.desc("n_editors"), "page_id"], top)
     return ranked.select("window_start", "pos", "page_id", "n_editors")

@@ -127,13 +127,14 @@ class EditorPages:
         return _activity(self._edits)
 
     def histories(self, max_pages: int, max_repeats: int | None = None) -> DataFrame:
-        """The ordered page lists. With ``max_repeats``, the rules of :func:`unique_histories` apply."""
+        """The ordered page lists. ``max_repeats`` adds the rules of :func:`unique_histories`."""
         editors = self.activity()
         if max_repeats is None:
             dropped = editors.where(F.col("n_pages") > max_pages)
         else:
             n_titles = F.count_distinct("page_title").alias("n_titles")
-            dropped = editors.join(self._revisions.groupBy("user_id").agg(n_titles), "user_id").where(
+            titles = self._revisions.groupBy("user_id").agg(n_titles)
+            dropped = editors.join(titles, "user_id").where(
                 (F.col("n_pages") > max_pages)
                 | (F.col("n_titles") != F.col("n_pages"))
                 | (F.col("n_revisions") - F.col("n_pages") > max_repeats)

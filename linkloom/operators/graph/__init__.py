@@ -1 +1 @@
-"""Algorithms on a directed multigraph, given as ``(src, dst)`` rows. Its vertices are their ends."""
+"""Algorithms on a directed multigraph: ``(src, dst)`` rows whose ends are its vertices."""

@@ -2,65 +2,106 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.draws import seeded_hash
-from linkloom.operators.graph.degrees import both_ways, join_ends, simple_edges, vertices_of
-from linkloom.operators.skew import skew_join
-from linkloom.storage.scratch import LoopState, materialize, materialize_counted
+from linkloom.functions.draws import DEFAULT_SEED, seeded_hash
+from linkloom.operators.graph.chains import follow_chains
+from linkloom.operators.graph.degrees import join_ends, undirected_pairs, vertices_of
+from linkloom.operators.skew import HotKeys, skew_join
+from linkloom.storage.scratch import LoopState, materialize
+
+_POINTERS_PER_PASS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex_id, component_id, component_size)``, ignoring direction.
 
-    In each pass every vertex moves to the first of itself and its neighbours in a fresh random
-    order, and vertices that meet are merged. The graph shrinks by a constant factor on average,
-    so the passes are logarithmic in number and the first one dominates the work.
+    Every vertex points to the first of itself and its neighbours in a random order. In each pass
+    it follows a few such pointers, and vertices that end up together are merged. The graph shrinks
+    by a large factor each time, so there are few passes and the first one dominates the work.
     """
     moves: list[DataFrame] = []
-    remaining, n_remaining = materialize_counted(both_ways(edges))
-    while n_remaining:
-        options = remaining.selectExpr("src AS vertex_id", "explode(array(src, dst)) AS label")
-        first = F.min_by("label", seeded_hash(len(moves), "label")).alias("label")
-        moves.append(materialize(options.groupBy("vertex_id").agg(first)))
-        merged = join_ends(remaining, moves[-1]).selectExpr("src_label AS src", "dst_label AS dst")
-        remaining, n_remaining = materialize_counted(both_ways(merged))
-
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = skew_join(earlier, later.toDF("label", "final"), "label", "left")
-        return joined.selectExpr("vertex_id", "coalesce(final, label) AS label")
-
-    return _describe(edges, [reduce(follow, reversed(moves))] if moves else [])
+    remaining = LoopState(undirected_pairs(edges), n=F.count("*"))
+    while remaining.measured["n"]:
+        pairs = remaining.rows
+        is_first = seeded_hash(DEFAULT_SEED, "src") < seeded_hash(DEFAULT_SEED, "dst")
+        options = pairs.select(
+            F.explode(F.array("src", "dst")).alias("vertex_id"),
+            F.when(is_first, F.col("src")).otherwise(F.col("dst")).alias("label"),
+        )
+        pointers = materialize(options.groupBy("vertex_id").agg(_first_label(DEFAULT_SEED)))
+        moves.append(materialize(reduce(_follow, [pointers] * _POINTERS_PER_PASS)))
+        merged = join_ends(pairs, moves[-1]).selectExpr("src_label AS src", "dst_label AS dst")
+        remaining.advance(undirected_pairs(merged))
+    # Composing from the last pass backwards keeps all joins but the final one small.
+    return _describe(edges, [reduce(_follow, reversed(moves))] if moves else [])
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """``(vertex_id, component_id, component_size)`` for groups whose members all reach each other.
 
+    Long paths mostly consist of passages: vertices with one way in and one way out. A run of them
+    lies on a cycle as a whole or not at all, so its last vertex stands in for it during the search.
+    """
+    edges = materialize(edges.select("src", "dst").distinct())
+    links = edges.where("src != dst")
+    runs = follow_chains(_passages(links))
+    rings = runs.where("is_open").selectExpr("vertex_id", "lowest AS label")
+    stand_ins = runs.selectExpr("vertex_id", "if(is_open, lowest, reached) AS label")
+    shortened = join_ends(links, stand_ins, "left").selectExpr(
+        "coalesce(src_label, src) AS src", "coalesce(dst_label, dst) AS dst"
+    )
+    found = reduce(DataFrame.union, _cycles(shortened.where("src != dst")), rings)
+    passed_on = skew_join(stand_ins, found.toDF("label", "final"), "label")
+    return _describe(edges, [found, passed_on.select("vertex_id", "final")])
+
+
+def _passages(links: DataFrame) -> DataFrame:
+    """The first hop of each passage: to the next passage, or to itself at the end of its run."""
+    passages = materialize(
+        links.selectExpr("stack(2, src, dst, dst, NULL) AS (vertex_id, next)")
+        .groupBy("vertex_id")
+        .agg(F.max("next").alias("next"), F.expr("count(*) = 2 AND count(next) = 1 AS is_passage"))
+        .where("is_passage")
+    )
+    successors = passages.selectExpr("vertex_id AS next", "true AS goes_on")
+    return skew_join(passages, successors, "next", "left").selectExpr(
+        "vertex_id", "if(goes_on, next, vertex_id) AS reached", "goes_on IS true AS is_open"
+    )
+
+
+def _cycles(links: DataFrame) -> Iterator[DataFrame]:
+    """Tables of ``(vertex_id, label)`` that together hold every vertex on a cycle.
+
     Each vertex learns the first vertex, in a random order, that reaches it and the first that it
-    reaches. Where the two are the same, that vertex's component is found. Members of a component
-    always agree on both, so edges between vertices that disagree are dropped, and the pieces that
-    remain are searched again, all at once.
+    reaches. Where the two are the same, its component is found. Members of a component always agree
+    on both, so edges between vertices that disagree are dropped, and the pieces that remain are
+    searched again, all at once.
     """
-    found: list[DataFrame] = []
-    remaining, n_remaining = materialize_counted(simple_edges(edges))
-    while n_remaining:
-        marks = materialize(_first_in_reach(remaining, seed=len(found)))
-        found.append(marks.where("above = below").selectExpr("vertex_id", "above AS label"))
-        undecided = join_ends(remaining, marks.where("above != below")).where(
-            "src_above = dst_above AND src_below = dst_below"
-        )
-        remaining, n_remaining = materialize_counted(_trim(undecided.select("src", "dst")))
-    return _describe(edges, found)
+    remaining = LoopState(links, n=F.count("*"))
+    for seed in count():
+        if not remaining.measured["n"]:
+            return
+        marks = materialize(_first_in_reach(remaining.rows, seed))
+        yield marks.where("above = below").selectExpr("vertex_id", "above AS label")
+        undecided = join_ends(remaining.rows, marks.where("above != below"))
+        agreeing = undecided.where("src_above = dst_above AND src_below = dst_below")
+        remaining.advance(agreeing.select("src", "dst"))
 
 
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop the edges of vertices that lack a way in or out, and so lie on no cycle."""
-    ends = edges.selectExpr("posexplode(array(src, dst)) AS (side, vertex_id)")
-    passable = ends.groupBy("vertex_id").agg(F.expr("min(side) < max(side) AS passable"))
-    return join_ends(edges, passable.where("passable").select("vertex_id"), "left_semi")
+def _first_label(seed: int) -> Column:
+    return F.min_by("label", seeded_hash(seed, "label")).alias("label")
+
+
+def _follow(second: DataFrame, first: DataFrame) -> DataFrame:
+    """One ``(vertex_id, label)`` move after another."""
+    joined = skew_join(first, second.toDF("label", "final"), "label", "left")
+    return joined.selectExpr("vertex_id", "coalesce(final, label) AS label")
 
 
 def _first_in_reach(edges: DataFrame, seed: int) -> DataFrame:
@@ -70,31 +111,26 @@ def _first_in_reach(edges: DataFrame, seed: int) -> DataFrame:
     vertex that its label names, which carries news down a long path in logarithmic time.
     """
     channels = edges.selectExpr(
-        """inline(array(
-            struct(true AS forward, src AS sender, dst AS vertex_id),
-            struct(false AS forward, dst AS sender, src AS vertex_id)))"""
+        "stack(2, true, src, dst, false, dst, src) AS (forward, sender, vertex_id)"
     )
+    hubs = HotKeys(channels, ["forward", "sender"])
 
     def first_offers(offers: DataFrame) -> DataFrame:
-        first = offers.groupBy("forward", "vertex_id").agg(
-            F.min_by("label", seeded_hash(seed, "label")).alias("label"), F.max("held").alias("held")
+        best = offers.groupBy("forward", "vertex_id").agg(
+            _first_label(seed), F.max("held").alias("held")
         )
-        return first.selectExpr("forward", "vertex_id", "label", "label != held AS is_new")
-
-    own = channels.selectExpr("forward", "explode(array(sender, vertex_id)) AS vertex_id")
-    opening = own.selectExpr("*", "vertex_id AS label", "vertex_id AS held").union(
-        channels.selectExpr("forward", "vertex_id", "sender", "NULL")
-    )
-    state = LoopState(first_offers(opening), n_new=F.count_if("is_new"))
-    while state.measured["n_new"]:
-        labels = state.rows
-        shortcuts = labels.selectExpr("forward", "label AS sender", "vertex_id")
-        news = labels.where("is_new").selectExpr("forward", "vertex_id AS sender", "label")
-        heard = skew_join(channels.union(shortcuts), news, ["forward", "sender"])
-        offers = labels.selectExpr("forward", "vertex_id", "label", "label AS held").union(
-            heard.selectExpr("forward", "vertex_id", "label", "NULL")
+        return best.selectExpr("forward", "vertex_id", "label", "NOT label <=> held AS is_new")
+
+    opening = channels.selectExpr("forward", "vertex_id", "sender AS label", "bigint(NULL) AS held")
+    state = LoopState(first_offers(opening), any_new=F.max("is_new"))
+    while state.measured["any_new"]:
+        senders = state.rows.withColumnRenamed("vertex_id", "sender")
+        shortcuts = state.rows.selectExpr("forward", "label AS sender", "vertex_id")
+        heard = hubs.join(channels, senders.where("is_new")).union(
+            skew_join(shortcuts, senders, ["forward", "sender"])
         )
-        state.advance(first_offers(offers))
+        held = state.rows.withColumn("held", F.col("label"))
+        state.advance(first_offers(held.unionByName(heard, allowMissingColumns=True)))
     return state.rows.groupBy("vertex_id").agg(
         F.expr("max(label) FILTER (WHERE forward) AS above"),
         F.expr("max(label) FILTER (WHERE NOT forward) AS below"),

@@ -38,14 +38,18 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("src != dst").select("src", "dst").distinct()
 
 
+def undirected_pairs(edges: DataFrame) -> DataFrame:
+    """Each two different vertices that an edge joins, once, with the lower id as ``src``."""
+    return simple_edges(edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst"))
+
+
 def both_ways(edges: DataFrame) -> DataFrame:
     """The distinct edges without self-loops, each in both directions."""
-    pairs = simple_edges(edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst"))
-    return pairs.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+    return undirected_pairs(edges).selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
 def join_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a vertex table to both ends; its other columns get the prefixes ``src_`` and ``dst_``."""
+    """Join a vertex table to both ends, prefixing its other columns with ``src_`` and ``dst_``."""
     joined = edges
     for end in ("src", "dst"):
         names = [end if name == "vertex_id" else f"{end}_{name}" for name in vertices.columns]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph.degrees import join_ends, simple_edges, vertex_degrees
 from linkloom.operators.graph.hubs import HUB_DEGREE, largest_hubs
+from linkloom.operators.partitions import as_lookup, spread
 from linkloom.operators.skew import HotKeys, skew_join
 from linkloom.storage.scratch import materialize
 
@@ -59,9 +60,7 @@ def _through_hubs(
 def _hub_masks(links: DataFrame, hubs: DataFrame) -> DataFrame:
     """``within_n``: the hubs at most n links before a vertex (``outward``), or after it."""
     channels = links.selectExpr(
-        """inline(array(
-            struct(true AS outward, src AS vertex_id, dst AS next),
-            struct(false AS outward, dst AS vertex_id, src AS next)))"""
+        "stack(2, true, src, dst, false, dst, src) AS (outward, vertex_id, next)"
     )
     senders = HotKeys(channels, ["outward", "vertex_id"])
     names = [f"within_{n}" for n in range(MAX_HOPS + 1)]
@@ -119,9 +118,11 @@ class _End:
         """Take a second step for the origins of ``pairs`` and look its ends up near ``other``."""
         origins = pairs.select(self.origin).distinct()
         reached = self._widen(skew_join(self.near, origins, self.origin, "left_semi"))
+        walks = skew_join(pairs, spread(reached, self.origin, "at"), self.origin)
         return (
-            skew_join(pairs, reached, self.origin)
-            .join(other.near.withColumnRenamed("hops", "rest"), [other.origin, "at"])
+            walks.join(
+                as_lookup(other.near.withColumnRenamed("hops", "rest")), [other.origin, "at"]
+            )
             .selectExpr("user_id", "page_id", "hops + rest AS hops")
         )
 

@@ -28,31 +28,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     counted = materialize(count_edges(edges))
     degrees = materialize(vertex_degrees(counted, "n_edges").select("vertex_id", "out_degree"))
     sources = HotKeys(counted, "src")
-    chances = materialize(
-        sources.join(counted, degrees.withColumnRenamed("vertex_id", "src")).select(
-            "src", "dst", (F.col("n_edges") * damping / F.col("out_degree")).alias("chance")
-        )
+    followed = sources.join(counted, degrees.withColumnRenamed("vertex_id", "src")).select(
+        "src", "dst", (F.col("n_edges") * damping / F.col("out_degree")).alias("chance")
     )
-    starts = degrees.selectExpr("vertex_id", "1D AS visits")
+    # An edge to itself that is never followed keeps a vertex without incoming edges in the result.
+    chances = materialize(followed.union(degrees.selectExpr("vertex_id", "vertex_id", "0D")))
+    starts = degrees.selectExpr("vertex_id AS src", "1D AS visits")
+    target, arrivals = F.expr("dst AS src"), F.expr("1 + sum(visits * chance) AS visits")
 
     def take_steps(visits: DataFrame, n_steps: int) -> DataFrame:
         for _ in range(n_steps):
-            flow = sources.join(chances, visits.selectExpr("vertex_id AS src", "visits"))
-            arrivals = starts.union(flow.selectExpr("dst", "visits * chance"))
-            visits = arrivals.groupBy("vertex_id").agg(F.sum("visits").alias("visits"))
+            # Hashing the vertices' side saves sorting the edges in every step.
+            visits = (
+                sources.join(chances, visits.hint("shuffle_hash")).groupBy(target).agg(arrivals)
+            )
         return visits
 
     state = LoopState(
-        take_steps(starts, _STEPS_PER_PASS - 1).selectExpr("*", "visits AS first", "visits AS gain"),
+        take_steps(starts, _STEPS_PER_PASS - 1).selectExpr(
+            "*", "visits AS first", "visits AS gain"
+        ),
         growth=F.max(F.col("gain") / F.col("first")),
         total=F.sum("visits"),
     )
     while (state.measured["growth"] or 0) > tolerance / (1 + tolerance):
-        earlier = state.rows.selectExpr("vertex_id", "first", "visits AS earlier")
+        earlier = state.rows.selectExpr("src", "first", "visits AS earlier")
         state.advance(
             take_steps(state.rows, _STEPS_PER_PASS)
-            .join(earlier, "vertex_id")
-            .selectExpr("vertex_id", "visits", "first", "visits - earlier AS gain")
+            .join(earlier, "src")
+            .selectExpr("src", "visits", "first", "visits - earlier AS gain")
         )
     score = F.col("visits") / (state.measured["total"] or 1.0)
-    return state.rows.select("vertex_id", score.alias("score"))
+    return state.rows.select(F.col("src").alias("vertex_id"), score.alias("score"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph.degrees import both_ways
 from linkloom.operators.projects import label_lists
 from linkloom.operators.ranking import top_per_group
-from linkloom.operators.skew import HotKeys
+from linkloom.operators.skew import HotKeys, skew_join
 from linkloom.storage.scratch import materialize, materialize_counted
 
 # A page's own label counts as much as this many labelled neighbours.
@@ -37,7 +37,10 @@ def propagate_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
         )
         labelled = reduce(DataFrame.union, (wave.select("page_id") for wave in waves[-2:]))
         winners = top_per_group(
-            tally.join(labelled, "page_id", "left_anti"), "page_id", [F.desc("votes"), "category"], 1
+            tally.join(labelled, "page_id", "left_anti"),
+            "page_id",
+            [F.desc("votes"), "category"],
+            1,
         )
         wave, n_labelled = materialize_counted(
             winners.select("page_id", "category", F.lit(wave_no).alias("round_no"), "votes")
@@ -69,7 +72,9 @@ def predict_projects(articles: DataFrame, edges: DataFrame, labels: DataFrame) -
 
     own = examples.withColumn("weight", F.col("weight") * _OWN_LABEL_WEIGHT)
     model = materialize(_strongest(own.union(pass_to_neighbors(examples)), _PROJECTS_PER_PAGE))
-    predictions = _strongest(pass_to_neighbors(model), 1)
+    wanted = HotKeys(neighbors.selectExpr("dst AS page_id"), "page_id")
+    evidence = wanted.join(pass_to_neighbors(model), articles.select("page_id"), "left_semi")
+    predictions = _strongest(evidence, 1)
     largest = _strongest(examples.withColumn("page_id", F.lit(0)), 1).first()
     return articles.join(predictions, "page_id", "left").select(
         *articles.columns,
@@ -85,10 +90,9 @@ def predict_and_test(
 
     Labels of pages that satisfy ``held_back`` are hidden from the model and only used to mark it.
     """
-    known = materialize(labels.join(articles, "page_id", "left_semi"))
-    others = articles.join(label_lists(known), "page_id", "left").where(
-        held_back | F.col("labels").isNull()
-    )
+    known = materialize(skew_join(labels, articles, "page_id", "left_semi"))
+    with_labels = articles.join(label_lists(known), "page_id", "left")
+    others = materialize(with_labels.where(held_back | F.col("labels").isNull()))
     return predict_projects(others, edges, known.where(~held_back)).selectExpr(
         "page_id",
         "labels IS NOT NULL AS is_test",

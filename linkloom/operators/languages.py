@@ -1,4 +1,4 @@
-"""Articles about the same subject in two language editions, and what can be carried between them."""
+"""Articles on one subject in two language editions, and what can be carried between them."""
 
 from __future__ import annotations
 
@@ -116,7 +116,7 @@ def translate_link_graph(edges: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def transfer_labels(labels: DataFrame, mapping: DataFrame, right_pages: DataFrame) -> DataFrame:
-    """``(page_id, n_counterparts, labels)``: each right-hand article with its counterparts' labels."""
+    """``(page_id, n_counterparts, labels)``: the labels that each right-hand article inherits."""
     inherited = skew_join(mapping, labels.withColumnRenamed("page_id", "left_id"), "left_id")
     counterparts = mapping.groupBy(F.col("right_id").alias("page_id")).count()
     return (
@@ -164,7 +164,9 @@ def site_pair_coverage(sitelinks: DataFrame) -> DataFrame:
     )
     coverage = F.transform(
         editions,
-        lambda link: F.struct(link["key"].alias("site"), (~has_digit(link["value"])).alias("usable")),
+        lambda link: F.struct(
+            link["key"].alias("site"), (~has_digit(link["value"])).alias("usable")
+        ),
     )
     versions = materialize(
         sitelinks.where(F.size("sitelinks") > 1)

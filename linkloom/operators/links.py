@@ -92,7 +92,7 @@ def resolve_links(
 
 
 def edge_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``(src, dst, old_edges, new_edges, action)`` where two ``(src, dst, n_edges)`` tables differ."""
+    """``(src, dst, old_edges, new_edges, action)`` where two tables of edge counts differ."""
     both = old.selectExpr("src", "dst", "n_edges AS old", "0L AS new").unionByName(
         new.selectExpr("src", "dst", "0L AS old", "n_edges AS new")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_WORTH_A_SHUFFLE = 512 << 10
+_WORTH_A_TASK = 512 << 10
 _SPLIT_BYTES = 32 << 20
 
 
@@ -27,16 +27,27 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimate <= settings.autoBroadcastJoinThreshold()
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Mark a table to be broadcast if it is small enough, and to be sorted and merged otherwise.
+
+    Either way the other side of the join is not broadcast. That matters after ``explode``, whose
+    output Spark estimates to be no larger than its input.
+    """
+    return table.hint("broadcast" if is_broadcastable(table) else "merge")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share ``rows`` among all tasks ahead of a step that costs far more than their size suggests.
+    """Share ``rows`` among many tasks ahead of a step that costs far more than their size suggests.
 
     Adaptive execution merges partitions by their bytes, which starves a step that multiplies rows.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    useful = max(input_bytes(rows) // _WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(min(useful, task_count(spark)), *keys)
 
 
 def spread_if_few_splits(rows: DataFrame) -> DataFrame:
     """Spread a table that is worth parsing in parallel but too small to give each core a split."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_starved = _WORTH_A_SHUFFLE < input_bytes(rows) < cores * _SPLIT_BYTES
+    is_starved = _WORTH_A_TASK < input_bytes(rows) < cores * _SPLIT_BYTES
     return rows.repartition(cores, rows.columns[0]) if is_starved else rows

@@ -1,4 +1,4 @@
-"""Editing projects as article labels. A project claims an article by a category on its talk page."""
+"""Editing projects as labels. A project claims an article by a category on its talk page."""
 
 from __future__ import annotations
 
@@ -25,10 +25,11 @@ def project_categories(
 
 def article_projects(pages: DataFrame, category_links: DataFrame, fold: bool = False) -> DataFrame:
     """``(page_id, category)``: the projects on the talk page of each article or redirect."""
-    talk_pages = by_title(select_pages(pages, TALK_NS), "title", "page_id", fold=fold)
-    claims = skew_join(project_categories(category_links), talk_pages, "page_id")
     articles = by_title(select_pages(pages), "title", "page_id", fold=fold)
-    return articles.join(claims.select("title", "category"), "title").select("page_id", "category")
+    talk_pages = by_title(select_pages(pages, TALK_NS), "title", "page_id AS talk_id", fold=fold)
+    claims = project_categories(category_links).withColumnRenamed("page_id", "talk_id")
+    discussed = skew_join(articles, talk_pages, "title")
+    return skew_join(claims, discussed, "talk_id").select("page_id", "category")
 
 
 def label_lists(labels: DataFrame) -> DataFrame:

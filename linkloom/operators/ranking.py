@@ -12,14 +12,16 @@ from linkloom.operators.skew import HotKeys
 from linkloom.storage.scratch import materialize
 
 
-def top_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, key: Column | str, order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``pos``.
 
     Each partition is cut to ``k`` rows per group before the groups are brought together. Spark
     does that by itself up to a configured ``k``; beyond it the first cut is spelled out.
     """
 
-    def first_k(candidates: DataFrame, *group: str) -> DataFrame:
+    def first_k(candidates: DataFrame, *group: Column | str) -> DataFrame:
         pos = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn("pos", pos).where(F.col("pos") <= k)
 

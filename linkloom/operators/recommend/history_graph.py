@@ -29,13 +29,15 @@ def restrict_to_clean_graph(
         .agg(
             F.count("*").alias("n_pages"),
             F.count("kept").alias("n_in_graph"),
-            F.expr("sort_array(collect_list(if(kept, struct(pos, page_id), NULL))).page_id AS page_ids"),
+            F.expr(
+                "sort_array(collect_list(if(kept, struct(pos, page_id), NULL))).page_id AS page_ids"
+            ),
         )
     )
 
 
 def consecutive_edit_links(histories: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(relation, n_steps, n_users, share)``: how an editor's next page is linked with the last."""
+    """``(relation, n_steps, n_users, share)``: how consecutive pages of a history are linked."""
     steps = ordered_pages(histories).where("pos > 1").selectExpr(
         "user_id",
         "least(previous, page_id) AS low",

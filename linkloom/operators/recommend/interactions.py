@@ -25,7 +25,9 @@ class Split(NamedTuple):
     def of(cls, flagged: DataFrame) -> Split:
         """Store pairs that have a ``held_out`` flag, and divide them by it."""
         pairs = materialize(flagged.select("user_id", "page_id", "held_out"))
-        return cls(*(pairs.where(F.col("held_out") == side).drop("held_out") for side in (False, True)))
+        return cls(
+            *(pairs.where(F.col("held_out") == side).drop("held_out") for side in (False, True))
+        )
 
 
 def to_interactions(histories: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.editors import MAX_PAGES
-from linkloom.operators.partitions import spread
+from linkloom.operators.partitions import as_lookup, spread
 from linkloom.operators.ranking import top_per_group
+from linkloom.operators.recommend.kernels import count_partners
 from linkloom.operators.skew import HotKeys, skew_join
-from linkloom.storage.scratch import materialize
+from linkloom.storage.scratch import materialize, materialize_measured
 
-# A page with more editors than this is counted by several tasks.
-_EDITORS_PER_TASK = 20_000
+# About how many list entries a task tallies at a time.
+_BLOCK_WORK = 1_000_000
 # Editors with one and the same page set are matched up in blocks of about this many.
 _COPIES_PER_BLOCK = 500
 _ROUNDING_SLACK = 1e-9
@@ -23,53 +24,55 @@ def coedited_articles(
     top: int = 10,
     min_shared: int = 2,
     max_pages: int = MAX_PAGES,
-    editors_per_task: int = _EDITORS_PER_TASK,
+    block_work: int = _BLOCK_WORK,
 ) -> DataFrame:
     """``(page_id, pos, other_id, n_shared, jaccard)``: the pages that share most editors with each.
 
     Editors of more than ``max_pages`` pages are presumed bots and count nowhere.
 
-    No table of page pairs is built. A page's task receives its editors' lists, tallies them and
-    passes on only the best partners. The few pages with too many editors for one task are tallied
-    where their editors' lists already are, and those partial tallies are added up.
+    No table of page pairs is built. Pages are dealt into blocks whose editors' lists add up to
+    about ``block_work`` entries. A block receives each of those lists once and passes on only its
+    pages' best partners. A page with too many editors for one block is split over several, whose
+    partial counts are added up.
     """
-    pairs = materialize(_with_pages_between(interactions, 1, max_pages))
+    pairs, measured = materialize_measured(
+        _with_list_sizes(interactions, 1, max_pages), work=F.sum("size")
+    )
     pages = materialize(
-        pairs.groupBy("page_id").agg(F.count("*").alias("n_editors")).where(F.col("n_editors") >= min_shared)
+        pairs.groupBy("page_id")
+        .agg(F.count("*").alias("n_editors"), F.ceil(F.sum("size") / block_work).alias("n_parts"))
+        .where(F.col("n_editors") >= min_shared)
+    )
+    n_blocks = (measured["work"] or 0) // block_work + 1
+    # Negative numbers stand for the parts of split pages.
+    block = F.expr(
+        f"""if(n_parts = 1, pmod(xxhash64(page_id), {n_blocks}),
+            -1 - shiftrightunsigned(xxhash64(page_id, pmod(xxhash64(user_id), n_parts)), 1))"""
     )
-    is_crowded = F.col("n_editors") > editors_per_task
-    lists = materialize(
+    deliveries = (
         skew_join(pairs, pages, "page_id")
         .groupBy("user_id")
-        .agg(
-            F.sort_array(F.collect_list("page_id")).alias("pages"),
-            F.sort_array(F.collect_list(F.when(is_crowded, F.col("page_id")))).alias("crowded"),
-        )
-        .groupBy("pages", "crowded")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.collect_list(F.struct("page_id", block.alias("block"))).alias("list"))
+        .selectExpr("list.page_id AS pages", "list.block AS blocks")
+        .withColumn("block", F.explode(F.array_distinct("blocks")))
     )
-
-    def best_partners(received: DataFrame) -> DataFrame:
-        tallies = (
-            received.select("page_id", "copies", F.explode("pages").alias("other_id"))
-            .where("other_id != page_id")
-            .groupBy("page_id", "other_id")
-            .agg(F.sum("copies").alias("n_shared"))
-            .where(F.col("n_shared") >= min_shared)
+    tallies = (
+        spread(deliveries, "block")
+        .groupBy("block")
+        .applyInArrow(
+            lambda lists: count_partners(lists, top, min_shared),
+            "page_id bigint, other_id bigint, n_shared bigint",
         )
-        return top_per_group(tallies, "page_id", [F.desc("n_shared"), "other_id"], top)
-
-    ordinary = lists.withColumn("page_id", F.explode(F.array_except("pages", "crowded")))
-    partners = best_partners(spread(ordinary, "page_id")).union(
-        best_partners(lists.withColumn("page_id", F.explode("crowded")))
+        .groupBy("page_id", "other_id")
+        .agg(F.sum("n_shared").alias("n_shared"))
+        .where(F.col("n_shared") >= min_shared)
     )
-    others = HotKeys(pairs.selectExpr("page_id AS other_id"), "other_id")
-    return others.join(partners.join(pages, "page_id"), pages.toDF("other_id", "n_other")).selectExpr(
-        "page_id",
-        "pos",
-        "other_id",
-        "n_shared",
-        "n_shared / (n_editors + n_other - n_shared) AS jaccard",
+    partners = top_per_group(tallies, "page_id", [F.desc("n_shared"), "other_id"], top)
+    others = pages.selectExpr("page_id AS other_id", "n_editors AS n_other")
+    popular = HotKeys(pairs.selectExpr("page_id AS other_id"), "other_id")
+    jaccard = F.expr("n_shared / (n_editors + n_other - n_shared) AS jaccard")
+    return popular.join(partners.join(as_lookup(pages), "page_id"), others).select(
+        "page_id", "pos", "other_id", "n_shared", jaccard
     )
 
 
@@ -87,7 +90,7 @@ def similar_editors(
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    pairs = materialize(_with_pages_between(interactions, min_pages, max_pages))
+    pairs = materialize(_with_list_sizes(interactions, min_pages, max_pages))
     editors = materialize(
         skew_join(pairs, pairs.groupBy("page_id").count(), "page_id")
         .groupBy("user_id")
@@ -148,10 +151,11 @@ def _sharing_a_rare_page(sets: DataFrame, min_jaccard: float) -> DataFrame:
     )
 
 
-def _with_pages_between(interactions: DataFrame, fewest: int, most: int) -> DataFrame:
+def _with_list_sizes(interactions: DataFrame, fewest: int, most: int) -> DataFrame:
+    """The pairs of editors with ``fewest`` to ``most`` pages, and that number as ``size``."""
     pairs = materialize(interactions.select("user_id", "page_id"))
-    outside = pairs.groupBy("user_id").count().where(~F.col("count").between(fewest, most))
-    return skew_join(pairs, outside.select("user_id"), "user_id", "left_anti")
+    sizes = pairs.groupBy("user_id").agg(F.count("*").alias("size"))
+    return skew_join(pairs, sizes.where(F.col("size").between(fewest, most)), "user_id")
 
 
 def _n_blocks(copies: str) -> Column:

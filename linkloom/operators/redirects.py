@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.graph.chains import follow_chains
 from linkloom.operators.links import by_title, look_up_links, resolve_redirects, select_pages
 from linkloom.operators.skew import HotKeys, skew_join
-from linkloom.storage.scratch import LoopState
 
 
 def redirect_audit(pages: DataFrame, redirects: DataFrame) -> DataFrame:
@@ -39,12 +39,8 @@ def redirect_audit(pages: DataFrame, redirects: DataFrame) -> DataFrame:
 
 
 def resolve_redirect_chains(pages: DataFrame, redirects: DataFrame) -> DataFrame:
-    """``(page_id, status, final_id, hops)`` for each article redirect: resolved, broken or loop.
-
-    In each pass an open chain jumps to wherever its current page has got to, which doubles its
-    reach. Once a pass settles no further chain, the open ones can only be going round in circles.
-    """
-    first_hops = (
+    """``(page_id, status, final_id, hops)`` for each article redirect: resolved, broken or loop."""
+    targets = (
         resolve_redirects(redirects, pages)
         .groupBy("page_id")
         .agg(
@@ -52,23 +48,14 @@ def resolve_redirect_chains(pages: DataFrame, redirects: DataFrame) -> DataFrame
             F.min_by("target_is_redirect", "target_id").alias("goes_on"),
         )
     )
-    start = select_pages(pages, is_redirect=True).join(first_hops, "page_id", "left")
-    chains = LoopState(
-        start.selectExpr("page_id", "reached", "1L AS hops", "coalesce(goes_on, false) AS is_open"),
-        n_open=F.count_if("is_open"),
+    chains = follow_chains(
+        select_pages(pages, is_redirect=True)
+        .join(targets, "page_id", "left")
+        .selectExpr("page_id AS vertex_id", "reached", "goes_on IS true AS is_open")
     )
-    n_open_before = None
-    while chains.measured["n_open"] not in (0, n_open_before):
-        n_open_before = chains.measured["n_open"]
-        onward = chains.rows.selectExpr("page_id AS reached", "struct(*) AS next")
-        jumped = skew_join(chains.rows.where("is_open"), onward, "reached").selectExpr(
-            "page_id", "next.reached", "hops + next.hops AS hops", "next.is_open"
-        )
-        chains.advance(chains.rows.where("NOT is_open").unionByName(jumped).hint("rebalance"))
-
     status = F.expr("CASE WHEN is_open THEN 'loop' WHEN reached IS NULL THEN 'broken' END")
-    return chains.rows.select(
-        "page_id",
+    return chains.select(
+        F.col("vertex_id").alias("page_id"),
         F.coalesce(status, F.lit("resolved")).alias("status"),
         F.when(status.isNull(), F.col("reached")).alias("final_id"),
         F.when(status.isNull(), F.col("hops").cast("int")).alias("hops"),

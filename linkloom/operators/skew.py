@@ -57,7 +57,7 @@ class HotKeys:
         return self._hash().isin(list(self.salts))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to ``lookup``, spreading hot rows and copying their matches to meet them."""
+        """Join ``rows`` to ``lookup``, spreading hot rows and copying their matches."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
         if self._is_small or is_broadcastable(lookup) or not self.salts:

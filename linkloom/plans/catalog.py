@@ -55,13 +55,13 @@ class Catalog:
         return spread_if_few_splits(self.table(name))
 
     def as_files(self, name: str, column: str = "line") -> str:
-        """Restore a table of raw text to the text files that the jobs take, and return their folder."""
+        """Restore a table of raw text to the files that the jobs take; returns their folder."""
         folder = scratch_path(self._spark, name)
         self.lines(name).select(column).write.text(folder)
         return folder
 
     def dump_files(self, **dumps: tuple[str, str]) -> dict[str, str]:
-        """Like :meth:`as_files`, with one folder for each (wiki, dump name) of the SQL dump lines."""
+        """Like :meth:`as_files`, with one folder for each (wiki, dump name) of SQL dump."""
         root = scratch_path(self._spark, "sql_dumps")
         names = [f"{wiki}-{dump_name}" for wiki, dump_name in dumps.values()]
         named = self.lines("sql_dump_lines").selectExpr("wiki || '-' || dump_name AS dump", "line")
@@ -97,7 +97,7 @@ class Catalog:
         return languages.title_pairs(self.entities(), LOADED_SITE, LOADED_SISTER_SITE, drop_digits)
 
     def language_mapping(self) -> DataFrame:
-        """The distinct ``(left_id, right_id)`` between the loaded editions, numbered titles included."""
+        """The distinct ``(left_id, right_id)`` of the loaded editions, numbered titles too."""
         pages = self.table("wiki_pages"), self.table("sister_pages")
         return languages.map_languages(self.title_pairs(drop_digits=False), *pages).distinct()
 

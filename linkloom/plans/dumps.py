@@ -25,7 +25,9 @@ def read_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_dump_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading each SQL dump into a typed table keeps and rejects."""
-    return stage_dumps(Catalog(spark, data_dir).lines("sql_dump_lines"), scratch_path(spark, "staged"))
+    return stage_dumps(
+        Catalog(spark, data_dir).lines("sql_dump_lines"), scratch_path(spark, "staged")
+    )
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

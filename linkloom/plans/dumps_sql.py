@@ -2,14 +2,14 @@
 
 
 def _integer(text: str, sql_type: str = "BIGINT") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), try_cast({text} AS {sql_type}), NULL)"
 
 
 _FIELD = r"(?:[^''(),]+|''(?:[^''\\]|\\.)*'')"
 _TUPLE = rf"\({_FIELD}(?:,{_FIELD})*\)"
 
 _STATEMENTS = f"""
-SELECT *, CASE WHEN contains(line, ' VALUES ') THEN line[strpos(line, ' VALUES ') + 8:] ELSE '' END AS body,
+SELECT *, if(contains(line, ' VALUES '), line[strpos(line, ' VALUES ') + 8:], '') AS body,
     regexp_full_match(body, '{_TUPLE}(?:,{_TUPLE})*;', 's') AS whole
 FROM sql_dump_lines WHERE starts_with(line, 'INSERT')
 """
@@ -27,8 +27,11 @@ SELECT line_id, wiki, dump_name, tuple_no::INT AS tuple_no,
                 WHEN '\0' THEN chr(0) WHEN '\Z' THEN chr(26)
                 ELSE if(piece[1] = '\', piece[2:], piece) END), '') END) AS fields
 FROM (
-    SELECT line_id, wiki, dump_name, unnest(tuples) AS tuple, generate_subscripts(tuples, 1) AS tuple_no
-    FROM (SELECT *, regexp_extract_all(body, '{_TUPLE}', 0, 's') AS tuples FROM ({_STATEMENTS}) WHERE whole))
+    SELECT line_id, wiki, dump_name,
+        unnest(tuples) AS tuple, generate_subscripts(tuples, 1) AS tuple_no
+    FROM (
+        SELECT *, regexp_extract_all(body, '{_TUPLE}', 0, 's') AS tuples
+        FROM ({_STATEMENTS}) WHERE whole))
 """
 
 READ_SQL_DUMP = f"SELECT line_id, tuple_no, fields FROM ({_TUPLES})"
@@ -46,7 +49,9 @@ READ_PAGES = _usable(
     f"""{_ID} AS page_id, {_NS} AS ns, fields[3] AS title,
     {_integer("fields[6]", "INT")} > 0 AS is_redirect""",
 )
-READ_REDIRECTS = _usable("redirect", f"{_ID} AS page_id, {_NS} AS target_ns, fields[3] AS target_title")
+READ_REDIRECTS = _usable(
+    "redirect", f"{_ID} AS page_id, {_NS} AS target_ns, fields[3] AS target_title"
+)
 READ_PAGELINKS = _usable(
     "pagelinks",
     f"""{_ID} AS src, {_NS} AS target_ns, fields[3] AS target_title,
@@ -92,7 +97,8 @@ WHERE src IS NOT NULL AND dst IS NOT NULL
 READ_EDGE_LIST = f"SELECT src, dst, count(*) AS n_lines FROM ({EDGES}) GROUP BY ALL"
 
 HISTORY_MENTIONS = f"""
-WITH documents AS (SELECT line_id, if(json_valid(line), line, 'null')::JSON AS doc FROM history_lines),
+WITH documents AS (
+    SELECT line_id, if(json_valid(line), line, 'null')::JSON AS doc FROM history_lines),
 lists AS (
     SELECT line_id, {_integer("(doc -> '$.userId')::VARCHAR")} AS user_id,
         json_extract(doc, '$.pageIds[*]') AS items
@@ -104,19 +110,25 @@ SELECT line_id, place, user_id, {_integer("item")} AS page_id FROM mentions WHER
 QUALIFY bool_and(page_id IS NOT NULL) OVER (PARTITION BY line_id)
 """
 
-TO_INTERACTIONS = f"SELECT DISTINCT user_id, page_id, 1.0::DOUBLE AS rating FROM ({HISTORY_MENTIONS})"
+TO_INTERACTIONS = f"""
+SELECT DISTINCT user_id, page_id, 1.0::DOUBLE AS rating FROM ({HISTORY_MENTIONS})
+"""
 
 ENTITIES = rf"""
-SELECT line_id, doc ->> '$.id' AS entity_id, {_integer("(doc -> '$.lastrevid')::VARCHAR")} AS lastrevid,
+SELECT line_id, doc ->> '$.id' AS entity_id,
+    {_integer("(doc -> '$.lastrevid')::VARCHAR")} AS lastrevid,
     if(json_type(doc, '$.sitelinks') = 'OBJECT', json_extract(doc, '$.sitelinks'), NULL) AS links
 FROM (
-    SELECT line_id, regexp_replace(line, ',\s*$', '') AS text, if(json_valid(text), text, 'null')::JSON AS doc
+    SELECT line_id, regexp_replace(line, ',\s*$', '') AS text,
+        if(json_valid(text), text, 'null')::JSON AS doc
     FROM entity_lines)
 WHERE json_type(doc, '$.id') = 'VARCHAR'
 """
 
 SITELINKS = f"""
 SELECT line_id, entity_id, lastrevid, site, link ->> '$.title' AS title
-FROM (SELECT *, unnest(json_keys(links)) AS site, unnest(json_extract(links, '$.*')) AS link FROM ({ENTITIES}))
+FROM (
+    SELECT *, unnest(json_keys(links)) AS site, unnest(json_extract(links, '$.*')) AS link
+    FROM ({ENTITIES}))
 WHERE json_type(link, '$.title') = 'VARCHAR'
 """

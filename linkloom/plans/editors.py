@@ -38,7 +38,7 @@ def minor_edit_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def editor_page_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles of moderately active editors who rarely edit one twice, as written to JSON lines."""
+    """The articles of moderately active editors who rarely edit one twice, as written."""
     sets = editors.editor_page_sets(Catalog(spark, data_dir).qualifying_revisions())
     return _as_written(sets).select("user_id", F.explode("page_ids").alias("page_id"))
 

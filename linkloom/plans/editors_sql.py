@@ -13,9 +13,10 @@ def qualifying_sql(revisions: str = "revisions", minor: bool = False) -> str:
 
 
 def history_pages_sql(qualifying: str, keep: str = "count(DISTINCT page_id) <= 1000") -> str:
-    """The numbered pages of the editors whose qualifying revisions satisfy the aggregate ``keep``."""
+    """The numbered pages of the editors whose revisions satisfy the aggregate ``keep``."""
     return f"""
-    SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY min(ts), page_id))::INT AS pos,
+    SELECT user_id,
+        (row_number() OVER (PARTITION BY user_id ORDER BY min(ts), page_id))::INT AS pos,
         page_id, min(ts) AS first_ts, max(ts) AS last_ts
     FROM ({qualifying})
     WHERE user_id IN (SELECT user_id FROM ({qualifying}) GROUP BY user_id HAVING {keep})
@@ -28,7 +29,8 @@ QUALIFYING = qualifying_sql()
 FILTER_REVISIONS = f"SELECT user_id, page_id, page_title, bytes, ts FROM ({QUALIFYING})"
 
 HEAVY_EDITORS = f"""
-SELECT user_id, count(*) AS n_revisions, count(DISTINCT page_id) AS n_pages, n_pages > 1000 AS is_heavy
+SELECT user_id, count(*) AS n_revisions, count(DISTINCT page_id) AS n_pages,
+    n_pages > 1000 AS is_heavy
 FROM ({QUALIFYING}) GROUP BY user_id
 """
 
@@ -37,7 +39,8 @@ SELECT user_id, list(page_id ORDER BY pos) AS page_ids
 FROM ({history_pages_sql(qualifying_sql(minor=True))}) GROUP BY user_id
 """
 
-_MODERATE = """count(DISTINCT page_id) BETWEEN 10 AND 200 AND count(*) - count(DISTINCT page_id) < 10
+_MODERATE = """count(DISTINCT page_id) BETWEEN 10 AND 200
+    AND count(*) - count(DISTINCT page_id) < 10
     AND count(DISTINCT page_title) = count(DISTINCT page_id)"""
 EDITOR_PAGE_SETS = f"SELECT user_id, page_id FROM ({history_pages_sql(QUALIFYING, _MODERATE)})"
 

@@ -93,7 +93,9 @@ def graph_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that are left without orphans, dead ends and list-like pages."""
     edges = Catalog(spark, data_dir).as_files("edge_lines")
-    return graph_tools.clean_edge_list(spark, edges=edges, output=scratch_path(spark, "edges")).edges
+    return graph_tools.clean_edge_list(
+        spark, edges=edges, output=scratch_path(spark, "edges")
+    ).edges
 
 
 def graph_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:

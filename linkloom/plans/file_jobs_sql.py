@@ -17,6 +17,10 @@ _QUALIFYING = qualifying_sql(f"({dumps_sql.READ_REVISION_TSV})")
 
 ARTICLE_GRAPH = f"SELECT src, dst FROM ({resolved_links_sql(_LINKS, _PAGES, _REDIRECTS)})"
 
+CLEAN_ARTICLE_GRAPH = f"""
+WITH edges AS MATERIALIZED ({ARTICLE_GRAPH}) SELECT * FROM ({clean_edges_sql("FROM edges")})
+"""
+
 ARTICLE_CLASSIFICATION = labels_sql(_PAGES, _CATEGORIES)
 
 SITELINK_EXTRACTION = f"SELECT entity_id, site, title FROM ({dumps_sql.SITELINKS})"

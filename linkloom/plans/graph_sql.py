@@ -11,7 +11,8 @@ def degrees_sql(edges: str) -> str:
     SELECT vertex_id, coalesce(i.n, 0) AS in_degree, coalesce(o.n, 0) AS out_degree,
         coalesce(o.n // i.n, 0) AS out_rate
     FROM (SELECT dst AS vertex_id, count(*) AS n FROM ({edges}) GROUP BY ALL) i
-    FULL JOIN (SELECT src AS vertex_id, count(*) AS n FROM ({edges}) GROUP BY ALL) o USING (vertex_id)
+    FULL JOIN (SELECT src AS vertex_id, count(*) AS n FROM ({edges}) GROUP BY ALL) o
+        USING (vertex_id)
     """
 
 

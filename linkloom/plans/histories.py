@@ -24,7 +24,9 @@ def recent_edit_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking metrics for offering everyone the 100 most edited articles."""
     train, test = Catalog(spark, data_dir).recent_split()
-    return metrics.ranking_metrics(metrics.evaluate_shared_list(baselines.most_edited_pages(train), test))
+    return metrics.ranking_metrics(
+        metrics.evaluate_shared_list(baselines.most_edited_pages(train), test)
+    )
 
 
 def link_neighbor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def link_neighbor_recommendations(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def link_recommender_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link-based lists scored editor by editor, so that newcomers and veterans can be compared."""
+    """The link-based lists scored editor by editor, to compare newcomers and veterans."""
     catalog = Catalog(spark, data_dir)
     train, test = catalog.recent_split()
     recommended = baselines.link_neighbor_recommendations(train, catalog.edges())
@@ -51,7 +53,9 @@ def held_out_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def histories_on_clean_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """What graph cleaning leaves of each history; the non-empty ones are written as JSON lines."""
     catalog = Catalog(spark, data_dir)
-    restricted = materialize(history_graph.restrict_to_clean_graph(catalog.histories(), catalog.edges()))
+    restricted = materialize(
+        history_graph.restrict_to_clean_graph(catalog.histories(), catalog.edges())
+    )
     write_histories(restricted.where("size(page_ids) > 0"), scratch_path(spark, "histories"))
     return restricted
 

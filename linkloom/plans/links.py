@@ -23,7 +23,7 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article graph: each link with the id it leads to, and whether a redirect took it there."""
+    """The article graph: each link with the id it leads to, and whether by a redirect."""
     return links.resolve_links(*Catalog(spark, data_dir).link_tables())
 
 
@@ -46,7 +46,9 @@ def wanted_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def folded_title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that only punctuation tells apart, and the links that folding would confuse."""
     catalog = Catalog(spark, data_dir)
-    return link_audit.folded_title_collisions(catalog.table("page_links"), catalog.table("wiki_pages"))
+    return link_audit.folded_title_collisions(
+        catalog.table("page_links"), catalog.table("wiki_pages")
+    )
 
 
 def approx_hot_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,9 @@ def redirect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each article redirect ends after any number of hops, or that it loops or breaks."""
     catalog = Catalog(spark, data_dir)
-    return redirects.resolve_redirect_chains(catalog.table("wiki_pages"), catalog.table("page_redirects"))
+    return redirects.resolve_redirect_chains(
+        catalog.table("wiki_pages"), catalog.table("page_redirects")
+    )
 
 
 def canonical_article_graph(spark: SparkSession, data_dir: str) -> DataFrame:

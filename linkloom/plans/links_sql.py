@@ -85,7 +85,9 @@ FOLDED_TITLE_COLLISIONS = f"""
 WITH shared AS (
     SELECT {_folded("title")} AS title_key, list(page_id ORDER BY page_id) AS page_ids
     FROM wiki_pages WHERE ns = 0 AND title_key != '' GROUP BY title_key HAVING count(*) > 1),
-linked AS (SELECT {_folded("target_title")} AS title_key, count(*) AS n FROM {_ARTICLE_LINKS} GROUP BY ALL)
+linked AS (
+    SELECT {_folded("target_title")} AS title_key, count(*) AS n
+    FROM {_ARTICLE_LINKS} GROUP BY ALL)
 SELECT title_key, page_ids, coalesce(n, 0) AS n_links FROM shared LEFT JOIN linked USING (title_key)
 """
 

@@ -33,7 +33,7 @@ def labeled_clean_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_link_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How links flow within and between projects, which shows whether labels agree with the graph."""
+    """How links flow within and between projects, to see whether labels agree with the graph."""
     catalog = Catalog(spark, data_dir)
     return projects.project_link_matrix(catalog.article_edges(), materialize(catalog.labels()))
 
@@ -46,10 +46,12 @@ def editor_project_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_project_editors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many editors each project has per year and overall, from stored yearly summaries."""
+    """About how many editors each project has per year and overall, from stored summaries."""
     catalog = Catalog(spark, data_dir)
     summaries = sketches.summarize_project_editors(catalog.qualifying_revisions(), catalog.labels())
-    return sketches.estimate_project_editors(write_table(summaries, scratch_path(spark, "summaries")))
+    return sketches.estimate_project_editors(
+        write_table(summaries, scratch_path(spark, "summaries"))
+    )
 
 
 def propagate_project_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ ARTICLE_PROJECTS = labels_sql()
 LABELED_CLEAN_GRAPH = f"""
 WITH kept AS (SELECT vertex_id AS page_id FROM ({degrees_sql(RESOLVE_LINKS)}) WHERE {IS_CLEAN}),
 lists AS (
-    SELECT page_id, list(category ORDER BY category) AS labels FROM ({ARTICLE_PROJECTS}) GROUP BY ALL)
+    SELECT page_id, list(category ORDER BY category) AS labels
+    FROM ({ARTICLE_PROJECTS}) GROUP BY ALL)
 SELECT page_id, title, coalesce(in_degree, 0) AS in_degree, coalesce(out_degree, 0) AS out_degree,
     coalesce(labels, []) AS labels
 FROM kept LEFT JOIN wiki_pages USING (page_id) LEFT JOIN lists USING (page_id)

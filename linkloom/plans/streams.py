@@ -52,7 +52,9 @@ def stream_project_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's degrees and cleaning verdict after all links have arrived."""
     links, pages, redirects = Catalog(spark, data_dir).link_tables()
-    return LinkDegrees(spark, scratch_path(spark, "degrees"), pages, redirects).catch_up(replay(links))
+    return LinkDegrees(spark, scratch_path(spark, "degrees"), pages, redirects).catch_up(
+        replay(links)
+    )
 
 
 def stream_sitelink_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,8 @@ def parse_entities(lines: DataFrame) -> Parsed:
     ``sitelinks`` maps site to title and is empty for an entity without any. Every line counts by
     itself, so other versions of an entity give further rows.
     """
-    trimmed = evaluate_once(lines, text=F.btrim("line", F.lit(" \t\r\n\f\v")))
-    entities = with_json_object(
-        trimmed.where(~F.col("text").isin("[", "]")),
-        F.expr("if(endswith(text, ','), left(text, length(text) - 1), text)"),
-        _FIELDS,
-    )
+    is_bracket = F.col("line").rlike(r"\A\s*[\[\]]\s*\z")
+    entities = with_json_object(lines.where(~is_bracket), _FIELDS, trailing_comma=True)
     reason = F.when(F.col("object").isNull(), "malformed_json").when(
         F.expr("schema_of_variant(object.id) IS DISTINCT FROM 'STRING'"), "bad_id"
     )
@@ -52,7 +48,7 @@ def flatten_sitelinks(spark: SparkSession, path: str) -> Parsed:
 
 
 def read_sitelinks(spark: SparkSession, path: str) -> Parsed:
-    """Read flattened ``{"enwiki":"Alpha", ...}`` lines. They hold no id, so ``entity_id`` is null."""
+    """Read flattened ``{"enwiki":"Alpha", ...}`` lines. They hold no ``entity_id``."""
     flat = evaluate_once(
         read_lines(spark, path).select("line"),
         sitelinks=F.from_json("line", "map<string,string>"),

@@ -10,7 +10,7 @@ from linkloom.sources.lines import Parsed, read_lines, with_json_object
 
 def parse_histories(lines: DataFrame) -> Parsed:
     """``(line_id, user_id, page_ids)`` per line. An editor may have several lines."""
-    objects = with_json_object(lines, F.col("line"), "userId: bigint, pageIds: array<bigint>")
+    objects = with_json_object(lines, "userId: bigint, pageIds: array<bigint>")
     user, pages = F.col("object.userId"), F.col("object.pageIds")
     reason = (
         F.when(F.col("object").isNull(), "malformed_json")

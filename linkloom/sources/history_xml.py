@@ -18,6 +18,8 @@ PAGE_SCHEMA = """
     corrupt string
 """
 _EXACT_TEXT = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "corrupt"}
+_DUMP_HEADER = r"\A\s*(\z|<\?xml|<mediawiki|<siteinfo)"
+_END_OF_PAGE = r"(?s)</page>\s*(\n|</mediawiki>).*"
 _ISO_TIME = r"\A\s*\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 
 
@@ -31,10 +33,9 @@ def parse_revision_xml(records: DataFrame) -> Parsed:
         records.select("page_xml"), page=F.from_xml("page_xml", PAGE_SCHEMA, _EXACT_TEXT)
     )
     # The XML parser stops at the closing tag, so what follows that is checked separately.
-    after_page = F.expr("substring(page_xml, instr(page_xml, '</page>'))")
     reason = (
         F.when(F.expr("page IS NULL OR page.corrupt IS NOT NULL"), "malformed_xml")
-        .when(after_page.rlike(r"\A</page>\s*\S"), "malformed_xml")
+        .when(F.col("page_xml").rlike(r"</page>\s*\S"), "malformed_xml")
         .when(F.expr("try_cast(page.id AS bigint) IS NULL"), "bad_page_id")
     )
     edits = (
@@ -50,7 +51,8 @@ def parse_revision_xml(records: DataFrame) -> Parsed:
     )
     stamp = F.col("timestamp")
     zoned = F.when(stamp.rlike(_ISO_TIME + r"(Z|[+-]\d\d:\d\d)\s*\z"), stamp).when(
-        stamp.rlike(_ISO_TIME + r"\s*\z"), F.concat(F.regexp_extract(stamp, _ISO_TIME, 0), F.lit("Z"))
+        stamp.rlike(_ISO_TIME + r"\s*\z"),
+        F.concat(F.regexp_extract(stamp, _ISO_TIME, 0), F.lit("Z")),
     )
     revisions = edits.select(
         F.expr("try_cast(contributor.id AS bigint) AS user_id"),
@@ -73,10 +75,8 @@ def read_page_elements(spark: SparkSession, path: str) -> DataFrame:
     The files are cut at opening tags, so a page that breaks off cannot swallow the next one. An
     element ends with the line of its closing tag; the dump's own header and footer are skipped.
     """
-    header = F.col("line").rlike(r"\A\s*(\z|<\?xml|<mediawiki|<siteinfo)")
-    end = F.expr(r"locate('\n', line, instr(line, '</page>'))")
-    pieces = evaluate_once(read_records(spark, path, "<page>").select("line").where(~header), end=end)
-    element = F.expr("concat('<page>', if(end > 0, left(line, end - 1), line))")
+    pieces = read_records(spark, path, "<page>").where(~F.col("line").rlike(_DUMP_HEADER))
+    element = F.concat(F.lit("<page>"), F.regexp_replace("line", _END_OF_PAGE, "</page>"))
     return evaluate_once(pieces, page_xml=element).select("page_xml")
 
 

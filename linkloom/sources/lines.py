@@ -97,13 +97,15 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline_outer(F.array(values)))
 
 
-def with_json_object(lines: DataFrame, text: Column, fields: str) -> DataFrame:
-    """Add ``object``: the declared ``fields`` of ``text``, or null unless it is one JSON object.
+def with_json_object(lines: DataFrame, fields: str, trailing_comma: bool = False) -> DataFrame:
+    """Add ``object``: the declared ``fields`` of ``line``, or null unless it is one JSON object.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first of
+    Spark's parser ignores whatever follows the first value. So the line is parsed as the first of
     two array elements, and counts only if the parser arrives at the second.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(',{"end_of_line":true}]}'))
+    has_comma = r"endswith(line, ',') OR line RLIKE r',\s*\z'" if trailing_comma else "false"
+    separator = F.expr(f"if({has_comma}, '', ',')")
+    wrapped = F.concat(F.lit('{"values":['), "line", separator, F.lit('{"end_of_line":true}]}'))
     schema = f"values array<struct<{fields}, end_of_line: variant>>, corrupt string"
     parsed = evaluate_once(lines, json=F.from_json(wrapped, schema, _STRICT_JSON))
     whole = F.expr(

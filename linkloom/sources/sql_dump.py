@@ -75,9 +75,10 @@ def split_tuples(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def parse_sql_dump(lines: DataFrame) -> Parsed:
     """``(line_id, tuple_no, fields)`` for any dump, with every field as unescaped text."""
+    fields = F.expr(f"transform(literals, literal -> {sql_value('literal')}) AS fields")
     return Parsed.classify(
         split_tuples(lines, ["line_id"]),
-        ["line_id", "tuple_no", F.transform("literals", sql_value).alias("fields")],
+        ["line_id", "tuple_no", fields],
         F.when(F.col("literals").isNull(), BAD_LINE),
         F.col("text"),
     )
@@ -123,7 +124,7 @@ def read_categorylinks(spark: SparkSession, path: str) -> Parsed:
 
 
 def _typed(field: Field) -> Column:
-    text = sql_value(F.get("literals", field.position))
+    text = F.expr(sql_value(f"get(literals, {field.position})"))
     if field.sql_type == "string":
         return text
     if field.sql_type == "boolean":

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +24,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _RUN_NAME = f"linkloom-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
+_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +52,19 @@ def discard_scratch(spark: SparkSession) -> None:
         _remove(spark, _run_folders.pop())
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that were materialized inside the block when it ends."""
+    made: list[str] = []
+    token = _temporary_paths.set(made)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(token)
+        for path in made:
+            _remove(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch table."""
     return _write(rows, scratch_path(rows.sparkSession, "table"), {})[0]
@@ -84,6 +101,8 @@ class LoopState:
 def _write(
     rows: DataFrame, path: str, measures: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
+    if (made := _temporary_paths.get()) is not None:
+        made.append(path)
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))

@@ -80,10 +80,12 @@ class StoredTable:
             self._store(self.read(version), _FULL, commits[-1].version)
         return self._live(self._scan([self._commit(rows, _CHANGES, version, delete)]))
 
-    def add_new(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def add_new(
+        self, rows: DataFrame, version: int | None = None, where: Column | None = None
+    ) -> DataFrame:
         """Add and return those of the distinct, null-free ``rows`` that are not stored yet."""
         rows = rows.distinct()
-        known = self.read(before=version, matching=rows)
+        known = self.read(before=version, where=where, matching=rows)
         return self.write(rows.join(known, rows.columns, "left_anti"), version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -130,7 +132,9 @@ class StoredTable:
     ) -> _Commit:
         folder = files.child(self.path, f"commit={version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
         columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
-        flagged = rows.select(*columns, (F.lit(False) if delete is None else delete).alias("_deleted"))
+        flagged = rows.select(
+            *columns, (F.lit(False) if delete is None else delete).alias("_deleted")
+        )
         writer = flagged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(folder)
         return _Commit(version, kind, folder)

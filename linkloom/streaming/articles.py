@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom import schemas
 from linkloom.functions.times import utc_date, utc_month
-from linkloom.operators.activity import trending_articles, windows_covering
+from linkloom.operators.activity import editors_per_window, trending_articles, window_blocks
 from linkloom.operators.graph.cleaning import MAX_OUT_RATE, is_clean
 from linkloom.operators.graph.degrees import vertex_degrees, vertices_of
 from linkloom.operators.links import look_up_links, title_index
@@ -22,7 +22,8 @@ NO_PROJECT = "(none)"
 class TrendingArticles(EditStreamJob):
     """Keeps the ``top`` articles with most editors for the ``days`` days from each UTC midnight.
 
-    A batch ranks again only the windows in which it adds an editor to a page.
+    Counts only grow. So a batch counts again just the pages that it touches, around the days on
+    which it touches them, and lets those compete with the stored lists.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, top: int = 10, **limits):
@@ -37,16 +38,24 @@ class TrendingArticles(EditStreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         visits = batch.select(utc_date("ts").alias("day"), "page_id", "user_id")
-        new_days = self.visits.add_new(visits, batch_id).select("day").distinct()
-        days = F.sequence(F.col("window_start"), F.date_add("window_start", self._days - 1))
-        changed = (
-            windows_covering(new_days, self._days)
-            .select("window_start")
-            .distinct()
-            .withColumn("day", F.explode(days))
+        # The bound lets the scans skip the files of earlier days by their statistics.
+        horizon = visits.agg(F.date_sub(F.min("day"), 2 * self._days)).first()[0]
+        recent = F.col("day") >= F.lit(horizon)
+        new_visits = self.visits.add_new(visits, batch_id, where=recent)
+
+        touched = window_blocks(new_visits, self._days).select("page_id", "block").distinct()
+        blocks = window_blocks(self.visits.read(before=batch_id + 1, where=recent), self._days)
+        recounted = skew_join(blocks, touched, touched.columns, "left_semi")
+        starts = F.explode(F.sequence(F.date_sub("day", self._days - 1), F.col("day")))
+        changed = new_visits.select(starts.alias("window_start")).distinct()
+        contenders = (
+            trending_articles(editors_per_window(recounted, self._days), self._top)
+            .join(changed, "window_start", "left_semi")
+            .union(self.rankings.read(before=batch_id, matching=changed))
+            .groupBy("window_start", "page_id")
+            .agg(F.max("n_editors").alias("n_editors"))
         )
-        windowed = skew_join(self.visits.read(before=batch_id + 1), changed, "day")
-        self.rankings.write(trending_articles(windowed, self._top), batch_id)
+        self.rankings.write(trending_articles(contenders, self._top), batch_id)
 
     def result(self) -> DataFrame:
         """``(window_start, pos, page_id, n_editors)``, unfinished windows included."""

@@ -19,9 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from linkloom.storage import files
-from linkloom.storage.scratch import scratch_path
+from linkloom.storage.scratch import scratch_path, temporary_tables
 from linkloom.storage.tables import StoredTable
 
+_MIN_ROWS_PER_FILE = 25_000
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint live in ``folder``. Starting it there again resumes it."""
@@ -43,8 +45,13 @@ class StreamJob(ABC):
         """The current result, which can be read while the job runs."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start the job. By default it stops once it has caught up; pass a trigger to keep going."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
+        """Start the job. Without a ``trigger`` it stops once it has caught up."""
+
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            with temporary_tables(self.spark):
+                self.apply(batch, batch_id)
+
+        writer = self.prepare(stream).writeStream.foreachBatch(apply_batch)
         writer = writer.option("checkpointLocation", files.child(self.folder, "checkpoint"))
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -62,13 +69,19 @@ def arriving_files(
     spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files that appear in ``folder``, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
 
 
 def replay(rows: DataFrame, n_batches: int = 3) -> DataFrame:
     """A whole table as a stream of about ``n_batches`` batches, to backfill a job from it."""
     spark = rows.sparkSession
     inbox = scratch_path(spark, "inbox")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(inbox)
+    batch_rows = math.ceil(rows.count() / n_batches)
+    n_readers = min(batch_rows // _MIN_ROWS_PER_FILE + 1, spark.sparkContext.defaultParallelism)
+    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / n_readers)).parquet(inbox)
     n_files = len(files.matching(spark, inbox, "*.parquet"))
-    return arriving_files(spark, inbox, rows.schema, max(1, n_files // n_batches))
+    return arriving_files(spark, inbox, rows.schema, math.ceil(n_files / n_batches))

@@ -12,12 +12,12 @@ from linkloom.operators.editors import MAX_PAGES, filter_revisions
 from linkloom.operators.ranking import top_per_group
 from linkloom.operators.skew import skew_join
 from linkloom.storage import files
-from linkloom.storage.scratch import materialize
+from linkloom.storage.scratch import materialize_measured
 from linkloom.streaming.base import StreamJob
 
 
 class EditStreamJob(StreamJob):
-    """A job on the qualifying revisions of a stream; ``limits`` are those of the revision filter."""
+    """A job on a stream's qualifying revisions; ``limits`` are those of the revision filter."""
 
     def __init__(self, spark: SparkSession, folder: str, **limits):
         super().__init__(spark, folder)
@@ -55,7 +55,9 @@ class HeavyEditorWatch(EditStreamJob):
         summary = "user_id bigint, n_pages bigint, heavy_since timestamp"
         earliest = "earliest array<struct<ts: timestamp, page_id: bigint>>"
         self.pages = self.table("pages", "user_id bigint, page_id bigint")
-        self.editors = self.table("editors", f"{summary}, {earliest}, just_passed boolean", key=["user_id"])
+        self.editors = self.table(
+            "editors", f"{summary}, {earliest}, just_passed boolean", key=["user_id"]
+        )
         self.alerts = self.table("alerts", summary)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -95,25 +97,37 @@ class EditSessions(EditStreamJob):
     sittings that gain an edit are counted again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS, **limits):
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS, **limits
+    ):
         super().__init__(spark, folder, **limits)
         self._gap_seconds = gap_seconds
-        self.edits = self.table("edits", "user_id bigint, page_id bigint, ts timestamp")
+        self.edits = self.table(
+            "edits", "user_id bigint, page_id bigint, ts timestamp, period bigint"
+        )
         self.sessions = self.table(
             "sessions",
-            "user_id bigint, first_ts timestamp, last_ts timestamp, n_revisions bigint, n_pages bigint",
+            "user_id bigint, first_ts timestamp, last_ts timestamp, "
+            "n_revisions bigint, n_pages bigint",
             key=["user_id", "first_ts"],
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.edits.write(batch, batch_id)
-        pieces = materialize(self._pieces_of_changed_sessions(arrived, batch_id))
+        arrived = self.edits.write(batch.withColumn("period", self._period("ts")), batch_id)
+        pieces, measured = materialize_measured(
+            self._pieces_of_changed_sessions(arrived, batch_id),
+            oldest=F.min(self._period("first_ts")),
+        )
         periods = pieces.select(
             "user_id",
             "session_start",
-            F.explode(F.sequence(self._period("first_ts"), self._period("last_ts"))).alias("period"),
+            F.explode(F.sequence(self._period("first_ts"), self._period("last_ts"))).alias(
+                "period"
+            ),
         ).distinct()
-        edits = self.edits.read(before=batch_id + 1).withColumn("period", self._period("ts"))
+        edits = self.edits.read(
+            before=batch_id + 1, where=F.col("period") >= F.lit(measured["oldest"])
+        )
         sessions = (
             skew_join(edits, periods, ["user_id", "period"])
             .groupBy("user_id", F.col("session_start").alias("first_ts"))
@@ -123,7 +137,9 @@ class EditSessions(EditStreamJob):
                 F.count_distinct("page_id").alias("n_pages"),
             )
         )
-        absorbed = pieces.where("NOT is_new AND first_ts != session_start").select("user_id", "first_ts")
+        absorbed = pieces.where("NOT is_new AND first_ts != session_start").select(
+            "user_id", "first_ts"
+        )
         changes = sessions.unionByName(absorbed, allowMissingColumns=True)
         self.sessions.write(changes, batch_id, delete=F.col("last_ts").isNull())
 

@@ -19,20 +19,25 @@ class RevisionIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.revisions = self.table("revisions", f"{schemas.REVISIONS}, year int", partition_by=["year"])
+        self.revisions = self.table(
+            "revisions", f"{schemas.REVISIONS}, year int", partition_by=["year"]
+        )
         self.rejects = self.table("rejects", f"{schemas.REVISIONS}, reason string")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumn("year", utc_year("ts"))
         years, n_untimed = arrived.selectExpr("collect_set(year)", "count_if(ts IS NULL)").first()
         if n_untimed:
-            self.rejects.write(arrived.where("ts IS NULL").withColumn("reason", F.lit("no_time")), batch_id)
+            self.rejects.write(
+                arrived.where("ts IS NULL").withColumn("reason", F.lit("no_time")), batch_id
+            )
         timed = arrived.where("ts IS NOT NULL")
         possible_copies = self.revisions.read(
-            before=batch_id, where=F.col("year").isin(years), matching=timed.select("ts", "page_id").distinct()
+            before=batch_id,
+            where=F.col("year").isin(years),
+            matching=timed.select("ts", "page_id").distinct(),
         )
-        fresh = timed.distinct().subtract(possible_copies.select(timed.columns))
-        self.revisions.write(fresh.hint("rebalance", "year"), batch_id)
+        self.revisions.write(timed.subtract(possible_copies.select(timed.columns)), batch_id)
 
     def result(self) -> DataFrame:
         """``(edit_date, n_revisions, n_guest, n_minor)`` for each day in the stored table."""
@@ -65,7 +70,9 @@ class SitelinkUpserts(StreamJob):
         if parsed.n_rejected:
             self.rejects.write(parsed.rejects, batch_id)
         arrived = parsed.rows
-        stored = self.entities.read(before=batch_id, matching=arrived.select("entity_id").distinct())
+        stored = self.entities.read(
+            before=batch_id, matching=arrived.select("entity_id").distinct()
+        )
         winners = (
             arrived.withColumn("is_stored", F.lit(False))
             .unionByName(stored.withColumn("is_stored", F.lit(True)))
