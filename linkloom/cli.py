@@ -13,10 +13,26 @@ from linkloom.jobs import editor_histories, graph_tools, language_mapping
 from linkloom.jobs.article_graph import build_article_graph
 from linkloom.jobs.dataset import build_dataset
 from linkloom.jobs.recommender import evaluate_recommender
+from linkloom.plans import (
+    dumps, editors, file_jobs, graph, histories, languages, links, models, projects, streams
+)
 from linkloom.session import open_session
+from linkloom.storage import files
 from linkloom.storage.scratch import discard_scratch
 
 _MAX_REPORT_ROWS = 1000
+_QUERY_MODULES = [
+    file_jobs,
+    dumps,
+    links,
+    projects,
+    languages,
+    editors,
+    graph,
+    histories,
+    models,
+    streams,
+]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,28 +70,25 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, job: Callable, is_report: bool = False) -> argparse.ArgumentParser:
-        purpose = (inspect.getdoc(job) or "").replace("``", "")
-        summary = purpose.partition("\n")[0].replace("%", "%%")
-        options = commands.add_parser(
-            name, help=summary, description=purpose, argument_default=argparse.SUPPRESS
-        )
+        options = _described(commands, name, job)
         options.set_defaults(job=job, is_report=is_report)
         return options
 
     _dump_commands(command)
     _editor_commands(command)
     _graph_commands(command)
+    _query_command(command)
     return parser
 
 
 def _dump_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    graph = command("article-graph", build_article_graph)
-    _graph_dump_options(graph)
-    _output_option(graph)
-    graph.add_argument("--with-classification", action="store_true", help="also write labels")
-    graph.add_argument("--categories", help="categorylinks SQL dump")
-    graph.add_argument("--categories-output", help="new folder for the labels")
-    _fold_option(graph)
+    edges = command("article-graph", build_article_graph)
+    _graph_dump_options(edges)
+    _output_option(edges)
+    edges.add_argument("--with-classification", action="store_true", help="also write labels")
+    edges.add_argument("--categories", help="categorylinks SQL dump")
+    edges.add_argument("--categories-output", help="new folder for the labels")
+    _fold_option(edges)
 
     sitelinks = command("extract-sitelinks", language_mapping.extract_sitelinks)
     sitelinks.add_argument("--dump", required=True, help="plain or bzip2 JSON entity dump")
@@ -86,7 +99,9 @@ def _dump_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     mapping.add_argument("--to", dest="to_site", required=True, help="site to map to")
     mapping.add_argument("--from-pages", required=True, help="page SQL dump of the first site")
     mapping.add_argument("--to-pages", required=True, help="page SQL dump of the second site")
-    mapping.add_argument("--sitelinks", required=True, help="output of extract-sitelinks")
+    mapping.add_argument(
+        "--sitelinks", "--wikidata", required=True, help="output of extract-sitelinks"
+    )
     _output_option(mapping)
     mapping.add_argument("--debug", action="store_true", help="log previews and counts")
     mapping.add_argument(
@@ -112,11 +127,11 @@ def _editor_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     extraction.add_argument("--source", required=True, help="XML history dumps; may be a glob")
     _output_option(extraction)
 
-    histories = command("editor-histories", editor_histories.build_histories)
-    _revision_file_options(histories)
-    _output_option(histories)
-    histories.add_argument("--unique", action="store_true", help="drop editors with many repeats")
-    histories.add_argument("--max-editions", type=int, help="most articles of a human editor")
+    lists = command("editor-histories", editor_histories.build_histories)
+    _revision_file_options(lists)
+    _output_option(lists)
+    lists.add_argument("--unique", action="store_true", help="drop editors with many repeats")
+    lists.add_argument("--max-editions", type=int, help="most articles of a human editor")
 
     statistics = command("editor-statistics", editor_histories.editor_statistics, is_report=True)
     _revision_file_options(statistics)
@@ -152,6 +167,29 @@ def _graph_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     sampling.add_argument("--seed", type=int, help="seed of the draws")
 
 
+def _query_command(command: Callable[..., argparse.ArgumentParser]) -> None:
+    names = command("query", _run_query).add_subparsers(metavar="NAME", required=True)
+    for module in _QUERY_MODULES:
+        for name, query in vars(module).items():
+            if inspect.isfunction(query) and inspect.getmodule(query) is module and name[0] != "_":
+                options = _described(names, name, query)
+                options.set_defaults(query=query)
+                options.add_argument("--tables", required=True, help="folder of Parquet tables")
+                _output_option(options, required=False)
+
+
+def _run_query(
+    spark: SparkSession, *, query: Callable, tables: str, output: str | None = None
+) -> None:
+    """Run a named query on a folder of tables; write its result as Parquet or show some rows."""
+    files.require_inputs(spark, tables=tables)
+    if output is None:
+        query(spark, tables).show(truncate=60)
+    else:
+        files.require_new(spark, output=output)
+        query(spark, tables).write.parquet(output)
+
+
 def _clean_or_analyze(spark: SparkSession, *, mode: str, edges: str, **options) -> None:
     """Remove orphans, dead ends and list-like pages, or only analyze the highest out-rates."""
     if mode == "analyze":
@@ -160,6 +198,15 @@ def _clean_or_analyze(spark: SparkSession, *, mode: str, edges: str, **options)
         graph_tools.clean_edge_list(spark, edges=edges, **options)
 
 
+def _described(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+    """A new subcommand whose help is the docstring of ``function``."""
+    purpose = (inspect.getdoc(function) or "").replace("``", "")
+    summary = purpose.partition("\n")[0].replace("%", "%%")
+    return commands.add_parser(
+        name, help=summary, description=purpose, argument_default=argparse.SUPPRESS
+    )
+
+
 def _output_option(job: argparse.ArgumentParser, required: bool = True) -> None:
     job.add_argument("--output", required=required, help="new folder for the result")
 

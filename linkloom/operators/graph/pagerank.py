@@ -10,7 +10,7 @@ from linkloom.operators.skew import HotKeys
 from linkloom.storage.scratch import LoopState, materialize
 
 # Steps that run as one query, and so share one shuffle of the edges, between two checkpoints.
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 9
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:

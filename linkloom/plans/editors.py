@@ -31,6 +31,16 @@ def approx_editor_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimate_editor_pages(Catalog(spark, data_dir).qualifying_revisions())
 
 
+def drop_heavy_editors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filtered revisions that are left without those of presumed bots."""
+    return editors.drop_heavy_editors(filter_revisions(spark, data_dir))
+
+
+def editor_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each editor's articles in order of first edit."""
+    return editors.editor_histories(Catalog(spark, data_dir).qualifying_revisions())
+
+
 def minor_edit_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Editor histories from minor edits only, as written to JSON lines."""
     minor_edits = editors.filter_revisions(Catalog(spark, data_dir).table("revisions"), minor=True)

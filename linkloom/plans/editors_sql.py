@@ -34,6 +34,16 @@ SELECT user_id, count(*) AS n_revisions, count(DISTINCT page_id) AS n_pages,
 FROM ({QUALIFYING}) GROUP BY user_id
 """
 
+DROP_HEAVY_EDITORS = f"""
+SELECT * FROM ({FILTER_REVISIONS})
+WHERE user_id IN (SELECT user_id FROM ({HEAVY_EDITORS}) WHERE NOT is_heavy)
+"""
+
+EDITOR_HISTORIES = f"""
+SELECT user_id, list(page_id ORDER BY pos) AS page_ids
+FROM ({history_pages_sql(QUALIFYING)}) GROUP BY user_id
+"""
+
 MINOR_EDIT_HISTORIES = f"""
 SELECT user_id, list(page_id ORDER BY pos) AS page_ids
 FROM ({history_pages_sql(qualifying_sql(minor=True))}) GROUP BY user_id

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.partitions import spread
+from linkloom.operators.skew import skew_join
 from linkloom.schemas import ARTICLE_NS
-from linkloom.sources.lines import Parsed, evaluate_once, read_records
+from linkloom.sources.lines import (
+    Parsed,
+    evaluate_once,
+    read_records,
+    spread_if_gzipped,
+    text_bytes_per_file,
+)
+from linkloom.storage.scratch import materialize
 
 # Every value is read as text, so that one unreadable number does not cost the whole page.
 PAGE_SCHEMA = """
@@ -18,9 +27,32 @@ PAGE_SCHEMA = """
     corrupt string
 """
 _EXACT_TEXT = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "corrupt"}
+_ISO_TIME = r"\A\s*\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+
+# What a dump has before its first page, and between or after its pages.
 _DUMP_HEADER = r"\A\s*(\z|<\?xml|<mediawiki|<siteinfo)"
 _END_OF_PAGE = r"(?s)</page>\s*(\n|</mediawiki>).*"
-_ISO_TIME = r"\A\s*\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+
+# Larger files may hold a page that is too long for one task, and are read in parts instead.
+_MAX_BYTES_FOR_WHOLE_PAGES = 128 << 20
+_REVISIONS_PER_PART = 2000
+
+
+def read_revision_xml(
+    spark: SparkSession, path: str, revisions_per_part: int | None = None
+) -> Parsed:
+    """Read the article edits of the plain, gzip or bzip2 dump files that ``path`` matches.
+
+    The files are cut at opening tags, so a page that breaks off cannot swallow the next one. Large
+    files are also cut after every ``revisions_per_part`` revisions, since a busy page can have
+    millions. The rows are the same either way.
+    """
+    pieces = read_records(spark, path, "<page>")
+    if revisions_per_part or text_bytes_per_file(pieces) > _MAX_BYTES_FOR_WHOLE_PAGES:
+        pages = _pages_in_parts(spark, path, revisions_per_part or _REVISIONS_PER_PART)
+    else:
+        pages = _as_elements(spread_if_gzipped(pieces).selectExpr("line AS content"))
+    return parse_revision_xml(pages)
 
 
 def parse_revision_xml(records: DataFrame) -> Parsed:
@@ -29,57 +61,97 @@ def parse_revision_xml(records: DataFrame) -> Parsed:
     Edits whose contributor was deleted are left out; guests stay, with their address as the name
     and no id. A redirect's edits carry the title that it points to.
     """
-    pages = evaluate_once(
-        records.select("page_xml"), page=F.from_xml("page_xml", PAGE_SCHEMA, _EXACT_TEXT)
-    )
-    # The XML parser stops at the closing tag, so what follows that is checked separately.
-    reason = (
-        F.when(F.expr("page IS NULL OR page.corrupt IS NOT NULL"), "malformed_xml")
-        .when(F.col("page_xml").rlike(r"</page>\s*\S"), "malformed_xml")
-        .when(F.expr("try_cast(page.id AS bigint) IS NULL"), "bad_page_id")
-    )
-    edits = (
-        Parsed.classify(pages, ["page.*"], reason, F.col("page_xml"))
-        .records.where(f"reason IS NOT NULL OR try_cast(ns AS int) = {ARTICLE_NS}")
-        .selectExpr(
-            "try_cast(id AS bigint) AS page_id",
-            "coalesce(redirect._title, title) AS page_title",
-            "reason",
-            "raw",
-            "inline_outer(if(reason IS NULL, revision, NULL))",
-        )
-    )
-    stamp = F.col("timestamp")
-    zoned = F.when(stamp.rlike(_ISO_TIME + r"(Z|[+-]\d\d:\d\d)\s*\z"), stamp).when(
-        stamp.rlike(_ISO_TIME + r"\s*\z"),
-        F.concat(F.regexp_extract(stamp, _ISO_TIME, 0), F.lit("Z")),
+    pages = _parse_pages(records.select("page_xml")).narrowed(
+        F.col("ns").try_cast("int") == ARTICLE_NS, ["id", "title", "redirect", "revision"]
     )
+    edits = pages.records.selectExpr("*", "inline_outer(if(reason IS NULL, revision, NULL))")
     revisions = edits.select(
         F.expr("try_cast(contributor.id AS bigint) AS user_id"),
         F.expr("coalesce(nullif(contributor.username, ''), contributor.ip) AS user_name"),
-        "page_id",
-        "page_title",
+        F.expr("try_cast(id AS bigint) AS page_id"),
+        F.expr("coalesce(redirect._title, title) AS page_title"),
         F.expr("minor IS NOT NULL AS minor"),
         F.expr("nullif(comment, '') AS comment"),
         F.expr("try_cast(text._bytes AS bigint) AS bytes"),
-        zoned.try_cast("timestamp").alias("ts"),
+        _utc_time(F.col("timestamp")).alias("ts"),
         "reason",
         "raw",
     )
     return Parsed(revisions.where("reason IS NOT NULL OR user_name != ''"))
 
 
-def read_page_elements(spark: SparkSession, path: str) -> DataFrame:
-    """``page_xml`` for each ``<page>`` element of plain, gzip or bzip2 dump files.
+def _parse_pages(records: DataFrame) -> Parsed:
+    """The fields of each ``page_xml``, beside the other columns of ``records``."""
+    xml = F.col("page_xml")
+    pages = evaluate_once(records, page=F.from_xml(xml, PAGE_SCHEMA, _EXACT_TEXT))
+    # The XML parser stops at the closing tag, so what follows that is checked separately.
+    is_malformed = F.expr("page IS NULL OR page.corrupt IS NOT NULL") | xml.rlike(r"</page>\s*\S")
+    has_no_id = F.col("page.id").try_cast("bigint").isNull()
+    reason = F.when(is_malformed, "malformed_xml").when(has_no_id, "bad_page_id")
+    return Parsed.classify(pages, [*records.drop("page_xml").columns, "page.*"], reason, xml)
+
 
-    The files are cut at opening tags, so a page that breaks off cannot swallow the next one. An
-    element ends with the line of its closing tag; the dump's own header and footer are skipped.
-    """
-    pieces = read_records(spark, path, "<page>").where(~F.col("line").rlike(_DUMP_HEADER))
-    element = F.concat(F.lit("<page>"), F.regexp_replace("line", _END_OF_PAGE, "</page>"))
-    return evaluate_once(pieces, page_xml=element).select("page_xml")
+def _utc_time(text: Column) -> Column:
+    """An ISO time. One that names no zone is UTC, whatever the session's zone is."""
+    has_zone = text.rlike(_ISO_TIME + r"(Z|[+-]\d\d:\d\d)\s*\z")
+    in_utc = F.concat(F.regexp_extract(text, f"({_ISO_TIME})" + r"\s*\z", 1), F.lit("Z"))
+    return F.when(has_zone, text).otherwise(in_utc).try_cast("timestamp")
+
+
+def _as_elements(pieces: DataFrame) -> DataFrame:
+    """Turn ``content``, the text from one opening tag up to the next, into ``page_xml``."""
+    element = F.concat(F.lit("<page>"), F.regexp_replace("content", _END_OF_PAGE, "</page>"))
+    pages = pieces.where(~F.col("content").rlike(_DUMP_HEADER))
+    return evaluate_once(pages, page_xml=element).drop("content")
+
+
+def _pages_in_parts(spark: SparkSession, path: str, revisions_per_part: int) -> DataFrame:
+    """``page_xml`` with a bounded number of revisions; a longer page becomes several elements."""
+    revisions = read_records(spark, path, "<revision>").selectExpr(
+        "line_id.file",
+        f"struct(line_id.block, line_id.row div {revisions_per_part}) AS part",
+        "struct(line_id.row, line) AS revision",
+    )
+    parts = spread(revisions, "file", "part").groupBy("file", "part")
+    texts = parts.agg(
+        F.expr("array_join(sort_array(collect_list(revision)).line, '<revision>') AS text")
+    )
+    pieces = materialize(
+        evaluate_once(texts, contents=F.split("text", "<page>"))
+        .selectExpr("file", "part", "size(contents) AS n", "posexplode(contents) AS (i, content)")
+        .selectExpr("file", "part", "content", "i = 0 AS is_first", "i = n - 1 AS is_last")
+    )
+    whole = _as_elements(pieces.where("NOT is_first AND NOT is_last").select("content"))
+    cut = materialize(_complete(pieces.where("is_first OR is_last")))
 
+    # A page stands or falls as a whole: if one element of it is malformed, all are made so.
+    broken = _parse_pages(cut).records.where("reason = 'malformed_xml'")
+    verdicts = broken.selectExpr("origin", "'<cut off>' AS mark").distinct()
+    marked = skew_join(cut, verdicts, "origin", "left")
+    return whole.union(marked.select(F.concat_ws("", "page_xml", "mark")))
 
-def read_revision_xml(spark: SparkSession, path: str) -> Parsed:
-    """Read the article edits of all history dump files that ``path`` matches."""
-    return parse_revision_xml(read_page_elements(spark, path))
+
+def _complete(pieces: DataFrame) -> DataFrame:
+    """``(origin, page_xml)`` for the pieces at the ends of parts, with the tags that a cut took."""
+    in_order = Window.partitionBy("file").orderBy("part")
+    head = F.expr(
+        "if(is_first, NULL, struct(part, substring_index(content, '<revision>', 1) AS text))"
+    )
+    borders = (
+        pieces.where("is_last")
+        .select("file", "part", head.alias("head"))
+        .select(
+            "file",
+            "part",
+            F.last("head", ignorenulls=True)
+            .over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+            .alias("open_page"),
+            F.lead("part").over(in_order).isNotNull().alias("goes_on"),
+        )
+    )
+    completed = pieces.join(borders, ["file", "part"]).selectExpr(
+        "struct(file, if(is_first, open_page.part, part)) AS origin",
+        """concat_ws('', if(is_first, open_page.text || '<revision>', NULL), content,
+            if(is_last AND goes_on, '</page>', NULL)) AS content""",
+    )
+    return _as_elements(completed)

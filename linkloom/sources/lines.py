@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.partitions import spread
+from linkloom.operators.partitions import input_bytes, spread
 from linkloom.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
+_COMPRESSION_RATIO = 10
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -67,8 +68,7 @@ class Parsed:
 def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """``(line_id, line)`` for the text between separators in the files that ``path`` matches.
 
-    ``line_id`` sorts in file order. Plain and bzip2 files are read in parallel pieces. A gzip file
-    can only be unpacked by one task, so its records are shared out before they are parsed.
+    ``line_id`` sorts in file order. Plain and bzip2 files are read in parallel pieces.
     """
     text = spark.read.option("lineSep", separator).text(path)
     position = F.struct(
@@ -76,14 +76,26 @@ def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    records = text.select(position.alias("line_id"), F.col("value").alias("line"))
-    return spread(records) if any(name.endswith(".gz") for name in text.inputFiles()) else records
+    return text.select(position.alias("line_id"), F.col("value").alias("line"))
+
+
+def spread_if_gzipped(records: DataFrame) -> DataFrame:
+    """A gzip file can only be unpacked by one task, so share out its records before parsing."""
+    is_gzipped = any(name.endswith(".gz") for name in records.inputFiles())
+    return spread(records, "line_id") if is_gzipped else records
+
+
+def text_bytes_per_file(records: DataFrame) -> int:
+    """About how much text the files behind ``records`` hold on average, once unpacked."""
+    names = records.inputFiles()
+    ratio = _COMPRESSION_RATIO if any(name.endswith((".gz", ".bz2")) for name in names) else 1
+    return input_bytes(records) * ratio // max(len(names), 1)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_id, line)`` of text files. Lines end in LF or CRLF; a lone CR is part of the text."""
     without_cr = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return evaluate_once(read_records(spark, path, "\n"), line=without_cr)
+    return evaluate_once(spread_if_gzipped(read_records(spark, path, "\n")), line=without_cr)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -56,7 +56,7 @@ class StoredTable:
         """The current rows, or those from before version ``before``.
 
         ``where`` is a filter and ``matching`` a table of wanted values. Both apply before versions
-        are compared, so in a keyed table they must only use columns that the key determines.
+        are compared, so in a keyed table they must not pass an old row but stop its replacement.
         """
         commits = self._commits(before)
         rows = self._scan(commits)

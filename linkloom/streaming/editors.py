@@ -148,7 +148,11 @@ class EditSessions(EditStreamJob):
         return self.sessions.read()
 
     def _pieces_of_changed_sessions(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        stored = self.sessions.read(before=batch_id, matching=arrived.select("user_id").distinct())
+        # A sitting's end only moves forward, and a removed one has none, so no old version returns.
+        horizon = F.lit(arrived.agg(F.min("period") - 1).first()[0])
+        in_reach = F.col("last_ts").isNull() | (self._period("last_ts") >= horizon)
+        editors = arrived.select("user_id").distinct()
+        stored = self.sessions.read(before=batch_id, where=in_reach, matching=editors)
         span = ["user_id", "first_ts", "last_ts"]
         spans = stored.selectExpr(*span, "false AS is_new").union(
             edit_spans(arrived, self._gap_seconds).selectExpr(*span, "true")

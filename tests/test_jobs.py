@@ -133,6 +133,11 @@ def test_cleaning_reports_and_analysis_writes_nothing(run, tmp_path, caplog, cap
     assert "out_rate" in capsys.readouterr().out and not (tmp_path / "out").exists()
 
 
+def test_a_named_query_runs_from_the_command_line(spark, run, small_dir, tmp_path):
+    run(f"query revision_stage_counts --tables {small_dir} --output @out")
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 7
+
+
 def test_a_stopped_build_resumes_where_it_was(run, tmp_path, monkeypatch):
     def stop_halfway(spark, output, **options):
         Path(output).mkdir()

@@ -69,6 +69,8 @@ EQUIVALENT_SQL = {
     languages.translate_link_graph: languages_sql.TRANSLATE_LINK_GRAPH,
     editors.filter_revisions: editors_sql.FILTER_REVISIONS,
     editors.heavy_editors: editors_sql.HEAVY_EDITORS,
+    editors.drop_heavy_editors: editors_sql.DROP_HEAVY_EDITORS,
+    editors.editor_histories: editors_sql.EDITOR_HISTORIES,
     editors.minor_edit_histories: editors_sql.MINOR_EDIT_HISTORIES,
     editors.editor_page_sets: editors_sql.EDITOR_PAGE_SETS,
     editors.revision_stage_counts: editors_sql.REVISION_STAGE_COUNTS,
