@@ -151,7 +151,9 @@ def _editor_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
 
 
 def _graph_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    _edge_list_option(command("count-graph", graph_tools.count_graph, is_report=True))
+    counting = command("count-graph", graph_tools.count_graph, is_report=True)
+    _edge_list_option(counting)
+    counting.add_argument("--rejects", help="new folder for the malformed lines")
 
     cleaning = command("clean-graph", _clean_or_analyze)
     cleaning.add_argument("mode", nargs="?", choices=["clean", "analyze"], default="clean")

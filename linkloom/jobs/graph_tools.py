@@ -31,9 +31,17 @@ class CleanedGraph(NamedTuple):
     n_edges: int
 
 
-def count_graph(spark: SparkSession, *, edges: str) -> DataFrame:
-    """Count the vertices and edges of an edge list."""
-    return graph_size(_take_in(spark, edges)["edges"])
+def count_graph(spark: SparkSession, *, edges: str, rejects: str | None = None) -> DataFrame:
+    """Count the vertices and edges of an edge list.
+
+    The number of malformed lines is logged, and the lines are written to ``rejects`` if given.
+    """
+    if rejects is not None:
+        files.require_new(spark, rejects=rejects)
+    intake = _take_in(spark, edges)
+    if rejects is not None:
+        intake.parsed["edges"].quarantine(rejects)
+    return graph_size(intake["edges"])
 
 
 def analyze_graph(spark: SparkSession, *, edges: str) -> DataFrame:

@@ -22,18 +22,18 @@ class Intake:
     def __init__(self, **inputs: Parsed):
         self._spark = next(iter(inputs.values())).records.sparkSession
         staged = side_by_side(self._spark, [parsed.staged for parsed in inputs.values()])
-        self._inputs = dict(zip(inputs, staged))
-        for name, parsed in self._inputs.items():
+        self.parsed = dict(zip(inputs, staged))
+        for name, parsed in self.parsed.items():
             if parsed.n_rejected:
                 log.warning("%s: %d malformed records set aside", name, parsed.n_rejected)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._inputs[name].rows
+        return self.parsed[name].rows
 
     def quarantine(self, output: str) -> None:
         """Keep each input's rejects inside the job's finished ``output`` folder."""
         writes = [
             partial(parsed.quarantine, files.child(output, REJECTS_FOLDER, name))
-            for name, parsed in self._inputs.items()
+            for name, parsed in self.parsed.items()
         ]
         side_by_side(self._spark, writes)

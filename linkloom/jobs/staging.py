@@ -56,8 +56,10 @@ def stage_dumps(lines: DataFrame, folder: str) -> DataFrame:
         *(tables[kind].read().select("wiki", F.lit(kind), F.lit("n_usable")) for kind in LAYOUTS),
     ]
     measures = ["n_lines", "n_bad_lines", "n_usable", "n_rejected"]
+    # An empty partition value is read back as null.
     return (
         reduce(DataFrame.union, tallied)
+        .fillna({"wiki": ""})
         .groupBy("wiki", "dump_name")
         .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
     )

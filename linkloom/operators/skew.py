@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.draws import DEFAULT_SEED
-from linkloom.operators.literals import small_table
+from linkloom.operators.frames import small_table
 from linkloom.operators.partitions import input_bytes, is_broadcastable, task_count
 
 # Input below this many bytes is one task's worth in total, so no key in it can overload a task.

@@ -87,7 +87,8 @@ def xml_to_histories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of vertices and edges in the edge list."""
-    return graph_tools.count_graph(spark, edges=Catalog(spark, data_dir).as_files("edge_lines"))
+    edges = Catalog(spark, data_dir).as_files("edge_lines")
+    return graph_tools.count_graph(spark, edges=edges, rejects=scratch_path(spark, "rejects"))
 
 
 def graph_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,21 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# These can only be set at the start. They spare loops from compiling the same code in every pass,
+# and plan building from a call to the JVM for the source position of each column.
+_STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def open_session(
     name: str = "linkloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a session, adding each recommended setting that the cluster has not chosen itself."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(
+        map={**_STARTUP_SETTINGS, **(settings or {})}
+    )
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.sources.lines import Parsed, evaluate_once, read_lines, with_json_object
+from linkloom.operators.frames import evaluate_once
+from linkloom.sources.lines import Parsed, read_lines, with_json_object
 
 # Variants keep the JSON type of a value, so that a number is not mistaken for a string. Labels
 # and claims, the bulk of a dump, are skipped by the parser.

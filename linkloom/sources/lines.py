@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.frames import evaluate_once
 from linkloom.operators.partitions import input_bytes, spread
+from linkloom.storage import files
 from linkloom.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -70,7 +72,9 @@ def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
 
     ``line_id`` sorts in file order. Plain and bzip2 files are read in parallel pieces.
     """
-    text = spark.read.option("lineSep", separator).text(path)
+    # Given a pattern, Spark logs a stack trace about it before it goes on to read the matches.
+    paths = [files.literal(match) for match in files.expand(spark, path)] or [path]
+    text = spark.read.option("lineSep", separator).text(paths)
     position = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -98,17 +102,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return evaluate_once(spread_if_gzipped(read_records(spark, path, "\n")), line=without_cr)
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add or replace columns that are too costly to compute twice.
-
-    The optimizer pushes a filter below a projection by copying the projection's expressions into
-    it, once per mention. It cannot do that to the output of a generator.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline_outer(F.array(values)))
-
-
 def with_json_object(lines: DataFrame, fields: str, trailing_comma: bool = False) -> DataFrame:
     """Add ``object``: the declared ``fields`` of ``line``, or null unless it is one JSON object.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import to_integer
-from linkloom.sources.lines import Parsed, evaluate_once, read_lines
+from linkloom.operators.frames import evaluate_once
+from linkloom.sources.lines import Parsed, read_lines
 
 # The format's field order, and how it spells null, true and false.
 FIELDS = ("user_id", "user_name", "page_id", "page_title", "minor", "comment", "bytes", "ts")

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import sql_value, to_integer
-from linkloom.sources.lines import Parsed, evaluate_once, read_lines
+from linkloom.operators.frames import evaluate_once
+from linkloom.sources.lines import Parsed, read_lines
 
 BAD_LINE = "bad_line"
 

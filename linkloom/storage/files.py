@@ -24,11 +24,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def expand(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches, in order."""
+    system, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside ``folder`` that match a glob pattern, in order."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
-    system, location = locate(spark, child(literal_folder, pattern))
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return expand(spark, child(literal(folder), pattern))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkloom.operators.literals import small_table
+from linkloom.operators.frames import small_table
 from linkloom.operators.skew import skew_join
 from linkloom.storage import files
 

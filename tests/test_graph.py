@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 
 from linkloom import schemas
+from linkloom.operators.frames import small_table
 from linkloom.operators.graph import cleaning, components, degrees
 from linkloom.operators.graph.distances import link_distances
 from linkloom.operators.graph.neighborhoods import sample_neighborhoods
 from linkloom.operators.graph.pagerank import pagerank
-from linkloom.operators.literals import small_table
 from linkloom.plans import file_jobs, graph, projects
 from linkloom.plans.dumps_sql import EDGES
 from linkloom.plans.graph_sql import VERTEX_DEGREES

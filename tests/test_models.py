@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkloom import schemas
 from linkloom.jobs.recommender import sweep_dimensions
 from linkloom.operators import labeling
-from linkloom.operators.literals import small_table
+from linkloom.operators.frames import small_table
 from linkloom.operators.recommend import als, baselines, metrics
 from linkloom.operators.recommend.interactions import Split, split_interactions
 from linkloom.plans import file_jobs, histories, histories_sql, models, projects

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.operators.literals import small_table
+from linkloom.operators.frames import small_table
 from linkloom.storage import scratch
 from linkloom.storage.stages import run_stage
 from linkloom.storage.tables import StoredTable
