@@ -22,21 +22,30 @@ def single_line(text: Column) -> Column:
     return F.regexp_replace(text, "[\t\r\n]", " ")
 
 
-def sql_value(literal: str) -> str:
-    """SQL for the text of a literal: strings lose quotes and escapes, a bare NULL is null."""
-    inner = f"substr({literal}, 2, length({literal}) - 2)"
-    return rf"""CASE
-        WHEN NOT startswith({literal}, '\'') THEN nullif({literal}, 'NULL')
-        WHEN contains({literal}, '\\') THEN {_unescaped(inner)}
-        ELSE {inner} END"""
+def sql_text(literal: Column) -> Column:
+    """The text of a SQL literal: strings lose their quotes and escapes, a bare NULL is null."""
+    inner = literal.substr(F.lit(2), F.length(literal) - 2)
+    return (
+        F.when(~literal.startswith("'"), F.nullif(literal, F.lit("NULL")))
+        .when(literal.contains("\\"), _unescaped(inner))
+        .otherwise(inner)
+    )
 
 
-def _unescaped(text: str) -> str:
+def sql_integer(literal: Column, sql_type: str = "bigint") -> Column:
+    """The integer that a bare or quoted SQL literal spells, or null.
+
+    Going by way of :func:`sql_text` would make the generated code too long for the JVM to compile.
+    """
+    unquoted = F.regexp_replace(literal, r"\A'|'\z|\\(?=[1-9+-])", "")
+    return to_integer(F.when(literal.startswith("'"), unquoted).otherwise(literal), sql_type)
+
+
+def _unescaped(text: Column) -> Column:
     # Once the escapes that mean nothing are gone, `\b` cannot occur, so it can stand in for an
     # escaped backslash while the others are replaced.
     meaningful = "".join(SQL_ESCAPES)
-    text = rf"regexp_replace({text}, r'(?s)(\\[\\{meaningful}])|\\(.)', '$1$2')"
-    text = rf"replace({text}, r'\\', r'\b')"
-    for letter, meaning in {**SQL_ESCAPES, "b": "\\"}.items():
-        text = rf"replace({text}, r'\{letter}', chr({ord(meaning)}))"
+    text = F.regexp_replace(text, rf"(?s)(\\[\\{meaningful}])|\\(.)", "$1$2")
+    for letter, meaning in {"\\": r"\b", **SQL_ESCAPES, "b": "\\"}.items():
+        text = F.replace(text, F.lit("\\" + letter), F.lit(meaning))
     return text

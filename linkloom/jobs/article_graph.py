@@ -6,12 +6,14 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.jobs.intake import Intake
-from linkloom.operators.links import resolve_links
-from linkloom.operators.projects import article_projects
-from linkloom.schemas import EDGES
+from linkloom.operators.links import BETWEEN_ARTICLES, resolve_links
+from linkloom.operators.projects import article_projects, names_a_project
+from linkloom.schemas import ARTICLE_NS, EDGES, TALK_NS
 from linkloom.sources import sql_dump
+from linkloom.sources.lines import Parsed
 from linkloom.storage import files
 from linkloom.storage.sinks import write_pairs
 
@@ -46,14 +48,14 @@ def build_article_graph(
     files.require_inputs(spark, pages=pages, redirects=redirects, pagelinks=pagelinks)
     files.require_new(spark, output=output)
     dumps = {
-        "pages": sql_dump.read_pages(spark, pages),
+        "pages": _articles_and_talk_pages(spark, pages),
         "redirects": sql_dump.read_redirects(spark, redirects),
-        "pagelinks": sql_dump.read_pagelinks(spark, pagelinks),
+        "pagelinks": sql_dump.read_pagelinks(spark, pagelinks).narrowed(F.expr(BETWEEN_ARTICLES)),
     }
     if with_classification:
         files.require_inputs(spark, categories=categories)
         files.require_new(spark, categories_output=categories_output)
-        dumps["categories"] = sql_dump.read_categorylinks(spark, categories)
+        dumps["categories"] = _project_claims(spark, categories)
 
     intake = Intake(**dumps)
     edges = resolve_links(intake["pagelinks"], intake["pages"], intake["redirects"], fold)
@@ -70,14 +72,22 @@ def label_articles(
     files.require_inputs(spark, pages=pages, categories=categories)
     files.require_new(spark, output=output)
     intake = Intake(
-        pages=sql_dump.read_pages(spark, pages),
-        categories=sql_dump.read_categorylinks(spark, categories),
+        pages=_articles_and_talk_pages(spark, pages),
+        categories=_project_claims(spark, categories),
     )
     labels = _write_labels(intake, output, fold)
     intake.quarantine(output)
     return labels
 
 
+def _articles_and_talk_pages(spark: SparkSession, path: str) -> Parsed:
+    return sql_dump.read_pages(spark, path).narrowed(F.col("ns").isin(ARTICLE_NS, TALK_NS))
+
+
+def _project_claims(spark: SparkSession, path: str) -> Parsed:
+    return sql_dump.read_categorylinks(spark, path).narrowed(names_a_project())
+
+
 def _write_labels(intake: Intake, output: str, fold: bool) -> DataFrame:
     labels = article_projects(intake["pages"], intake["categories"], fold)
     log.info("%d labels written", write_pairs(labels, output))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.draws import DEFAULT_SEED, seeded_hash
 from linkloom.operators.graph.chains import follow_chains
 from linkloom.operators.graph.degrees import join_ends, undirected_pairs, vertices_of
-from linkloom.operators.skew import HotKeys, skew_join
+from linkloom.operators.skew import HotKeys, reusable, skew_join
 from linkloom.storage.scratch import LoopState, materialize
 
 _POINTERS_PER_PASS = 4
@@ -25,6 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     it follows a few such pointers, and vertices that end up together are merged. The graph shrinks
     by a large factor each time, so there are few passes and the first one dominates the work.
     """
+    edges = reusable(edges)
     moves: list[DataFrame] = []
     remaining = LoopState(undirected_pairs(edges), n=F.count("*"))
     while remaining.measured["n"]:

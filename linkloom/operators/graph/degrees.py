@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import HotKeys
+from linkloom.operators.skew import HotKeys, reusable
 
 
 class Graph(NamedTuple):
@@ -50,7 +50,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 def join_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
     """Join a vertex table to both ends, prefixing its other columns with ``src_`` and ``dst_``."""
-    joined = edges
+    joined = edges = reusable(edges)
     for end in ("src", "dst"):
         names = [end if name == "vertex_id" else f"{end}_{name}" for name in vertices.columns]
         joined = HotKeys(edges, end).join(joined, vertices.toDF(*names), how)

@@ -39,9 +39,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     def take_steps(visits: DataFrame, n_steps: int) -> DataFrame:
         for _ in range(n_steps):
             # Hashing the vertices' side saves sorting the edges in every step.
-            visits = (
-                sources.join(chances, visits.hint("shuffle_hash")).groupBy(target).agg(arrivals)
-            )
+            flow = sources.salted_join(chances, visits, hint="shuffle_hash")
+            visits = flow.groupBy(target).agg(arrivals)
         return visits
 
     state = LoopState(

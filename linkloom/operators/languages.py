@@ -10,7 +10,7 @@ from linkloom.operators.links import by_title, select_pages
 from linkloom.operators.partitions import spread
 from linkloom.operators.projects import label_lists
 from linkloom.operators.ranking import top_per_group
-from linkloom.operators.skew import HotKeys, skew_join
+from linkloom.operators.skew import HotKeys, reusable, skew_join
 from linkloom.storage.scratch import materialize
 
 # The site name of a language edition ends with this.
@@ -61,7 +61,7 @@ def map_languages(
 
     Redirects are not followed, and repeated pairs stay.
     """
-    mapped = pairs
+    mapped = pairs = reusable(pairs.select("left_title", "right_title"))
     for side, pages in (("left", left_pages), ("right", right_pages)):
         articles = by_title(select_pages(pages, is_redirect=False), "title", "page_id", fold=fold)
         title, page_id = f"{side}_title", f"{side}_id"
@@ -106,7 +106,7 @@ def explain_unmatched_titles(pairs: DataFrame, right_pages: DataFrame) -> DataFr
 
 def translate_link_graph(edges: DataFrame, mapping: DataFrame) -> DataFrame:
     """``(src, dst, n_edges)``: the graph with both ends replaced by their counterparts."""
-    translated = edges
+    translated = edges = reusable(edges)
     for end in ("src", "dst"):
         counterparts = mapping.selectExpr(f"left_id AS {end}", f"right_id AS new_{end}")
         translated = HotKeys(edges, end).join(translated, counterparts)

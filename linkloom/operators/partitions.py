@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Input below this many bytes is one task's worth in total, so no key in it can overload a task.
+LARGE_INPUT_SETTING = "spark.linkloom.largeInputBytes"
+_DEFAULT_LARGE_INPUT = 64 << 20
+
 _WORTH_A_TASK = 512 << 10
 _SPLIT_BYTES = 32 << 20
 
@@ -20,6 +26,18 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` is computed from enough input for extra passes to pay off."""
+    limit = rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(_DEFAULT_LARGE_INPUT))
+    return input_bytes(rows) > int(limit)
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether reading ``rows`` again would neither shuffle nor parse anything."""
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    return not re.search(r"(?m)^[ :+-]*(Join|Aggregate|Deduplicate|Window|Generate) ", plan)
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast limit."""
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

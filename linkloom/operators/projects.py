@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph.degrees import Graph, vertex_degrees
 from linkloom.operators.links import by_title, select_pages
 from linkloom.operators.ranking import top_per_group
-from linkloom.operators.skew import skew_join
+from linkloom.operators.skew import reusable, skew_join
 from linkloom.schemas import TALK_NS
 
 # How the name of a project's category starts and ends.
 PROJECT_PREFIX, PROJECT_SUFFIX = "WikiProject", "articles"
 
 
+def names_a_project(prefix: str = PROJECT_PREFIX, suffix: str = PROJECT_SUFFIX) -> Column:
+    """Whether a row's ``category`` is that of a project. Case matters."""
+    return F.col("category").startswith(prefix) & F.col("category").endswith(suffix)
+
+
 def project_categories(
     category_links: DataFrame, prefix: str = PROJECT_PREFIX, suffix: str = PROJECT_SUFFIX
 ) -> DataFrame:
-    """The category links that name a project. Case matters."""
-    category = F.col("category")
-    return category_links.where(category.startswith(prefix) & category.endswith(suffix))
+    """The category links that name a project."""
+    return category_links.where(names_a_project(prefix, suffix))
 
 
 def article_projects(pages: DataFrame, category_links: DataFrame, fold: bool = False) -> DataFrame:
@@ -78,8 +82,9 @@ def editor_project_affinity(interactions: DataFrame, labels: DataFrame, top: int
 
     ``share`` is relative to all of the editor's pages in ``interactions``, labelled or not.
     """
+    interactions = reusable(interactions.select("user_id", "page_id"))
     per_project = (
-        skew_join(interactions.select("user_id", "page_id"), labels, "page_id")
+        skew_join(interactions, labels, "page_id")
         .groupBy("user_id", "category")
         .agg(F.count("*").alias("n_pages"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.partitions import task_count
-from linkloom.operators.skew import HotKeys
+from linkloom.operators.skew import HotKeys, reusable
 from linkloom.storage.scratch import materialize
 
 
@@ -54,6 +54,7 @@ def number_rows(
     A hot group is cut into consecutive slices that are numbered in parallel. One summary row per
     slice then tells each slice what came before it.
     """
+    rows = reusable(rows)
     marked = rows.withColumns(
         {
             "_weight": F.col(weight) if weight else F.lit(1),
@@ -62,7 +63,6 @@ def number_rows(
     )
     hot = HotKeys(rows, key)
     if hot.salts:
-        marked = materialize(marked)
         numbered = _number(marked.where(~hot.is_hot()), [key], order).unionByName(
             _number_in_slices(marked.where(hot.is_hot()), key, order)
         )

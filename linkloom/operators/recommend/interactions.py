@@ -47,13 +47,14 @@ def split_interactions(
 def ordered_pages(histories: DataFrame) -> DataFrame:
     """``(user_id, pos, page_id, previous, n_pages)``: each editor's pages by first appearance.
 
-    An editor's lines are read in ``line_id`` order; repeats and null elements are skipped.
+    Repeats and null elements are skipped. If editors have several rows, ``line_id`` orders them.
     """
+    line = ["line_id"] if "line_id" in histories.columns else []
     mentions = histories.select(
-        "user_id", "line_id", F.posexplode("page_ids").alias("index", "page_id")
+        "user_id", *line, F.posexplode("page_ids").alias("index", "page_id")
     ).where("page_id IS NOT NULL")
     firsts = mentions.groupBy("user_id", "page_id").agg(
-        F.min(F.struct("line_id", "index")).alias("place")
+        F.min(F.struct(*line, "index")).alias("place")
     )
     return number_rows(firsts, "user_id", ["place"], previous="page_id").selectExpr(
         "user_id", "cast(pos AS int) AS pos", "page_id", "previous", "group_size AS n_pages"

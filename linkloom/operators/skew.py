@@ -2,8 +2,10 @@
 
 Wiki data is full of such keys: the title that everything links to, the bot that edits every
 page, the giant component. Aggregates cope by combining rows before the shuffle, but a shuffled
-join sends all rows of a key to one task. Adaptive execution splits only some plan shapes, so
-large joins look for hot keys first and salt exactly those.
+join sends all rows of a key to one task, and adaptive execution splits only some plan shapes.
+
+So a join of large input first measures its lookup side. If that is small enough to broadcast, the
+large side is not shuffled at all. Otherwise its hot keys are found and exactly those are salted.
 """
 
 from __future__ import annotations
@@ -16,17 +18,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.draws import DEFAULT_SEED
+from linkloom.operators import partitions
 from linkloom.operators.frames import small_table
-from linkloom.operators.partitions import input_bytes, is_broadcastable, task_count
-
-# Input below this many bytes is one task's worth in total, so no key in it can overload a task.
-MIN_BYTES_SETTING = "spark.linkloom.skew.minInputBytes"
-_DEFAULT_MIN_BYTES = 64 << 20
+from linkloom.storage.scratch import materialize
 
 _SAMPLE_BYTES_PER_TASK = 1 << 20
 _MIN_SAMPLE = 0.001
 
 
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)``, for ``rows`` in which some keys may be very frequent."""
+    hot = HotKeys(rows, keys)
+    if hot.can_occur:
+        lookup = _stored(lookup)
+        if not partitions.is_broadcastable(lookup):
+            rows = _stored(rows)
+            hot = HotKeys(rows, keys)
+    return hot.join(rows, lookup, how)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` for reading several times: stored once, unless computing them again is cheap."""
+    return _stored(rows) if partitions.is_large(rows) else rows
+
+
 class HotKeys:
     """The values of ``keys`` that hold more than one task's share of ``rows``.
 
@@ -38,15 +55,17 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
         self._rows = rows
         self._keys = [keys] if isinstance(keys, str) else list(keys)
+        self.can_occur = partitions.is_large(rows)
 
     @cached_property
     def salts(self) -> dict[int, int]:
         """For the hash of each hot key, the number of tasks to spread it over."""
-        if self._is_small:
+        if not self.can_occur:
             return {}
-        tasks = task_count(self._rows.sparkSession)
-        fraction = min(1.0, max(_MIN_SAMPLE, tasks * _SAMPLE_BYTES_PER_TASK / self._size))
-        sample = self._rows.select(self._hash().alias("key")).sample(fraction, DEFAULT_SEED)
+        tasks = partitions.task_count(self._rows.sparkSession)
+        wanted = tasks * _SAMPLE_BYTES_PER_TASK / partitions.input_bytes(self._rows)
+        keys = self._rows.select(self._hash().alias("key"))
+        sample = keys.sample(min(1.0, max(_MIN_SAMPLE, wanted)), DEFAULT_SEED)
         largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(tasks + 1)
         counts = dict(largest.collect())
         fair_share = counts.pop(None, 0) / tasks
@@ -57,29 +76,32 @@ class HotKeys:
         return self._hash().isin(list(self.salts))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to ``lookup``, spreading hot rows and copying their matches."""
+        """Join ``rows`` to ``lookup``: by broadcast if that proves to be small, else salted."""
+        if self.can_occur:
+            lookup = _stored(lookup)
+            if partitions.is_broadcastable(lookup):
+                return rows.join(F.broadcast(lookup), self._keys, how)
+        return self.salted_join(rows, lookup, how)
+
+    def salted_join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", hint: str | None = None
+    ) -> DataFrame:
+        """Spread hot rows and copy their matches. ``hint`` is a join strategy for ``lookup``."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
-        if self._is_small or is_broadcastable(lookup) or not self.salts:
-            return rows.join(lookup, self._keys, how)
-
-        key_types = dict(rows.dtypes)
-        lookup = lookup.withColumns({key: F.col(key).cast(key_types[key]) for key in self._keys})
-        # The partition id separates identical copies of a row, and unlike a random number it is
-        # the same when a task is run again.
-        scatter = F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows))
-        left = self._salted(rows, F.pmod(scatter, F.col("_salts")).cast("int"))
-        right = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-        return left.join(right, [*self._keys, "_salt"], how).drop("_salt")
-
-    @cached_property
-    def _size(self) -> int:
-        return input_bytes(self._rows)
-
-    @cached_property
-    def _is_small(self) -> bool:
-        settings = self._rows.sparkSession.conf
-        return self._size <= int(settings.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES)))
+        keys = self._keys
+        if self.salts:
+            # Equal keys of different types hash differently.
+            types = dict(rows.dtypes)
+            lookup = lookup.withColumns({key: F.col(key).try_cast(types[key]) for key in keys})
+            # The partition id separates identical copies of a row, and unlike a random number it
+            # is the same when a task is run again.
+            scalars = [name for name, kind in types.items() if "<" not in kind]
+            scatter = F.xxhash64(F.spark_partition_id(), *scalars)
+            rows = self._salted(rows, F.pmod(scatter, F.col("_salts")).cast("int"))
+            lookup = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+            keys = [*keys, "_salt"]
+        return rows.join(lookup.hint(hint) if hint else lookup, keys, how).drop("_salt")
 
     def _hash(self) -> Column:
         return F.xxhash64(*self._keys)
@@ -93,12 +115,5 @@ class HotKeys:
         )
 
 
-def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """``rows.join(lookup, keys, how)``, for ``rows`` in which some keys may be very frequent."""
-    return HotKeys(rows, keys).join(rows, lookup, how)
-
-
-def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind in ("bigint", "int", "string", "timestamp")]
+def _stored(rows: DataFrame) -> DataFrame:
+    return rows if partitions.is_plain_scan(rows) else materialize(rows)

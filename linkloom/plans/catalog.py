@@ -17,6 +17,7 @@ from linkloom.sources.entities import parse_entities
 from linkloom.sources.histories import parse_histories
 from linkloom.storage import files
 from linkloom.storage.scratch import scratch_path
+from linkloom.streaming.base import replay
 
 # The wiki whose tables are loaded and its sister edition, and the two that are raw dump lines.
 LOADED_SITE, LOADED_SISTER_SITE = "nlwiki", "bgwiki"
@@ -47,8 +48,11 @@ class Catalog:
 
     def table(self, name: str) -> DataFrame:
         """One table under its declared schema."""
-        path = files.child(self._data_dir, f"{name}.parquet")
-        return self._spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        return self._spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+
+    def stream(self, name: str) -> DataFrame:
+        """One table as a stream of several batches."""
+        return replay(self._spark, self._path(name), TABLE_SCHEMAS[name])
 
     def lines(self, name: str) -> DataFrame:
         """A table of raw text, ready to be parsed on all cores."""
@@ -81,8 +85,8 @@ class Catalog:
         return resolve_links(*self.link_tables()).select("src", "dst")
 
     def labels(self) -> DataFrame:
-        """The loaded wiki's ``(page_id, category)`` project labels."""
-        return article_projects(self.table("wiki_pages"), self.table("category_links"))
+        """The loaded wiki's distinct ``(page_id, category)`` project labels."""
+        return article_projects(self.table("wiki_pages"), self.table("category_links").distinct())
 
     def qualifying_revisions(self) -> DataFrame:
         """The loaded revisions that pass the default filter."""
@@ -116,3 +120,6 @@ class Catalog:
     def recent_split(self) -> Split:
         """The histories with each editor's most recent pages held out."""
         return Split.of(recent_edit_holdout(self.histories()))
+
+    def _path(self, name: str) -> str:
+        return files.child(self._data_dir, f"{name}.parquet")

@@ -15,7 +15,7 @@ def labels_sql(pages: str = "wiki_pages", categories: str = "category_links") ->
     """
 
 
-ARTICLE_PROJECTS = labels_sql()
+ARTICLE_PROJECTS = f"SELECT DISTINCT * FROM ({labels_sql()})"
 
 LABELED_CLEAN_GRAPH = f"""
 WITH kept AS (SELECT vertex_id AS page_id FROM ({degrees_sql(RESOLVE_LINKS)}) WHERE {IS_CLEAN}),

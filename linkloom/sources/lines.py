@@ -50,10 +50,12 @@ class Parsed:
         """``(reason, raw)`` for the input that was set aside."""
         return self.records.where("reason IS NOT NULL").select("reason", "raw")
 
-    def narrowed(self, condition: Column, columns: Sequence[str]) -> Parsed:
+    def narrowed(self, condition: Column, columns: Sequence[str] = ()) -> Parsed:
         """Only some of the typed rows and columns, but still all rejects."""
         wanted = self.records.where(F.col("reason").isNotNull() | condition)
-        return Parsed(wanted.select(*columns, "reason", "raw"), self.n_rejected)
+        return Parsed(
+            wanted.select(*(columns or self.rows.columns), "reason", "raw"), self.n_rejected
+        )
 
     def staged(self) -> Parsed:
         """Parse now, once, so that later steps scan Parquet; also counts the rejects."""

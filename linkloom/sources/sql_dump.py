@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.text import sql_value, to_integer
+from linkloom.functions.text import sql_integer, sql_text
 from linkloom.operators.frames import evaluate_once
 from linkloom.sources.lines import Parsed, read_lines
 
@@ -76,7 +76,7 @@ def split_tuples(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def parse_sql_dump(lines: DataFrame) -> Parsed:
     """``(line_id, tuple_no, fields)`` for any dump, with every field as unescaped text."""
-    fields = F.expr(f"transform(literals, literal -> {sql_value('literal')}) AS fields")
+    fields = F.transform("literals", sql_text).alias("fields")
     return Parsed.classify(
         split_tuples(lines, ["line_id"]),
         ["line_id", "tuple_no", fields],
@@ -125,9 +125,9 @@ def read_categorylinks(spark: SparkSession, path: str) -> Parsed:
 
 
 def _typed(field: Field) -> Column:
-    text = F.expr(sql_value(f"get(literals, {field.position})"))
+    literal = F.get("literals", field.position)
     if field.sql_type == "string":
-        return text
+        return sql_text(literal)
     if field.sql_type == "boolean":
-        return to_integer(text, "int") > 0
-    return to_integer(text, field.sql_type)
+        return sql_integer(literal, "int") > 0
+    return sql_integer(literal, field.sql_type)

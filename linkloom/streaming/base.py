@@ -76,12 +76,17 @@ def arriving_files(
     )
 
 
-def replay(rows: DataFrame, n_batches: int = 3) -> DataFrame:
-    """A whole table as a stream of about ``n_batches`` batches, to backfill a job from it."""
-    spark = rows.sparkSession
-    inbox = scratch_path(spark, "inbox")
-    batch_rows = math.ceil(rows.count() / n_batches)
-    n_readers = min(batch_rows // _MIN_ROWS_PER_FILE + 1, spark.sparkContext.defaultParallelism)
-    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / n_readers)).parquet(inbox)
-    n_files = len(files.matching(spark, inbox, "*.parquet"))
-    return arriving_files(spark, inbox, rows.schema, math.ceil(n_files / n_batches))
+def replay(spark: SparkSession, table: str, schema: str, n_batches: int = 3) -> DataFrame:
+    """A Parquet table as a stream of about ``n_batches`` batches, to backfill a job from it.
+
+    A batch consists of whole files, so a table with too few is copied into smaller ones first.
+    """
+    rows = spark.read.schema(schema).parquet(table)
+    n_files = len(rows.inputFiles())
+    if n_files < n_batches:
+        table = scratch_path(spark, "inbox")
+        batch_rows = math.ceil(rows.count() / n_batches)
+        n_readers = min(batch_rows // _MIN_ROWS_PER_FILE + 1, spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / n_readers)).parquet(table)
+        n_files = len(files.matching(spark, table, "*.parquet"))
+    return arriving_files(spark, table, schema, math.ceil(n_files / n_batches))

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from linkloom.operators.skew import MIN_BYTES_SETTING
+from linkloom.operators.partitions import LARGE_INPUT_SETTING
 from linkloom.session import open_session
 from tests.odd_rows import copy_with_odd_rows
 from tests.support import settings
@@ -53,5 +53,5 @@ def odd_dir(small_dir, tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for a large input: nothing is small enough to broadcast and hot keys are sought."""
-    with settings(spark, {MIN_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {LARGE_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

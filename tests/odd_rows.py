@@ -67,7 +67,7 @@ ODD_ROWS = {
     ],
     "category_links": [
         (BIG + 2, "WikiProject_Empty_articles"),
-        (BIG + 7, "WikiProjectarticles"),
+        *[(BIG + 7, "WikiProjectarticles")] * 2,
         (BIG + 7, "WikiProject_ｚ_articles"),
         (BIG + 7, "WikiProject_𝐳_articles"),
         (BIG + 7, "WikiProject_Padded_articles "),
@@ -116,6 +116,11 @@ ODD_ROWS = {
             ("enwiki", "pagelinks", "INSERT INTO l VALUES (1,0,'a',0); "),
             ("enwiki", "pagelinks", "INSERT INTO l VALUES (1,0,'a''b',0);"),
             ("enwiki", "pagelinks", "INSERT INTO l VALUES "),
+            (
+                "enwiki",
+                "pagelinks",
+                r"INSERT l VALUES ('\-\1',0,'a',0),('\0',0,'a',0),('\\1',0,0,0);",
+            ),
             ("enwiki", "pagelinks", "INSERT"),
             ("frwiki", "langlinks", "INSERT INTO l VALUES (1,'en'),(2,'de');"),
             ("frwiki", "redirect", "-- nothing"),

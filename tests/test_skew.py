@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.partitions import LARGE_INPUT_SETTING
 from linkloom.operators.ranking import number_rows, top_overall, top_per_group
 from linkloom.operators.skew import HotKeys, skew_join
 from linkloom.plans import editors, links
@@ -35,6 +36,16 @@ def test_identical_copies_of_a_row_are_spread_over_tasks(spark, as_if_large, ske
         assert largest_task(skew_join(copies, lookup, "key")) < 2500
 
 
+def test_a_lookup_that_proves_small_spares_the_large_side_its_shuffle(spark, skewed):
+    frequent = skewed.groupBy("key").count().where("count > 1000")
+    limits = {LARGE_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "5000"}
+    with settings(spark, limits):
+        assert "SortMergeJoin" in physical_plan(skewed.join(frequent, "key", "left_anti"))
+        others = skew_join(skewed, frequent, "key", "left_anti")
+        assert "hashpartitioning" not in physical_plan(others)
+    assert others.where("key = 7").isEmpty()
+
+
 def test_small_input_is_not_searched_for_hot_keys(skewed):
     assert HotKeys(skewed, "key").salts == {}
 

@@ -48,11 +48,13 @@ def feed(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
-    batches = []
-    writer = replay(spark.range(0, 90, numPartitions=1)).writeStream.trigger(availableNow=True)
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_replay_delivers_every_row_once_in_several_batches(spark, folder, tmp_path, n_files):
+    batches, table = [], str(tmp_path / "table")
+    spark.range(0, 90, numPartitions=n_files).write.parquet(table)
+    writer = replay(spark, table, "id bigint").writeStream.trigger(availableNow=True)
     writer = writer.foreachBatch(lambda batch, _: batches.append(rows(batch)))
-    writer.option("checkpointLocation", str(tmp_path)).start().awaitTermination()
+    writer.option("checkpointLocation", folder).start().awaitTermination()
     assert len(batches) == 3
     assert sorted(sum(batches, [])) == [(n,) for n in range(90)]
 
