@@ -67,9 +67,10 @@ def build_histories(
     intake = Intake(revisions=read_revision_tsv(spark, revisions).narrowed(qualifies, needed))
 
     edited = editors.EditorPages(intake["revisions"])
-    n_revisions, n_heavy = edited.activity().agg(
+    totals = edited.activity().agg(
         F.coalesce(F.sum("n_revisions"), F.lit(0)), F.count_if(F.col("n_pages") > max_editions)
-    ).first()
+    )
+    n_revisions, n_heavy = totals.first()
     log.info("%d revisions qualify; %d heavy editors dropped", n_revisions, n_heavy)
     histories = edited.histories(max_editions, MAX_REPEATS if unique else None)
     log.info("%d histories written", write_histories(histories, output))

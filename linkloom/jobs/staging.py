@@ -39,9 +39,8 @@ def stage_dumps(lines: DataFrame, folder: str) -> DataFrame:
         own_lines = lines.where(F.col("dump_name") == kind)
         parsed = parse_table(own_lines, LAYOUTS[kind], keep=["wiki", "dump_name"]).staged()
         tables[kind].replace(parsed.rows)
-        return parsed.records.where("reason IS NOT NULL").select(
-            "wiki", "dump_name", "reason", "raw"
-        )
+        rejected = parsed.records.where("reason IS NOT NULL")
+        return rejected.select("wiki", "dump_name", "reason", "raw")
 
     unknown = split_tuples(lines.where(~F.col("dump_name").isin(*LAYOUTS)), ["wiki", "dump_name"])
     reason = F.when(F.col("literals").isNull(), BAD_LINE).otherwise("unknown_dump")

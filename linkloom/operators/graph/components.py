@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.draws import DEFAULT_SEED, seeded_hash
 from linkloom.operators.graph.chains import follow_chains
 from linkloom.operators.graph.degrees import join_ends, undirected_pairs, vertices_of
-from linkloom.operators.skew import HotKeys, reusable, skew_join
+from linkloom.operators.skew import RepeatedJoin, reusable, skew_join
 from linkloom.storage.scratch import LoopState, materialize
 
 _POINTERS_PER_PASS = 4
@@ -114,7 +114,6 @@ def _first_in_reach(edges: DataFrame, seed: int) -> DataFrame:
     channels = edges.selectExpr(
         "stack(2, true, src, dst, false, dst, src) AS (forward, sender, vertex_id)"
     )
-    hubs = HotKeys(channels, ["forward", "sender"])
 
     def first_offers(offers: DataFrame) -> DataFrame:
         best = offers.groupBy("forward", "vertex_id").agg(
@@ -124,14 +123,14 @@ def _first_in_reach(edges: DataFrame, seed: int) -> DataFrame:
 
     opening = channels.selectExpr("forward", "vertex_id", "sender AS label", "bigint(NULL) AS held")
     state = LoopState(first_offers(opening), any_new=F.max("is_new"))
-    while state.measured["any_new"]:
-        senders = state.rows.withColumnRenamed("vertex_id", "sender")
-        shortcuts = state.rows.selectExpr("forward", "label AS sender", "vertex_id")
-        heard = hubs.join(channels, senders.where("is_new")).union(
-            skew_join(shortcuts, senders, ["forward", "sender"])
-        )
-        held = state.rows.withColumn("held", F.col("label"))
-        state.advance(first_offers(held.unionByName(heard, allowMissingColumns=True)))
+    with RepeatedJoin(channels, ["forward", "sender"]) as listeners:
+        while state.measured["any_new"]:
+            senders = state.rows.withColumnRenamed("vertex_id", "sender")
+            shortcuts = state.rows.selectExpr("forward", "label AS sender", "vertex_id")
+            from_neighbors = listeners.join(senders.where("is_new"))
+            heard = from_neighbors.union(skew_join(shortcuts, senders, ["forward", "sender"]))
+            held = state.rows.withColumn("held", F.col("label"))
+            state.advance(first_offers(held.unionByName(heard, allowMissingColumns=True)))
     return state.rows.groupBy("vertex_id").agg(
         F.expr("max(label) FILTER (WHERE forward) AS above"),
         F.expr("max(label) FILTER (WHERE NOT forward) AS below"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph.degrees import join_ends, simple_edges, vertex_degrees
 from linkloom.operators.graph.hubs import HUB_DEGREE, largest_hubs
 from linkloom.operators.partitions import as_lookup, spread
-from linkloom.operators.skew import HotKeys, skew_join
+from linkloom.operators.skew import HotKeys, RepeatedJoin, skew_join
 from linkloom.storage.scratch import materialize
 
 MAX_HOPS = 3
@@ -62,18 +62,18 @@ def _hub_masks(links: DataFrame, hubs: DataFrame) -> DataFrame:
     channels = links.selectExpr(
         "stack(2, true, src, dst, false, dst, src) AS (outward, vertex_id, next)"
     )
-    senders = HotKeys(channels, ["outward", "vertex_id"])
     names = [f"within_{n}" for n in range(MAX_HOPS + 1)]
     masks = hubs.selectExpr(
         "explode(array(true, false)) AS outward", "vertex_id", *(f"bit AS {n}" for n in names)
     )
-    for _ in range(MAX_HOPS):
-        passed_on = senders.join(channels, masks).selectExpr("outward", "next", "0L", *names[:-1])
-        masks = materialize(
-            masks.union(passed_on)
-            .groupBy("outward", "vertex_id")
-            .agg(*(F.bit_or(name).alias(name) for name in names))
-        )
+    with RepeatedJoin(channels, ["outward", "vertex_id"]) as neighbors:
+        for _ in range(MAX_HOPS):
+            one_further = neighbors.join(masks).selectExpr("outward", "next", "0L", *names[:-1])
+            masks = materialize(
+                masks.union(one_further)
+                .groupBy("outward", "vertex_id")
+                .agg(*(F.bit_or(name).alias(name) for name in names))
+            )
     return masks
 
 
@@ -95,9 +95,8 @@ def _search(sources: DataFrame, targets: DataFrame, links: DataFrame) -> DataFra
     pairs = materialize(
         priced.selectExpr("user_id", "page_id", "user_id_cost < page_id_cost AS from_user")
     )
-    return users.meet(pages, pairs.where("from_user")).union(
-        pages.meet(users, pairs.where("NOT from_user"))
-    )
+    forwards = users.meet(pages, pairs.where("from_user"))
+    return forwards.union(pages.meet(users, pairs.where("NOT from_user")))
 
 
 class _End:

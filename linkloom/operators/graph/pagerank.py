@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph.degrees import count_edges, vertex_degrees
-from linkloom.operators.skew import HotKeys
+from linkloom.operators.skew import RepeatedJoin, skew_join
 from linkloom.storage.scratch import LoopState, materialize
 
-# Steps that run as one query, and so share one shuffle of the edges, between two checkpoints.
+# Steps that run as one query between two checkpoints.
 _STEPS_PER_PASS = 9
 
 
@@ -26,36 +26,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
     counted = materialize(count_edges(edges))
-    degrees = materialize(vertex_degrees(counted, "n_edges").select("vertex_id", "out_degree"))
-    sources = HotKeys(counted, "src")
-    followed = sources.join(counted, degrees.withColumnRenamed("vertex_id", "src")).select(
-        "src", "dst", (F.col("n_edges") * damping / F.col("out_degree")).alias("chance")
+    degrees = materialize(
+        vertex_degrees(counted, "n_edges").selectExpr("vertex_id AS src", "out_degree")
     )
+    chance = (F.col("n_edges") * damping / F.col("out_degree")).alias("chance")
+    followed = skew_join(counted, degrees, "src").select("src", "dst", chance)
     # An edge to itself that is never followed keeps a vertex without incoming edges in the result.
-    chances = materialize(followed.union(degrees.selectExpr("vertex_id", "vertex_id", "0D")))
-    starts = degrees.selectExpr("vertex_id AS src", "1D AS visits")
-    target, arrivals = F.expr("dst AS src"), F.expr("1 + sum(visits * chance) AS visits")
-
-    def take_steps(visits: DataFrame, n_steps: int) -> DataFrame:
-        for _ in range(n_steps):
-            # Hashing the vertices' side saves sorting the edges in every step.
-            flow = sources.salted_join(chances, visits, hint="shuffle_hash")
-            visits = flow.groupBy(target).agg(arrivals)
-        return visits
-
-    state = LoopState(
-        take_steps(starts, _STEPS_PER_PASS - 1).selectExpr(
-            "*", "visits AS first", "visits AS gain"
-        ),
-        growth=F.max(F.col("gain") / F.col("first")),
-        total=F.sum("visits"),
-    )
-    while (state.measured["growth"] or 0) > tolerance / (1 + tolerance):
-        earlier = state.rows.selectExpr("src", "first", "visits AS earlier")
-        state.advance(
-            take_steps(state.rows, _STEPS_PER_PASS)
-            .join(earlier, "src")
-            .selectExpr("src", "visits", "first", "visits - earlier AS gain")
+    unfollowed = degrees.selectExpr("src", "src", "0D")
+
+    with RepeatedJoin(materialize(followed.union(unfollowed)), "src") as chances:
+        first = _walk(chances, degrees.selectExpr("src", "1D AS visits"), _STEPS_PER_PASS - 1)
+        state = LoopState(
+            first.selectExpr("src", "visits", "visits AS first", "visits AS gain"),
+            growth=F.max(F.col("gain") / F.col("first")),
+            total=F.sum("visits"),
         )
+        while (state.measured["growth"] or 0) > tolerance / (1 + tolerance):
+            earlier = state.rows.selectExpr("src", "first", "visits AS earlier")
+            state.advance(
+                _walk(chances, state.rows, _STEPS_PER_PASS)
+                .join(earlier, "src")
+                .selectExpr("src", "visits", "first", "visits - earlier AS gain")
+            )
     score = F.col("visits") / (state.measured["total"] or 1.0)
     return state.rows.select(F.col("src").alias("vertex_id"), score.alias("score"))
+
+
+def _walk(chances: RepeatedJoin, visits: DataFrame, n_steps: int) -> DataFrame:
+    """``(src, visits)`` after ``n_steps`` more steps."""
+    target, arrivals = F.expr("dst AS src"), F.expr("1 + sum(visits * chance) AS visits")
+    for _ in range(n_steps):
+        visits = chances.join_in_place(visits).groupBy(target).agg(arrivals)
+    return visits

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph.degrees import both_ways
 from linkloom.operators.projects import label_lists
 from linkloom.operators.ranking import top_per_group
-from linkloom.operators.skew import HotKeys, skew_join
+from linkloom.operators.skew import HotKeys, RepeatedJoin, skew_join
 from linkloom.storage.scratch import materialize, materialize_counted
 
 # A page's own label counts as much as this many labelled neighbours.
@@ -27,27 +26,21 @@ def propagate_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     until none is left. A vertex is labelled as soon as a neighbour is, so only the newest wave has
     to vote, and it can only border on itself, the wave before and the next.
     """
-    neighbors = materialize(both_ways(edges))
-    hubs = HotKeys(neighbors, "src")
     waves = [materialize(labels.select("page_id", "category").distinct())]
-    for wave_no in count(1):
-        ballots = hubs.join(neighbors, waves[-1].selectExpr("page_id AS src", "category"))
-        tally = ballots.groupBy(F.col("dst").alias("page_id"), "category").agg(
-            F.count("*").alias("votes")
-        )
-        labelled = reduce(DataFrame.union, (wave.select("page_id") for wave in waves[-2:]))
-        winners = top_per_group(
-            tally.join(labelled, "page_id", "left_anti"),
-            "page_id",
-            [F.desc("votes"), "category"],
-            1,
-        )
-        wave, n_labelled = materialize_counted(
-            winners.select("page_id", "category", F.lit(wave_no).alias("round_no"), "votes")
-        )
-        waves.append(wave)
-        if not n_labelled:
-            return reduce(DataFrame.union, waves[1:])
+    with RepeatedJoin(materialize(both_ways(edges)), "src") as neighbors:
+        while True:
+            labelled = reduce(DataFrame.union, (wave.select("page_id") for wave in waves[-2:]))
+            tally = (
+                neighbors.join(waves[-1].selectExpr("page_id AS src", "category"))
+                .groupBy(F.col("dst").alias("page_id"), "category")
+                .agg(F.lit(len(waves)).alias("round_no"), F.count("*").alias("votes"))
+                .join(labelled, "page_id", "left_anti")
+            )
+            winners = top_per_group(tally, "page_id", [F.desc("votes"), "category"], 1)
+            wave, n_labelled = materialize_counted(winners.drop("pos"))
+            waves.append(wave)
+            if not n_labelled:
+                return reduce(DataFrame.union, waves[1:])
 
 
 def predict_projects(articles: DataFrame, edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(min(useful, task_count(spark)), *keys)
 
 
-def spread_if_few_splits(rows: DataFrame) -> DataFrame:
-    """Spread a table that is worth parsing in parallel but too small to give each core a split."""
+def spread_if_few_splits(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread a table that is worth several tasks but too small to give each core a split."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_starved = _WORTH_A_TASK < input_bytes(rows) < cores * _SPLIT_BYTES
-    return rows.repartition(cores, rows.columns[0]) if is_starved else rows
+    return rows.repartition(cores, *keys) if is_starved else rows

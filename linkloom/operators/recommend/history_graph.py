@@ -38,7 +38,8 @@ def restrict_to_clean_graph(
 
 def consecutive_edit_links(histories: DataFrame, edges: DataFrame) -> DataFrame:
     """``(relation, n_steps, n_users, share)``: how consecutive pages of a history are linked."""
-    steps = ordered_pages(histories).where("pos > 1").selectExpr(
+    later_pages = ordered_pages(histories).where("pos > 1")
+    steps = later_pages.selectExpr(
         "user_id",
         "least(previous, page_id) AS low",
         "greatest(previous, page_id) AS high",

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from linkloom.storage.scratch import materialize
 
 _SAMPLE_BYTES_PER_TASK = 1 << 20
 _MIN_SAMPLE = 0.001
+_SALT = "_salt"
 
 
 def skew_join(
@@ -54,7 +56,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
         self._rows = rows
-        self._keys = [keys] if isinstance(keys, str) else list(keys)
+        self.keys = [keys] if isinstance(keys, str) else list(keys)
         self.can_occur = partitions.is_large(rows)
 
     @cached_property
@@ -77,43 +79,82 @@ class HotKeys:
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to ``lookup``: by broadcast if that proves to be small, else salted."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join cannot be salted")
         if self.can_occur:
             lookup = _stored(lookup)
             if partitions.is_broadcastable(lookup):
-                return rows.join(F.broadcast(lookup), self._keys, how)
-        return self.salted_join(rows, lookup, how)
-
-    def salted_join(
-        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", hint: str | None = None
-    ) -> DataFrame:
-        """Spread hot rows and copy their matches. ``hint`` is a join strategy for ``lookup``."""
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a {how} join cannot be salted")
-        keys = self._keys
-        if self.salts:
-            # Equal keys of different types hash differently.
-            types = dict(rows.dtypes)
-            lookup = lookup.withColumns({key: F.col(key).try_cast(types[key]) for key in keys})
-            # The partition id separates identical copies of a row, and unlike a random number it
-            # is the same when a task is run again.
-            scalars = [name for name, kind in types.items() if "<" not in kind]
-            scatter = F.xxhash64(F.spark_partition_id(), *scalars)
-            rows = self._salted(rows, F.pmod(scatter, F.col("_salts")).cast("int"))
-            lookup = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-            keys = [*keys, "_salt"]
-        return rows.join(lookup.hint(hint) if hint else lookup, keys, how).drop("_salt")
+                return rows.join(F.broadcast(lookup), self.keys, how)
+        return self.scattered(rows).join(self.copied(lookup), self.salted_keys, how).drop(_SALT)
+
+    @property
+    def salted_keys(self) -> list[str]:
+        """What the outputs of :meth:`scattered` and :meth:`copied` are joined on."""
+        return [*self.keys, _SALT] if self.salts else self.keys
+
+    def scattered(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts."""
+        # The partition id separates identical copies of a row, and unlike a random number it is
+        # the same when a task is run again.
+        scalars = [f"`{name}`" for name, kind in rows.dtypes if "<" not in kind]
+        draw = f"xxhash64({', '.join(['spark_partition_id()', *scalars])})"
+        return self._salted(rows, f"int(pmod({draw}, _salts))")
+
+    def copied(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        return self._salted(lookup, "explode(sequence(0, _salts - 1))")
 
     def _hash(self) -> Column:
-        return F.xxhash64(*self._keys)
+        # Equal keys of different types would hash differently.
+        types = dict(self._rows.dtypes)
+        return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in self.keys))
 
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        if not self.salts:
+            return rows
         hot = small_table(rows.sparkSession, list(self.salts.items()), "_hot long, _salts int")
         return (
             rows.join(F.broadcast(hot), self._hash() == F.col("_hot"), "left")
             .fillna({"_salts": 1})
-            .select(*rows.columns, salt.alias("_salt"))
+            .select(*rows.columns, F.expr(salt).alias(_SALT))
         )
 
 
+class RepeatedJoin(AbstractContextManager):
+    """A stored table, such as a graph's edges, that a loop joins to a new lookup in every pass.
+
+    If it is large, it is salted, shuffled and sorted once and cached until the block ends, so that
+    a pass only moves the lookup. A lost executor's share is rebuilt from the stored table.
+    """
+
+    def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
+        self._rows = rows
+        self._hot = HotKeys(rows, keys)
+        self._arranged: DataFrame | None = None
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        """The inner join with a lookup that may prove small enough to broadcast."""
+        if self._hot.can_occur:
+            lookup = _stored(lookup)
+            if not partitions.is_broadcastable(lookup):
+                return self.join_in_place(lookup)
+        return self._hot.join(self._rows, lookup)
+
+    def join_in_place(self, lookup: DataFrame) -> DataFrame:
+        """The inner join without measuring the lookup, so that several can form one query."""
+        hot = self._hot
+        if not hot.can_occur:
+            return self._rows.join(lookup.hint("shuffle_hash"), hot.keys)
+        if self._arranged is None:
+            tasks = partitions.task_count(self._rows.sparkSession)
+            placed = hot.scattered(self._rows).repartition(tasks, *hot.salted_keys)
+            self._arranged = placed.sortWithinPartitions(*hot.salted_keys).persist()
+        return self._arranged.join(hot.copied(lookup).hint("merge"), hot.salted_keys).drop(_SALT)
+
+    def __exit__(self, *failure) -> None:
+        if self._arranged is not None:
+            self._arranged.unpersist()
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     return rows if partitions.is_plain_scan(rows) else materialize(rows)

@@ -56,7 +56,8 @@ class Catalog:
 
     def lines(self, name: str) -> DataFrame:
         """A table of raw text, ready to be parsed on all cores."""
-        return spread_if_few_splits(self.table(name))
+        table = self.table(name)
+        return spread_if_few_splits(table, table.columns[0])
 
     def as_files(self, name: str, column: str = "line") -> str:
         """Restore a table of raw text to the files that the jobs take; returns their folder."""

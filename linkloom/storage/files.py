@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# The writer option that says whether a finished write leaves a ``_SUCCESS`` file.
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` inside ``folder``."""

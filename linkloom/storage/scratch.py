@@ -106,7 +106,7 @@ def _write(
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    rows.write.parquet(path)
+    rows.write.option(files.SUCCESS_MARKER_OPTION, "false").parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return table, observation.get if measures else {}
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.operators.frames import small_table
-from linkloom.operators.skew import skew_join
+from linkloom.operators.skew import reusable, skew_join
 from linkloom.storage import files
 
 _FULL, _CHANGES = "full", "changes"
@@ -30,7 +30,7 @@ class StoredTable:
     """A folder with one Parquet subfolder per write, for one writer at a time.
 
     A write counts once Spark has put its success marker down, so a stop leaves the previous
-    version whole. Writes are numbered, and a number that is already stored is skipped, so a
+    version whole. Writes are numbered, and a repeat of the newest number is skipped, so a
     repeated batch does nothing. A write holds only the rows that changed; with a ``key``, readers
     take the newest row of each. After ``compact_after`` such writes a keyed table is written in
     full, so that reads stay cheap. Nothing is ever deleted: see :meth:`obsolete_folders`.
@@ -76,15 +76,15 @@ class StoredTable:
 
         Rows that satisfy ``delete`` remove their key instead.
         """
-        if self.key and len(commits := self._commits(version)) > self.compact_after:
-            self._store(self.read(version), _FULL, commits[-1].version)
+        if self.key and len(self._commits(version)) > self.compact_after:
+            self.compact(before=version)
         return self._live(self._scan([self._commit(rows, _CHANGES, version, delete)]))
 
     def add_new(
         self, rows: DataFrame, version: int | None = None, where: Column | None = None
     ) -> DataFrame:
         """Add and return those of the distinct, null-free ``rows`` that are not stored yet."""
-        rows = rows.distinct()
+        rows = reusable(rows.distinct())
         known = self.read(before=version, where=where, matching=rows)
         return self.write(rows.join(known, rows.columns, "left_anti"), version)
 
@@ -92,12 +92,19 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._commit(rows, _FULL, version)
 
+    def compact(self, before: int | None = None) -> None:
+        """Store a version again in one piece. A table without a key only does so when asked."""
+        if len(commits := self._commits(before)) > 1:
+            self._store(self.read(before), _FULL, commits[-1].version)
+
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned subfolders, for a retention job to remove while no writer runs.
 
         The version before the newest is not among them, since a repeated batch reads it.
         """
-        needed = self._commits() + self._commits(before=self.next_version() - 1)
+        newest = self.next_version() - 1
+        needed = self._commits(before=newest)
+        needed += [commit for commit in self._finished() if commit.version == newest]
         folders = files.matching(self.spark, self.path, "commit=*")
         return sorted(set(folders) - {commit.folder for commit in needed})
 
@@ -122,20 +129,20 @@ class StoredTable:
     def _commit(
         self, rows: DataFrame, kind: str, version: int | None, delete: Column | None = None
     ) -> _Commit:
-        if version is None:
-            return self._store(rows, kind, self.next_version(), delete)
-        stored = next((commit for commit in self._finished() if commit.version == version), None)
-        return stored or self._store(rows, kind, version, delete)
+        unused = self.next_version()
+        if version is None or version >= unused:
+            return self._store(rows, kind, unused if version is None else version, delete)
+        if version < unused - 1:
+            raise ValueError(f"{self.path} is past version {version}; was its checkpoint lost?")
+        return next(commit for commit in self._finished() if commit.version == version)
 
     def _store(
         self, rows: DataFrame, kind: str, version: int, delete: Column | None = None
     ) -> _Commit:
         folder = files.child(self.path, f"commit={version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
         columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
-        flagged = rows.select(
-            *columns, (F.lit(False) if delete is None else delete).alias("_deleted")
-        )
-        writer = flagged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        deleted = (F.lit(False) if delete is None else delete.eqNullSafe(True)).alias("_deleted")
+        writer = rows.select(*columns, deleted).write.option(files.SUCCESS_MARKER_OPTION, "true")
         writer.partitionBy(*self.partition_by).parquet(folder)
         return _Commit(version, kind, folder)
 

@@ -11,7 +11,7 @@ from linkloom.operators.activity import editors_per_window, trending_articles, w
 from linkloom.operators.graph.cleaning import MAX_OUT_RATE, is_clean
 from linkloom.operators.graph.degrees import vertex_degrees, vertices_of
 from linkloom.operators.links import look_up_links, title_index
-from linkloom.operators.skew import skew_join
+from linkloom.operators.skew import reusable, skew_join
 from linkloom.storage.scratch import materialize
 from linkloom.streaming.base import StreamJob
 from linkloom.streaming.editors import EditStreamJob
@@ -76,7 +76,7 @@ class ProjectActivity(EditStreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        edits = skew_join(batch, self._labels, "page_id", "left").select(
+        edits = reusable(skew_join(batch, self._labels, "page_id", "left")).select(
             utc_month("ts").alias("month_start"),
             F.coalesce("category", F.lit(NO_PROJECT)).alias("category"),
             "user_id",

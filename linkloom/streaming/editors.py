@@ -118,16 +118,10 @@ class EditSessions(EditStreamJob):
             self._pieces_of_changed_sessions(arrived, batch_id),
             oldest=F.min(self._period("first_ts")),
         )
-        periods = pieces.select(
-            "user_id",
-            "session_start",
-            F.explode(F.sequence(self._period("first_ts"), self._period("last_ts"))).alias(
-                "period"
-            ),
-        ).distinct()
-        edits = self.edits.read(
-            before=batch_id + 1, where=F.col("period") >= F.lit(measured["oldest"])
-        )
+        covered = F.explode(F.sequence(self._period("first_ts"), self._period("last_ts")))
+        periods = pieces.select("user_id", "session_start", covered.alias("period")).distinct()
+        recent = F.col("period") >= F.lit(measured["oldest"])
+        edits = self.edits.read(before=batch_id + 1, where=recent)
         sessions = (
             skew_join(edits, periods, ["user_id", "period"])
             .groupBy("user_id", F.col("session_start").alias("first_ts"))
@@ -137,9 +131,7 @@ class EditSessions(EditStreamJob):
                 F.count_distinct("page_id").alias("n_pages"),
             )
         )
-        absorbed = pieces.where("NOT is_new AND first_ts != session_start").select(
-            "user_id", "first_ts"
-        )
+        absorbed = pieces.where("NOT is_new AND first_ts != session_start").drop("last_ts")
         changes = sessions.unionByName(absorbed, allowMissingColumns=True)
         self.sessions.write(changes, batch_id, delete=F.col("last_ts").isNull())
 

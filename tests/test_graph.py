@@ -82,9 +82,8 @@ def test_a_graph_without_edges_has_size_zero(spark):
 
 
 def test_repeated_cleaning(spark, odd_dir, odd_edges):
-    assert rows(graph.clean_graph_to_fixpoint(spark, odd_dir)) == brute_force.cleaning_passes(
-        odd_edges
-    )
+    expected = brute_force.cleaning_passes(odd_edges)
+    assert rows(graph.clean_graph_to_fixpoint(spark, odd_dir)) == expected
 
 
 def test_connected_components(spark, odd_dir, odd_edges):
@@ -139,9 +138,8 @@ def test_neighborhood_sizes_are_close_and_never_fall(spark, medium_dir):
         list(brute_force.distances(adjacent, [vertex]).values()) for vertex in sorted(adjacent)
     ]
     exact = np.array([np.searchsorted(hops, [1, 2, 3, 4], side="right") for hops in reach])
-    estimates = np.array(rows(graph.approx_neighborhood_sizes(spark, medium_dir)))[:, 2].reshape(
-        -1, 4
-    )
+    sizes = rows(graph.approx_neighborhood_sizes(spark, medium_dir))
+    estimates = np.reshape([estimate for _, _, estimate in sizes], (-1, 4))
     assert estimates == pytest.approx(exact, rel=0.2)
     assert (np.diff(estimates) >= 0).all()
 

@@ -94,9 +94,8 @@ def test_the_random_split_is_complete_repeatable_and_a_tenth(spark, medium_dir):
     assert [row[:2] for row in split] == pairs
     assert abs(sum(row[2] for row in split) - len(pairs) / 10) <= 1.5 * math.sqrt(len(pairs))
     reordered = small_table(spark, pairs[::-1], schemas.INTERACTIONS)
-    assert rows(split_interactions(reordered)) == split != rows(
-        split_interactions(reordered, seed=1)
-    )
+    assert rows(split_interactions(reordered)) == split
+    assert rows(split_interactions(reordered, seed=1)) != split
 
 
 def test_link_recommendations_are_exact_when_hubs_vote_by_mask(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.partitions import LARGE_INPUT_SETTING
 from linkloom.operators.ranking import number_rows, top_overall, top_per_group
-from linkloom.operators.skew import HotKeys, skew_join
+from linkloom.operators.skew import HotKeys, RepeatedJoin, skew_join
 from linkloom.plans import editors, links
 from tests.support import physical_plan, rows, settings
 
@@ -46,6 +46,17 @@ def test_a_lookup_that_proves_small_spares_the_large_side_its_shuffle(spark, ske
     assert others.where("key = 7").isEmpty()
 
 
+def test_a_repeated_join_shuffles_only_its_lookups(spark, as_if_large, skewed):
+    lookup = spark.range(1000).selectExpr("id AS key", "-id AS value")
+    with RepeatedJoin(skewed, "key") as repeated:
+        for _ in range(2):
+            joined = repeated.join(lookup)
+            plan = physical_plan(joined)
+            assert rows(joined) == rows(skewed.join(lookup, "key"))
+    above_cache = plan[: plan.index("InMemoryTableScan")]
+    assert "_salt" in above_cache and "Exchange" not in above_cache and "Sort [" not in above_cache
+
+
 def test_small_input_is_not_searched_for_hot_keys(skewed):
     assert HotKeys(skewed, "key").salts == {}
 

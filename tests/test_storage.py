@@ -45,6 +45,13 @@ def test_a_repeated_version_is_skipped(table):
     assert rows(put(table, [(1, "b")], version=5)) == rows(table.read()) == [(1, "a")]
 
 
+def test_a_stream_that_starts_over_is_refused_rather_than_ignored(table):
+    put(table, [(1, "a")], version=0)
+    put(table, [(2, "b")], version=1)
+    with pytest.raises(ValueError, match="past version 0"):
+        put(table, [(3, "c")], version=0)
+
+
 def test_a_write_without_its_marker_does_not_count(table):
     put(table, [(1, "a")])
     stopped = folder_of(put(table, [(1, "b")]))
