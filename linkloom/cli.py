@@ -9,6 +9,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from linkloom.core import files
+from linkloom.core.scratch import discard_scratch
+from linkloom.core.session import open_session
 from linkloom.jobs import editor_histories, graph_tools, language_mapping
 from linkloom.jobs.article_graph import build_article_graph
 from linkloom.jobs.dataset import build_dataset
@@ -16,9 +19,6 @@ from linkloom.jobs.recommender import evaluate_recommender
 from linkloom.plans import (
     dumps, editors, file_jobs, graph, histories, languages, links, models, projects, streams
 )
-from linkloom.session import open_session
-from linkloom.storage import files
-from linkloom.storage.scratch import discard_scratch
 
 _MAX_REPORT_ROWS = 1000
 _QUERY_MODULES = [

@@ -26,10 +26,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def is_large(rows: DataFrame) -> bool:
-    """Whether ``rows`` is computed from enough input for extra passes to pay off."""
+def is_large(rows: DataFrame, cost: int = 1) -> bool:
+    """Whether extra passes over ``rows`` pay off, in a step ``cost`` times as slow as a join."""
     limit = rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(_DEFAULT_LARGE_INPUT))
-    return input_bytes(rows) > int(limit)
+    return input_bytes(rows) * cost > int(limit)
 
 
 def is_plain_scan(rows: DataFrame) -> bool:

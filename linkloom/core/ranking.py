@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.partitions import task_count
-from linkloom.operators.skew import HotKeys, reusable
-from linkloom.storage.scratch import materialize
+from linkloom.core.partitions import task_count
+from linkloom.core.scratch import materialize
+from linkloom.core.skew import HotKeys, reusable
+
+# Sorting and numbering a row is far more work than joining it, and no broadcast can avoid the
+# shuffle. So windows look for hot groups in input that is this many times smaller.
+_WINDOW_COST = 32
 
 
 def top_per_group(
@@ -54,14 +58,14 @@ def number_rows(
     A hot group is cut into consecutive slices that are numbered in parallel. One summary row per
     slice then tells each slice what came before it.
     """
-    rows = reusable(rows)
+    rows = reusable(rows, _WINDOW_COST)
     marked = rows.withColumns(
         {
             "_weight": F.col(weight) if weight else F.lit(1),
             "_carried": F.col(previous) if previous else F.lit(0),
         }
     )
-    hot = HotKeys(rows, key)
+    hot = HotKeys(rows, key, _WINDOW_COST)
     if hot.salts:
         numbered = _number(marked.where(~hot.is_hot()), [key], order).unionByName(
             _number_in_slices(marked.where(hot.is_hot()), key, order)

@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.storage import files
+from linkloom.core import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -18,10 +18,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core import partitions
+from linkloom.core.frames import small_table
+from linkloom.core.scratch import materialize
 from linkloom.functions.draws import DEFAULT_SEED
-from linkloom.operators import partitions
-from linkloom.operators.frames import small_table
-from linkloom.storage.scratch import materialize
 
 _SAMPLE_BYTES_PER_TASK = 1 << 20
 _MIN_SAMPLE = 0.001
@@ -41,9 +41,9 @@ def skew_join(
     return hot.join(rows, lookup, how)
 
 
-def reusable(rows: DataFrame) -> DataFrame:
+def reusable(rows: DataFrame, cost: int = 1) -> DataFrame:
     """``rows`` for reading several times: stored once, unless computing them again is cheap."""
-    return _stored(rows) if partitions.is_large(rows) else rows
+    return _stored(rows) if partitions.is_large(rows, cost) else rows
 
 
 class HotKeys:
@@ -54,10 +54,10 @@ class HotKeys:
     so one instance can serve every table with a similar key distribution.
     """
 
-    def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: str | Sequence[str], cost: int = 1):
         self._rows = rows
         self.keys = [keys] if isinstance(keys, str) else list(keys)
-        self.can_occur = partitions.is_large(rows)
+        self.can_occur = partitions.is_large(rows, cost)
 
     @cached_property
     def salts(self) -> dict[int, int]:

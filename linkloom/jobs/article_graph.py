@@ -8,13 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.core import files
 from linkloom.jobs.intake import Intake
 from linkloom.operators.links import BETWEEN_ARTICLES, resolve_links
 from linkloom.operators.projects import article_projects, names_a_project
 from linkloom.schemas import ARTICLE_NS, EDGES, TALK_NS
 from linkloom.sources import sql_dump
 from linkloom.sources.lines import Parsed
-from linkloom.storage import files
 from linkloom.storage.sinks import write_pairs
 
 log = logging.getLogger(__name__)

@@ -6,15 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.core import files
+from linkloom.core.reports import stage_counts
+from linkloom.core.session import side_by_side
 from linkloom.jobs.article_graph import build_article_graph, label_articles
 from linkloom.jobs.editor_histories import DATASET_MIN_BYTES, DATASET_MIN_DATE, histories_from_xml
 from linkloom.jobs.graph_tools import clean_edge_list
 from linkloom.jobs.language_mapping import extract_sitelinks, map_editions
 from linkloom.operators.graph.cleaning import MAX_OUT_RATE
 from linkloom.operators.languages import check_sites
-from linkloom.operators.reports import stage_counts
-from linkloom.session import side_by_side
-from linkloom.storage import files
 from linkloom.storage.stages import run_stage
 
 DATASETS = (

@@ -9,13 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.core import files
 from linkloom.jobs.intake import Intake
 from linkloom.operators import editors
 from linkloom.operators.editors import MAX_PAGES, MAX_REPEATS, MIN_BYTES, MIN_DATE
 from linkloom.sources.histories import read_histories
 from linkloom.sources.history_xml import read_revision_xml
 from linkloom.sources.revision_tsv import read_revision_tsv
-from linkloom.storage import files
 from linkloom.storage.sinks import write_histories, write_revision_tsv
 from linkloom.storage.stages import run_stage
 

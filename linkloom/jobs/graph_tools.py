@@ -8,16 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.core import files
+from linkloom.core.reports import log_table, preview
+from linkloom.core.scratch import scratch_path
 from linkloom.functions.draws import DEFAULT_SEED
 from linkloom.jobs.intake import Intake
 from linkloom.operators.graph.cleaning import MAX_OUT_RATE, clean_graph
 from linkloom.operators.graph.degrees import graph_size, out_rate_histogram
 from linkloom.operators.graph.neighborhoods import HOPS, N_SAMPLES, sample_neighborhoods
-from linkloom.operators.reports import log_table, preview
 from linkloom.schemas import EDGES
 from linkloom.sources.edge_list import read_edge_list
-from linkloom.storage import files
-from linkloom.storage.scratch import scratch_path
 from linkloom.storage.sinks import write_pairs, write_table
 
 log = logging.getLogger(__name__)

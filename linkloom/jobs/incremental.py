@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.core.scratch import materialize
+from linkloom.core.skew import skew_join
 from linkloom.operators.editors import MAX_PAGES
 from linkloom.operators.graph.degrees import count_edges
 from linkloom.operators.links import edge_changes
-from linkloom.operators.skew import skew_join
-from linkloom.storage.scratch import materialize
 from linkloom.storage.tables import StoredTable
 
 

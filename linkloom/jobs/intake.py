@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from linkloom.session import side_by_side
+from linkloom.core import files
+from linkloom.core.session import side_by_side
 from linkloom.sources.lines import Parsed
-from linkloom.storage import files
 
 log = logging.getLogger(__name__)
 

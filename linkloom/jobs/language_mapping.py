@@ -7,13 +7,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.core import files
+from linkloom.core.reports import log_table, preview, stage_counts
 from linkloom.jobs.intake import Intake
 from linkloom.operators import languages
 from linkloom.operators.links import select_pages
-from linkloom.operators.reports import log_table, preview, stage_counts
 from linkloom.sources.entities import flatten_sitelinks, read_sitelinks
 from linkloom.sources.sql_dump import read_pages
-from linkloom.storage import files
 from linkloom.storage.sinks import write_pairs, write_sitelinks
 
 log = logging.getLogger(__name__)

@@ -7,9 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.session import side_by_side
+from linkloom.core import files
+from linkloom.core.session import side_by_side
 from linkloom.sources.sql_dump import BAD_LINE, LAYOUTS, parse_table, split_tuples
-from linkloom.storage import files
 from linkloom.storage.tables import StoredTable
 
 REJECTS = "rejects"

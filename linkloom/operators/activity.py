@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.core.ranking import number_rows, top_per_group
 from linkloom.functions.times import MICROS_PER_SECOND, period_number, utc_month
 from linkloom.operators.editors import has_human_name, is_registered
-from linkloom.operators.ranking import number_rows, top_per_group
 
 SESSION_GAP_SECONDS = 3600
 

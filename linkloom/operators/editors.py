@@ -9,9 +9,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.scratch import materialize
+from linkloom.core.skew import skew_join
 from linkloom.functions.times import instant
-from linkloom.operators.skew import skew_join
-from linkloom.storage.scratch import materialize
 
 # The default limits on revisions and editors.
 MIN_DATE = "2015-02-01"

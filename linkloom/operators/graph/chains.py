@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import skew_join
-from linkloom.storage.scratch import LoopState
+from linkloom.core.scratch import LoopState
+from linkloom.core.skew import skew_join
 
 
 def follow_chains(first_hops: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.scratch import LoopState, materialize
+from linkloom.core.skew import RepeatedJoin, reusable, skew_join
 from linkloom.functions.draws import DEFAULT_SEED, seeded_hash
 from linkloom.operators.graph.chains import follow_chains
 from linkloom.operators.graph.degrees import join_ends, undirected_pairs, vertices_of
-from linkloom.operators.skew import RepeatedJoin, reusable, skew_join
-from linkloom.storage.scratch import LoopState, materialize
 
 _POINTERS_PER_PASS = 4
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import HotKeys, reusable
+from linkloom.core.skew import HotKeys, reusable
 
 
 class Graph(NamedTuple):

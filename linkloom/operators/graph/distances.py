@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.partitions import as_lookup, spread
+from linkloom.core.scratch import materialize
+from linkloom.core.session import side_by_side
+from linkloom.core.skew import HotKeys, RepeatedJoin, skew_join
 from linkloom.operators.graph.degrees import join_ends, simple_edges, vertex_degrees
 from linkloom.operators.graph.hubs import HUB_DEGREE, largest_hubs
-from linkloom.operators.partitions import as_lookup, spread
-from linkloom.operators.skew import HotKeys, RepeatedJoin, skew_join
-from linkloom.storage.scratch import materialize
 
 MAX_HOPS = 3
 
@@ -28,11 +31,16 @@ def link_distances(
     links = materialize(simple_edges(edges))
     degrees = vertex_degrees(links).selectExpr("vertex_id", "in_degree + out_degree AS degree")
     hubs = largest_hubs(degrees, hub_degree)
-    paths = targets.selectExpr("user_id", "page_id", "cast(NULL AS int) AS hops")
-    if hubs is not None:
-        paths = paths.union(_through_hubs(sources, targets, links, hubs))
-        links = materialize(join_ends(links, hubs.select("vertex_id"), "left_anti"))
-    paths = paths.union(_search(sources, targets, links))
+    if hubs is None:
+        found = [_search(sources, targets, links)]
+    else:
+        others = materialize(join_ends(links, hubs.select("vertex_id"), "left_anti"))
+        through = partial(_through_hubs, sources, targets, links, hubs)
+        found = side_by_side(
+            links.sparkSession, [through, partial(_search, sources, targets, others)]
+        )
+    unreached = targets.selectExpr("user_id", "page_id", "int(NULL) AS hops")
+    paths = reduce(DataFrame.union, found, unreached)
     return paths.groupBy("user_id", "page_id").agg(F.min("hops").alias("hops"))
 
 
@@ -118,12 +126,9 @@ class _End:
         origins = pairs.select(self.origin).distinct()
         reached = self._widen(skew_join(self.near, origins, self.origin, "left_semi"))
         walks = skew_join(pairs, spread(reached, self.origin, "at"), self.origin)
-        return (
-            walks.join(
-                as_lookup(other.near.withColumnRenamed("hops", "rest")), [other.origin, "at"]
-            )
-            .selectExpr("user_id", "page_id", "hops + rest AS hops")
-        )
+        rests = as_lookup(other.near.withColumnRenamed("hops", "rest"))
+        met = walks.join(rests, [other.origin, "at"])
+        return met.selectExpr("user_id", "page_id", "hops + rest AS hops")
 
     def _widen(self, reached: DataFrame) -> DataFrame:
         further = skew_join(reached, self._steps, "at").selectExpr(

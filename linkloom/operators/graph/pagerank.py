@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.scratch import LoopState, materialize
+from linkloom.core.skew import RepeatedJoin, skew_join
 from linkloom.operators.graph.degrees import count_edges, vertex_degrees
-from linkloom.operators.skew import RepeatedJoin, skew_join
-from linkloom.storage.scratch import LoopState, materialize
 
 # Steps that run as one query between two checkpoints.
 _STEPS_PER_PASS = 9

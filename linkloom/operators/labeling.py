@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.ranking import top_per_group
+from linkloom.core.scratch import materialize, materialize_counted
+from linkloom.core.skew import HotKeys, RepeatedJoin, skew_join
 from linkloom.operators.graph.degrees import both_ways
 from linkloom.operators.projects import label_lists
-from linkloom.operators.ranking import top_per_group
-from linkloom.operators.skew import HotKeys, RepeatedJoin, skew_join
-from linkloom.storage.scratch import materialize, materialize_counted
 
 # A page's own label counts as much as this many labelled neighbours.
 _OWN_LABEL_WEIGHT = 3.0

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.partitions import spread
+from linkloom.core.ranking import top_per_group
+from linkloom.core.scratch import materialize
+from linkloom.core.skew import HotKeys, reusable, skew_join
 from linkloom.functions.titles import has_digit, underscored
 from linkloom.operators.links import by_title, select_pages
-from linkloom.operators.partitions import spread
 from linkloom.operators.projects import label_lists
-from linkloom.operators.ranking import top_per_group
-from linkloom.operators.skew import HotKeys, reusable, skew_join
-from linkloom.storage.scratch import materialize
 
 # The site name of a language edition ends with this.
 SITE_SUFFIX = "wiki"

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.ranking import top_overall
+from linkloom.core.reports import with_total
+from linkloom.core.skew import skew_join
 from linkloom.operators.links import (
     BETWEEN_ARTICLES,
     article_links,
@@ -13,9 +16,6 @@ from linkloom.operators.links import (
     resolve_redirects,
     select_pages,
 )
-from linkloom.operators.ranking import top_overall
-from linkloom.operators.reports import with_total
-from linkloom.operators.skew import skew_join
 
 
 def link_resolution_report(links: DataFrame, pages: DataFrame, redirects: DataFrame) -> DataFrame:

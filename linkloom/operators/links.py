@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.skew import skew_join
 from linkloom.functions.titles import title_key
-from linkloom.operators.skew import skew_join
 from linkloom.schemas import ARTICLE_NS
 
 BETWEEN_ARTICLES = f"src_ns = {ARTICLE_NS} AND target_ns = {ARTICLE_NS}"

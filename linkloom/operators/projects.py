@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.core.ranking import top_per_group
+from linkloom.core.skew import reusable, skew_join
 from linkloom.operators.graph.degrees import Graph, vertex_degrees
 from linkloom.operators.links import by_title, select_pages
-from linkloom.operators.ranking import top_per_group
-from linkloom.operators.skew import reusable, skew_join
 from linkloom.schemas import TALK_NS
 
 # How the name of a project's category starts and ends.

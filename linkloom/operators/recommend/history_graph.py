@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.reports import with_total
+from linkloom.core.skew import skew_join
 from linkloom.operators.graph.cleaning import MAX_OUT_RATE, is_clean
 from linkloom.operators.graph.degrees import vertex_degrees
 from linkloom.operators.recommend.interactions import ordered_pages
-from linkloom.operators.reports import with_total
-from linkloom.operators.skew import skew_join
 
 
 def restrict_to_clean_graph(

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.ranking import number_rows
+from linkloom.core.scratch import materialize
 from linkloom.functions.draws import DEFAULT_SEED, uniform
-from linkloom.operators.ranking import number_rows
-from linkloom.storage.scratch import materialize
 
 # The default share of pairs that is held out: one in this many.
 HOLD_OUT_ONE_IN = 10

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.partitions import as_lookup, spread
+from linkloom.core.ranking import top_per_group
+from linkloom.core.scratch import materialize, materialize_measured
+from linkloom.core.skew import HotKeys, skew_join
 from linkloom.operators.editors import MAX_PAGES
-from linkloom.operators.partitions import as_lookup, spread
-from linkloom.operators.ranking import top_per_group
 from linkloom.operators.recommend.kernels import count_partners
-from linkloom.operators.skew import HotKeys, skew_join
-from linkloom.storage.scratch import materialize, materialize_measured
 
 # About how many list entries a task tallies at a time.
 _BLOCK_WORK = 1_000_000

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.skew import HotKeys, skew_join
 from linkloom.operators.graph.chains import follow_chains
 from linkloom.operators.links import by_title, look_up_links, resolve_redirects, select_pages
-from linkloom.operators.skew import HotKeys, skew_join
 
 
 def redirect_audit(pages: DataFrame, redirects: DataFrame) -> DataFrame:

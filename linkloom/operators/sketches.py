@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.core.skew import skew_join
 from linkloom.functions.times import utc_year
 from linkloom.operators.editors import MAX_PAGES
-from linkloom.operators.skew import skew_join
 
 # 2^13 registers: at most 8 KB per summary, for a standard error of about 1.1%.
 LOG_REGISTERS = 13

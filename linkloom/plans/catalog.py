@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import schemas
+from linkloom.core import files
+from linkloom.core.partitions import spread_if_few_splits
+from linkloom.core.scratch import scratch_path
 from linkloom.operators import languages
 from linkloom.operators.editors import filter_revisions
 from linkloom.operators.links import resolve_links
-from linkloom.operators.partitions import spread_if_few_splits
 from linkloom.operators.projects import article_projects
 from linkloom.operators.recommend.interactions import Split, recent_edit_holdout, to_interactions
 from linkloom.sources.edge_list import parse_edge_list
 from linkloom.sources.entities import parse_entities
 from linkloom.sources.histories import parse_histories
-from linkloom.storage import files
-from linkloom.storage.scratch import scratch_path
 from linkloom.streaming.base import replay
 
 # The wiki whose tables are loaded and its sister edition, and the two that are raw dump lines.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.core.scratch import scratch_path
 from linkloom.jobs.staging import stage_dumps
 from linkloom.operators.graph.degrees import count_edges
 from linkloom.operators.recommend import interactions
@@ -15,7 +16,6 @@ from linkloom.sources.lines import Parsed, read_lines
 from linkloom.sources.revision_tsv import parse_revision_tsv
 from linkloom.sources.sql_dump import LAYOUTS, parse_sql_dump, parse_table
 from linkloom.storage import sinks
-from linkloom.storage.scratch import scratch_path
 
 
 def read_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.core.scratch import scratch_path
 from linkloom.functions.times import instant
 from linkloom.jobs.incremental import StoredHistories
 from linkloom.operators import activity, editors, sketches
 from linkloom.plans.catalog import Catalog
 from linkloom.sources.histories import read_histories
-from linkloom.storage.scratch import scratch_path
 from linkloom.storage.sinks import write_histories
 
 

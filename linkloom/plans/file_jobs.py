@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.core.scratch import scratch_path
 from linkloom.jobs import editor_histories, graph_tools
 from linkloom.jobs.article_graph import build_article_graph
 from linkloom.jobs.dataset import build_dataset
 from linkloom.jobs.language_mapping import LanguageMapping, extract_sitelinks, map_editions
 from linkloom.jobs.recommender import evaluate_recommender
 from linkloom.plans.catalog import RAW_SISTER_SITE, RAW_SITE, Catalog
-from linkloom.storage.scratch import scratch_path
 
 _PAGES, _SISTER_PAGES = (RAW_SITE, "page"), (RAW_SISTER_SITE, "page")
 _GRAPH_DUMPS = {

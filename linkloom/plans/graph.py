@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.core.scratch import materialize, scratch_path
 from linkloom.operators.graph import cleaning, components, degrees
 from linkloom.operators.graph.neighborhoods import neighborhood_sizes
 from linkloom.operators.graph.pagerank import pagerank
 from linkloom.plans.catalog import Catalog
-from linkloom.storage.scratch import materialize, scratch_path
 from linkloom.storage.sinks import write_pairs
 
 

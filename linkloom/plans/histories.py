@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.core.scratch import materialize, scratch_path
 from linkloom.operators.graph.distances import link_distances
 from linkloom.operators.recommend import baselines, history_graph, interactions, metrics, overlap
 from linkloom.plans.catalog import Catalog
-from linkloom.storage.scratch import materialize, scratch_path
 from linkloom.storage.sinks import write_histories
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.core.scratch import materialize, scratch_path
 from linkloom.operators import languages
 from linkloom.plans.catalog import Catalog
-from linkloom.storage.scratch import materialize, scratch_path
 from linkloom.storage.sinks import write_pairs
 
 

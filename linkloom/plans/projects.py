@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.core.scratch import materialize, materialize_measured, scratch_path
 from linkloom.operators import labeling, projects, sketches
 from linkloom.operators.editors import drop_heavy_editors
 from linkloom.operators.graph.cleaning import clean_graph
 from linkloom.operators.links import select_pages
 from linkloom.plans.catalog import Catalog
-from linkloom.storage.scratch import materialize, materialize_measured, scratch_path
 from linkloom.storage.sinks import write_pairs, write_table
 
 log = logging.getLogger(__name__)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.core.scratch import scratch_path
 from linkloom.plans.catalog import Catalog
-from linkloom.storage.scratch import scratch_path
 from linkloom.streaming.articles import LinkDegrees, ProjectActivity, TrendingArticles
 from linkloom.streaming.editors import EditSessions, HeavyEditorWatch, LiveHistories
 from linkloom.streaming.ingest import RevisionIngest, SitelinkUpserts

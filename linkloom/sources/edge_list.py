@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.frames import evaluate_once
+from linkloom.core.frames import evaluate_once
 from linkloom.sources.lines import Parsed, read_lines
 
 _EDGE = r"\A[ \t]*+([+-]?[0-9]++)[ \t]++([+-]?[0-9]++)(?:[ \t]|\z)"

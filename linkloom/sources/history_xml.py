@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.frames import evaluate_once
-from linkloom.operators.partitions import spread
-from linkloom.operators.skew import skew_join
+from linkloom.core.frames import evaluate_once
+from linkloom.core.partitions import spread
+from linkloom.core.scratch import materialize
+from linkloom.core.skew import skew_join
 from linkloom.schemas import ARTICLE_NS
 from linkloom.sources.lines import Parsed, read_records, spread_if_gzipped, text_bytes_per_file
-from linkloom.storage.scratch import materialize
 
 # Every value is read as text, so that one unreadable number does not cost the whole page.
 PAGE_SCHEMA = """

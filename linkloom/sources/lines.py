@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.frames import evaluate_once
-from linkloom.operators.partitions import input_bytes, spread
-from linkloom.storage import files
-from linkloom.storage.scratch import materialize_measured
+from linkloom.core import files
+from linkloom.core.frames import evaluate_once
+from linkloom.core.partitions import input_bytes, spread
+from linkloom.core.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +36,9 @@ class Parsed:
         cls, source: DataFrame, columns: Sequence[Column | str], reason: Column, raw: Column
     ) -> Parsed:
         """Take ``columns`` from the rows whose ``reason`` is null and reject the others."""
-        judged = evaluate_once(source, reason=reason)
+        checked = evaluate_once(source, reason=reason)
         raw_text = F.when(F.col("reason").isNotNull(), raw).alias("raw")
-        return cls(judged.select(*columns, "reason", raw_text))
+        return cls(checked.select(*columns, "reason", raw_text))
 
     @property
     def rows(self) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.core.frames import evaluate_once
 from linkloom.functions.text import to_integer
-from linkloom.operators.frames import evaluate_once
 from linkloom.sources.lines import Parsed, read_lines
 
 # The format's field order, and how it spells null, true and false.

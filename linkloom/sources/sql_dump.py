@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.core.frames import evaluate_once
 from linkloom.functions.text import sql_integer, sql_text
-from linkloom.operators.frames import evaluate_once
 from linkloom.sources.lines import Parsed, read_lines
 
 BAD_LINE = "bad_line"

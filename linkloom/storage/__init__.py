@@ -1 +1 @@
-"""Where results are kept: text sinks, scratch tables, restartable stages and stored tables."""
+"""Where results are kept: text sinks, restartable stages and stored tables."""

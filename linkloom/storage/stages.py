@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from linkloom.storage import files
+from linkloom.core import files
 
 log = logging.getLogger(__name__)
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkloom.operators.frames import small_table
-from linkloom.operators.skew import reusable, skew_join
-from linkloom.storage import files
+from linkloom.core import files
+from linkloom.core.frames import small_table
+from linkloom.core.skew import reusable, skew_join
 
 _FULL, _CHANGES = "full", "changes"
 

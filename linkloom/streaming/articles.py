@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import schemas
+from linkloom.core.scratch import materialize
+from linkloom.core.skew import reusable, skew_join
 from linkloom.functions.times import utc_date, utc_month
 from linkloom.operators.activity import editors_per_window, trending_articles, window_blocks
 from linkloom.operators.graph.cleaning import MAX_OUT_RATE, is_clean
 from linkloom.operators.graph.degrees import vertex_degrees, vertices_of
 from linkloom.operators.links import look_up_links, title_index
-from linkloom.operators.skew import reusable, skew_join
-from linkloom.storage.scratch import materialize
 from linkloom.streaming.base import StreamJob
 from linkloom.streaming.editors import EditStreamJob
 

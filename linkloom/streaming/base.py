@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from linkloom.storage import files
-from linkloom.storage.scratch import scratch_path, temporary_tables
+from linkloom.core import files
+from linkloom.core.scratch import scratch_path, temporary_tables
 from linkloom.storage.tables import StoredTable
 
 _MIN_ROWS_PER_FILE = 25_000

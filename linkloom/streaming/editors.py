@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkloom.core import files
+from linkloom.core.ranking import top_per_group
+from linkloom.core.scratch import materialize_measured
+from linkloom.core.skew import skew_join
 from linkloom.functions.times import period_number
 from linkloom.jobs.incremental import StoredHistories
 from linkloom.operators.activity import SESSION_GAP_SECONDS, edit_spans, join_spans
 from linkloom.operators.editors import MAX_PAGES, filter_revisions
-from linkloom.operators.ranking import top_per_group
-from linkloom.operators.skew import skew_join
-from linkloom.storage import files
-from linkloom.storage.scratch import materialize_measured
 from linkloom.streaming.base import StreamJob
 
 

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from linkloom.operators.partitions import LARGE_INPUT_SETTING
-from linkloom.session import open_session
+from linkloom.core.partitions import LARGE_INPUT_SETTING
+from linkloom.core.session import open_session
 from tests.odd_rows import copy_with_odd_rows
 from tests.support import settings
 

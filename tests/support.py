@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkloom import schemas
-from linkloom.operators.frames import small_table
+from linkloom.core.frames import small_table
 
 
 def at(text, seconds=0):

@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from linkloom import schemas
+from linkloom.core.frames import small_table
 from linkloom.operators import editors
-from linkloom.operators.frames import small_table
 from linkloom.plans.editors import approx_editor_page_counts
 from linkloom.plans.editors_sql import HEAVY_EDITORS
 from linkloom.plans.projects import approx_project_editors

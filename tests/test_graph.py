@@ -1,13 +1,14 @@
 """Graph algorithms against brute force, on graphs with hubs, rings, tails and long paths."""
 
 import random
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pytest
 
 from linkloom import schemas
-from linkloom.operators.frames import small_table
+from linkloom.core.frames import small_table
+from linkloom.core.scratch import LoopState
 from linkloom.operators.graph import cleaning, components, degrees
 from linkloom.operators.graph.distances import link_distances
 from linkloom.operators.graph.neighborhoods import sample_neighborhoods
@@ -17,7 +18,6 @@ from linkloom.plans.dumps_sql import EDGES
 from linkloom.plans.graph_sql import VERTEX_DEGREES
 from linkloom.plans.links_sql import RESOLVE_LINKS
 from linkloom.plans.projects_sql import ARTICLE_PROJECTS
-from linkloom.storage.scratch import LoopState
 from tests import brute_force
 from tests.support import edge_table, rows, run_sql
 
@@ -96,6 +96,13 @@ def test_strong_components(spark, odd_dir, odd_edges):
     assert rows(graph.strong_components(spark, odd_dir)) == expected
 
 
+def test_strong_components_of_chained_rings_with_plans_for_large_input(spark, as_if_large):
+    rings = [pairwise([*range(start, start + 3), start]) for start in range(0, 12, 3)]
+    edges = [*chain(*rings), (0, 3), (3, 6), (6, 9), *((0, leaf) for leaf in range(20, 60))]
+    found = components.strong_components(edge_table(spark, edges))
+    assert rows(found) == brute_force.components(edges, strong=True)
+
+
 def test_a_long_path_is_connected_in_few_passes(spark, passes):
     found = components.connected_components(edge_table(spark, list(pairwise(range(3000)))))
     assert rows(found) == [(vertex, 0, 3000) for vertex in range(3000)]

@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 from linkloom import cli, schemas
+from linkloom.core.frames import small_table
+from linkloom.core.reports import preview
 from linkloom.jobs import dataset, editor_histories
 from linkloom.jobs.incremental import StoredGraph, StoredHistories
 from linkloom.jobs.staging import REJECTS, stage_dumps, staged_table
-from linkloom.operators.frames import small_table
-from linkloom.operators.reports import preview
 from linkloom.plans import file_jobs, file_jobs_sql
 from linkloom.plans.dumps_sql import SITELINKS
 from tests import brute_force

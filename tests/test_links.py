@@ -3,8 +3,8 @@
 import pytest
 
 from linkloom import schemas
+from linkloom.core.frames import small_table
 from linkloom.operators import languages, links
-from linkloom.operators.frames import small_table
 from linkloom.operators.link_audit import hot_link_targets
 from linkloom.operators.projects import article_projects
 from linkloom.operators.redirects import resolve_redirect_chains

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom import schemas
-from linkloom.jobs.recommender import sweep_dimensions
+from linkloom.core.frames import small_table
+from linkloom.jobs.recommender import export_factors, sweep_dimensions
 from linkloom.operators import labeling
-from linkloom.operators.frames import small_table
 from linkloom.operators.recommend import als, baselines, metrics
 from linkloom.operators.recommend.interactions import Split, split_interactions
 from linkloom.plans import file_jobs, histories, histories_sql, models, projects
@@ -65,7 +65,7 @@ def test_the_best_size_recovers_planted_clusters_and_is_saved(spark, tmp_path):
         {pair: np.dot(users[pair[0]], pages[pair[1]]) for pair in pairs[:20]}
     )
 
-    als.export_factors(model, str(tmp_path / "users"), str(tmp_path / "pages"))
+    export_factors(model, str(tmp_path / "users"), str(tmp_path / "pages"))
     for folder, vectors in (("users", users), ("pages", pages)):
         lines = [line.split(" ") for line in written_lines(tmp_path / folder)]
         assert {int(key): np.float32(numbers).tolist() for key, *numbers in lines} == vectors

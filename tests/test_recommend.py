@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.evaluation import RankingEvaluator
 
 from linkloom import schemas
-from linkloom.operators.frames import small_table
+from linkloom.core.frames import small_table
 from linkloom.operators.recommend import baselines, metrics, overlap, vector_search
 from linkloom.operators.recommend.interactions import split_interactions
 from linkloom.plans import histories, histories_sql

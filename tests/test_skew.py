@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.partitions import LARGE_INPUT_SETTING
-from linkloom.operators.ranking import number_rows, top_overall, top_per_group
-from linkloom.operators.skew import HotKeys, RepeatedJoin, skew_join
+from linkloom.core.partitions import LARGE_INPUT_SETTING
+from linkloom.core.ranking import number_rows, top_overall, top_per_group
+from linkloom.core.skew import HotKeys, RepeatedJoin, skew_join
 from linkloom.plans import editors, links
 from tests.support import physical_plan, rows, settings
 

@@ -8,8 +8,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.operators.frames import small_table
-from linkloom.storage import scratch
+from linkloom.core import scratch
+from linkloom.core.frames import small_table
 from linkloom.storage.stages import run_stage
 from linkloom.storage.tables import StoredTable
 from tests.support import rows

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkloom import schemas
-from linkloom.operators.frames import small_table
+from linkloom.core.frames import small_table
 from linkloom.storage.tables import StoredTable
 from linkloom.streaming.articles import LinkDegrees, ProjectActivity, TrendingArticles
 from linkloom.streaming.base import arriving_files, replay
