@@ -39,6 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make sure that Spark's own checkpoints go to the shared folder too."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own scratch folder."""
     folder = files.child(shared_folder(spark), _RUN_NAME)
@@ -81,6 +88,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["n"]
 
 
+def materialize_long_texts(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows too large for Parquet to buffer thousands at a time."""
+    enable_checkpoints(rows.sparkSession)
+    return rows.checkpoint()
+
+
 class LoopState:
     """The table that a loop replaces in every pass. Only the newest version takes up space."""
 

@@ -18,9 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-# These can only be set at the start. They spare loops from compiling the same code in every pass,
-# and plan building from a call to the JVM for the source position of each column.
+# These can only be set at the start. They let Spark free checkpoints that nothing reads any more,
+# spare loops from compiling the same code in every pass, and make building a plan cheaper.
 _STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

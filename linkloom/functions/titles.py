@@ -11,7 +11,8 @@ FOLDED_PUNCTUATION = "'(),"
 
 def underscored(title: Column | str, fold: bool = False) -> Column:
     """A title spelled as in page tables, with underscores; ``fold`` also drops punctuation."""
-    return F.translate(title, " " + (FOLDED_PUNCTUATION if fold else ""), "_")
+    spelled = F.replace(title, F.lit(" "), F.lit("_"))
+    return F.regexp_replace(spelled, f"[{FOLDED_PUNCTUATION}]", "") if fold else spelled
 
 
 def title_key(title: str, fold: bool = False) -> Column:

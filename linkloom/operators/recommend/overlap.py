@@ -100,7 +100,7 @@ def similar_editors(
         editors.groupBy("pages").agg(F.min("user_id").alias("set"), F.count("*").alias("copies"))
     )
 
-    matches = _sharing_a_rare_page(sets, min_jaccard)
+    matches = spread(_sharing_a_rare_page(sets, min_jaccard), "set_a", "set_b").distinct()
     for side in "ab":
         matches = skew_join(matches, _suffixed(sets, side), f"set_{side}")
     similar = (
@@ -127,7 +127,7 @@ def similar_editors(
 
 
 def _sharing_a_rare_page(sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """``(set_a, set_b)``, the smaller first, for all sets that could reach ``min_jaccard``.
+    """``(set_a, set_b)``, once or more, for all sets that could reach ``min_jaccard``.
 
     With pages ordered from rare to popular, the first page that two such sets share must leave
     enough pages after it, in both, for the overlap that they need.
@@ -147,7 +147,6 @@ def _sharing_a_rare_page(sets: DataFrame, min_jaccard: float) -> DataFrame:
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(F.least("rest_a", "rest_b") >= needed)
         .select("set_a", "set_b")
-        .distinct()
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.core.frames import evaluate_once
-from linkloom.core.partitions import spread
-from linkloom.core.scratch import materialize
+from linkloom.core.partitions import as_lookup, spread
+from linkloom.core.scratch import materialize, materialize_long_texts
 from linkloom.core.skew import skew_join
 from linkloom.schemas import ARTICLE_NS
 from linkloom.sources.lines import Parsed, read_records, spread_if_gzipped, text_bytes_per_file
@@ -30,7 +30,7 @@ _END_OF_PAGE = r"(?s)</page>\s*(\n|</mediawiki>).*"
 
 # Larger files may hold a page that is too long for one task, and are read in parts instead.
 _MAX_BYTES_FOR_WHOLE_PAGES = 128 << 20
-_REVISIONS_PER_PART = 2000
+_REVISIONS_PER_PART = 500
 
 
 def read_revision_xml(
@@ -111,18 +111,18 @@ def _pages_in_parts(spark: SparkSession, path: str, revisions_per_part: int) ->
     texts = parts.agg(
         F.expr("array_join(sort_array(collect_list(revision)).line, '<revision>') AS text")
     )
-    pieces = materialize(
+    pieces = materialize_long_texts(
         evaluate_once(texts, contents=F.split("text", "<page>"))
         .selectExpr("file", "part", "size(contents) AS n", "posexplode(contents) AS (i, content)")
         .selectExpr("file", "part", "content", "i = 0 AS is_first", "i = n - 1 AS is_last")
     )
     whole = _as_elements(pieces.where("NOT is_first AND NOT is_last").select("content"))
-    cut = materialize(_complete(pieces.where("is_first OR is_last")))
+    cut = materialize_long_texts(_complete(pieces.where("is_first OR is_last")))
 
     # A page stands or falls as a whole: if one element of it is malformed, all are made so.
     broken = _parse_pages(cut).records.where("reason = 'malformed_xml'")
     verdicts = broken.selectExpr("origin", "'<cut off>' AS mark").distinct()
-    marked = skew_join(cut, verdicts, "origin", "left")
+    marked = skew_join(cut, materialize(verdicts), "origin", "left")
     return whole.union(marked.select(F.concat_ws("", "page_xml", "mark")))
 
 
@@ -144,7 +144,7 @@ def _complete(pieces: DataFrame) -> DataFrame:
             F.lead("part").over(in_order).isNotNull().alias("goes_on"),
         )
     )
-    completed = pieces.join(borders, ["file", "part"]).selectExpr(
+    completed = pieces.join(as_lookup(materialize(borders)), ["file", "part"]).selectExpr(
         "struct(file, if(is_first, open_page.part, part)) AS origin",
         """concat_ws('', if(is_first, open_page.text || '<revision>', NULL), content,
             if(is_last AND goes_on, '</page>', NULL)) AS content""",

@@ -15,7 +15,8 @@ from tests.support import settings
 def spark(tmp_path_factory):
     session = open_session(
         "linkloom-tests",
-        "local[4]",
+        # Four cores, and a second attempt for each task.
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",

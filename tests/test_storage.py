@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from linkloom.core import scratch
@@ -90,6 +91,17 @@ def test_a_loop_keeps_only_its_newest_state(spark):
     assert not first.exists()
 
 
+def test_a_task_that_fails_halfway_is_neither_stored_nor_counted_twice(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost for the test")
+
+    unreliable = spark.range(0, 100, numPartitions=2).mapInArrow(fail_once, "id bigint")
+    table, n_rows = scratch.materialize_counted(unreliable)
+    assert n_rows == 100 and rows(table) == [(n,) for n in range(100)]
+
+
 def test_temporary_tables_go_and_others_stay(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.temporary_tables(spark):
