@@ -10,7 +10,7 @@ from linkloom import schemas
 from linkloom.core.frames import small_table
 from linkloom.jobs.recommender import export_factors, sweep_dimensions
 from linkloom.operators import labeling
-from linkloom.operators.recommend import als, baselines, metrics
+from linkloom.operators.recommend import als, baselines, metrics, training
 from linkloom.operators.recommend.interactions import Split, split_interactions
 from linkloom.plans import file_jobs, histories, histories_sql, models, projects
 from linkloom.plans.file_jobs_sql import GRAPH_CLEANING
@@ -71,6 +71,24 @@ def test_the_best_size_recovers_planted_clusters_and_is_saved(spark, tmp_path):
         assert {int(key): np.float32(numbers).tolist() for key, *numbers in lines} == vectors
 
 
+def test_an_editor_and_a_page_with_a_third_of_the_pairs_each_are_split(spark, monkeypatch):
+    monkeypatch.setattr(training, "_MAX_BLOCK_PAIRS", 100)
+    pairs = [pair for n in range(1, 301) for pair in ((0, n), (n, 0), (n, n % 30 + 1))]
+    prepared = training.TrainingSet(small_table(spark, pairs, schemas.INTERACTIONS))
+    for side in ("user", "page"):
+        assert max(n for _, n in rows(prepared.ratings.groupBy(side).count())) < 150
+    assert prepared.ratings.count() == len(pairs)
+
+    model = als.fit_als(prepared, rank=3, max_iter=3)
+    users, pages = dict(rows(model.users)), dict(rows(model.pages))
+    assert list(users) == list(pages) == list(range(301))
+    matrix = np.array(list(pages.values()))
+    edited = matrix[1:]
+    equations = matrix.T @ matrix + edited.T @ edited + 0.1 * len(edited) * np.eye(3)
+    assert users[0] == pytest.approx(np.linalg.solve(equations, 2 * edited.sum(axis=0)), abs=1e-5)
+    assert all(np.argmax(matrix @ users[user]) == 0 for user in range(1, 301))
+
+
 def test_a_model_of_nothing_recommends_nothing(spark):
     nothing = small_table(spark, [], schemas.INTERACTIONS)
     assert rows(als.recommend_pages(als.fit_als(nothing), nothing)) == []
