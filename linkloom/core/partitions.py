@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 # Input below this many bytes is one task's worth in total, so no key in it can overload a task.
 LARGE_INPUT_SETTING = "spark.linkloom.largeInputBytes"
 _DEFAULT_LARGE_INPUT = 64 << 20
 
+_MAX_BROADCAST_ROWS = 5_000_000
 _WORTH_A_TASK = 512 << 10
 _SPLIT_BYTES = 32 << 20
 
 
-def task_count(spark: SparkSession) -> int:
-    """The session's shuffle width, but at least one task for each core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(configured), spark.sparkContext.defaultParallelism)
+def task_count(rows: DataFrame) -> int:
+    """The session's shuffle width, as far as ``rows`` can fill it, but at least one per core."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    filled = min(configured, input_bytes(rows) // _WORTH_A_TASK)
+    return max(filled, spark.sparkContext.defaultParallelism)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -39,10 +42,13 @@ def is_plain_scan(rows: DataFrame) -> bool:
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast limit."""
+    """Whether a stored table is within the session's broadcast limit.
+
+    Its rows are counted too, because any number of copies compresses to next to nothing.
+    """
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimate <= settings.autoBroadcastJoinThreshold()
+    return estimate <= settings.autoBroadcastJoinThreshold() and rows.count() <= _MAX_BROADCAST_ROWS
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
@@ -59,9 +65,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution merges partitions by their bytes, which starves a step that multiplies rows.
     """
-    spark = rows.sparkSession
-    useful = max(input_bytes(rows) // _WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(min(useful, task_count(spark)), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def spread_if_few_splits(rows: DataFrame, *keys: str) -> DataFrame:

@@ -95,7 +95,7 @@ def _number(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Data
 
 def _number_in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     # Range boundaries come from a sample, so the slices are stored before they are read twice.
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), key, *order)
+    ranges = rows.repartitionByRange(task_count(rows), key, *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     summaries = sliced.groupBy(key, "_slice").agg(
         F.count("*").alias("size"),

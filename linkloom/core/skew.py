@@ -25,20 +25,21 @@ from linkloom.functions.draws import DEFAULT_SEED
 
 _SAMPLE_BYTES_PER_TASK = 1 << 20
 _MIN_SAMPLE = 0.001
+# Salts are hashed to tasks, so it takes several small ones per task to come out even.
+_SALTS_PER_SHARE = 4
 _SALT = "_salt"
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)``, for ``rows`` in which some keys may be very frequent."""
-    hot = HotKeys(rows, keys)
-    if hot.can_occur:
+    if partitions.is_large(rows):
         lookup = _stored(lookup)
-        if not partitions.is_broadcastable(lookup):
-            rows = _stored(rows)
-            hot = HotKeys(rows, keys)
-    return hot.join(rows, lookup, how)
+        if partitions.is_broadcastable(lookup):
+            return rows.join(F.broadcast(lookup), keys, how)
+        rows = _stored(rows)
+    return HotKeys(rows, keys).salted_join(rows, lookup, how)
 
 
 def reusable(rows: DataFrame, cost: int = 1) -> DataFrame:
@@ -61,17 +62,18 @@ class HotKeys:
 
     @cached_property
     def salts(self) -> dict[int, int]:
-        """For the hash of each hot key, the number of tasks to spread it over."""
+        """For the hash of each hot key, the number of salts to spread it over."""
         if not self.can_occur:
             return {}
-        tasks = partitions.task_count(self._rows.sparkSession)
+        tasks = partitions.task_count(self._rows)
         wanted = tasks * _SAMPLE_BYTES_PER_TASK / partitions.input_bytes(self._rows)
         keys = self._rows.select(self._hash().alias("key"))
         sample = keys.sample(min(1.0, max(_MIN_SAMPLE, wanted)), DEFAULT_SEED)
         largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(tasks + 1)
         counts = dict(largest.collect())
         fair_share = counts.pop(None, 0) / tasks
-        return {key: math.ceil(2 * n / fair_share) for key, n in counts.items() if n > fair_share}
+        shares = {key: n / fair_share for key, n in counts.items() if n > fair_share}
+        return {key: math.ceil(share * _SALTS_PER_SHARE) for key, share in shares.items()}
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
@@ -79,17 +81,23 @@ class HotKeys:
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to ``lookup``: by broadcast if that proves to be small, else salted."""
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a {how} join cannot be salted")
         if self.can_occur:
             lookup = _stored(lookup)
             if partitions.is_broadcastable(lookup):
                 return rows.join(F.broadcast(lookup), self.keys, how)
-        return self.scattered(rows).join(self.copied(lookup), self.salted_keys, how).drop(_SALT)
+        return self.salted_join(rows, lookup, how)
+
+    def salted_join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Spread the hot rows and copy their matches. Small input is left to Spark's own choice."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join cannot be salted")
+        if not self.can_occur:
+            return rows.join(lookup, self.keys, how)
+        return self.merge(self.scattered(rows), lookup, how)
 
     @property
     def salted_keys(self) -> list[str]:
-        """What the outputs of :meth:`scattered` and :meth:`copied` are joined on."""
+        """What scattered rows are joined on."""
         return [*self.keys, _SALT] if self.salts else self.keys
 
     def scattered(self, rows: DataFrame) -> DataFrame:
@@ -100,9 +108,10 @@ class HotKeys:
         draw = f"xxhash64({', '.join(['spark_partition_id()', *scalars])})"
         return self._salted(rows, f"int(pmod({draw}, _salts))")
 
-    def copied(self, lookup: DataFrame) -> DataFrame:
-        """Repeat each row for all of its key's salts."""
-        return self._salted(lookup, "explode(sequence(0, _salts - 1))")
+    def merge(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join scattered rows to ``lookup``, whose rows are repeated for each of their salts."""
+        copied = self._salted(lookup, "explode(sequence(0, _salts - 1))")
+        return scattered.join(copied.hint("merge"), self.salted_keys, how).drop(_SALT)
 
     def _hash(self) -> Column:
         # Equal keys of different types would hash differently.
@@ -134,11 +143,12 @@ class RepeatedJoin(AbstractContextManager):
 
     def join(self, lookup: DataFrame) -> DataFrame:
         """The inner join with a lookup that may prove small enough to broadcast."""
-        if self._hot.can_occur:
-            lookup = _stored(lookup)
-            if not partitions.is_broadcastable(lookup):
-                return self.join_in_place(lookup)
-        return self._hot.join(self._rows, lookup)
+        if not self._hot.can_occur:
+            return self._rows.join(lookup, self._hot.keys)
+        lookup = _stored(lookup)
+        if partitions.is_broadcastable(lookup):
+            return self._rows.join(F.broadcast(lookup), self._hot.keys)
+        return self.join_in_place(lookup)
 
     def join_in_place(self, lookup: DataFrame) -> DataFrame:
         """The inner join without measuring the lookup, so that several can form one query."""
@@ -146,10 +156,10 @@ class RepeatedJoin(AbstractContextManager):
         if not hot.can_occur:
             return self._rows.join(lookup.hint("shuffle_hash"), hot.keys)
         if self._arranged is None:
-            tasks = partitions.task_count(self._rows.sparkSession)
+            tasks = partitions.task_count(self._rows)
             placed = hot.scattered(self._rows).repartition(tasks, *hot.salted_keys)
             self._arranged = placed.sortWithinPartitions(*hot.salted_keys).persist()
-        return self._arranged.join(hot.copied(lookup).hint("merge"), hot.salted_keys).drop(_SALT)
+        return hot.merge(self._arranged, lookup)
 
     def __exit__(self, *failure) -> None:
         if self._arranged is not None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from linkloom.core.partitions import LARGE_INPUT_SETTING
 from linkloom.core.ranking import number_rows, top_overall, top_per_group
+from linkloom.core.scratch import materialize
 from linkloom.core.skew import HotKeys, RepeatedJoin, skew_join
 from linkloom.plans import editors, links
 from tests.support import physical_plan, rows, settings
@@ -46,6 +47,13 @@ def test_a_lookup_that_proves_small_spares_the_large_side_its_shuffle(spark, ske
     assert others.where("key = 7").isEmpty()
 
 
+def test_a_lookup_that_is_only_small_when_compressed_is_not_broadcast(spark, skewed):
+    copies = materialize(spark.range(6_000_000).selectExpr("-1L AS key"))
+    with settings(spark, {LARGE_INPUT_SETTING: "0"}):
+        assert "BroadcastHashJoin" in physical_plan(skewed.join(copies, "key", "left"))
+        assert "SortMergeJoin" in physical_plan(skew_join(skewed, copies, "key", "left"))
+
+
 def test_a_repeated_join_shuffles_only_its_lookups(spark, as_if_large, skewed):
     lookup = spark.range(1000).selectExpr("id AS key", "-id AS value")
     with RepeatedJoin(skewed, "key") as repeated:
