@@ -1,4 +1,4 @@
-"""The command line: one subcommand for each batch job."""
+"""The command line: one subcommand for each job."""
 
 from __future__ import annotations
 
@@ -12,13 +12,15 @@ from pyspark.sql import SparkSession
 from linkloom.core import files
 from linkloom.core.scratch import discard_scratch
 from linkloom.core.session import open_session
-from linkloom.jobs import editor_histories, graph_tools, language_mapping
+from linkloom.jobs import editor_histories, graph_tools, incremental, language_mapping
 from linkloom.jobs.article_graph import build_article_graph
 from linkloom.jobs.dataset import build_dataset
 from linkloom.jobs.recommender import evaluate_recommender
 from linkloom.plans import (
     dumps, editors, file_jobs, graph, histories, languages, links, models, projects, streams
 )
+from linkloom.plans.catalog import OUTPUT_DIR_SETTING
+from linkloom.streaming.runner import STREAMS, run_stream
 
 _MAX_REPORT_ROWS = 1000
 _QUERY_MODULES = [
@@ -77,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
     _dump_commands(command)
     _editor_commands(command)
     _graph_commands(command)
+    _update_commands(command)
     _query_command(command)
     return parser
 
@@ -169,6 +172,26 @@ def _graph_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     sampling.add_argument("--seed", type=int, help="seed of the draws")
 
 
+def _update_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    merge = command("merge-histories", incremental.merge_revision_file)
+    _revision_file_options(merge)
+    merge.add_argument("--table", required=True, help="folder of the stored histories")
+
+    refresh = command("refresh-graph", incremental.refresh_from_edge_list, is_report=True)
+    _edge_list_option(refresh)
+    refresh.add_argument("--table", required=True, help="folder of the stored graph")
+
+    stream = command("stream", run_stream)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--state", required=True, help="folder of the tables and the checkpoint")
+    stream.add_argument("--files-per-batch", type=int, help="most files in one batch")
+    stream.add_argument("--every", help='keep running, with a batch every "10 minutes", say')
+    stream.add_argument("--pages", help="Parquet page table, for projects and degrees")
+    stream.add_argument("--categories", help="Parquet category table, for projects")
+    stream.add_argument("--redirects", help="Parquet redirect table, for degrees")
+
+
 def _query_command(command: Callable[..., argparse.ArgumentParser]) -> None:
     names = command("query", _run_query).add_subparsers(metavar="NAME", required=True)
     for module in _QUERY_MODULES:
@@ -183,13 +206,20 @@ def _query_command(command: Callable[..., argparse.ArgumentParser]) -> None:
 def _run_query(
     spark: SparkSession, *, query: Callable, tables: str, output: str | None = None
 ) -> None:
-    """Run a named query on a folder of tables; write its result as Parquet or show some rows."""
+    """Run a named query on a folder of tables and show some rows.
+
+    With an output, the result is written there as Parquet, beside the query's other files.
+    """
     files.require_inputs(spark, tables=tables)
     if output is None:
         query(spark, tables).show(truncate=60)
-    else:
-        files.require_new(spark, output=output)
-        query(spark, tables).write.parquet(output)
+        return
+    files.require_new(spark, output=output)
+    spark.conf.set(OUTPUT_DIR_SETTING, output)
+    try:
+        query(spark, tables).write.parquet(files.child(output, "result"))
+    finally:
+        spark.conf.unset(OUTPUT_DIR_SETTING)
 
 
 def _clean_or_analyze(spark: SparkSession, *, mode: str, edges: str, **options) -> None:

@@ -1,5 +1,6 @@
 """Named queries. Each takes a session and a folder of wiki tables, and returns a DataFrame.
 
-What a query writes on the way goes to a new folder under ``spark.checkpoint.dir``. The ``*_sql``
-modules state the same results independently in DuckDB's SQL, which the tests compare them with.
+Files that a query writes besides its result go to the folder ``spark.linkloom.outputDir``, or else
+under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results independently in
+DuckDB's SQL, which the tests compare them with.
 """

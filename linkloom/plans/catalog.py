@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ from linkloom.sources.entities import parse_entities
 from linkloom.sources.histories import parse_histories
 from linkloom.streaming.base import replay
 
+log = logging.getLogger(__name__)
+
+# Where queries keep their edge lists, models and rejects. Unset, those go to the scratch folder.
+OUTPUT_DIR_SETTING = "spark.linkloom.outputDir"
+
 # The wiki whose tables are loaded and its sister edition, and the two that are raw dump lines.
 LOADED_SITE, LOADED_SISTER_SITE = "nlwiki", "bgwiki"
 RAW_SITE, RAW_SISTER_SITE = "enwiki", "ukwiki"
@@ -39,6 +46,15 @@ TABLE_SCHEMAS = {
 }
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """A new folder for files that a query writes besides its result."""
+    folder = spark.conf.get(OUTPUT_DIR_SETTING, None)
+    path = files.child(folder, name) if folder else scratch_path(spark, name)
+    files.require_new(spark, **{name: path})
+    log.info("writing %s to %s", name, path)
+    return path
+
+
 class Catalog:
     """A folder with a ``<name>.parquet`` for each table that a query needs."""
 

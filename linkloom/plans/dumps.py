@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.core.scratch import scratch_path
 from linkloom.jobs.staging import stage_dumps
 from linkloom.operators.graph.degrees import count_edges
 from linkloom.operators.recommend import interactions
-from linkloom.plans.catalog import Catalog
+from linkloom.plans.catalog import Catalog, output_path
 from linkloom.sources.edge_list import parse_edge_list
 from linkloom.sources.histories import parse_histories
 from linkloom.sources.lines import Parsed, read_lines
@@ -26,7 +25,7 @@ def read_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_dump_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading each SQL dump into a typed table keeps and rejects."""
     return stage_dumps(
-        Catalog(spark, data_dir).lines("sql_dump_lines"), scratch_path(spark, "staged")
+        Catalog(spark, data_dir).lines("sql_dump_lines"), output_path(spark, "staged")
     )
 
 
@@ -57,7 +56,7 @@ def read_revision_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_revision_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that exporting the loaded revisions writes."""
-    output = scratch_path(spark, "revisions")
+    output = output_path(spark, "revisions")
     sinks.write_revision_tsv(Catalog(spark, data_dir).table("revisions"), output)
     return read_lines(spark, output).select("line")
 
@@ -81,5 +80,5 @@ def _dump_table(spark: SparkSession, data_dir: str, dump_name: str) -> DataFrame
 
 def _setting_aside(parsed: Parsed) -> DataFrame:
     staged = parsed.staged()
-    staged.quarantine(scratch_path(parsed.records.sparkSession, "rejects"))
+    staged.quarantine(output_path(parsed.records.sparkSession, "rejects"))
     return staged.rows

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.core.scratch import scratch_path
 from linkloom.functions.times import instant
 from linkloom.jobs.incremental import StoredHistories
 from linkloom.operators import activity, editors, sketches
-from linkloom.plans.catalog import Catalog
+from linkloom.plans.catalog import Catalog, output_path
 from linkloom.sources.histories import read_histories
 from linkloom.storage.sinks import write_histories
 
@@ -76,7 +75,7 @@ def merge_editor_histories(
 ) -> DataFrame:
     """Stored histories after a newer, overlapping delivery is merged in, and what that changed."""
     revisions = Catalog(spark, data_dir).qualifying_revisions()
-    stored = StoredHistories(spark, scratch_path(spark, "histories"))
+    stored = StoredHistories(spark, output_path(spark, "histories"))
     stored.merge(revisions.where(F.col("ts") < instant(first_load_until)))
     stored.merge(revisions.where(F.col("ts") >= instant(delivery_from)))
     return stored.changes_since(version=0)
@@ -84,6 +83,6 @@ def merge_editor_histories(
 
 def _as_written(histories: DataFrame) -> DataFrame:
     spark = histories.sparkSession
-    output = scratch_path(spark, "histories")
+    output = output_path(spark, "histories")
     write_histories(histories, output)
     return read_histories(spark, output).rows.drop("line_id")

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.core.scratch import scratch_path
 from linkloom.jobs import editor_histories, graph_tools
 from linkloom.jobs.article_graph import build_article_graph
 from linkloom.jobs.dataset import build_dataset
 from linkloom.jobs.language_mapping import LanguageMapping, extract_sitelinks, map_editions
 from linkloom.jobs.recommender import evaluate_recommender
-from linkloom.plans.catalog import RAW_SISTER_SITE, RAW_SITE, Catalog
+from linkloom.plans.catalog import RAW_SISTER_SITE, RAW_SITE, Catalog, output_path
 
 _PAGES, _SISTER_PAGES = (RAW_SITE, "page"), (RAW_SISTER_SITE, "page")
 _GRAPH_DUMPS = {
@@ -24,7 +23,7 @@ _CATEGORIES = (RAW_SITE, "categorylinks")
 def article_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges between article ids that the raw page, redirect and link dumps give."""
     dumps = Catalog(spark, data_dir).dump_files(**_GRAPH_DUMPS)
-    return build_article_graph(spark, **dumps, output=scratch_path(spark, "edges")).edges
+    return build_article_graph(spark, **dumps, output=output_path(spark, "edges")).edges
 
 
 def article_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +31,16 @@ def article_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_article_graph(
         spark,
         **Catalog(spark, data_dir).dump_files(**_GRAPH_DUMPS, categories=_CATEGORIES),
-        output=scratch_path(spark, "edges"),
+        output=output_path(spark, "edges"),
         with_classification=True,
-        categories_output=scratch_path(spark, "labels"),
+        categories_output=output_path(spark, "labels"),
     ).labels
 
 
 def sitelink_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's title on each site, as extracted from the knowledge-base dump."""
     dump = Catalog(spark, data_dir).as_files("entity_lines")
-    entities = extract_sitelinks(spark, dump=dump, output=scratch_path(spark, "sitelinks"))
+    entities = extract_sitelinks(spark, dump=dump, output=output_path(spark, "sitelinks"))
     return entities.selectExpr("entity_id", "explode(sitelinks) AS (site, title)")
 
 
@@ -58,7 +57,7 @@ def language_mapping_debug_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each article edit in the XML history dump."""
     source = Catalog(spark, data_dir).as_files("history_xml", "page_xml")
-    output = scratch_path(spark, "revisions")
+    output = output_path(spark, "revisions")
     return editor_histories.extract_revisions(spark, source=source, output=output)
 
 
@@ -81,21 +80,21 @@ def editor_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def xml_to_histories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Editor histories from the XML history dump, by way of a revision file."""
     source = Catalog(spark, data_dir).as_files("history_xml", "page_xml")
-    output = scratch_path(spark, "xml_histories")
+    output = output_path(spark, "xml_histories")
     return _by_position(editor_histories.histories_from_xml(spark, source=source, output=output))
 
 
 def graph_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of vertices and edges in the edge list."""
     edges = Catalog(spark, data_dir).as_files("edge_lines")
-    return graph_tools.count_graph(spark, edges=edges, rejects=scratch_path(spark, "rejects"))
+    return graph_tools.count_graph(spark, edges=edges, rejects=output_path(spark, "rejects"))
 
 
 def graph_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that are left without orphans, dead ends and list-like pages."""
     edges = Catalog(spark, data_dir).as_files("edge_lines")
     return graph_tools.clean_edge_list(
-        spark, edges=edges, output=scratch_path(spark, "edges")
+        spark, edges=edges, output=output_path(spark, "edges")
     ).edges
 
 
@@ -124,13 +123,13 @@ def dataset_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
         entities=catalog.as_files("entity_lines"),
         site=RAW_SITE,
         other_site=RAW_SISTER_SITE,
-        output=scratch_path(spark, "dataset"),
+        output=output_path(spark, "dataset"),
     )
 
 
 def _map_raw_editions(spark: SparkSession, data_dir: str, debug: bool) -> LanguageMapping:
     catalog = Catalog(spark, data_dir)
-    sitelinks = scratch_path(spark, "sitelinks")
+    sitelinks = output_path(spark, "sitelinks")
     extract_sitelinks(spark, dump=catalog.as_files("entity_lines"), output=sitelinks)
     return map_editions(
         spark,
@@ -138,7 +137,7 @@ def _map_raw_editions(spark: SparkSession, data_dir: str, debug: bool) -> Langua
         from_site=RAW_SITE,
         to_site=RAW_SISTER_SITE,
         sitelinks=sitelinks,
-        output=scratch_path(spark, "language_pairs"),
+        output=output_path(spark, "language_pairs"),
         debug=debug,
     )
 
@@ -147,7 +146,7 @@ def _histories_from_file(spark: SparkSession, data_dir: str, unique: bool) -> Da
     built = editor_histories.build_histories(
         spark,
         revisions=Catalog(spark, data_dir).as_files("revision_lines"),
-        output=scratch_path(spark, "histories"),
+        output=output_path(spark, "histories"),
         unique=unique,
     )
     return _by_position(built.histories)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.core.scratch import materialize, scratch_path
+from linkloom.core.scratch import materialize
 from linkloom.operators.graph import cleaning, components, degrees
 from linkloom.operators.graph.neighborhoods import neighborhood_sizes
 from linkloom.operators.graph.pagerank import pagerank
-from linkloom.plans.catalog import Catalog
+from linkloom.plans.catalog import Catalog, output_path
 from linkloom.storage.sinks import write_pairs
 
 
@@ -32,7 +32,7 @@ def clean_graph_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = materialize(Catalog(spark, data_dir).edges())
     vertices = cleaning.clean_to_fixpoint(edges)
     survivors = cleaning.edges_between(edges, vertices.where("removed_in IS NULL"))
-    write_pairs(survivors, scratch_path(spark, "edges"))
+    write_pairs(survivors, output_path(spark, "edges"))
     return vertices
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.core.scratch import materialize, scratch_path
+from linkloom.core.scratch import materialize
 from linkloom.operators.graph.distances import link_distances
 from linkloom.operators.recommend import baselines, history_graph, interactions, metrics, overlap
-from linkloom.plans.catalog import Catalog
+from linkloom.plans.catalog import Catalog, output_path
 from linkloom.storage.sinks import write_histories
 
 
@@ -56,7 +56,7 @@ def histories_on_clean_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     restricted = materialize(
         history_graph.restrict_to_clean_graph(catalog.histories(), catalog.edges())
     )
-    write_histories(restricted.where("size(page_ids) > 0"), scratch_path(spark, "histories"))
+    write_histories(restricted.where("size(page_ids) > 0"), output_path(spark, "histories"))
     return restricted
 
 

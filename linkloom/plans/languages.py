@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.core.scratch import materialize, scratch_path
+from linkloom.core.scratch import materialize
 from linkloom.operators import languages
-from linkloom.plans.catalog import Catalog
+from linkloom.plans.catalog import Catalog, output_path
 from linkloom.storage.sinks import write_pairs
 
 
@@ -49,7 +49,7 @@ def transfer_project_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = materialize(
         languages.transfer_labels(catalog.labels(), mapping, catalog.table("sister_pages"))
     )
-    write_pairs(labelled.selectExpr("page_id", "explode(labels)"), scratch_path(spark, "labels"))
+    write_pairs(labelled.selectExpr("page_id", "explode(labels)"), output_path(spark, "labels"))
     return labelled
 
 

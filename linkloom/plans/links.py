@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.core.scratch import materialize, scratch_path
+from linkloom.core.scratch import materialize
 from linkloom.operators import link_audit, links, redirects
-from linkloom.plans.catalog import Catalog
+from linkloom.plans.catalog import Catalog, output_path
 from linkloom.storage.sinks import write_pairs
 
 
@@ -73,5 +73,5 @@ def resolve_redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_article_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph in which every edge joins two real articles, also written as an edge list."""
     edges = materialize(redirects.canonical_article_graph(*Catalog(spark, data_dir).link_tables()))
-    write_pairs(edges.select("src", "dst"), scratch_path(spark, "edges"))
+    write_pairs(edges.select("src", "dst"), output_path(spark, "edges"))
     return edges

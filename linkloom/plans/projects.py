@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.core.scratch import materialize, materialize_measured, scratch_path
+from linkloom.core.scratch import materialize, materialize_measured
 from linkloom.operators import labeling, projects, sketches
 from linkloom.operators.editors import drop_heavy_editors
 from linkloom.operators.graph.cleaning import clean_graph
 from linkloom.operators.links import select_pages
-from linkloom.plans.catalog import Catalog
+from linkloom.plans.catalog import Catalog, output_path
 from linkloom.storage.sinks import write_pairs, write_table
 
 log = logging.getLogger(__name__)
@@ -27,9 +27,9 @@ def labeled_clean_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned graph's vertices with titles, degrees and labels; its edges are written too."""
     catalog = Catalog(spark, data_dir)
     graph = clean_graph(materialize(catalog.article_edges()))
-    write_pairs(graph.edges, scratch_path(spark, "edges"))
+    write_pairs(graph.edges, output_path(spark, "edges"))
     vertices = projects.describe_vertices(graph, catalog.table("wiki_pages"), catalog.labels())
-    return write_table(vertices, scratch_path(spark, "vertices"))
+    return write_table(vertices, output_path(spark, "vertices"))
 
 
 def project_link_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def approx_project_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     summaries = sketches.summarize_project_editors(catalog.qualifying_revisions(), catalog.labels())
     return sketches.estimate_project_editors(
-        write_table(summaries, scratch_path(spark, "summaries"))
+        write_table(summaries, output_path(spark, "summaries"))
     )
 
 

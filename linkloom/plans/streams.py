@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.core.scratch import scratch_path
-from linkloom.plans.catalog import Catalog
+from linkloom.plans.catalog import Catalog, output_path
 from linkloom.streaming.articles import LinkDegrees, ProjectActivity, TrendingArticles
 from linkloom.streaming.editors import EditSessions, HeavyEditorWatch, LiveHistories
 from linkloom.streaming.ingest import RevisionIngest, SitelinkUpserts
@@ -13,38 +12,38 @@ from linkloom.streaming.ingest import RevisionIngest, SitelinkUpserts
 
 def stream_revision_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of the stored table after every distinct revision has been taken in once."""
-    job = RevisionIngest(spark, scratch_path(spark, "ingest"))
+    job = RevisionIngest(spark, output_path(spark, "ingest"))
     return job.catch_up(Catalog(spark, data_dir).stream("revisions"))
 
 
 def stream_editor_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every editor's ordered history after all revisions have arrived."""
-    job = LiveHistories(spark, scratch_path(spark, "histories"))
+    job = LiveHistories(spark, output_path(spark, "histories"))
     return job.catch_up(Catalog(spark, data_dir).stream("revisions"))
 
 
 def stream_heavy_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every editor's number of articles, and when a presumed bot passed the limit."""
-    job = HeavyEditorWatch(spark, scratch_path(spark, "heavy_editors"))
+    job = HeavyEditorWatch(spark, output_path(spark, "heavy_editors"))
     return job.catch_up(Catalog(spark, data_dir).stream("revisions"))
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every editor's sittings, which a pause of more than an hour separates."""
-    job = EditSessions(spark, scratch_path(spark, "sessions"))
+    job = EditSessions(spark, output_path(spark, "sessions"))
     return job.catch_up(Catalog(spark, data_dir).stream("revisions"))
 
 
 def stream_trending_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles with most editors in each sliding week."""
-    job = TrendingArticles(spark, scratch_path(spark, "trending"))
+    job = TrendingArticles(spark, output_path(spark, "trending"))
     return job.catch_up(Catalog(spark, data_dir).stream("revisions"))
 
 
 def stream_project_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits and editors per project and month."""
     catalog = Catalog(spark, data_dir)
-    job = ProjectActivity(spark, scratch_path(spark, "project_activity"), catalog.labels())
+    job = ProjectActivity(spark, output_path(spark, "project_activity"), catalog.labels())
     return job.catch_up(catalog.stream("revisions"))
 
 
@@ -52,11 +51,11 @@ def stream_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's degrees and cleaning verdict after all links have arrived."""
     catalog = Catalog(spark, data_dir)
     pages, redirects = catalog.table("wiki_pages"), catalog.table("page_redirects")
-    job = LinkDegrees(spark, scratch_path(spark, "degrees"), pages, redirects)
+    job = LinkDegrees(spark, output_path(spark, "degrees"), pages, redirects)
     return job.catch_up(catalog.stream("page_links"))
 
 
 def stream_sitelink_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sitelinks of each entity's newest version."""
-    job = SitelinkUpserts(spark, scratch_path(spark, "sitelinks"))
+    job = SitelinkUpserts(spark, output_path(spark, "sitelinks"))
     return job.catch_up(Catalog(spark, data_dir).stream("entity_lines"))

@@ -85,6 +85,7 @@ def test_graph_job_writes_edges_labels_and_rejects(spark, run, tmp_path):
         (f"article-graph {GRAPH_DUMPS} --output @edges.txt", FileExistsError),
         ("extract-revisions --source @none*.xml --output @out", FileNotFoundError),
         ("recommend --input @edges.txt --users-output @out", ValueError),
+        ("stream degrees --inbox @edges.txt --state @out", ValueError),
         (BUILD.replace("ukwiki", "uk"), ValueError),
         (BUILD.replace("other.sql", "absent.sql"), FileNotFoundError),
     ],
@@ -133,9 +134,30 @@ def test_cleaning_reports_and_analysis_writes_nothing(run, tmp_path, caplog, cap
     assert "out_rate" in capsys.readouterr().out and not (tmp_path / "out").exists()
 
 
-def test_a_named_query_runs_from_the_command_line(spark, run, small_dir, tmp_path):
-    run(f"query revision_stage_counts --tables {small_dir} --output @out")
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 7
+def test_a_named_query_keeps_its_result_and_its_files(spark, run, small_dir, tmp_path):
+    run(f"query labeled_clean_graph --tables {small_dir} --output @out")
+    vertices = spark.read.parquet(str(tmp_path / "out" / "result"))
+    assert rows(spark.read.parquet(str(tmp_path / "out" / "vertices"))) == rows(vertices)
+    n_edges = len(written_lines(tmp_path / "out" / "edges"))
+    assert rows(vertices.selectExpr("sum(out_degree)")) == [(n_edges,)]
+
+
+def test_a_stream_command_takes_up_where_it_stopped(spark, run, tmp_path):
+    for page in (20, 10):
+        arrived = small_table(spark, [revision(1, page, -page)], schemas.REVISIONS)
+        arrived.write.mode("append").parquet(str(tmp_path / "inbox"))
+        run("stream histories --inbox @inbox --state @state")
+    stored = StoredHistories(spark, str(tmp_path / "state" / "histories"))
+    assert rows(stored.histories().select("page_ids")) == [([20, 10],)]
+
+
+def test_stored_tables_are_updated_from_files(spark, run, tmp_path, capsys):
+    write_lines(tmp_path / "revisions.tsv", ["1\tPat\t5\tT\tFalse\tNone\t9\t1500000000"])
+    run("merge-histories --revisions @revisions.tsv --table @histories --min-bytes 9")
+    stored = StoredHistories(spark, str(tmp_path / "histories"))
+    assert rows(stored.histories().select("page_ids")) == [([5],)]
+    run("refresh-graph --input @edges.txt --table @graph")
+    assert "|insert|3" in capsys.readouterr().out
 
 
 def test_a_stopped_build_resumes_where_it_was(run, tmp_path, monkeypatch):
