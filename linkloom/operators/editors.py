@@ -79,14 +79,13 @@ def editor_activity(revisions: DataFrame) -> DataFrame:
 
 def heavy_editors(revisions: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """``(user_id, n_pages)`` for presumed bots: editors of more than ``max_pages`` pages."""
-    return editor_activity(revisions).where(F.col("n_pages") > max_pages).drop("n_revisions")
+    counts = revisions.groupBy("user_id").agg(F.count_distinct("page_id").alias("n_pages"))
+    return counts.where(F.col("n_pages") > max_pages)
 
 
 def drop_heavy_editors(rows: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Remove presumed bots from any table with ``user_id`` and ``page_id``."""
-    n_pages = F.count_distinct("page_id").alias("n_pages")
-    heavy = rows.groupBy("user_id").agg(n_pages).where(F.col("n_pages") > max_pages)
-    return skew_join(rows, heavy.select("user_id"), "user_id", "left_anti")
+    return skew_join(rows, heavy_editors(rows, max_pages), "user_id", "left_anti")
 
 
 def editor_histories(revisions: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:

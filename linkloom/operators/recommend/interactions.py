@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.core.ranking import number_rows
 from linkloom.core.scratch import materialize
+from linkloom.core.skew import skew_join
 from linkloom.functions.draws import DEFAULT_SEED, uniform
 
 # The default share of pairs that is held out: one in this many.
@@ -36,6 +37,13 @@ def to_interactions(histories: DataFrame) -> DataFrame:
     return pairs.distinct().withColumn("rating", F.lit(1.0))
 
 
+def with_list_sizes(interactions: DataFrame, fewest: int, most: int) -> DataFrame:
+    """The pairs of editors with ``fewest`` to ``most`` pages, and that number as ``size``."""
+    pairs = materialize(interactions.select("user_id", "page_id"))
+    sizes = pairs.groupBy("user_id").agg(F.count("*").alias("size"))
+    return skew_join(pairs, sizes.where(F.col("size").between(fewest, most)), "user_id")
+
+
 def split_interactions(
     interactions: DataFrame, test_fraction: float = 1 / HOLD_OUT_ONE_IN, seed: int = DEFAULT_SEED
 ) -> DataFrame:

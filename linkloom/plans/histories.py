@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.core.scratch import materialize
 from linkloom.operators.graph.distances import link_distances
-from linkloom.operators.recommend import baselines, history_graph, interactions, metrics, overlap
+from linkloom.operators.recommend import baselines, coediting, history_graph, interactions, metrics
+from linkloom.operators.recommend.similar_editors import similar_editors
 from linkloom.plans.catalog import Catalog, output_path
 from linkloom.storage.sinks import write_histories
 
@@ -68,9 +69,9 @@ def consecutive_edit_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coedited_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each article, the ten that share most editors with it."""
-    return overlap.coedited_articles(Catalog(spark, data_dir).interactions())
+    return coediting.coedited_articles(Catalog(spark, data_dir).interactions())
 
 
 def approx_similar_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Editors who share at least half of their articles: collaborators or duplicate accounts."""
-    return overlap.similar_editors(Catalog(spark, data_dir).interactions())
+    return similar_editors(Catalog(spark, data_dir).interactions())

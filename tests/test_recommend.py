@@ -11,8 +11,9 @@ from pyspark.ml.evaluation import RankingEvaluator
 
 from linkloom import schemas
 from linkloom.core.frames import small_table
-from linkloom.operators.recommend import baselines, metrics, overlap, vector_search
+from linkloom.operators.recommend import baselines, coediting, metrics, vector_search
 from linkloom.operators.recommend.interactions import split_interactions
+from linkloom.operators.recommend.similar_editors import similar_editors
 from linkloom.plans import histories, histories_sql
 from linkloom.plans.catalog import Catalog
 from linkloom.plans.dumps_sql import TO_INTERACTIONS
@@ -122,13 +123,24 @@ def test_link_recommendations_are_exact_when_hubs_vote_by_mask(spark):
 
 
 def test_coediting_is_exact_when_popular_pages_are_split(spark, odd_dir):
-    found = overlap.coedited_articles(Catalog(spark, odd_dir).interactions(), block_work=200)
+    found = coediting.coedited_articles(Catalog(spark, odd_dir).interactions(), block_work=200)
     assert_matches_sql(found, odd_dir, histories_sql.COEDITED_ARTICLES)
 
 
+def test_similar_editors_are_found_where_no_page_is_rare(spark):
+    draw = np.random.default_rng(8)
+    edited = np.argsort(draw.random((2500, 50))) < 12
+    pairs = [tuple(pair) for pair in np.argwhere(edited).tolist()]
+    shared = edited.astype(float) @ edited.T
+    jaccard = np.triu(shared / (24 - shared), 1)
+    expected = {(a, b, jaccard[a, b]) for a, b in np.argwhere(jaccard >= 0.5).tolist()}
+    found = rows(similar_editors(small_table(spark, pairs, schemas.INTERACTIONS)))
+    assert len(set(found) & expected) == len(found) > 0.97 * len(expected) > 500
+
+
 def test_a_large_group_of_identical_editors_is_listed_in_full(spark):
     pairs = [(user, page) for user in range(520) for page in range(10)]
-    found = overlap.similar_editors(small_table(spark, pairs, schemas.INTERACTIONS))
+    found = similar_editors(small_table(spark, pairs, schemas.INTERACTIONS))
     assert rows(found) == [(*pair, 1.0) for pair in combinations(range(520), 2)]
 
 
