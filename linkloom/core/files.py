@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """A file's length in bytes."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def literal(path: str) -> str:
     """The glob pattern that matches just ``path``."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

@@ -10,7 +10,7 @@ from linkloom.core.partitions import as_lookup, spread
 from linkloom.core.scratch import materialize, materialize_long_texts
 from linkloom.core.skew import skew_join
 from linkloom.schemas import ARTICLE_NS
-from linkloom.sources.lines import Parsed, read_records, spread_if_gzipped, text_bytes_per_file
+from linkloom.sources.lines import Parsed, has_file_over, read_records, spread_if_gzipped
 
 # Every value is read as text, so that one unreadable number does not cost the whole page.
 PAGE_SCHEMA = """
@@ -22,6 +22,7 @@ PAGE_SCHEMA = """
     corrupt string
 """
 _EXACT_TEXT = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "corrupt"}
+_DELETED_COMMENT = r"<comment deleted=[^>/]*>([^<]*)</comment>"
 _ISO_TIME = r"\A\s*\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 
 # What a dump has before its first page, and between or after its pages.
@@ -29,7 +30,7 @@ _DUMP_HEADER = r"\A\s*(\z|<\?xml|<mediawiki|<siteinfo)"
 _END_OF_PAGE = r"(?s)</page>\s*(\n|</mediawiki>).*"
 
 # Larger files may hold a page that is too long for one task, and are read in parts instead.
-_MAX_BYTES_FOR_WHOLE_PAGES = 128 << 20
+_MAX_BYTES_FOR_WHOLE_PAGES = 32 << 20
 _REVISIONS_PER_PART = 500
 
 
@@ -43,7 +44,7 @@ def read_revision_xml(
     millions. The rows are the same either way.
     """
     pieces = read_records(spark, path, "<page>")
-    if revisions_per_part or text_bytes_per_file(pieces) > _MAX_BYTES_FOR_WHOLE_PAGES:
+    if revisions_per_part or has_file_over(pieces, _MAX_BYTES_FOR_WHOLE_PAGES):
         pages = _pages_in_parts(spark, path, revisions_per_part or _REVISIONS_PER_PART)
     else:
         pages = _as_elements(spread_if_gzipped(pieces).selectExpr("line AS content"))
@@ -78,7 +79,8 @@ def parse_revision_xml(records: DataFrame) -> Parsed:
 def _parse_pages(records: DataFrame) -> Parsed:
     """The fields of each ``page_xml``, beside the other columns of ``records``."""
     xml = F.col("page_xml")
-    pages = evaluate_once(records, page=F.from_xml(xml, PAGE_SCHEMA, _EXACT_TEXT))
+    visible = F.regexp_replace(xml, _DELETED_COMMENT, "<hidden>$1</hidden>")
+    pages = evaluate_once(records, page=F.from_xml(visible, PAGE_SCHEMA, _EXACT_TEXT))
     # The XML parser stops at the closing tag, so what follows that is checked separately.
     is_malformed = F.expr("page IS NULL OR page.corrupt IS NOT NULL") | xml.rlike(r"</page>\s*\S")
     has_no_id = F.col("page.id").try_cast("bigint").isNull()

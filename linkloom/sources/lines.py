@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.core import files
 from linkloom.core.frames import evaluate_once
-from linkloom.core.partitions import input_bytes, spread
+from linkloom.core.partitions import spread
 from linkloom.core.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -91,11 +92,13 @@ def spread_if_gzipped(records: DataFrame) -> DataFrame:
     return spread(records, "line_id") if is_gzipped else records
 
 
-def text_bytes_per_file(records: DataFrame) -> int:
-    """About how much text the files behind ``records`` hold on average, once unpacked."""
-    names = records.inputFiles()
-    ratio = _COMPRESSION_RATIO if any(name.endswith((".gz", ".bz2")) for name in names) else 1
-    return input_bytes(records) * ratio // max(len(names), 1)
+def has_file_over(records: DataFrame, n_bytes: int) -> bool:
+    """Whether a file behind ``records`` holds more text than that, or may once unpacked."""
+    for name in records.inputFiles():
+        ratio = _COMPRESSION_RATIO if name.endswith((".gz", ".bz2")) else 1
+        if files.size(records.sparkSession, unquote(name)) * ratio > n_bytes:
+            return True
+    return False
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -114,7 +114,8 @@ def xml_revisions(records):
             size = next((text.get("bytes") for text in edit.findall("text")), None)
             if name:
                 who = _integer(edit.findtext("contributor/id")), name
-                what = edit.find("minor") is not None, edit.findtext("comment") or None
+                comment = edit.find("comment[@deleted]") is None and edit.findtext("comment")
+                what = edit.find("minor") is not None, comment or None
                 when = _time(edit.findtext("timestamp"))
                 result.append((*who, page_id, title, *what, _integer(size), when))
     return result

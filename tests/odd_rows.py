@@ -135,6 +135,7 @@ ODD_ROWS = {
             _xml(4, _EDITOR, header="<title>A</title><ns>0</ns><redirect title='None'/>"),
             _xml(5, f"{_EDITOR}<comment><![CDATA[a<b]]></comment>"),
             _xml(6, f"{_EDITOR}<comment>a & b</comment>"),
+            _xml(6, f'{_EDITOR}<comment deleted="deleted">withheld</comment>'),
             _xml(7, _EDITOR) + "junk",
             _xml(8, _EDITOR)[:-1],
             _xml(9, "<contributor/>"),
