@@ -19,7 +19,7 @@ from linkloom.operators.recommend.interactions import Split, recent_edit_holdout
 from linkloom.sources.edge_list import parse_edge_list
 from linkloom.sources.entities import parse_entities
 from linkloom.sources.histories import parse_histories
-from linkloom.streaming.base import replay
+from linkloom.streaming.base import StreamJob, replay
 
 log = logging.getLogger(__name__)
 
@@ -66,9 +66,9 @@ class Catalog:
         """One table under its declared schema."""
         return self._spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
 
-    def stream(self, name: str) -> DataFrame:
-        """One table as a stream of several batches."""
-        return replay(self._spark, self._path(name), TABLE_SCHEMAS[name])
+    def backfill(self, job: StreamJob, name: str) -> DataFrame:
+        """Feed one table to a streaming job in several batches, and return the job's result."""
+        return job.catch_up(replay(self._spark, self._path(name), job.schema))
 
     def lines(self, name: str) -> DataFrame:
         """A table of raw text, ready to be parsed on all cores."""

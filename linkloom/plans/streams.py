@@ -13,38 +13,38 @@ from linkloom.streaming.ingest import RevisionIngest, SitelinkUpserts
 def stream_revision_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of the stored table after every distinct revision has been taken in once."""
     job = RevisionIngest(spark, output_path(spark, "ingest"))
-    return job.catch_up(Catalog(spark, data_dir).stream("revisions"))
+    return Catalog(spark, data_dir).backfill(job, "revisions")
 
 
 def stream_editor_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every editor's ordered history after all revisions have arrived."""
     job = LiveHistories(spark, output_path(spark, "histories"))
-    return job.catch_up(Catalog(spark, data_dir).stream("revisions"))
+    return Catalog(spark, data_dir).backfill(job, "revisions")
 
 
 def stream_heavy_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every editor's number of articles, and when a presumed bot passed the limit."""
     job = HeavyEditorWatch(spark, output_path(spark, "heavy_editors"))
-    return job.catch_up(Catalog(spark, data_dir).stream("revisions"))
+    return Catalog(spark, data_dir).backfill(job, "revisions")
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every editor's sittings, which a pause of more than an hour separates."""
     job = EditSessions(spark, output_path(spark, "sessions"))
-    return job.catch_up(Catalog(spark, data_dir).stream("revisions"))
+    return Catalog(spark, data_dir).backfill(job, "revisions")
 
 
 def stream_trending_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles with most editors in each sliding week."""
     job = TrendingArticles(spark, output_path(spark, "trending"))
-    return job.catch_up(Catalog(spark, data_dir).stream("revisions"))
+    return Catalog(spark, data_dir).backfill(job, "revisions")
 
 
 def stream_project_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits and editors per project and month."""
     catalog = Catalog(spark, data_dir)
     job = ProjectActivity(spark, output_path(spark, "project_activity"), catalog.labels())
-    return job.catch_up(catalog.stream("revisions"))
+    return catalog.backfill(job, "revisions")
 
 
 def stream_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +52,10 @@ def stream_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     pages, redirects = catalog.table("wiki_pages"), catalog.table("page_redirects")
     job = LinkDegrees(spark, output_path(spark, "degrees"), pages, redirects)
-    return job.catch_up(catalog.stream("page_links"))
+    return catalog.backfill(job, "page_links")
 
 
 def stream_sitelink_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sitelinks of each entity's newest version."""
     job = SitelinkUpserts(spark, output_path(spark, "sitelinks"))
-    return job.catch_up(Catalog(spark, data_dir).stream("entity_lines"))
+    return Catalog(spark, data_dir).backfill(job, "entity_lines")

@@ -100,6 +100,8 @@ class ProjectActivity(EditStreamJob):
 class LinkDegrees(StreamJob):
     """Resolves arriving links against fixed page tables, and keeps each vertex's degrees."""
 
+    schema = schemas.PAGE_LINKS
+
     def __init__(
         self,
         spark: SparkSession,

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +29,9 @@ _MIN_ROWS_PER_FILE = 25_000
 class StreamJob(ABC):
     """A job whose tables and checkpoint live in ``folder``. Starting it there again resumes it."""
 
+    # The columns that the job reads from its stream.
+    schema: ClassVar[str]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -19,6 +19,11 @@ from linkloom.streaming.base import StreamJob
 class EditStreamJob(StreamJob):
     """A job on a stream's qualifying revisions; ``limits`` are those of the revision filter."""
 
+    schema = (
+        "user_id bigint, user_name string, page_id bigint, "
+        "minor boolean, bytes bigint, ts timestamp"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, **limits):
         super().__init__(spark, folder)
         self._limits = limits

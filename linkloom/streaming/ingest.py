@@ -17,6 +17,8 @@ class RevisionIngest(StreamJob):
     Revisions without a time cannot be placed and go to a table of their own.
     """
 
+    schema = schemas.REVISIONS
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.revisions = self.table(
@@ -59,6 +61,8 @@ class SitelinkUpserts(StreamJob):
     sitelinks, and is remembered even if it has none, so an older version cannot bring any back.
     """
 
+    schema = schemas.LINES
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         version = "lastrevid bigint, line_id bigint"

@@ -12,16 +12,15 @@ from linkloom.streaming.base import arriving_files
 from linkloom.streaming.editors import EditSessions, HeavyEditorWatch, LiveHistories
 from linkloom.streaming.ingest import RevisionIngest, SitelinkUpserts
 
-# Each job, and the schema of the files that it takes.
 STREAMS = {
-    "ingest": (RevisionIngest, schemas.REVISIONS),
-    "histories": (LiveHistories, schemas.REVISIONS),
-    "heavy-editors": (HeavyEditorWatch, schemas.REVISIONS),
-    "sessions": (EditSessions, schemas.REVISIONS),
-    "trending": (TrendingArticles, schemas.REVISIONS),
-    "projects": (ProjectActivity, schemas.REVISIONS),
-    "degrees": (LinkDegrees, schemas.PAGE_LINKS),
-    "sitelinks": (SitelinkUpserts, schemas.LINES),
+    "ingest": RevisionIngest,
+    "histories": LiveHistories,
+    "heavy-editors": HeavyEditorWatch,
+    "sessions": EditSessions,
+    "trending": TrendingArticles,
+    "projects": ProjectActivity,
+    "degrees": LinkDegrees,
+    "sitelinks": SitelinkUpserts,
 }
 
 
@@ -45,7 +44,7 @@ def run_stream(
         return spark.read.schema(schema).parquet(tables[table])
 
     files.require_inputs(spark, inbox=inbox)
-    job_type, schema = STREAMS[name]
+    job_type = STREAMS[name]
     if job_type is ProjectActivity:
         categories = fixed("categories", schemas.CATEGORY_LINKS).distinct()
         context = [article_projects(fixed("pages", schemas.PAGES), categories)]
@@ -55,5 +54,6 @@ def run_stream(
         context = []
     job = job_type(spark, state, *context)
     trigger = {"processingTime": every} if every else {}
-    job.start(arriving_files(spark, inbox, schema, files_per_batch), **trigger).awaitTermination()
+    stream = arriving_files(spark, inbox, job.schema, files_per_batch)
+    job.start(stream, **trigger).awaitTermination()
     return job.result()
