@@ -17,7 +17,16 @@ from linkloom.jobs.article_graph import build_article_graph
 from linkloom.jobs.dataset import build_dataset
 from linkloom.jobs.recommender import evaluate_recommender
 from linkloom.plans import (
-    dumps, editors, file_jobs, graph, histories, languages, links, models, projects, streams
+    dumps,
+    editors,
+    file_jobs,
+    graph,
+    histories,
+    languages,
+    links,
+    models,
+    projects,
+    streams,
 )
 from linkloom.plans.catalog import OUTPUT_DIR_SETTING
 from linkloom.streaming.runner import STREAMS, run_stream

@@ -11,7 +11,7 @@ LARGE_INPUT_SETTING = "spark.linkloom.largeInputBytes"
 _DEFAULT_LARGE_INPUT = 64 << 20
 
 _MAX_BROADCAST_ROWS = 5_000_000
-_WORTH_A_TASK = 512 << 10
+_WORTH_A_TASK = 256 << 10
 _SPLIT_BYTES = 32 << 20
 
 

@@ -60,7 +60,10 @@ def edit_spans(revisions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 
 
 def join_spans(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Add ``session_start`` to spans: where the sitting begins that no longer gap interrupts."""
+    """Add ``session_start`` to spans. A pause of over ``gap_seconds`` starts a new sitting.
+
+    The window per editor is safe for a bot too: see :func:`edit_spans` for its bound.
+    """
     in_order = Window.partitionBy("user_id").orderBy("first_ts", "last_ts")
     reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_ts") - F.unix_micros(reach)

@@ -181,7 +181,7 @@ def site_pair_coverage(sitelinks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     cells = (
-        spread(combinations)
+        spread(combinations, "sites", "changing_id")
         .select("*", F.posexplode("sites").alias("index", "a"))
         .selectExpr("changing_id", "n", "a", "explode(slice(sites, index + 2, size(sites))) AS b")
         .groupBy(F.col("a.site").alias("site_a"), F.col("b.site").alias("site_b"), "changing_id")

@@ -96,6 +96,18 @@ def test_strong_components(spark, odd_dir, odd_edges):
     assert rows(graph.strong_components(spark, odd_dir)) == expected
 
 
+@pytest.mark.parametrize("strong", [False, True])
+def test_components_of_many_sparse_random_graphs(spark, strong):
+    draw = random.Random(9)
+    edges = [
+        (100 * number + draw.randrange(15), 100 * number + draw.randrange(15))
+        for number in range(200)
+        for _ in range(10 + number % 20)
+    ]
+    find = components.strong_components if strong else components.connected_components
+    assert rows(find(edge_table(spark, edges))) == brute_force.components(edges, strong)
+
+
 def test_strong_components_of_chained_rings_with_plans_for_large_input(spark, as_if_large):
     rings = [pairwise([*range(start, start + 3), start]) for start in range(0, 12, 3)]
     edges = [*chain(*rings), (0, 3), (3, 6), (6, 9), *((0, leaf) for leaf in range(20, 60))]

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from pathlib import Path
 
 import pytest
@@ -142,6 +143,14 @@ def test_a_named_query_keeps_its_result_and_its_files(spark, run, small_dir, tmp
     assert rows(vertices.selectExpr("sum(out_degree)")) == [(n_edges,)]
 
 
+def test_the_catalogue_lists_every_named_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["query", "--help"])
+    names = re.findall(r"(?m)^    (\w+)", capsys.readouterr().out)
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert names == re.findall(r"(?m)^\| `(\w+)` \|", catalogue.partition("\n## ")[2])
+
+
 def test_a_stream_command_takes_up_where_it_stopped(spark, run, tmp_path):
     for page in (20, 10):
         arrived = small_table(spark, [revision(1, page, -page)], schemas.REVISIONS)
