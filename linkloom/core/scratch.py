@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -88,6 +88,14 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["n"]
 
 
+def materialize_result(operator: Callable[..., DataFrame], rows: DataFrame, *options) -> DataFrame:
+    """Store ``operator(rows, *options)``, and free the tables that it needed on the way."""
+    spark = rows.sparkSession
+    outside = copy_context()
+    with temporary_tables(spark):
+        return outside.run(materialize, operator(rows, *options))
+
+
 def materialize_long_texts(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for rows too large for Parquet to buffer thousands at a time."""
     enable_checkpoints(rows.sparkSession)
