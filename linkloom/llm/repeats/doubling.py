@@ -174,9 +174,10 @@ class _Round:
         def spans(blocks: pa.Table, parcels: pa.Table) -> pa.Table:
             block, first_docs, is_shared = self._answered(blocks, parcels)
             repeated = np.flatnonzero(is_shared & (first_docs < block.docs()))
-            runs = run_starts(repeated - np.arange(len(repeated)))
             ends = np.cumsum(block.passages["size"])
-            which = np.searchsorted(ends, repeated[runs], "right")
+            in_passage = np.searchsorted(ends, repeated, "right")
+            runs = run_starts(repeated - np.arange(len(repeated)), in_passage)
+            which = in_passage[runs]
             found = block.passages.take(which)
             found["start"] += repeated[runs] - (ends[which] - found["size"])
             found["size"] = run_lengths(runs, len(repeated)) + self.length - 1
