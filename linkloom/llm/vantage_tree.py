@@ -90,16 +90,20 @@ def close_pairs(
         members = points[places]
         below = divide(members, branch, max_distance) if len(members) > LEAF_SIZE else []
         pending += [(child, places[child.holds(members)]) for child in below]
-        if not below:
-            close = np.bitwise_count(members[:, None] ^ members) <= max_distance
-            left, right = np.divmod(np.flatnonzero(close), len(members))
+        for start in () if below else range(0, len(members), LEAF_SIZE):
+            differences = members[start : start + LEAF_SIZE, None] ^ members[start:]
+            close = np.flatnonzero(np.bitwise_count(differences) <= max_distance)
+            left, right = np.add(np.divmod(close, len(members) - start), start)
             yield places[left[left < right]], places[right[left < right]]
 
 
 def divide(points: np.ndarray, parent: Branch, max_distance: int) -> list[Branch]:
-    """Branches that together answer for all that ``parent`` does; none if all points are close."""
+    """Branches that together answer for all that ``parent`` does.
+
+    There are none if the points vary in so few bits that dividing copies more than it prunes.
+    """
     varying = int(np.bitwise_or.reduce(points ^ points[0]))
-    if varying.bit_count() <= max_distance:
+    if 2 ** (varying.bit_count() / (max_distance + 1)) <= 2 * (max_distance + 1):
         return []
     mask, reach = parent.mask & varying, parent.reach
     if mask.bit_count() <= reach:
