@@ -76,8 +76,8 @@ def pack_documents(
             yield packer.take_placed()
 
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    # A task that is run again must meet its rows in the same order, which a shuffle cannot promise.
-    stored = texts if is_plain_scan(texts) else materialize(texts)
+    # A task that is run again must meet the same rows in the same order, which only files promise.
+    stored = texts if texts.inputFiles() and is_plain_scan(texts) else materialize(texts)
     workers = on_all_cores(stored, _MIN_WORKER_BYTES).withColumn("worker", F.spark_partition_id())
     return workers.mapInArrow(pack, from_arrow_schema(_PLACED_PIECES))
 
