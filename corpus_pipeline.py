@@ -6,14 +6,18 @@ All but the last return documents again, with the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.core.scratch import materialize_result
+from linkloom.core import files
+from linkloom.core.scratch import discard_scratch, materialize_result
+from linkloom.core.session import open_session
 from linkloom.llm import corpus
 from linkloom.llm.mixing import mix_sources, tempered_weights
+from linkloom.llm.packing import assemble_sequences
 from linkloom.llm.pii import mask_personal_data
 from linkloom.llm.simhash import drop_near_duplicate_texts
 from linkloom.llm.toxicity.classifier import drop_toxic
@@ -65,3 +69,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_result(partial(stage, spark), docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write its padded sequences."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    with open_session("corpus pipeline") as spark:
+        files.require_new(spark, output=arguments.output)
+        try:
+            pieces = run(spark, arguments.tables)
+            assemble_sequences(pieces, corpus.SEQUENCE_LENGTH).write.parquet(arguments.output)
+        finally:
+            discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
