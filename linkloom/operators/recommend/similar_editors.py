@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,9 @@ from linkloom.core.skew import reusable, skew_join
 from linkloom.operators.editors import MAX_PAGES
 from linkloom.operators.recommend.interactions import with_list_sizes
 
-# A page that is among the rarest of more sets than this no longer tells them apart.
-_CROWDED = 200
-# Min-hashes per band, and the chance of missing a pair that is only just similar enough.
-_BAND_WIDTH, _MISS_CHANCE = 4, 0.01
+# A signature is worth lengthening if it pairs this many sets for each row that this would add.
+_PAIRS_PER_ROW = 8
+_SKETCH_WORDS = range(4)
 # Editors with one and the same page set are matched up in blocks of about this many.
 _COPIES_PER_BLOCK = 500
 _ROUNDING_SLACK = 1e-9
@@ -31,11 +31,9 @@ def similar_editors(
 ) -> DataFrame:
     """``(user_a, user_b, jaccard)`` for the editors whose page sets overlap by ``min_jaccard``.
 
-    Two sets can only be that similar if they share one of their rarest pages, so sets are matched
-    on those alone, which misses no pair. Sets that have no really rare pages would match far too
-    many others that way. They are matched by min-hashing, which misses about one borderline pair
-    in a hundred. Every match is checked on the whole sets, so ``jaccard`` is exact. Identical sets
-    are searched once and expanded to their editors at the end.
+    Two sets can only be that similar if they share several of their rarest pages, so sets are
+    matched on those alone. Every match is checked on the whole sets, and no pair is missed.
+    Identical sets are searched once and expanded to their editors at the end.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
@@ -49,7 +47,7 @@ def similar_editors(
         editors.groupBy("pages").agg(F.min("user_id").alias("set"), F.count("*").alias("copies"))
     )
 
-    matches = spread(_candidates(sets, min_jaccard), "set_a", "set_b").distinct()
+    matches = spread(candidate_pairs(sets, min_jaccard, min_pages), "set_a", "set_b").distinct()
     for side in "ab":
         matches = skew_join(matches, _suffixed(sets, side), f"set_{side}")
     similar = (
@@ -75,52 +73,82 @@ def similar_editors(
     )
 
 
-def _candidates(sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """``(set_a, set_b)``, once or more, for the sets that could reach ``min_jaccard``.
+def candidate_pairs(sets: DataFrame, min_jaccard: float, min_pages: int) -> DataFrame:
+    """``(set_a, set_b)``, once or more, for the ``(set, pages)`` that could reach ``min_jaccard``.
 
-    With pages ordered from rare to popular, the first page that two such sets share must leave
-    enough pages after it, in both, for the overlap that they need.
+    They share a signature, have enough pages after it for the overlap that they need, and differ in
+    no more bits of their 256-bit sketches than they may in pages.
     """
-    needed_per_page = min_jaccard / (1 + min_jaccard) - _ROUNDING_SLACK
-
-    def rare_pages(side: str, smallest_overlap: float) -> DataFrame:
-        places = sets.selectExpr("set", "size(pages) AS size", "posexplode(pages) AS (index, page)")
-        rest = places.selectExpr("set", "size", "page", "size - index AS rest")
-        return _suffixed(rest.where(F.col("rest") >= F.col("size") * smallest_overlap), side)
-
-    smaller = rare_pages("a", 2 * needed_per_page).withColumnRenamed("page_a", "page_b")
-    larger = rare_pages("b", min_jaccard - _ROUNDING_SLACK)
-    crowded, n_crowded = materialize_counted(
-        smaller.groupBy("page_b").count().where(F.col("count") > _CROWDED).select("page_b")
+    signed = signatures(sets, min_jaccard, min_pages)
+    smaller, larger = (
+        _suffixed(rows, side).withColumnRenamed(f"signature_{side}", "signature")
+        for rows, side in ((signed.where("can_be_smaller"), "a"), (signed, "b"))
     )
-    needed = (F.col("size_a") + F.col("size_b")) * needed_per_page
-    sharing = (
-        skew_join(larger, skew_join(smaller, crowded, "page_b", "left_anti"), "page_b")
+    total = F.col("size_a") + F.col("size_b")
+    needed = total * (min_jaccard / (1 + min_jaccard) - _ROUNDING_SLACK)
+    differing = sum(F.expr(f"bit_count(sketch_a[{n}] ^ sketch_b[{n}])") for n in _SKETCH_WORDS)
+    return (
+        skew_join(larger, smaller, "signature")
         .where(_SMALLER_FIRST)
-        .where(F.least("rest_a", "rest_b") >= needed)
+        .where(F.least("most_shared_a", "most_shared_b") >= needed)
+        .where(differing <= total - 2 * needed)
         .select("set_a", "set_b")
     )
-    if not n_crowded:
-        return sharing
-    in_crowds = skew_join(larger, crowded, "page_b", "left_semi").selectExpr("set_b AS set")
-    return sharing.union(_in_the_same_band(sets.join(in_crowds.distinct(), "set"), min_jaccard))
-
-
-def _in_the_same_band(sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """``(set_a, set_b)`` for sets that agree in all the min-hashes of at least one band."""
-    agreement = min(min_jaccard**_BAND_WIDTH, 1 - _MISS_CHANCE)
-    n_bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - agreement))
-    min_hashes = [
-        F.expr(f"array_min(transform(pages, page -> xxhash64(band, {row}, page)))")
-        for row in range(_BAND_WIDTH)
-    ]
-    banded = materialize(
-        spread(sets, "set")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .select("set", F.size("pages").alias("size"), F.xxhash64(*min_hashes).alias("bucket"))
-    )
-    left, right = (banded.toDF(f"set_{side}", f"size_{side}", "bucket") for side in "ab")
-    return skew_join(left, right, "bucket").where(_SMALLER_FIRST).select("set_a", "set_b")
+
+
+def signatures(sets: DataFrame, min_jaccard: float, min_pages: int) -> DataFrame:
+    """Each set's signatures: what could be the first few pages that it shares with a similar set.
+
+    Pages are ordered from rare to popular. A signature starts as one page, and one that many sets
+    have is replaced by its continuations, as long as those divide the sets well.
+    """
+    as_larger = min_jaccard - _ROUNDING_SLACK
+    as_smaller = 2 * min_jaccard / (1 + min_jaccard) - _ROUNDING_SLACK
+
+    def continued(rows: DataFrame) -> DataFrame:
+        skipped = F.expr(f"explode(sequence(0, int(most_shared - size * {as_larger})))")
+        return rows.withColumn("skipped", skipped).selectExpr(
+            "set",
+            "size",
+            "sketch",
+            "signature AS parent",
+            "xxhash64(signature, pages[used + skipped]) AS signature",
+            "used + skipped + 1 AS used",
+            "most_shared - skipped AS most_shared",
+            f"most_shared - skipped >= size * {as_smaller} AS can_be_smaller",
+        )
+
+    sketched = sets.withColumns({"size": F.size("pages"), "sketch": _sketch()})
+    unsigned = sketched.selectExpr("*", "0L AS signature", "0 AS used", "size AS most_shared")
+    level = materialize(continued(unsigned))
+    final = []
+    for _ in range(1, math.ceil(min_pages * as_smaller)):
+        n_pairs = F.count("*") * F.count_if("can_be_smaller")
+        n_rows = F.sum(F.floor(F.col("most_shared") - F.col("size") * as_larger) + 1)
+        judged = level.groupBy("signature").agg((n_pairs > _PAIRS_PER_ROW * n_rows).alias("common"))
+        common, n_common = materialize_counted(judged.where("common").select("signature"))
+        if not n_common:
+            break
+        crowds = skew_join(level, common, "signature", "left_semi")
+        longer = materialize(continued(crowds.join(sets.select("set", "pages"), "set")))
+        divided = materialize(_well_divided(longer))
+        final.append(skew_join(level, divided.toDF("signature"), "signature", "left_anti"))
+        level = skew_join(longer, divided, "parent", "left_semi")
+    return reduce(DataFrame.unionByName, final, level)
+
+
+def _sketch() -> Column:
+    """One bit for each of a set's pages, chosen by a hash."""
+    bit = "if(pmod(hash(page) >> 6, {}) = {}, shiftleft(1L, hash(page)), 0)".format
+    words = (bit(len(_SKETCH_WORDS), n) for n in _SKETCH_WORDS)
+    return F.array(*(F.expr(f"aggregate(pages, 0L, (bits, page) -> bits | {w})") for w in words))
+
+
+def _well_divided(signed: DataFrame) -> DataFrame:
+    """The parents none of whose continuations keeps most sets. Those that do are mostly similar."""
+    largest = signed.groupBy("parent", "signature").count().groupBy("parent").max("count")
+    sizes = signed.groupBy("parent").agg(F.count_distinct("set").alias("n_sets"))
+    return sizes.join(largest, "parent").where("2 * `max(count)` <= n_sets").select("parent")
 
 
 def _n_blocks(copies: str) -> Column:
