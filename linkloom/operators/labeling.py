@@ -15,8 +15,6 @@ from linkloom.operators.projects import label_lists
 
 # A page's own label counts as much as this many labelled neighbours.
 _OWN_LABEL_WEIGHT = 3.0
-# The size of the model: how many projects a link to one page can speak for.
-_PROJECTS_PER_PAGE = 3
 
 
 def propagate_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -64,11 +62,11 @@ def predict_projects(articles: DataFrame, edges: DataFrame, labels: DataFrame) -
         return sent.selectExpr("dst AS page_id", "category", "weight")
 
     own = examples.withColumn("weight", F.col("weight") * _OWN_LABEL_WEIGHT)
-    model = materialize(_strongest(own.union(pass_to_neighbors(examples)), _PROJECTS_PER_PAGE))
+    model = materialize(_shares(own.union(pass_to_neighbors(examples))))
     wanted = HotKeys(neighbors.selectExpr("dst AS page_id"), "page_id")
     evidence = wanted.join(pass_to_neighbors(model), articles.select("page_id"), "left_semi")
-    predictions = _strongest(evidence, 1)
-    largest = _strongest(examples.withColumn("page_id", F.lit(0)), 1).first()
+    predictions = _shares(evidence).where("place = 0")
+    largest = _shares(examples.withColumn("page_id", F.lit(0))).where("place = 0").first()
     return articles.join(predictions, "page_id", "left").select(
         *articles.columns,
         F.coalesce("category", F.lit(largest and largest.category)).alias("predicted"),
@@ -95,8 +93,8 @@ def predict_and_test(
     )
 
 
-def _strongest(evidence: DataFrame, n: int) -> DataFrame:
-    """Each page's ``n`` heaviest projects, weighted by their share. Thin evidence weighs less."""
+def _shares(evidence: DataFrame) -> DataFrame:
+    """Each page's projects, placed from 0 and weighted by share. Thin evidence weighs less."""
     per_project = evidence.groupBy("page_id", "category").agg(
         F.round(F.sum("weight"), 9).alias("weight")
     )
@@ -104,6 +102,6 @@ def _strongest(evidence: DataFrame, n: int) -> DataFrame:
         F.expr("sort_array(collect_list(struct(weight, category)), false) AS projects"),
         F.sum("weight").alias("total"),
     )
-    return per_page.select("page_id", "total", F.inline(F.slice("projects", 1, n))).selectExpr(
-        "page_id", "category", "weight / (total + 1) AS weight"
+    return per_page.select("page_id", "total", F.posexplode("projects")).selectExpr(
+        "page_id", "col.category", "col.weight / (total + 1) AS weight", "pos AS place"
     )
