@@ -12,7 +12,7 @@ from linkloom.core.scratch import materialize
 from linkloom.core.session import side_by_side
 from linkloom.core.skew import HotKeys, RepeatedJoin, skew_join
 from linkloom.operators.graph.degrees import join_ends, simple_edges, vertex_degrees
-from linkloom.operators.graph.hubs import HUB_DEGREE, largest_hubs
+from linkloom.operators.graph.hubs import HUB_DEGREE, all_hubs
 
 MAX_HOPS = 3
 
@@ -26,21 +26,32 @@ def link_distances(
 
     Listing everything that a user reaches through a hub would take a copy of much of the graph per
     user. So paths through hubs are found from bit masks, at a cost that does not depend on the
-    number of users, and only the paths that avoid them are searched.
+    number of users, and only the paths that avoid them are searched. That search takes one link
+    from both ends first, and a further one only for the pairs that are then still open.
     """
     links = materialize(simple_edges(edges))
     degrees = vertex_degrees(links).selectExpr("vertex_id", "in_degree + out_degree AS degree")
-    hubs = largest_hubs(degrees, hub_degree)
-    if hubs is None:
-        found = [_search(sources, targets, links)]
-    else:
+    hubs = all_hubs(degrees, hub_degree)
+    others, steps = links, []
+    if hubs is not None:
         others = materialize(join_ends(links, hubs.select("vertex_id"), "left_anti"))
-        through = partial(_through_hubs, sources, targets, links, hubs)
-        found = side_by_side(
-            links.sparkSession, [through, partial(_search, sources, targets, others)]
-        )
-    unreached = targets.selectExpr("user_id", "page_id", "int(NULL) AS hops")
-    paths = reduce(DataFrame.union, found, unreached)
+        steps = [lambda: materialize(_through_hubs(sources, targets, links, hubs))]
+    starts = sources.selectExpr("user_id", "page_id AS at")
+    goals = targets.selectExpr("page_id", "page_id AS at").distinct()
+    steps += [
+        partial(_End, "user_id", starts, others.selectExpr("src AS at", "dst AS next")),
+        partial(_End, "page_id", goals, others.selectExpr("dst AS at", "src AS next")),
+    ]
+    *through_hubs, users, pages = side_by_side(links.sparkSession, steps)
+
+    priced = targets
+    for end in (users, pages):
+        priced = HotKeys(targets, end.origin).join(priced, end.costs())
+    priced = materialize(priced)
+    found = materialize(reduce(DataFrame.union, through_hubs, _search(users, pages, priced, 1)))
+    still_open = materialize(priced.join(found, ["user_id", "page_id"], "left_anti"))
+    unreached = still_open.selectExpr("user_id", "page_id", "int(NULL) AS hops")
+    paths = unreached.union(found).union(_search(users, pages, still_open, 2))
     return paths.groupBy("user_id", "page_id").agg(F.min("hops").alias("hops"))
 
 
@@ -52,7 +63,7 @@ def _through_hubs(
     distances = range(MAX_HOPS + 1)
     reach = (
         skew_join(sources, masks.where("NOT outward"), "page_id")
-        .groupBy("user_id")
+        .groupBy("user_id", "word")
         .agg(*(F.bit_or(f"within_{n}").alias(f"reaches_{n}") for n in distances))
     )
     lengths = [
@@ -61,8 +72,8 @@ def _through_hubs(
         for second in range(MAX_HOPS + 1 - first)
     ]
     reached = skew_join(targets, masks.where("outward"), "page_id")
-    joined = HotKeys(targets, "user_id").join(reached, reach)
-    return joined.select("user_id", "page_id", F.least(*lengths))
+    joined = skew_join(reached, reach, ["user_id", "word"])
+    return joined.groupBy("user_id", "page_id").agg(F.min(F.least(*lengths)).alias("hops")).dropna()
 
 
 def _hub_masks(links: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -72,39 +83,24 @@ def _hub_masks(links: DataFrame, hubs: DataFrame) -> DataFrame:
     )
     names = [f"within_{n}" for n in range(MAX_HOPS + 1)]
     masks = hubs.selectExpr(
-        "explode(array(true, false)) AS outward", "vertex_id", *(f"bit AS {n}" for n in names)
+        "explode(array(true, false)) outward", "vertex_id", "word", *(f"bit AS {n}" for n in names)
     )
     with RepeatedJoin(channels, ["outward", "vertex_id"]) as neighbors:
         for _ in range(MAX_HOPS):
-            one_further = neighbors.join(masks).selectExpr("outward", "next", "0L", *names[:-1])
+            onward = neighbors.join(masks).selectExpr("outward", "next", "word", "0L", *names[:-1])
             masks = materialize(
-                masks.union(one_further)
-                .groupBy("outward", "vertex_id")
+                masks.union(onward)
+                .groupBy("outward", "vertex_id", "word")
                 .agg(*(F.bit_or(name).alias(name) for name in names))
             )
     return masks
 
 
-def _search(sources: DataFrame, targets: DataFrame, links: DataFrame) -> DataFrame:
-    """Path lengths found by walking one link from both ends, and a second from the cheaper one."""
-    users = _End(
-        "user_id",
-        sources.selectExpr("user_id", "page_id AS at"),
-        links.selectExpr("src AS at", "dst AS next"),
-    )
-    pages = _End(
-        "page_id",
-        targets.selectExpr("page_id", "page_id AS at").distinct(),
-        links.selectExpr("dst AS at", "src AS next"),
-    )
-    priced = targets
-    for end in (users, pages):
-        priced = HotKeys(targets, end.origin).join(priced, end.cost_of_second_link())
-    pairs = materialize(
-        priced.selectExpr("user_id", "page_id", "user_id_cost < page_id_cost AS from_user")
-    )
-    forwards = users.meet(pages, pairs.where("from_user"))
-    return forwards.union(pages.meet(users, pairs.where("NOT from_user")))
+def _search(users: _End, pages: _End, pairs: DataFrame, n_links: int) -> DataFrame:
+    """Paths found by walking ``n_links`` from a pair's cheaper end and one from the other."""
+    from_user = F.col(f"user_id_cost_{n_links}") < F.col(f"page_id_cost_{n_links}")
+    forwards = users.meet(pages, pairs.where(from_user), n_links)
+    return forwards.union(pages.meet(users, pairs.where(~from_user), n_links))
 
 
 class _End:
@@ -115,16 +111,20 @@ class _End:
         self._steps = steps
         self.near = materialize(self._widen(starts.withColumn("hops", F.lit(0))))
 
-    def cost_of_second_link(self) -> DataFrame:
-        """How many rows a further step would take for each origin."""
+    def costs(self) -> DataFrame:
+        """How many rows a walk of one link and of two would take for each origin."""
         fan_out = skew_join(self.near, self._steps.groupBy("at").count(), "at", "left")
-        cost = F.expr("sum(1 + coalesce(count, 0))").alias(f"{self.origin}_cost")
-        return fan_out.groupBy(self.origin).agg(cost)
+        return fan_out.groupBy(self.origin).agg(
+            F.count("*").alias(f"{self.origin}_cost_1"),
+            F.expr("sum(1 + coalesce(count, 0))").alias(f"{self.origin}_cost_2"),
+        )
 
-    def meet(self, other: _End, pairs: DataFrame) -> DataFrame:
-        """Take a second step for the origins of ``pairs`` and look its ends up near ``other``."""
-        origins = pairs.select(self.origin).distinct()
-        reached = self._widen(skew_join(self.near, origins, self.origin, "left_semi"))
+    def meet(self, other: _End, pairs: DataFrame, n_links: int) -> DataFrame:
+        """Walk one or two links from the origins of ``pairs``, and look for ``other`` there."""
+        reached = self.near
+        if n_links == 2:
+            origins = pairs.select(self.origin).distinct()
+            reached = self._widen(skew_join(reached, origins, self.origin, "left_semi"))
         walks = skew_join(pairs, spread(reached, self.origin, "at"), self.origin)
         rests = as_lookup(other.near.withColumnRenamed("hops", "rest"))
         met = walks.join(rests, [other.origin, "at"])
