@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,15 +14,27 @@ from pyspark.sql.types import StructType
 
 from linkloom.core import files
 from linkloom.core.frames import small_table
+from linkloom.core.partitions import input_bytes
 from linkloom.core.skew import reusable, skew_join
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _CHANGES, _MERGED = "full", "changes", "merged"
+_MAX_BUCKETS = 1 << 14
 
 
 class _Commit(NamedTuple):
+    """A finished write. It stands for all writes from version ``since`` up to its own."""
+
     version: int
     kind: str
     folder: str
+    since: int
+    n_buckets: int
+
+    @classmethod
+    def at(cls, folder: str) -> _Commit:
+        version, kind, _, *layout = folder.rpartition("=")[2].split("-")
+        since, n_buckets = layout or (0 if kind == _FULL else version, 1)
+        return cls(int(version), kind, folder, int(since), int(n_buckets))
 
 
 @dataclass(frozen=True)
@@ -32,8 +44,11 @@ class StoredTable:
     A write counts once Spark has put its success marker down, so a stop leaves the previous
     version whole. Writes are numbered, and a repeat of the newest number is skipped, so a
     repeated batch does nothing. A write holds only the rows that changed; with a ``key``, readers
-    take the newest row of each. After ``compact_after`` such writes a keyed table is written in
-    full, so that reads stay cheap. Nothing is ever deleted: see :meth:`obsolete_folders`.
+    take the newest row of each. Nothing is ever deleted: see :meth:`obsolete_folders`.
+
+    Beyond ``compact_after`` subfolders, the newer ones are merged into one. That is divided into
+    buckets of about ``bucket_bytes`` by a hash of ``bucket_by``, an SQL expression that defaults to
+    the first column. A lookup opens only the buckets that it touches, however old its rows are.
     """
 
     spark: SparkSession
@@ -41,7 +56,9 @@ class StoredTable:
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    compact_after: int = 16
+    compact_after: int = 8
+    bucket_by: str | None = None
+    bucket_bytes: int = 32 << 20
 
     def next_version(self) -> int:
         """The number that the next write gets unless it names one."""
@@ -57,17 +74,15 @@ class StoredTable:
 
         ``where`` is a filter and ``matching`` a table of wanted values. Both apply before versions
         are compared, so in a keyed table they must not pass an old row but stop its replacement.
+        ``matching`` must have the columns that the table is bucketed by.
         """
         commits = self._commits(before)
-        rows = self._scan(commits)
+        rows = self._scan(commits, matching)
         if where is not None:
             rows = rows.where(where)
         if matching is not None and commits:
             rows = skew_join(rows, matching, matching.columns, "left_semi")
-        if self.key and len(commits) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return self._live(rows)
+        return self._live(self._newest(rows) if len(commits) > 1 else rows)
 
     def write(
         self, rows: DataFrame, version: int | None = None, delete: Column | None = None
@@ -76,16 +91,14 @@ class StoredTable:
 
         Rows that satisfy ``delete`` remove their key instead.
         """
-        if self.key and len(self._commits(version)) > self.compact_after:
-            self.compact(before=version)
+        if len(commits := self._commits(version)) > self.compact_after:
+            self._merge(_worth_merging(commits))
         return self._live(self._scan([self._commit(rows, _CHANGES, version, delete)]))
 
-    def add_new(
-        self, rows: DataFrame, version: int | None = None, where: Column | None = None
-    ) -> DataFrame:
+    def add_new(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add and return those of the distinct, null-free ``rows`` that are not stored yet."""
         rows = reusable(rows.distinct())
-        known = self.read(before=version, where=where, matching=rows)
+        known = self.read(before=version, matching=rows)
         return self.write(rows.join(known, rows.columns, "left_anti"), version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -93,9 +106,9 @@ class StoredTable:
         self._commit(rows, _FULL, version)
 
     def compact(self, before: int | None = None) -> None:
-        """Store a version again in one piece. A table without a key only does so when asked."""
+        """Store a version again in one piece."""
         if len(commits := self._commits(before)) > 1:
-            self._store(self.read(before), _FULL, commits[-1].version)
+            self._merge(commits)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned subfolders, for a retention job to remove while no writer runs.
@@ -112,18 +125,18 @@ class StoredTable:
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _finished(self) -> Iterator[_Commit]:
-        for marker in files.matching(self.spark, self.path, "commit=*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            version, kind, _ = folder.rpartition("=")[2].split("-")
-            yield _Commit(int(version), kind, folder)
+    def _finished(self) -> list[_Commit]:
+        """By version, and a write before the merges that end with it."""
+        markers = files.matching(self.spark, self.path, "commit=*/_SUCCESS")
+        commits = (_Commit.at(marker.rpartition("/")[0]) for marker in markers)
+        return sorted(commits, key=lambda commit: (commit.version, -commit.since))
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The finished writes from the last full one on, oldest first."""
+        """The finished writes that no later one stands for, oldest first."""
         commits: list[_Commit] = []
         for commit in self._finished():
             if before is None or commit.version < before:
-                commits = [commit] if commit.kind == _FULL else [*commits, commit]
+                commits = [older for older in commits if older.version < commit.since] + [commit]
         return commits
 
     def _commit(
@@ -131,27 +144,81 @@ class StoredTable:
     ) -> _Commit:
         unused = self.next_version()
         if version is None or version >= unused:
-            return self._store(rows, kind, unused if version is None else version, delete)
+            deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
+            folder = self._new_folder(unused if version is None else version, kind)
+            return self._store(rows.withColumn("_deleted", deleted), _Commit.at(folder))
         if version < unused - 1:
             raise ValueError(f"{self.path} is past version {version}; was its checkpoint lost?")
         return next(commit for commit in self._finished() if commit.version == version)
 
-    def _store(
-        self, rows: DataFrame, kind: str, version: int, delete: Column | None = None
-    ) -> _Commit:
-        folder = files.child(self.path, f"commit={version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
-        columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
-        deleted = (F.lit(False) if delete is None else delete.eqNullSafe(True)).alias("_deleted")
-        writer = rows.select(*columns, deleted).write.option(files.SUCCESS_MARKER_OPTION, "true")
-        writer.partitionBy(*self.partition_by).parquet(folder)
-        return _Commit(version, kind, folder)
+    def _merge(self, commits: Sequence[_Commit]) -> None:
+        rows, since = self._scan(commits), commits[0].since
+        n_buckets = min(1 << (input_bytes(rows) // self.bucket_bytes).bit_length(), _MAX_BUCKETS)
+        folder = f"{self._new_folder(commits[-1].version, _MERGED)}-{since}-{n_buckets}"
+        rows = self._newest(rows)
+        if not self._commits(before=since):
+            rows = rows.where("NOT _deleted")
+        self._store(rows, _Commit.at(folder))
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _new_folder(self, version: int, kind: str) -> str:
+        return files.child(self.path, f"commit={version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+
+    def _store(self, rows: DataFrame, commit: _Commit) -> _Commit:
+        columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
+        rows, layout = rows.select(*columns, "_deleted"), list(self.partition_by)
+        if commit.n_buckets > 1:
+            rows = rows.withColumn("_bucket", self._bucket(commit.n_buckets))
+            layout.insert(0, "_bucket")
+        if commit.kind == _MERGED:
+            rows = rows.hint("rebalance", *layout)
+        writer = rows.write.option(files.SUCCESS_MARKER_OPTION, "true")
+        writer.partitionBy(*layout).parquet(commit.folder)
+        return commit
+
+    def _bucket(self, n_buckets: int) -> Column:
+        # As text, equal values of different types hash alike.
+        value = F.expr(self.bucket_by or self._fields.names[0]).cast("string")
+        return F.pmod(F.xxhash64(value), F.lit(n_buckets))
+
+    def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        plain = [commit.folder for commit in commits if commit.n_buckets == 1]
+        bucketed = [commit for commit in commits if commit.n_buckets > 1]
         schema = f"{self.schema}, _deleted boolean, commit string"
-        if not commits:
-            return small_table(self.spark, [], schema)
+        empty = small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(commit.folder for commit in commits))
+        layouts = filter(None, [plain, self._touched_buckets(bucketed, matching)])
+        scans = [reader.parquet(*folders).select(empty.columns) for folders in layouts]
+        return reduce(DataFrame.union, scans or [empty])
+
+    def _touched_buckets(self, commits: list[_Commit], matching: DataFrame | None) -> list[str]:
+        if matching is None or not commits:
+            return [commit.folder for commit in commits]
+        # Numbers of buckets are powers of two, so the finest division tells all the others.
+        finest = self._bucket(max(commit.n_buckets for commit in commits))
+        touched = [bucket for (bucket,) in matching.select(finest).distinct().collect()]
+        folders = []
+        for commit in commits:
+            wanted = {str(bucket % commit.n_buckets) for bucket in touched}
+            stored = files.matching(self.spark, commit.folder, "_bucket=*")
+            folders += [folder for folder in stored if folder.rpartition("=")[2] in wanted]
+        return folders
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").select(self._fields.names)
+
+
+def _worth_merging(commits: Sequence[_Commit]) -> Sequence[_Commit]:
+    """The commits from the first that stands for no more writes than all later ones together.
+
+    What holds a row then about doubles with each merge, so a row is rewritten only a few times.
+    """
+    for place, commit in enumerate(commits):
+        if commit.version - commit.since < commits[-1].version - commit.version:
+            return commits[place:]
+    return commits[-2:]

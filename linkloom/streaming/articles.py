@@ -38,13 +38,12 @@ class TrendingArticles(EditStreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         visits = batch.select(utc_date("ts").alias("day"), "page_id", "user_id")
-        # The bound lets the scans skip the files of earlier days by their statistics.
-        horizon = visits.agg(F.date_sub(F.min("day"), 2 * self._days)).first()[0]
-        recent = F.col("day") >= F.lit(horizon)
-        new_visits = self.visits.add_new(visits, batch_id, where=recent)
+        new_visits = self.visits.add_new(visits, batch_id)
 
         touched = window_blocks(new_visits, self._days).select("page_id", "block").distinct()
-        blocks = window_blocks(self.visits.read(before=batch_id + 1, where=recent), self._days)
+        around = F.sequence(F.date_sub("day", self._days - 1), F.date_add("day", self._days - 1))
+        days = new_visits.select(F.explode(around).alias("day")).distinct()
+        blocks = window_blocks(self.visits.read(before=batch_id + 1, matching=days), self._days)
         recounted = skew_join(blocks, touched, touched.columns, "left_semi")
         starts = F.explode(F.sequence(F.date_sub("day", self._days - 1), F.col("day")))
         changed = new_visits.select(starts.alias("window_start")).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.core import files
 from linkloom.core.ranking import top_per_group
-from linkloom.core.scratch import materialize_measured
+from linkloom.core.scratch import materialize
 from linkloom.core.skew import skew_join
 from linkloom.functions.times import period_number
 from linkloom.jobs.incremental import StoredHistories
@@ -108,7 +108,9 @@ class EditSessions(EditStreamJob):
         super().__init__(spark, folder, **limits)
         self._gap_seconds = gap_seconds
         self.edits = self.table(
-            "edits", "user_id bigint, page_id bigint, ts timestamp, period bigint"
+            "edits",
+            "user_id bigint, page_id bigint, ts timestamp, period bigint",
+            bucket_by="period",
         )
         self.sessions = self.table(
             "sessions",
@@ -119,14 +121,10 @@ class EditSessions(EditStreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.edits.write(batch.withColumn("period", self._period("ts")), batch_id)
-        pieces, measured = materialize_measured(
-            self._pieces_of_changed_sessions(arrived, batch_id),
-            oldest=F.min(self._period("first_ts")),
-        )
+        pieces = materialize(self._pieces_of_changed_sessions(arrived, batch_id))
         covered = F.explode(F.sequence(self._period("first_ts"), self._period("last_ts")))
         periods = pieces.select("user_id", "session_start", covered.alias("period")).distinct()
-        recent = F.col("period") >= F.lit(measured["oldest"])
-        edits = self.edits.read(before=batch_id + 1, where=recent)
+        edits = self.edits.read(before=batch_id + 1, matching=periods.select("period").distinct())
         sessions = (
             skew_join(edits, periods, ["user_id", "period"])
             .groupBy("user_id", F.col("session_start").alias("first_ts"))

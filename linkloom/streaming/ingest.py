@@ -22,7 +22,10 @@ class RevisionIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.revisions = self.table(
-            "revisions", f"{schemas.REVISIONS}, year int", partition_by=["year"]
+            "revisions",
+            f"{schemas.REVISIONS}, year int",
+            partition_by=["year"],
+            bucket_by="unix_seconds(ts) div 86400",
         )
         self.rejects = self.table("rejects", f"{schemas.REVISIONS}, reason string")
 

@@ -1,5 +1,7 @@
 """Streaming jobs under late data, and under stops between their writes."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -71,6 +73,25 @@ def test_redelivered_revisions_are_stored_once(spark, folder, feed, tmp_path):
     }
 
 
+def test_a_batch_opens_few_files_however_long_the_stream_has_run(spark, folder, monkeypatch):
+    job, read, opened = RevisionIngest(spark, folder), StoredTable.read, []
+    job.revisions = replace(job.revisions, compact_after=3, bucket_bytes=500)
+
+    def counting_read(table, *arguments, **options):
+        stored = read(table, *arguments, **options)
+        opened.append(sum("/revisions/" in name for name in stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(StoredTable, "read", counting_read)
+    late_copy = revision(1, 1)
+    for day in range(24):
+        batch = small_table(spark, [revision(2, day, day * DAY), late_copy], schemas.REVISIONS)
+        job.apply(batch, day)
+    assert job.revisions.read().count() == 25
+    *per_batch, whole_table = opened
+    assert max(per_batch) <= 6 and whole_table > 15
+
+
 def test_late_edits_reorder_histories_and_heavy_editors_stay_out(spark, folder, feed):
     batches = [
         [revision(1, 10, 5), revision(1, 20, 6), revision(2, 1), revision(2, 2)],
