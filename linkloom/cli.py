@@ -16,6 +16,7 @@ from linkloom.jobs import editor_histories, graph_tools, incremental, language_m
 from linkloom.jobs.article_graph import build_article_graph
 from linkloom.jobs.dataset import build_dataset
 from linkloom.jobs.recommender import evaluate_recommender
+from linkloom.jobs.suggestions import suggest_articles
 from linkloom.plans import (
     dumps,
     editors,
@@ -114,6 +115,7 @@ def _dump_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     mapping.add_argument(
         "--sitelinks", "--wikidata", required=True, help="output of extract-sitelinks"
     )
+    mapping.add_argument("--from-entities", action="store_true", help="--sitelinks is a raw dump")
     _output_option(mapping)
     mapping.add_argument("--debug", action="store_true", help="log previews and counts")
     mapping.add_argument(
@@ -147,6 +149,7 @@ def _editor_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
 
     statistics = command("editor-statistics", editor_histories.editor_statistics, is_report=True)
     _revision_file_options(statistics)
+    _rejects_option(statistics)
 
     both = command("xml-to-histories", editor_histories.histories_from_xml)
     both.add_argument("--source", required=True, help="XML history dumps; may be a glob")
@@ -160,12 +163,18 @@ def _editor_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     recommender.add_argument("--seed", type=int, help="seed of the split and the model")
     recommender.add_argument("--users-output", help="new folder for the editor vectors")
     recommender.add_argument("--pages-output", help="new folder for the article vectors")
+    _rejects_option(recommender)
+
+    suggestions = command("suggest-articles", suggest_articles)
+    _graph_dump_options(suggestions)
+    suggestions.add_argument("--history", required=True, help="XML history dumps; may be a glob")
+    suggestions.add_argument("--output", required=True, help="folder to build in, or to update")
 
 
 def _graph_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     counting = command("count-graph", graph_tools.count_graph, is_report=True)
     _edge_list_option(counting)
-    counting.add_argument("--rejects", help="new folder for the malformed lines")
+    _rejects_option(counting)
 
     cleaning = command("clean-graph", _clean_or_analyze)
     cleaning.add_argument("mode", nargs="?", choices=["clean", "analyze"], default="clean")
@@ -173,6 +182,11 @@ def _graph_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     _output_option(cleaning, required=False)
     _max_rate_option(cleaning)
 
+    compacting = command("compact-graph", graph_tools.compact_graph)
+    _edge_list_option(compacting)
+    _output_option(compacting)
+    _max_rate_option(compacting)
+
     sampling = command("sample-graph", graph_tools.sample_graph)
     _edge_list_option(sampling)
     _output_option(sampling, required=False)
@@ -184,10 +198,12 @@ def _graph_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
 def _update_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     merge = command("merge-histories", incremental.merge_revision_file)
     _revision_file_options(merge)
+    _rejects_option(merge)
     merge.add_argument("--table", required=True, help="folder of the stored histories")
 
     refresh = command("refresh-graph", incremental.refresh_from_edge_list, is_report=True)
     _edge_list_option(refresh)
+    _rejects_option(refresh)
     refresh.add_argument("--table", required=True, help="folder of the stored graph")
 
     stream = command("stream", run_stream)
@@ -252,6 +268,10 @@ def _output_option(job: argparse.ArgumentParser, required: bool = True) -> None:
     job.add_argument("--output", required=required, help="new folder for the result")
 
 
+def _rejects_option(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--rejects", help="new folder for the malformed lines")
+
+
 def _fold_option(job: argparse.ArgumentParser) -> None:
     job.add_argument("--fold", action="store_true", help="ignore ' ( ) , when matching titles")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The writer option that says whether a finished write leaves a ``_SUCCESS`` file.
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -27,10 +27,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """A file's length in bytes."""
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).getLen()
+def listing(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of change of each file that reading a path or glob would take."""
+    system, location = locate(spark, pattern)
+    pending, found = list(system.globStatus(location) or []), []
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            inside = system.listStatus(status.getPath())
+            pending += [entry for entry in inside if entry.getPath().getName()[0] not in "_."]
+        else:
+            name = status.getPath().toString()
+            found.append((name, status.getLen(), status.getModificationTime()))
+    return sorted(found)
 
 
 def literal(path: str) -> str:
@@ -62,9 +71,11 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def require_inputs(spark: SparkSession, **patterns: str | None) -> None:
-    """Refuse to start unless each named path or glob pattern matches something."""
+def require_inputs(spark: SparkSession, **patterns: str | DataFrame | None) -> None:
+    """Refuse to start unless each named input is a table, or a path or glob that matches."""
     for name, pattern in patterns.items():
+        if isinstance(pattern, DataFrame):
+            continue
         if not pattern:
             raise ValueError(f"{name} is required")
         system, location = locate(spark, pattern)

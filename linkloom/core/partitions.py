@@ -13,6 +13,10 @@ _DEFAULT_LARGE_INPUT = 64 << 20
 _MAX_BROADCAST_ROWS = 5_000_000
 _WORTH_A_TASK = 256 << 10
 _SPLIT_BYTES = 32 << 20
+_COSTLY_STEPS = (
+    "Join|Aggregate|Deduplicate|Distinct|Intersect|Except|Window|Generate|Sort|GlobalLimit"
+    "|Repartition|Rebalance|MapIn|FlatMap"
+)
 
 
 def task_count(rows: DataFrame) -> int:
@@ -38,7 +42,7 @@ def is_large(rows: DataFrame, cost: int = 1) -> bool:
 def is_plain_scan(rows: DataFrame) -> bool:
     """Whether reading ``rows`` again would neither shuffle nor parse anything."""
     plan = rows._jdf.queryExecution().analyzed().toString()
-    return not re.search(r"(?m)^[ :+-]*(Join|Aggregate|Deduplicate|Window|Generate) ", plan)
+    return not re.search(rf"(?m)^[ :+-]*({_COSTLY_STEPS})", plan)
 
 
 def is_broadcastable(rows: DataFrame) -> bool:

@@ -14,7 +14,7 @@ from linkloom.operators.links import BETWEEN_ARTICLES, resolve_links
 from linkloom.operators.projects import article_projects, names_a_project
 from linkloom.schemas import ARTICLE_NS, EDGES, TALK_NS
 from linkloom.sources import sql_dump
-from linkloom.sources.lines import Parsed
+from linkloom.sources.lines import Parsed, Source
 from linkloom.storage.sinks import write_pairs
 
 log = logging.getLogger(__name__)
@@ -30,12 +30,12 @@ class ArticleGraph(NamedTuple):
 def build_article_graph(
     spark: SparkSession,
     *,
-    pages: str,
-    redirects: str,
-    pagelinks: str,
+    pages: Source,
+    redirects: Source,
+    pagelinks: Source,
     output: str,
     with_classification: bool = False,
-    categories: str | None = None,
+    categories: Source | None = None,
     categories_output: str | None = None,
     fold: bool = False,
 ) -> ArticleGraph:
@@ -66,7 +66,7 @@ def build_article_graph(
 
 
 def label_articles(
-    spark: SparkSession, *, pages: str, categories: str, output: str, fold: bool = False
+    spark: SparkSession, *, pages: Source, categories: Source, output: str, fold: bool = False
 ) -> DataFrame:
     """Write only the project labels, as ``page_id<TAB>category`` lines."""
     files.require_inputs(spark, pages=pages, categories=categories)
@@ -80,12 +80,12 @@ def label_articles(
     return labels
 
 
-def _articles_and_talk_pages(spark: SparkSession, path: str) -> Parsed:
-    return sql_dump.read_pages(spark, path).narrowed(F.col("ns").isin(ARTICLE_NS, TALK_NS))
+def _articles_and_talk_pages(spark: SparkSession, dump: Source) -> Parsed:
+    return sql_dump.read_pages(spark, dump).narrowed(F.col("ns").isin(ARTICLE_NS, TALK_NS))
 
 
-def _project_claims(spark: SparkSession, path: str) -> Parsed:
-    return sql_dump.read_categorylinks(spark, path).narrowed(names_a_project())
+def _project_claims(spark: SparkSession, dump: Source) -> Parsed:
+    return sql_dump.read_categorylinks(spark, dump).narrowed(names_a_project())
 
 
 def _write_labels(intake: Intake, output: str, fold: bool) -> DataFrame:

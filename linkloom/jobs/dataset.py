@@ -15,6 +15,7 @@ from linkloom.jobs.graph_tools import clean_edge_list
 from linkloom.jobs.language_mapping import extract_sitelinks, map_editions
 from linkloom.operators.graph.cleaning import MAX_OUT_RATE
 from linkloom.operators.languages import check_sites
+from linkloom.sources.lines import Source
 from linkloom.storage.stages import run_stage
 
 DATASETS = (
@@ -32,14 +33,14 @@ def build_dataset(
     spark: SparkSession,
     *,
     site: str,
-    pages: str,
-    redirects: str,
-    pagelinks: str,
-    categories: str,
-    history: str,
-    entities: str,
+    pages: Source,
+    redirects: Source,
+    pagelinks: Source,
+    categories: Source,
+    history: Source,
+    entities: Source,
     other_site: str,
-    other_pages: str,
+    other_pages: Source,
     output: str,
     max_rate: int = MAX_OUT_RATE,
     min_date: str | date = DATASET_MIN_DATE,
@@ -48,7 +49,8 @@ def build_dataset(
     """Write the graph, its cleaned form, labels, language pairs and histories inside ``output``.
 
     Each data set gets its own folder, and later stages read the files of earlier ones. Running it
-    again skips finished stages. Returns ``(dataset, n_lines)``, counted from the written files.
+    again skips finished stages, and is refused if their input has changed since. Returns
+    ``(dataset, n_lines)``, counted from the written files.
     """
     check_sites(site, other_site)
     files.require_inputs(
@@ -65,30 +67,19 @@ def build_dataset(
 
     def graph() -> None:
         dumps = {"pages": pages, "redirects": redirects, "pagelinks": pagelinks}
-        run_stage(spark, build_article_graph, folders["edges"], **dumps)
-        run_stage(
-            spark,
-            clean_edge_list,
-            folders["clean_edges"],
-            edges=folders["edges"],
-            max_rate=max_rate,
-        )
+        run_stage(spark, build_article_graph, folders["edges"], dumps)
+        edges = {"edges": folders["edges"]}
+        run_stage(spark, clean_edge_list, folders["clean_edges"], edges, max_rate=max_rate)
 
     def labels() -> None:
-        run_stage(spark, label_articles, folders["labels"], pages=pages, categories=categories)
+        dumps = {"pages": pages, "categories": categories}
+        run_stage(spark, label_articles, folders["labels"], dumps)
 
     def language_pairs() -> None:
-        run_stage(spark, extract_sitelinks, folders["sitelinks"], dump=entities)
-        run_stage(
-            spark,
-            map_editions,
-            folders["language_pairs"],
-            from_site=site,
-            to_site=other_site,
-            from_pages=pages,
-            to_pages=other_pages,
-            sitelinks=folders["sitelinks"],
-        )
+        run_stage(spark, extract_sitelinks, folders["sitelinks"], {"dump": entities})
+        inputs = {"from_pages": pages, "to_pages": other_pages, "sitelinks": folders["sitelinks"]}
+        sites = {"from_site": site, "to_site": other_site}
+        run_stage(spark, map_editions, folders["language_pairs"], inputs, **sites)
 
     def histories() -> None:
         histories_from_xml(

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.core import files
-from linkloom.jobs.intake import Intake
+from linkloom.jobs.intake import Intake, summarize
 from linkloom.operators import editors
 from linkloom.operators.editors import MAX_PAGES, MAX_REPEATS, MIN_BYTES, MIN_DATE
 from linkloom.sources.histories import read_histories
 from linkloom.sources.history_xml import read_revision_xml
+from linkloom.sources.lines import Source
 from linkloom.sources.revision_tsv import read_revision_tsv
 from linkloom.storage.sinks import write_histories, write_revision_tsv
 from linkloom.storage.stages import run_stage
@@ -34,8 +35,8 @@ class Histories(NamedTuple):
     n_heavy_editors: int
 
 
-def extract_revisions(spark: SparkSession, *, source: str, output: str) -> DataFrame:
-    """Flatten the XML history dumps that ``source`` matches into one line per article edit."""
+def extract_revisions(spark: SparkSession, *, source: Source, output: str) -> DataFrame:
+    """Flatten XML history dumps into one line per article edit."""
     files.require_inputs(spark, source=source)
     files.require_new(spark, output=output)
     intake = Intake(history=read_revision_xml(spark, source))
@@ -47,7 +48,7 @@ def extract_revisions(spark: SparkSession, *, source: str, output: str) -> DataF
 def build_histories(
     spark: SparkSession,
     *,
-    revisions: str,
+    revisions: Source,
     output: str,
     min_date: str | date = MIN_DATE,
     min_bytes: int = MIN_BYTES,
@@ -81,23 +82,23 @@ def build_histories(
 def editor_statistics(
     spark: SparkSession,
     *,
-    revisions: str,
+    revisions: Source,
     min_date: str | date = MIN_DATE,
     min_bytes: int = MIN_BYTES,
     minor: bool | None = False,
+    rejects: str | None = None,
 ) -> DataFrame:
     """Count the editors in a revision file by their number of articles, to choose limits."""
     files.require_inputs(spark, revisions=revisions)
-    rows = read_revision_tsv(spark, revisions).rows
-    return editors.editor_activity_histogram(
-        editors.filter_revisions(rows, min_date, min_bytes, minor)
-    )
+    qualifies = editors.qualifies(min_date, min_bytes, minor)
+    parsed = read_revision_tsv(spark, revisions).narrowed(qualifies, ["user_id", "page_id", "ts"])
+    return summarize("revisions", parsed, editors.editor_activity_histogram, rejects)
 
 
 def histories_from_xml(
     spark: SparkSession,
     *,
-    source: str,
+    source: Source,
     output: str,
     min_date: str | date = DATASET_MIN_DATE,
     min_bytes: int = DATASET_MIN_BYTES,
@@ -105,15 +106,9 @@ def histories_from_xml(
     """Write ``revisions`` and then ``histories`` inside ``output``. A restart resumes the work."""
     files.require_inputs(spark, source=source)
     revisions, histories = files.child(output, "revisions"), files.child(output, "histories")
-    run_stage(spark, extract_revisions, revisions, source=source)
-    run_stage(
-        spark,
-        build_histories,
-        histories,
-        revisions=revisions,
-        min_date=min_date,
-        min_bytes=min_bytes,
-    )
+    limits = {"min_date": min_date, "min_bytes": min_bytes}
+    run_stage(spark, extract_revisions, revisions, {"source": source})
+    run_stage(spark, build_histories, histories, {"revisions": revisions}, **limits)
     return _read_back(spark, histories)
 
 

@@ -12,12 +12,14 @@ from linkloom.core import files
 from linkloom.core.reports import log_table, preview
 from linkloom.core.scratch import scratch_path
 from linkloom.functions.draws import DEFAULT_SEED
-from linkloom.jobs.intake import Intake
+from linkloom.jobs.intake import Intake, summarize
 from linkloom.operators.graph.cleaning import MAX_OUT_RATE, clean_graph
 from linkloom.operators.graph.degrees import graph_size, out_rate_histogram
 from linkloom.operators.graph.neighborhoods import HOPS, N_SAMPLES, sample_neighborhoods
 from linkloom.schemas import EDGES
 from linkloom.sources.edge_list import read_edge_list
+from linkloom.sources.lines import Source
+from linkloom.storage.compact_graph import CompactGraph
 from linkloom.storage.sinks import write_pairs, write_table
 
 log = logging.getLogger(__name__)
@@ -31,26 +33,23 @@ class CleanedGraph(NamedTuple):
     n_edges: int
 
 
-def count_graph(spark: SparkSession, *, edges: str, rejects: str | None = None) -> DataFrame:
+def count_graph(spark: SparkSession, *, edges: Source, rejects: str | None = None) -> DataFrame:
     """Count the vertices and edges of an edge list.
 
     The number of malformed lines is logged, and the lines are written to ``rejects`` if given.
     """
-    if rejects is not None:
-        files.require_new(spark, rejects=rejects)
-    intake = _take_in(spark, edges)
-    if rejects is not None:
-        intake.parsed["edges"].quarantine(rejects)
-    return graph_size(intake["edges"])
+    files.require_inputs(spark, edges=edges)
+    return summarize("edges", read_edge_list(spark, edges), graph_size, rejects)
 
 
-def analyze_graph(spark: SparkSession, *, edges: str) -> DataFrame:
+def analyze_graph(spark: SparkSession, *, edges: Source, rejects: str | None = None) -> DataFrame:
     """Count the vertices at each of the highest out-rates, to choose a limit for cleaning."""
-    return out_rate_histogram(_take_in(spark, edges)["edges"])
+    files.require_inputs(spark, edges=edges)
+    return summarize("edges", read_edge_list(spark, edges), out_rate_histogram, rejects)
 
 
 def clean_edge_list(
-    spark: SparkSession, *, edges: str, output: str | None = None, max_rate: int = MAX_OUT_RATE
+    spark: SparkSession, *, edges: Source, output: str | None = None, max_rate: int = MAX_OUT_RATE
 ) -> CleanedGraph:
     """Remove orphans, dead ends and list-like pages; write what is left, given an output."""
     if output is not None:
@@ -67,10 +66,21 @@ def clean_edge_list(
     return CleanedGraph(kept, n_vertices, n_edges)
 
 
+def compact_graph(
+    spark: SparkSession, *, edges: Source, output: str, max_rate: int = MAX_OUT_RATE
+) -> CompactGraph:
+    """Store the cleaned graph with gapless vertex numbers, for a graph learner to load quickly."""
+    files.require_new(spark, output=output)
+    intake = _take_in(spark, edges)
+    stored = CompactGraph.save(clean_graph(intake["edges"], max_rate), output)
+    intake.quarantine(output)
+    return stored
+
+
 def sample_graph(
     spark: SparkSession,
     *,
-    edges: str,
+    edges: Source,
     output: str | None = None,
     n_samples: int = N_SAMPLES,
     hops: int = HOPS,
@@ -92,6 +102,6 @@ def sample_graph(
     return samples
 
 
-def _take_in(spark: SparkSession, edges: str) -> Intake:
+def _take_in(spark: SparkSession, edges: Source) -> Intake:
     files.require_inputs(spark, edges=edges)
     return Intake(edges=read_edge_list(spark, edges))

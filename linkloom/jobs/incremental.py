@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from linkloom.core import files
 from linkloom.core.scratch import materialize
 from linkloom.core.skew import skew_join
-from linkloom.jobs.intake import Intake
+from linkloom.jobs.intake import take_in
 from linkloom.operators.editors import MAX_PAGES, qualifies
 from linkloom.operators.graph.degrees import count_edges
 from linkloom.operators.links import edge_changes
 from linkloom.sources.edge_list import read_edge_list
+from linkloom.sources.lines import Source
 from linkloom.sources.revision_tsv import read_revision_tsv
 from linkloom.storage.tables import StoredTable
 
 
-def merge_revision_file(spark: SparkSession, *, revisions: str, table: str, **limits) -> None:
+def merge_revision_file(
+    spark: SparkSession, *, revisions: Source, table: str, rejects: str | None = None, **limits
+) -> None:
     """Merge a delivery of revision files into stored histories, or start them with it.
 
     Deliveries may overlap. Use the same date and size limits for all of them.
@@ -25,13 +28,15 @@ def merge_revision_file(spark: SparkSession, *, revisions: str, table: str, **li
     files.require_inputs(spark, revisions=revisions)
     needed = ["user_id", "page_id", "ts"]
     delivery = read_revision_tsv(spark, revisions).narrowed(qualifies(**limits), needed)
-    StoredHistories(spark, table).merge(Intake(revisions=delivery)["revisions"])
+    StoredHistories(spark, table).merge(take_in("revisions", delivery, rejects))
 
 
-def refresh_from_edge_list(spark: SparkSession, *, edges: str, table: str) -> DataFrame:
+def refresh_from_edge_list(
+    spark: SparkSession, *, edges: Source, table: str, rejects: str | None = None
+) -> DataFrame:
     """Bring a stored graph up to a newer edge list, and count the inserts, updates and deletes."""
     files.require_inputs(spark, edges=edges)
-    newer = Intake(edges=read_edge_list(spark, edges))["edges"]
+    newer = take_in("edges", read_edge_list(spark, edges), rejects)
     return StoredGraph(spark, table).refresh(newer).groupBy("action").count()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,8 +25,7 @@ class Intake:
         staged = side_by_side(self._spark, [parsed.staged for parsed in inputs.values()])
         self.parsed = dict(zip(inputs, staged))
         for name, parsed in self.parsed.items():
-            if parsed.n_rejected:
-                log.warning("%s: %d malformed records set aside", name, parsed.n_rejected)
+            _log_rejects(name, parsed)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.parsed[name].rows
@@ -37,3 +37,34 @@ class Intake:
             for name, parsed in self.parsed.items()
         ]
         side_by_side(self._spark, writes)
+
+
+def take_in(name: str, parsed: Parsed, rejects: str | None) -> DataFrame:
+    """The rows of a job's only input. Its rejects are counted, and kept in ``rejects`` if given."""
+    _require_new(parsed, rejects)
+    staged = Intake(**{name: parsed}).parsed[name]
+    if rejects is not None:
+        staged.quarantine(rejects)
+    return staged.rows
+
+
+def summarize(
+    name: str, parsed: Parsed, summary: Callable[[DataFrame], DataFrame], rejects: str | None
+) -> DataFrame:
+    """Like ``summary(take_in(..))`` for a summary that reads its rows once, which needs no copy."""
+    _require_new(parsed, rejects)
+    result, counted = parsed.summarized(summary)
+    _log_rejects(name, counted)
+    if rejects is not None:
+        counted.quarantine(rejects)
+    return result
+
+
+def _require_new(parsed: Parsed, rejects: str | None) -> None:
+    if rejects is not None:
+        files.require_new(parsed.records.sparkSession, rejects=rejects)
+
+
+def _log_rejects(name: str, parsed: Parsed) -> None:
+    if parsed.n_rejected:
+        log.warning("%s: %d malformed records set aside", name, parsed.n_rejected)

@@ -6,13 +6,17 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.core import files
 from linkloom.core.reports import log_table, preview, stage_counts
+from linkloom.core.scratch import materialize
 from linkloom.jobs.intake import Intake
 from linkloom.operators import languages
 from linkloom.operators.links import select_pages
+from linkloom.schemas import ARTICLE_NS
 from linkloom.sources.entities import flatten_sitelinks, read_sitelinks
+from linkloom.sources.lines import Parsed, Source
 from linkloom.sources.sql_dump import read_pages
 from linkloom.storage.sinks import write_pairs, write_sitelinks
 
@@ -26,7 +30,7 @@ class LanguageMapping(NamedTuple):
     counts: DataFrame | None
 
 
-def extract_sitelinks(spark: SparkSession, *, dump: str, output: str) -> DataFrame:
+def extract_sitelinks(spark: SparkSession, *, dump: Source, output: str) -> DataFrame:
     """Shrink an entity dump to one flat JSON object from site to title per entity.
 
     Labels and claims are most of a dump, so every later mapping reads far less.
@@ -44,26 +48,30 @@ def map_editions(
     *,
     from_site: str,
     to_site: str,
-    from_pages: str,
-    to_pages: str,
-    sitelinks: str,
+    from_pages: Source,
+    to_pages: Source,
+    sitelinks: Source,
     output: str,
+    from_entities: bool = False,
     debug: bool = False,
     drop_digits: bool = True,
     fold: bool = False,
 ) -> LanguageMapping:
     """Write ``left_id<SPACE>right_id`` for the articles that exist in both editions.
 
-    ``sitelinks`` is the output of :func:`extract_sitelinks`. Debug mode writes the same pairs, and
-    also logs previews and counts how many title pairs find no article.
+    ``sitelinks`` is the output of :func:`extract_sitelinks`, or with ``from_entities`` the entity
+    dump itself. Debug mode writes the same pairs, and also logs previews and counts how many title
+    pairs find no article.
     """
     languages.check_sites(from_site, to_site)
     files.require_inputs(spark, from_pages=from_pages, to_pages=to_pages, sitelinks=sitelinks)
     files.require_new(spark, output=output)
+    entities = (flatten_sitelinks if from_entities else read_sitelinks)(spark, sitelinks)
+    is_article = (F.col("ns") == ARTICLE_NS) & ~F.col("is_redirect")
     intake = Intake(
-        sitelinks=read_sitelinks(spark, sitelinks),
-        from_pages=read_pages(spark, from_pages),
-        to_pages=read_pages(spark, to_pages),
+        sitelinks=_on_both_sites(entities, from_site, to_site),
+        from_pages=read_pages(spark, from_pages).narrowed(is_article),
+        to_pages=read_pages(spark, to_pages).narrowed(is_article),
     )
     titles = languages.title_pairs(intake["sitelinks"], from_site, to_site, drop_digits, fold)
     mapped = languages.map_languages(titles, intake["from_pages"], intake["to_pages"], fold)
@@ -74,6 +82,12 @@ def map_editions(
     return LanguageMapping(written, counts)
 
 
+def _on_both_sites(entities: Parsed, *sites: str) -> Parsed:
+    wanted = F.map_filter("sitelinks", lambda site, _: site.isin(*sites))
+    narrow = Parsed(entities.records.withColumn("sitelinks", wanted))
+    return narrow.narrowed(F.size("sitelinks") >= len(set(sites)))
+
+
 def _explain(
     titles: DataFrame, right_pages: DataFrame, written: DataFrame, fold: bool
 ) -> DataFrame:
@@ -89,4 +103,6 @@ def _explain(
         unmatched_pairs=unmatched,
         written_pairs=written,
     )
-    return log_table("counts", counts.withColumnRenamed("stage", "measure"))
+    report = materialize(counts.withColumnRenamed("stage", "measure"))
+    log_table("counts", report)
+    return report

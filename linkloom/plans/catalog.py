@@ -75,23 +75,13 @@ class Catalog:
         table = self.table(name)
         return spread_if_few_splits(table, table.columns[0])
 
-    def as_files(self, name: str, column: str = "line") -> str:
-        """Restore a table of raw text to the files that the jobs take; returns their folder."""
-        folder = scratch_path(self._spark, name)
-        self.lines(name).select(column).write.text(folder)
-        return folder
-
-    def dump_files(self, **dumps: tuple[str, str]) -> dict[str, str]:
-        """Like :meth:`as_files`, with one folder for each (wiki, dump name) of SQL dump."""
-        root = scratch_path(self._spark, "sql_dumps")
-        names = [f"{wiki}-{dump_name}" for wiki, dump_name in dumps.values()]
-        named = self.lines("sql_dump_lines").selectExpr("wiki || '-' || dump_name AS dump", "line")
-        named.where(F.col("dump").isin(names)).write.partitionBy("dump").text(root)
-        folders = [files.child(root, f"dump={name}") for name in names]
-        for folder in folders:
-            if not files.exists(self._spark, folder):
-                files.touch(self._spark, files.child(folder, "empty.sql"))
-        return dict(zip(dumps, folders))
+    def sql_dumps(self, **dumps: tuple[str, str]) -> dict[str, DataFrame]:
+        """The lines of each (wiki, dump name) of SQL dump."""
+        lines = self.lines("sql_dump_lines")
+        return {
+            name: lines.where((F.col("wiki") == wiki) & (F.col("dump_name") == dump_name))
+            for name, (wiki, dump_name) in dumps.items()
+        }
 
     def link_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The loaded wiki's links, pages and redirects."""

@@ -1,4 +1,4 @@
-"""The batch jobs, run end to end on the raw files that the tables hold."""
+"""The batch jobs, run end to end on the raw dump lines that the tables hold."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from linkloom.jobs.article_graph import build_article_graph
 from linkloom.jobs.dataset import build_dataset
 from linkloom.jobs.language_mapping import LanguageMapping, extract_sitelinks, map_editions
 from linkloom.jobs.recommender import evaluate_recommender
+from linkloom.jobs.suggestions import suggest_articles
 from linkloom.plans.catalog import RAW_SISTER_SITE, RAW_SITE, Catalog, output_path
 
 _PAGES, _SISTER_PAGES = (RAW_SITE, "page"), (RAW_SISTER_SITE, "page")
@@ -22,7 +23,7 @@ _CATEGORIES = (RAW_SITE, "categorylinks")
 
 def article_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges between article ids that the raw page, redirect and link dumps give."""
-    dumps = Catalog(spark, data_dir).dump_files(**_GRAPH_DUMPS)
+    dumps = Catalog(spark, data_dir).sql_dumps(**_GRAPH_DUMPS)
     return build_article_graph(spark, **dumps, output=output_path(spark, "edges")).edges
 
 
@@ -30,7 +31,7 @@ def article_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project labels that the graph job writes as its second output."""
     return build_article_graph(
         spark,
-        **Catalog(spark, data_dir).dump_files(**_GRAPH_DUMPS, categories=_CATEGORIES),
+        **Catalog(spark, data_dir).sql_dumps(**_GRAPH_DUMPS, categories=_CATEGORIES),
         output=output_path(spark, "edges"),
         with_classification=True,
         categories_output=output_path(spark, "labels"),
@@ -39,7 +40,7 @@ def article_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sitelink_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's title on each site, as extracted from the knowledge-base dump."""
-    dump = Catalog(spark, data_dir).as_files("entity_lines")
+    dump = Catalog(spark, data_dir).lines("entity_lines")
     entities = extract_sitelinks(spark, dump=dump, output=output_path(spark, "sitelinks"))
     return entities.selectExpr("entity_id", "explode(sitelinks) AS (site, title)")
 
@@ -56,7 +57,7 @@ def language_mapping_debug_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each article edit in the XML history dump."""
-    source = Catalog(spark, data_dir).as_files("history_xml", "page_xml")
+    source = Catalog(spark, data_dir).lines("history_xml")
     output = output_path(spark, "revisions")
     return editor_histories.extract_revisions(spark, source=source, output=output)
 
@@ -73,26 +74,25 @@ def unique_histories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def editor_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many editors in the revision file have edited each number of articles."""
-    revisions = Catalog(spark, data_dir).as_files("revision_lines")
+    revisions = Catalog(spark, data_dir).lines("revision_lines")
     return editor_histories.editor_statistics(spark, revisions=revisions)
 
 
 def xml_to_histories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Editor histories from the XML history dump, by way of a revision file."""
-    source = Catalog(spark, data_dir).as_files("history_xml", "page_xml")
+    source = Catalog(spark, data_dir).lines("history_xml")
     output = output_path(spark, "xml_histories")
     return _by_position(editor_histories.histories_from_xml(spark, source=source, output=output))
 
 
 def graph_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of vertices and edges in the edge list."""
-    edges = Catalog(spark, data_dir).as_files("edge_lines")
-    return graph_tools.count_graph(spark, edges=edges, rejects=output_path(spark, "rejects"))
+    """The numbers of vertices and edges in the edge list. That of malformed lines is logged."""
+    return graph_tools.count_graph(spark, edges=Catalog(spark, data_dir).lines("edge_lines"))
 
 
 def graph_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that are left without orphans, dead ends and list-like pages."""
-    edges = Catalog(spark, data_dir).as_files("edge_lines")
+    edges = Catalog(spark, data_dir).lines("edge_lines")
     return graph_tools.clean_edge_list(
         spark, edges=edges, output=output_path(spark, "edges")
     ).edges
@@ -100,17 +100,17 @@ def graph_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of vertices at each of the 100 highest out-rates."""
-    return graph_tools.analyze_graph(spark, edges=Catalog(spark, data_dir).as_files("edge_lines"))
+    return graph_tools.analyze_graph(spark, edges=Catalog(spark, data_dir).lines("edge_lines"))
 
 
 def neighborhood_sampling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty random vertices from within four links of every vertex."""
-    return graph_tools.sample_graph(spark, edges=Catalog(spark, data_dir).as_files("edge_lines"))
+    return graph_tools.sample_graph(spark, edges=Catalog(spark, data_dir).lines("edge_lines"))
 
 
 def als_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender's ranking metrics on a random tenth of the edited pages."""
-    return evaluate_recommender(spark, histories=Catalog(spark, data_dir).as_files("history_lines"))
+    return evaluate_recommender(spark, histories=Catalog(spark, data_dir).lines("history_lines"))
 
 
 def dataset_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,25 +118,42 @@ def dataset_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     return build_dataset(
         spark,
-        **catalog.dump_files(**_GRAPH_DUMPS, categories=_CATEGORIES, other_pages=_SISTER_PAGES),
-        history=catalog.as_files("history_xml", "page_xml"),
-        entities=catalog.as_files("entity_lines"),
+        **catalog.sql_dumps(**_GRAPH_DUMPS, categories=_CATEGORIES, other_pages=_SISTER_PAGES),
+        history=catalog.lines("history_xml"),
+        entities=catalog.lines("entity_lines"),
         site=RAW_SITE,
         other_site=RAW_SISTER_SITE,
         output=output_path(spark, "dataset"),
     )
 
 
+def compact_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned graph's edges with gapless numbers, as loaded back from its compact form."""
+    edges = Catalog(spark, data_dir).lines("edge_lines")
+    stored = graph_tools.compact_graph(spark, edges=edges, output=output_path(spark, "graph"))
+    return stored.with_original_ids()
+
+
+def editor_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hundred titled articles to edit next for every editor, straight from the raw dumps."""
+    catalog = Catalog(spark, data_dir)
+    return suggest_articles(
+        spark,
+        **catalog.sql_dumps(**_GRAPH_DUMPS),
+        history=catalog.lines("history_xml"),
+        output=output_path(spark, "suggestions"),
+    )
+
+
 def _map_raw_editions(spark: SparkSession, data_dir: str, debug: bool) -> LanguageMapping:
     catalog = Catalog(spark, data_dir)
-    sitelinks = output_path(spark, "sitelinks")
-    extract_sitelinks(spark, dump=catalog.as_files("entity_lines"), output=sitelinks)
     return map_editions(
         spark,
-        **catalog.dump_files(from_pages=_PAGES, to_pages=_SISTER_PAGES),
+        **catalog.sql_dumps(from_pages=_PAGES, to_pages=_SISTER_PAGES),
         from_site=RAW_SITE,
         to_site=RAW_SISTER_SITE,
-        sitelinks=sitelinks,
+        sitelinks=catalog.lines("entity_lines"),
+        from_entities=True,
         output=output_path(spark, "language_pairs"),
         debug=debug,
     )
@@ -145,7 +162,7 @@ def _map_raw_editions(spark: SparkSession, data_dir: str, debug: bool) -> Langua
 def _histories_from_file(spark: SparkSession, data_dir: str, unique: bool) -> DataFrame:
     built = editor_histories.build_histories(
         spark,
-        revisions=Catalog(spark, data_dir).as_files("revision_lines"),
+        revisions=Catalog(spark, data_dir).lines("revision_lines"),
         output=output_path(spark, "histories"),
         unique=unique,
     )

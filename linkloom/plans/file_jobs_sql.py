@@ -2,7 +2,7 @@
 
 from linkloom.plans import dumps_sql
 from linkloom.plans.editors_sql import history_pages_sql, qualifying_sql
-from linkloom.plans.graph_sql import VERTEX_DEGREES, clean_edges_sql
+from linkloom.plans.graph_sql import IS_CLEAN, VERTEX_DEGREES, clean_edges_sql
 from linkloom.plans.languages_sql import mapped_ids_sql, title_pairs_sql
 from linkloom.plans.links_sql import resolved_links_sql
 from linkloom.plans.projects_sql import labels_sql
@@ -59,3 +59,12 @@ GRAPH_ANALYSIS = f"""
 SELECT out_rate, count(*) AS n_vertices FROM ({VERTEX_DEGREES})
 GROUP BY out_rate ORDER BY out_rate DESC LIMIT 100
 """
+
+COMPACT_GRAPH = f"""
+WITH numbers AS (
+    SELECT vertex_id, row_number() OVER (ORDER BY vertex_id) - 1 AS number
+    FROM ({VERTEX_DEGREES}) WHERE {IS_CLEAN})
+SELECT row_number() OVER (ORDER BY src, dst) - 1 AS edge_no,
+    s.number AS src_no, d.number AS dst_no, src, dst
+FROM ({GRAPH_CLEANING}) JOIN numbers s ON src = s.vertex_id JOIN numbers d ON dst = d.vertex_id
+"""

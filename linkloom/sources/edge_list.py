@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.core.frames import evaluate_once
-from linkloom.sources.lines import Parsed, read_lines
+from linkloom.sources.lines import Parsed, Source, read_lines
 
 _EDGE = r"\A[ \t]*+([+-]?[0-9]++)[ \t]++([+-]?[0-9]++)(?:[ \t]|\z)"
 _BLANK_OR_COMMENT = r"\A[ \t]*+(?:#|\z)"
@@ -30,6 +30,6 @@ def parse_edge_list(lines: DataFrame) -> Parsed:
     return Parsed.classify(content, ["src", "dst"], reason, line)
 
 
-def read_edge_list(spark: SparkSession, path: str) -> Parsed:
-    """Read the edge list files that ``path`` matches."""
-    return parse_edge_list(read_lines(spark, path))
+def read_edge_list(spark: SparkSession, source: Source) -> Parsed:
+    """Read edge list files, or a table of their lines."""
+    return parse_edge_list(read_lines(spark, source))

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.core.frames import evaluate_once
-from linkloom.sources.lines import Parsed, read_lines, with_json_object
+from linkloom.sources.lines import Parsed, Source, read_lines, with_json_object
 
 # Variants keep the JSON type of a value, so that a number is not mistaken for a string. Labels
 # and claims, the bulk of a dump, are skipped by the parser.
-_FIELDS = "id: variant, sitelinks: variant, lastrevid: variant"
-_TITLES = """
+_FIELDS = "id: variant, sitelinks: string, lastrevid: variant"
+_LINKS = "map<string, struct<title: variant>>"
+# A variant cannot hold a repeated key. If there is one, all but the titles is left out first.
+_SITELINKS = f"""coalesce(
+    try_parse_json(object.sitelinks),
+    try_parse_json(to_json(from_json(object.sitelinks, '{_LINKS}'))))"""
+_TITLES = f"""
     transform_values(
         map_filter(
-            coalesce(try_cast(object.sitelinks AS map<string, struct<title: variant>>), map()),
+            coalesce(try_cast(links AS {_LINKS}), map()),
             (site, link) -> schema_of_variant(link.title) = 'STRING'),
         (site, link) -> cast(link.title AS string))
 """
@@ -28,7 +33,9 @@ def parse_entities(lines: DataFrame) -> Parsed:
     """
     is_bracket = F.col("line").rlike(r"\A\s*[\[\]]\s*\z")
     entities = with_json_object(lines.where(~is_bracket), _FIELDS, trailing_comma=True)
-    reason = F.when(F.col("object").isNull(), "malformed_json").when(
+    entities = evaluate_once(entities, links=F.expr(_SITELINKS))
+    is_malformed = F.expr("object IS NULL OR (links IS NULL AND startswith(object.sitelinks, '{'))")
+    reason = F.when(is_malformed, "malformed_json").when(
         F.expr("schema_of_variant(object.id) IS DISTINCT FROM 'STRING'"), "bad_id"
     )
     is_integer = F.expr("schema_of_variant(object.lastrevid) = 'BIGINT'")
@@ -42,16 +49,16 @@ def parse_entities(lines: DataFrame) -> Parsed:
     return Parsed(evaluate_once(classified, sitelinks=F.col("sitelinks")))
 
 
-def flatten_sitelinks(spark: SparkSession, path: str) -> Parsed:
+def flatten_sitelinks(spark: SparkSession, source: Source) -> Parsed:
     """``(entity_id, sitelinks)`` for the entities with sitelinks in plain or bzip2 dump files."""
-    entities = parse_entities(read_lines(spark, path))
+    entities = parse_entities(read_lines(spark, source))
     return entities.narrowed(F.size("sitelinks") > 0, ["entity_id", "sitelinks"])
 
 
-def read_sitelinks(spark: SparkSession, path: str) -> Parsed:
+def read_sitelinks(spark: SparkSession, source: Source) -> Parsed:
     """Read flattened ``{"enwiki":"Alpha", ...}`` lines. They hold no ``entity_id``."""
     flat = evaluate_once(
-        read_lines(spark, path).select("line"),
+        read_lines(spark, source).select("line"),
         sitelinks=F.from_json("line", "map<string,string>"),
     )
     return Parsed.classify(

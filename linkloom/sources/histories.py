@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.sources.lines import Parsed, read_lines, with_json_object
+from linkloom.sources.lines import Parsed, Source, read_lines, with_json_object
 
 
 def parse_histories(lines: DataFrame) -> Parsed:
@@ -21,6 +21,6 @@ def parse_histories(lines: DataFrame) -> Parsed:
     return Parsed.classify(objects, columns, reason, F.col("line"))
 
 
-def read_histories(spark: SparkSession, path: str) -> Parsed:
-    """Read the history files that ``path`` matches."""
-    return parse_histories(read_lines(spark, path))
+def read_histories(spark: SparkSession, source: Source) -> Parsed:
+    """Read history files, or a table of their lines."""
+    return parse_histories(read_lines(spark, source))

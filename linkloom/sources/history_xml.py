@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.core.frames import evaluate_once
-from linkloom.core.partitions import as_lookup, spread
 from linkloom.core.scratch import materialize, materialize_long_texts
 from linkloom.core.skew import skew_join
 from linkloom.schemas import ARTICLE_NS
-from linkloom.sources.lines import Parsed, has_file_over, read_records, spread_if_gzipped
+from linkloom.sources.lines import Parsed, Source
+from linkloom.sources.xml_pages import END_TAG, LITERAL, START_TAG, read_page_texts
 
 # Every value is read as text, so that one unreadable number does not cost the whole page.
 PAGE_SCHEMA = """
@@ -22,33 +22,30 @@ PAGE_SCHEMA = """
     corrupt string
 """
 _EXACT_TEXT = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "corrupt"}
-_DELETED_COMMENT = r"<comment deleted=[^>/]*>([^<]*)</comment>"
+_DELETED_COMMENT = rf"<comment\s+deleted\s*=[^>/]*>((?:[^<]++|{LITERAL})*+)</comment\s*>"
 _ISO_TIME = r"\A\s*\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_BEGINS_AS_PAGE = rf"(?s)\A(?:\s++|<\?.*?\?>|<!--.*?-->)*+{START_TAG}"
+_PAGE_FIELDS = ("title", "ns", "id", "redirect")
 
-# What a dump has before its first page, and between or after its pages.
-_DUMP_HEADER = r"\A\s*(\z|<\?xml|<mediawiki|<siteinfo)"
-_END_OF_PAGE = r"(?s)</page>\s*(\n|</mediawiki>).*"
-
-# Larger files may hold a page that is too long for one task, and are read in parts instead.
-_MAX_BYTES_FOR_WHOLE_PAGES = 32 << 20
-_REVISIONS_PER_PART = 500
+REVISIONS_PER_PART = 500
+# A rejected page of more parts than this is too long for one row, and is kept in several.
+_PARTS_PER_REJECT = 256
 
 
 def read_revision_xml(
-    spark: SparkSession, path: str, revisions_per_part: int | None = None
+    spark: SparkSession, source: Source, revisions_per_part: int = REVISIONS_PER_PART
 ) -> Parsed:
-    """Read the article edits of the plain, gzip or bzip2 dump files that ``path`` matches.
+    """Read the article edits of plain, gzip or bzip2 dump files, or of a table of ``page_xml``.
 
-    The files are cut at opening tags, so a page that breaks off cannot swallow the next one. Large
-    files are also cut after every ``revisions_per_part`` revisions, since a busy page can have
-    millions. The rows are the same either way.
+    Text that is neither a well-formed page nor the dump's frame is rejected. Files are parsed in
+    parts of at most ``revisions_per_part`` revisions. Each part gets the fields of its whole page,
+    wherever they stand, and a page is accepted or rejected as a whole.
     """
-    pieces = read_records(spark, path, "<page>")
-    if revisions_per_part or has_file_over(pieces, _MAX_BYTES_FOR_WHOLE_PAGES):
-        pages = _pages_in_parts(spark, path, revisions_per_part or _REVISIONS_PER_PART)
-    else:
-        pages = _as_elements(spread_if_gzipped(pieces).selectExpr("line AS content"))
-    return parse_revision_xml(pages)
+    if isinstance(source, DataFrame):
+        return parse_revision_xml(source)
+    whole, parts = read_page_texts(spark, source, revisions_per_part)
+    pages = _parse(whole.selectExpr("page_xml", "page_xml AS raw"))
+    return _revisions(pages.unionByName(_reunited(materialize_long_texts(_parse(parts)))))
 
 
 def parse_revision_xml(records: DataFrame) -> Parsed:
@@ -57,10 +54,52 @@ def parse_revision_xml(records: DataFrame) -> Parsed:
     Edits whose contributor was deleted are left out; guests stay, with their address as the name
     and no id. A redirect's edits carry the title that it points to.
     """
-    pages = _parse_pages(records.select("page_xml")).narrowed(
-        F.col("ns").try_cast("int") == ARTICLE_NS, ["id", "title", "redirect", "revision"]
+    return _revisions(_parse(records.selectExpr("page_xml", "page_xml AS raw")))
+
+
+def _parse(records: DataFrame) -> DataFrame:
+    """Replace ``page_xml`` by its fields and ``is_malformed``."""
+    xml = F.col("page_xml")
+    visible = F.regexp_replace(xml, _DELETED_COMMENT, "<hidden>$1</hidden>")
+    pages = evaluate_once(records, page=F.from_xml(visible, PAGE_SCHEMA, _EXACT_TEXT))
+    # The XML parser takes any element and stops at its end, so both ends are checked separately.
+    markup = F.when(xml.contains("<!"), F.regexp_replace(xml, LITERAL, "")).otherwise(xml)
+    is_malformed = (
+        F.expr("page IS NULL OR page.corrupt IS NOT NULL")
+        | ~xml.rlike(_BEGINS_AS_PAGE)
+        | markup.rlike(END_TAG + r"\s*\S")
+    )
+    fields = [f"page.{name}" for name in (*_PAGE_FIELDS, "revision")]
+    checked = evaluate_once(pages, is_malformed=is_malformed)
+    return checked.select(*records.drop("page_xml").columns, *fields, "is_malformed")
+
+
+def _reunited(parts: DataFrame) -> DataFrame:
+    """Give each part its whole page's fields, and join the text of a rejected page again."""
+    pages = parts.groupBy("record").agg(
+        F.max("is_malformed").alias("is_malformed"),
+        *(F.expr(f"max_by({name}, nvl2({name}, place, NULL)) AS {name}") for name in _PAGE_FIELDS),
+    )
+    own = parts.select("record", "place", "raw", "revision")
+    shared = skew_join(own, materialize(pages), "record")
+    rejected = (
+        shared.where(_reason().isNotNull())
+        .groupBy(*pages.columns, F.expr(f"place div {_PARTS_PER_REJECT} AS place"))
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, raw))).raw, '') AS raw"))
     )
-    edits = pages.records.selectExpr("*", "inline_outer(if(reason IS NULL, revision, NULL))")
+    accepted = shared.where(_reason().isNull())
+    return accepted.unionByName(rejected, allowMissingColumns=True).drop("record", "place")
+
+
+def _reason() -> Column:
+    has_no_id = F.col("id").try_cast("bigint").isNull()
+    return F.when(F.col("is_malformed"), "malformed_xml").when(has_no_id, "bad_page_id")
+
+
+def _revisions(parsed: DataFrame) -> Parsed:
+    pages = Parsed.classify(parsed, [*_PAGE_FIELDS, "revision"], _reason(), F.col("raw"))
+    articles = pages.narrowed(F.col("ns").try_cast("int") == ARTICLE_NS)
+    edits = articles.records.selectExpr("*", "inline_outer(if(reason IS NULL, revision, NULL))")
     revisions = edits.select(
         F.expr("try_cast(contributor.id AS bigint) AS user_id"),
         F.expr("coalesce(nullif(contributor.username, ''), contributor.ip) AS user_name"),
@@ -76,79 +115,8 @@ def parse_revision_xml(records: DataFrame) -> Parsed:
     return Parsed(revisions.where("reason IS NOT NULL OR user_name != ''"))
 
 
-def _parse_pages(records: DataFrame) -> Parsed:
-    """The fields of each ``page_xml``, beside the other columns of ``records``."""
-    xml = F.col("page_xml")
-    visible = F.regexp_replace(xml, _DELETED_COMMENT, "<hidden>$1</hidden>")
-    pages = evaluate_once(records, page=F.from_xml(visible, PAGE_SCHEMA, _EXACT_TEXT))
-    # The XML parser stops at the closing tag, so what follows that is checked separately.
-    is_malformed = F.expr("page IS NULL OR page.corrupt IS NOT NULL") | xml.rlike(r"</page>\s*\S")
-    has_no_id = F.col("page.id").try_cast("bigint").isNull()
-    reason = F.when(is_malformed, "malformed_xml").when(has_no_id, "bad_page_id")
-    return Parsed.classify(pages, [*records.drop("page_xml").columns, "page.*"], reason, xml)
-
-
 def _utc_time(text: Column) -> Column:
     """An ISO time. One that names no zone is UTC, whatever the session's zone is."""
     has_zone = text.rlike(_ISO_TIME + r"(Z|[+-]\d\d:\d\d)\s*\z")
     in_utc = F.concat(F.regexp_extract(text, f"({_ISO_TIME})" + r"\s*\z", 1), F.lit("Z"))
     return F.when(has_zone, text).otherwise(in_utc).try_cast("timestamp")
-
-
-def _as_elements(pieces: DataFrame) -> DataFrame:
-    """Turn ``content``, the text from one opening tag up to the next, into ``page_xml``."""
-    element = F.concat(F.lit("<page>"), F.regexp_replace("content", _END_OF_PAGE, "</page>"))
-    pages = pieces.where(~F.col("content").rlike(_DUMP_HEADER))
-    return evaluate_once(pages, page_xml=element).drop("content")
-
-
-def _pages_in_parts(spark: SparkSession, path: str, revisions_per_part: int) -> DataFrame:
-    """``page_xml`` with a bounded number of revisions; a longer page becomes several elements."""
-    revisions = read_records(spark, path, "<revision>").selectExpr(
-        "line_id.file",
-        f"struct(line_id.block, line_id.row div {revisions_per_part}) AS part",
-        "struct(line_id.row, line) AS revision",
-    )
-    parts = spread(revisions, "file", "part").groupBy("file", "part")
-    texts = parts.agg(
-        F.expr("array_join(sort_array(collect_list(revision)).line, '<revision>') AS text")
-    )
-    pieces = materialize_long_texts(
-        evaluate_once(texts, contents=F.split("text", "<page>"))
-        .selectExpr("file", "part", "size(contents) AS n", "posexplode(contents) AS (i, content)")
-        .selectExpr("file", "part", "content", "i = 0 AS is_first", "i = n - 1 AS is_last")
-    )
-    whole = _as_elements(pieces.where("NOT is_first AND NOT is_last").select("content"))
-    cut = materialize_long_texts(_complete(pieces.where("is_first OR is_last")))
-
-    # A page stands or falls as a whole: if one element of it is malformed, all are made so.
-    broken = _parse_pages(cut).records.where("reason = 'malformed_xml'")
-    verdicts = broken.selectExpr("origin", "'<cut off>' AS mark").distinct()
-    marked = skew_join(cut, materialize(verdicts), "origin", "left")
-    return whole.union(marked.select(F.concat_ws("", "page_xml", "mark")))
-
-
-def _complete(pieces: DataFrame) -> DataFrame:
-    """``(origin, page_xml)`` for the pieces at the ends of parts, with the tags that a cut took."""
-    in_order = Window.partitionBy("file").orderBy("part")
-    head = F.expr(
-        "if(is_first, NULL, struct(part, substring_index(content, '<revision>', 1) AS text))"
-    )
-    borders = (
-        pieces.where("is_last")
-        .select("file", "part", head.alias("head"))
-        .select(
-            "file",
-            "part",
-            F.last("head", ignorenulls=True)
-            .over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-            .alias("open_page"),
-            F.lead("part").over(in_order).isNotNull().alias("goes_on"),
-        )
-    )
-    completed = pieces.join(as_lookup(materialize(borders)), ["file", "part"]).selectExpr(
-        "struct(file, if(is_first, open_page.part, part)) AS origin",
-        """concat_ws('', if(is_first, open_page.text || '<revision>', NULL), content,
-            if(is_last AND goes_on, '</page>', NULL)) AS content""",
-    )
-    return _as_elements(completed)

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.core import files
 from linkloom.core.frames import evaluate_once
 from linkloom.core.partitions import spread
-from linkloom.core.scratch import materialize_measured
+from linkloom.core.scratch import materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
-_COMPRESSION_RATIO = 10
+# Raw text: a path or glob of files, or a table that already holds it, such as ``(line_id, line)``.
+Source = str | DataFrame
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -63,6 +64,15 @@ class Parsed:
         records, measured = materialize_measured(self.records, n=F.count("reason"))
         return Parsed(records, measured["n"])
 
+    def summarized(self, summary: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Parsed]:
+        """A summary that reads the rows once, with the rejects counted on the way."""
+        seen = Observation()
+        watched = Parsed(self.records.observe(seen, F.count("reason").alias("n")))
+        result, n_rows = materialize_counted(summary(watched.rows))
+        # Spark may drop the part of a plan that gave no rows, and its counts with it.
+        is_counted = n_rows and any(result.first())
+        return result, Parsed(self.records, seen.get["n"] if is_counted else self.rejects.count())
+
     def quarantine(self, path: str) -> None:
         """Write the rejects to a new Parquet folder, unless there are known to be none."""
         if self.n_rejected != 0:
@@ -92,19 +102,15 @@ def spread_if_gzipped(records: DataFrame) -> DataFrame:
     return spread(records, "line_id") if is_gzipped else records
 
 
-def has_file_over(records: DataFrame, n_bytes: int) -> bool:
-    """Whether a file behind ``records`` holds more text than that, or may once unpacked."""
-    for name in records.inputFiles():
-        ratio = _COMPRESSION_RATIO if name.endswith((".gz", ".bz2")) else 1
-        if files.size(records.sparkSession, unquote(name)) * ratio > n_bytes:
-            return True
-    return False
+def read_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """``(line_id, line)`` of text files. Lines end in LF or CRLF; a lone CR is part of the text.
 
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, line)`` of text files. Lines end in LF or CRLF; a lone CR is part of the text."""
+    A table of lines is taken as it is.
+    """
+    if isinstance(source, DataFrame):
+        return source
     without_cr = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return evaluate_once(spread_if_gzipped(read_records(spark, path, "\n")), line=without_cr)
+    return evaluate_once(spread_if_gzipped(read_records(spark, source, "\n")), line=without_cr)
 
 
 def with_json_object(lines: DataFrame, fields: str, trailing_comma: bool = False) -> DataFrame:

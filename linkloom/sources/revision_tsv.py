@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.core.frames import evaluate_once
 from linkloom.functions.text import to_integer
-from linkloom.sources.lines import Parsed, read_lines
+from linkloom.sources.lines import Parsed, Source, read_lines
 
 # The format's field order, and how it spells null, true and false.
 FIELDS = ("user_id", "user_name", "page_id", "page_title", "minor", "comment", "bytes", "ts")
@@ -48,6 +48,6 @@ def parse_revision_tsv(lines: DataFrame) -> Parsed:
     return Parsed.classify(evaluate_once(split, **numbers), columns, reason, F.col("line"))
 
 
-def read_revision_tsv(spark: SparkSession, path: str) -> Parsed:
+def read_revision_tsv(spark: SparkSession, source: Source) -> Parsed:
     """Read the revision files that ``path`` matches."""
-    return parse_revision_tsv(read_lines(spark, path))
+    return parse_revision_tsv(read_lines(spark, source))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.core.frames import evaluate_once
 from linkloom.functions.text import sql_integer, sql_text
-from linkloom.sources.lines import Parsed, read_lines
+from linkloom.sources.lines import Parsed, Source, read_lines
 
 BAD_LINE = "bad_line"
 
@@ -98,30 +98,30 @@ def parse_table(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> P
     return Parsed.classify(typed, [*keep, *layout], reason, F.col("text"))
 
 
-def read_sql_dump(spark: SparkSession, path: str) -> Parsed:
+def read_sql_dump(spark: SparkSession, source: Source) -> Parsed:
     """Read any SQL dump into rows of text fields."""
-    return parse_sql_dump(read_lines(spark, path))
+    return parse_sql_dump(read_lines(spark, source))
 
 
-def read_pages(spark: SparkSession, path: str, redirect_pos: int = 5) -> Parsed:
+def read_pages(spark: SparkSession, source: Source, redirect_pos: int = 5) -> Parsed:
     """Read a page dump. Newer dumps have fewer columns before the redirect flag."""
     layout = {**LAYOUTS["page"], "is_redirect": Field(redirect_pos, "boolean")}
-    return parse_table(read_lines(spark, path), layout)
+    return parse_table(read_lines(spark, source), layout)
 
 
-def read_redirects(spark: SparkSession, path: str) -> Parsed:
+def read_redirects(spark: SparkSession, source: Source) -> Parsed:
     """Read a redirect dump: where each redirect page points, by title."""
-    return parse_table(read_lines(spark, path), LAYOUTS["redirect"])
+    return parse_table(read_lines(spark, source), LAYOUTS["redirect"])
 
 
-def read_pagelinks(spark: SparkSession, path: str) -> Parsed:
+def read_pagelinks(spark: SparkSession, source: Source) -> Parsed:
     """Read a pagelinks dump: links from a page id to a title."""
-    return parse_table(read_lines(spark, path), LAYOUTS["pagelinks"])
+    return parse_table(read_lines(spark, source), LAYOUTS["pagelinks"])
 
 
-def read_categorylinks(spark: SparkSession, path: str) -> Parsed:
+def read_categorylinks(spark: SparkSession, source: Source) -> Parsed:
     """Read a categorylinks dump: the categories of each page."""
-    return parse_table(read_lines(spark, path), LAYOUTS["categorylinks"])
+    return parse_table(read_lines(spark, source), LAYOUTS["categorylinks"])
 
 
 def _typed(field: Field) -> Column:

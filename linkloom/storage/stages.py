@@ -6,9 +6,9 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.core import files
 
@@ -16,16 +16,47 @@ log = logging.getLogger(__name__)
 
 _MARKER = "_FINISHED-"
 
+Inputs = Mapping[str, str | DataFrame]
 
-def run_stage(spark: SparkSession, job: Callable[..., object], output: str, **options) -> None:
-    """Call ``job(spark, output=output, **options)`` unless an earlier run finished it.
 
-    A marker written after the job records its options, so output made with other options is
-    refused instead of being reused. What a stopped run left behind is kept beside the new output
-    under a name starting with ``_unfinished-``, which Spark's readers skip.
+def run_stage(
+    spark: SparkSession, job: Callable, output: str, inputs: Inputs | None = None, **options
+) -> None:
+    """Call ``job(spark, output=output, **inputs, **options)`` unless an earlier run finished it.
+
+    A marker written after the job records its options and the state of its inputs, so output made
+    from anything else is refused instead of being reused. What a stopped run left behind is kept
+    beside the new output under a name starting with ``_unfinished-``, which Spark's readers skip.
     """
-    settings = json.dumps(options, sort_keys=True, default=str)
-    marker = files.child(output, _MARKER + hashlib.sha256(settings.encode()).hexdigest()[:16])
+    inputs = inputs or {}
+    _run(spark, job, output, _digest(spark, inputs, options), {**inputs, **options})
+
+
+def run_versioned_stage(
+    spark: SparkSession, job: Callable, folder: str, inputs: Inputs, **options
+) -> str:
+    """Like :func:`run_stage`, in a subfolder for these inputs and options, which is returned."""
+    digest = _digest(spark, inputs, options)
+    _run(spark, job, files.child(folder, digest), digest, {**inputs, **options})
+    return files.child(folder, digest)
+
+
+def _digest(spark: SparkSession, inputs: Inputs, options: Mapping) -> str:
+    """Files count by their names, sizes and times, and a table by a checksum of its rows."""
+    states = {
+        name: (
+            source.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(28)))").first()
+            if isinstance(source, DataFrame)
+            else files.listing(spark, source)
+        )
+        for name, source in inputs.items()
+    }
+    settings = json.dumps([states, options], sort_keys=True, default=str)
+    return hashlib.sha256(settings.encode()).hexdigest()[:16]
+
+
+def _run(spark: SparkSession, job: Callable, output: str, digest: str, options: Mapping) -> None:
+    marker = files.child(output, _MARKER + digest)
     if files.exists(spark, marker):
         log.info("reusing finished stage %s", output)
         return
