@@ -143,3 +143,13 @@ def _time(text):
         return datetime.fromisoformat(text or "").replace(tzinfo=timezone.utc)
     except ValueError:
         return None
+
+
+def popular_new_pages(own_pages, offered=None, k=100):
+    editors = Counter(page for pages in own_pages.values() for page in pages)
+    ranking = sorted(editors if offered is None else offered, key=lambda n: (-editors[n], n))
+    return [
+        (user, pos, page)
+        for user, own in sorted(own_pages.items())
+        for pos, page in enumerate([page for page in ranking if page not in own][:k], start=1)
+    ]

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from linkloom.core.partitions import LARGE_INPUT_SETTING
 from linkloom.core.session import open_session
 from tests.odd_rows import copy_with_odd_rows
-from tests.support import settings
+from tests.support import LARGE_INPUT_PLANS, settings
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +42,11 @@ def medium_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(small_dir, tmp_path_factory):
     """The smallest tables with many borderline rows added."""
@@ -54,5 +58,5 @@ def odd_dir(small_dir, tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for a large input: nothing is small enough to broadcast and hot keys are sought."""
-    with settings(spark, {LARGE_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, LARGE_INPUT_PLANS):
         yield

@@ -5,11 +5,15 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from linkloom import schemas
 from linkloom.core.frames import small_table
+from linkloom.core.partitions import LARGE_INPUT_SETTING
+
+LARGE_INPUT_PLANS = {LARGE_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def at(text, seconds=0):
@@ -88,7 +92,7 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(frame, data_dir, sql):
     """The same column names, types and rows as DuckDB gives."""
-    actual = frame.toArrow()
+    actual = frame if isinstance(frame, pa.Table) else frame.toArrow()
     with _database(data_dir) as database:
         relation = database.sql(sql)
         assert actual.column_names == relation.columns

@@ -5,6 +5,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom import schemas
 from linkloom.core.frames import small_table
@@ -19,7 +20,7 @@ from linkloom.plans.graph_sql import VERTEX_DEGREES
 from linkloom.plans.links_sql import RESOLVE_LINKS
 from linkloom.plans.projects_sql import ARTICLE_PROJECTS
 from tests import brute_force
-from tests.support import edge_table, rows, run_sql
+from tests.support import edge_table, rows, run_sql, settings
 
 SMALL = [(1, 2), (1, 2), (1, 3), (2, 1), (3, 1), (3, 4), (5, 1), (5, 6), (6, 4), (7, 7)]
 
@@ -174,7 +175,15 @@ def test_degree_quantiles_are_close_by_rank(spark, medium_dir):
         assert np.abs(places - size * per_mille / 1000).min() <= size / 2000 + 1
 
 
-@pytest.mark.parametrize("hub_degree", [20, 10_000])
+def test_walkers_on_a_much_repeated_edge_are_spread_over_the_tasks(spark, as_if_large):
+    edges = [(0, 1)] * 20_000 + [(0, leaf) for leaf in range(2, 300)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        samples = sample_neighborhoods(edge_table(spark, edges), hops=2)
+        loads = [n for _, n in rows(samples.groupBy(F.spark_partition_id()).count())]
+    assert max(loads) < 1.5 * sum(loads) / 8
+
+
+@pytest.mark.parametrize("hub_degree", [6, 20, 10_000], ids=["over 200 hubs", "64 hubs", "none"])
 def test_link_distances_with_and_without_hub_masks(spark, hub_degree):
     draw = random.Random(1)
     edges = [(draw.randrange(400), draw.randrange(400)) for _ in range(1200)]

@@ -13,8 +13,11 @@ from linkloom.core.reports import preview
 from linkloom.jobs import dataset, editor_histories
 from linkloom.jobs.incremental import StoredGraph, StoredHistories
 from linkloom.jobs.staging import REJECTS, stage_dumps, staged_table
+from linkloom.jobs.suggestions import suggestions_table
+from linkloom.operators.links import resolve_links
 from linkloom.plans import file_jobs, file_jobs_sql
 from linkloom.plans.dumps_sql import SITELINKS
+from linkloom.storage.compact_graph import CompactGraph
 from tests import brute_force
 from tests.support import (
     at, column, edge_table, revision, rows, run_sql, write_lines, written_lines
@@ -219,6 +222,67 @@ def test_histories_from_xml(spark, odd_dir):
     assert rows(file_jobs.xml_to_histories_job(spark, odd_dir)) == expected
 
 
+def test_histories_are_refused_once_another_dump_matches(run, tmp_path):
+    run("xml-to-histories --source @history*.xml --output @out")
+    write_lines(tmp_path / "history2.xml", FILES["history.xml"])
+    with pytest.raises(FileExistsError, match="other inputs"):
+        run("xml-to-histories --source @history*.xml --output @out")
+
+
+@pytest.mark.parametrize(
+    "line, n_rejects",
+    [
+        ("count-graph --input @edges.txt", 1),
+        ("count-graph --input @page.sql", 2),
+        ("editor-statistics --revisions @edges.txt", 5),
+        ("refresh-graph --input @edges.txt --table @graph", 1),
+    ],
+)
+def test_jobs_without_an_output_count_and_keep_their_rejects(
+    spark, run, tmp_path, caplog, line, n_rejects
+):
+    run(f"{line} --rejects @rejects")
+    assert f"{n_rejects} malformed" in caplog.text
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == n_rejects
+
+
+def test_the_compact_graph_numbers_vertices_that_lost_their_edges_too(spark, run, tmp_path):
+    write_lines(tmp_path / "e.txt", [f"{2**40} -1", f"-1 {2**40}", f"-1 {2**40}", "7 5", "5 8"])
+    run("compact-graph --input @e.txt --output @out")
+    graph = CompactGraph.load(spark, str(tmp_path / "out"))
+    assert rows(graph.vertices) == [(0, -1, 0), (1, 5, 2), (2, 2**40, 2)]
+    assert rows(graph.edges) == [(0, 0, 2), (1, 0, 2), (2, 2, 0)]
+
+
+def test_suggestions_are_replaced_and_only_changed_stages_redone(spark, run, tmp_path):
+    for edited, expected in (
+        (1, [(5, 1, 2, "B_b", "graph")]),
+        (77, [(5, 1, 1, "A", "popular"), (5, 2, 2, "B_b", "popular")]),
+    ):
+        write_lines(tmp_path / "h.xml", [FILES["history.xml"][0].replace(">1<", f">{edited}<")])
+        run(f"suggest-articles {GRAPH_DUMPS} --history @h.xml --output @out")
+        assert rows(suggestions_table(spark, str(tmp_path / "out")).read()) == expected
+    versions = {name: len(list(tmp_path.glob(f"out/{name}/*"))) for name in ("model", "editors")}
+    assert versions == {"model": 1, "editors": 2}
+
+
+def test_a_page_that_becomes_a_redirect_moves_its_links_in_the_stored_graph(spark, tmp_path):
+    links = small_table(spark, [(1, 0, "B", 0), (1, 0, "C", 0), (3, 0, "B", 0)], schemas.PAGE_LINKS)
+    redirects = small_table(spark, [(2, 0, "C")], schemas.REDIRECTS)
+    older, newer = (
+        small_table(spark, [(2, 0, "B", is_redirect), (3, 0, "C", False)], schemas.PAGES)
+        for is_redirect in (False, True)
+    )
+    graph = StoredGraph(spark, str(tmp_path))
+    graph.load(resolve_links(links, older, redirects))
+    assert rows(graph.refresh(resolve_links(links, newer, redirects))) == [
+        (1, 2, 1, 0, "delete"),
+        (1, 3, 1, 2, "update"),
+        (3, 2, 1, 0, "delete"),
+        (3, 3, 0, 1, "insert"),
+    ]
+
+
 def test_staging_again_replaces_the_tables(spark, tmp_path):
     for wiki in ("enwiki", "nlwiki"):
         lines = [(wiki, "redirect", "INSERT INTO r VALUES (3,0,'A'),(4);")]

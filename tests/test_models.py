@@ -1,23 +1,28 @@
 """Trained models: the shape of their output, and their accuracy on held-out data."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from linkloom import schemas
 from linkloom.core.frames import small_table
 from linkloom.jobs.recommender import export_factors, sweep_dimensions
 from linkloom.operators import labeling
-from linkloom.operators.recommend import als, baselines, metrics, training
+from linkloom.operators.recommend import als, baselines, kernels, metrics, training
 from linkloom.operators.recommend.interactions import Split, split_interactions
 from linkloom.plans import file_jobs, histories, histories_sql, models, projects
+from linkloom.plans.catalog import OUTPUT_DIR_SETTING, Catalog
 from linkloom.plans.file_jobs_sql import GRAPH_CLEANING
 from linkloom.plans.graph_sql import IS_CLEAN, VERTEX_DEGREES
+from linkloom.plans.models_sql import BM25_SCORES
 from linkloom.plans.streams_sql import EDITOR_HISTORIES
 from tests import brute_force
-from tests.support import edge_table, rows, run_sql, written_lines
+from tests.support import edge_table, rows, run_sql, settings, written_lines
 
 BEYOND_32_BITS = 2**40
 
@@ -71,22 +76,33 @@ def test_the_best_size_recovers_planted_clusters_and_is_saved(spark, tmp_path):
         assert {int(key): np.float32(numbers).tolist() for key, *numbers in lines} == vectors
 
 
-def test_an_editor_and_a_page_with_a_third_of_the_pairs_each_are_split(spark, monkeypatch):
+def test_an_editor_and_a_page_with_a_third_of_the_pairs_get_sparks_own_model(spark, monkeypatch):
     monkeypatch.setattr(training, "_MAX_BLOCK_PAIRS", 100)
     pairs = [pair for n in range(1, 301) for pair in ((0, n), (n, 0), (n, n % 30 + 1))]
     prepared = training.TrainingSet(small_table(spark, pairs, schemas.INTERACTIONS))
     for side in ("user", "page"):
-        assert max(n for _, n in rows(prepared.ratings.groupBy(side).count())) < 150
-    assert prepared.ratings.count() == len(pairs)
+        sizes = [n for _, n in rows(prepared.ratings.groupBy(side).count())]
+        assert (len(sizes), max(sizes), sum(sizes)) == (301, 300, len(pairs))
 
     model = als.fit_als(prepared, rank=3, max_iter=3)
-    users, pages = dict(rows(model.users)), dict(rows(model.pages))
-    assert list(users) == list(pages) == list(range(301))
-    matrix = np.array(list(pages.values()))
-    edited = matrix[1:]
-    equations = matrix.T @ matrix + edited.T @ edited + 0.1 * len(edited) * np.eye(3)
-    assert users[0] == pytest.approx(np.linalg.solve(equations, 2 * edited.sum(axis=0)), abs=1e-5)
-    assert all(np.argmax(matrix @ users[user]) == 0 for user in range(1, 301))
+    stock = ALS(implicitPrefs=True, itemCol="page", rank=3, maxIter=3, seed=42).setNumBlocks(9)
+    fitted = stock.fit(prepared.ratings)
+    for ours, theirs in ((model.users, fitted.userFactors), (model.pages, fitted.itemFactors)):
+        vectors = (np.sort([row[1] for row in rows(side)], axis=0) for side in (ours, theirs))
+        np.testing.assert_allclose(*vectors, atol=1e-5)
+
+
+def test_the_search_scores_a_small_and_falling_share_of_real_factor_pairs(spark, large_dir):
+    model = als.fit_als(Catalog(spark, large_dir).recent_split().train)
+    users, pages = (np.array([row[1] for row in rows(side)]) for side in (model.users, model.pages))
+    users, shares = users[::8], []
+    for offered in pages[::4], pages[::2], pages:
+        search = kernels.ConeSearch(offered)
+        found = search.best(users, np.full(len(users), 100), np.full(len(users), -np.inf))
+        best = -np.sort(-users @ offered.T)[:, :100]
+        np.testing.assert_allclose(found.scores, best.ravel(), rtol=1e-9, atol=1e-300)
+        shares.append(search.n_scored / len(users) / len(offered))
+    assert shares == sorted(shares, reverse=True) and shares[-1] < 0.15
 
 
 def test_a_model_of_nothing_recommends_nothing(spark):
@@ -116,14 +132,29 @@ def test_exported_factors_rank_edited_pages_first(spark, medium_dir, recent_spli
     assert np.mean(wins) > 0.9
 
 
-def test_exactly_the_known_held_out_pairs_are_scored(spark, medium_dir, recent_split):
+def test_exactly_the_known_held_out_pairs_are_scored_and_beat_random_ones(
+    spark, medium_dir, recent_split, tmp_path
+):
     train, test = recent_split
     known = set().union(*train.values())
-    scored = rows(models.als_score_pairs(spark, medium_dir))
+    with settings(spark, {OUTPUT_DIR_SETTING: str(tmp_path)}):
+        scored = rows(models.als_score_pairs(spark, medium_dir))
     assert [row[:2] for row in scored] == sorted(
         (user, page) for user in test for page in test[user] & known
     )
     assert np.isfinite([row[2] for row in scored]).all()
+    model = als.FactorModel.load(spark, str(tmp_path / "model"))
+    users, pages = dict(rows(model.users)), np.array([row[1] for row in rows(model.pages)])
+    assert np.mean([(pages @ users[user] < score).mean() for user, _, score in scored]) >= 0.8
+
+
+def test_similar_articles_are_nearly_always_the_nearest(spark, large_dir, tmp_path):
+    with settings(spark, {OUTPUT_DIR_SETTING: str(tmp_path)}):
+        similar = rows(models.als_similar_articles(spark, large_dir))
+    pages, vectors = zip(*rows(spark.read.parquet(str(tmp_path / "page_vectors"))))
+    units = kernels.directions(np.array(vectors))
+    tenth = {page: np.partition(units @ unit, -11)[-11] for page, unit in zip(pages, units)}
+    assert np.mean([cosine >= tenth[page] - 0.001 for page, _, _, cosine in similar]) >= 0.9
 
 
 def test_top_recommendations_beat_popularity(spark, medium_dir, recent_split, popularity_recall):
@@ -142,11 +173,19 @@ def test_every_article_has_ten_similar_ones(spark, odd_dir):
     assert all(page != other and abs(cosine) < 1.000001 for page, _, other, cosine in similar)
 
 
-def test_the_sweep_scores_all_editors_with_held_out_pages(spark, small_dir):
-    n_users = sum(len(pages) > 1 for _, pages, _ in run_sql(small_dir, EDITOR_HISTORIES))
-    sweep = rows(models.als_dimension_sweep(spark, small_dir))
-    assert [row[:2] for row in sweep] == [(5, n_users), (10, n_users), (20, n_users)]
-    assert [row for row in sweep if row[4]] == [max(sweep, key=lambda row: row[3])]
+def test_the_sweep_scores_all_editors_with_held_out_pages_and_beats_popularity(spark, medium_dir):
+    editors, test = Counter(), {}
+    for user, pages, _ in run_sql(medium_dir, EDITOR_HISTORIES):
+        n_kept = len(pages) - math.ceil(len(pages) / 10) if len(pages) > 1 else 1
+        editors.update(pages[:n_kept])
+        if pages[n_kept:]:
+            test[user] = set(pages[n_kept:])
+    sweep = rows(models.als_dimension_sweep(spark, medium_dir))
+    assert [row[:2] for row in sweep] == [(5, len(test)), (10, len(test)), (20, len(test))]
+    best = max(sweep, key=lambda row: row[3])
+    assert [row for row in sweep if row[4]] == [best]
+    popular = set(sorted(editors, key=lambda page: (-editors[page], page))[:100])
+    assert best[2] > np.mean([len(pages & popular) / len(pages) for pages in test.values()])
 
 
 def test_linked_articles_get_close_embeddings(spark, medium_dir):
@@ -167,16 +206,35 @@ def test_embedding_recommendations_are_new_and_beat_popularity(
 ):
     train, test = recent_split
     recommended = rows(models.embedding_recommendations(spark, medium_dir))
+    assert Counter(row[0] for row in recommended) == dict.fromkeys(train, 100)
     for user, _, page, _, hit in recommended:
         assert page not in train[user] and hit == (page in test.get(user, ()))
     assert mean_recall(recommended, test) > 2 * popularity_recall
 
 
-def test_the_comparison_uses_one_split(spark, medium_dir, popularity_recall):
-    compared = models.recommender_comparison(spark, medium_dir)
-    recall = dict(rows(compared.select("recommender", "recall")))
-    assert recall.pop("popularity") == pytest.approx(popularity_recall)
-    assert len(recall) == 3 and min(recall.values()) > popularity_recall
+def test_content_recommendations_have_exact_scores_and_nearly_exact_lists(spark, medium_dir):
+    exact = defaultdict(dict)
+    for user, page, score in run_sql(medium_dir, BM25_SCORES):
+        exact[user][page] = score
+    last = {user: sorted(scores.values())[-100:][0] for user, scores in exact.items()}
+    listed = rows(models.bm25_recommendations(spark, medium_dir))
+    assert [row[:2] for row in listed] == [
+        (user, n + 1) for user in exact for n in range(min(100, len(exact[user])))
+    ]
+    assert np.allclose([row[3] for row in listed], [exact[row[0]].pop(row[2]) for row in listed])
+    assert np.mean([score >= 0.999 * last[user] for user, _, _, score in listed]) > 0.99
+
+
+def test_the_comparison_has_the_same_editors_and_rule_in_every_row(spark, medium_dir, recent_split):
+    train, test = recent_split
+    compared = models.recommender_comparison(spark, medium_dir).collect()
+    assert [row.n_users for row in compared] == [len(test)] * 4
+    recall = {row.recommender: row.recall for row in compared}
+    popular = mean_recall(brute_force.popular_new_pages(train), test)
+    assert recall.pop("popularity") == pytest.approx(popular)
+    assert min(recall["factors"], recall["graph_embeddings"]) > popular
+    by_links = run_sql(medium_dir, histories_sql.LINK_NEIGHBOR_RECOMMENDATIONS)
+    assert recall["links"] == pytest.approx(mean_recall(by_links, test))
 
 
 def test_projects_are_predicted_from_links(spark, medium_dir):

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against DuckDB on tables with odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linkloom.plans import (
@@ -22,7 +24,7 @@ from linkloom.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import LARGE_INPUT_PLANS, assert_matches_sql, physical_plan, settings
 
 EQUIVALENT_SQL = {
     file_jobs.article_graph_job: file_jobs_sql.ARTICLE_GRAPH,
@@ -36,6 +38,7 @@ EQUIVALENT_SQL = {
     file_jobs.graph_count_job: file_jobs_sql.GRAPH_COUNT,
     file_jobs.graph_cleaning_job: file_jobs_sql.GRAPH_CLEANING,
     file_jobs.graph_analysis_job: file_jobs_sql.GRAPH_ANALYSIS,
+    file_jobs.compact_graph_job: file_jobs_sql.COMPACT_GRAPH,
     dumps.read_sql_dump: dumps_sql.READ_SQL_DUMP,
     dumps.stage_dump_tables: dumps_sql.STAGE_DUMP_TABLES,
     dumps.read_pages: dumps_sql.READ_PAGES,
@@ -99,26 +102,23 @@ EQUIVALENT_SQL = {
 }
 
 
-@pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, odd_dir, query):
-    result = query(spark, odd_dir)
-    assert_matches_sql(result, odd_dir, EQUIVALENT_SQL[query])
-    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert step not in physical_plan(result)
+@pytest.fixture(scope="module", params=[{}, LARGE_INPUT_PLANS], ids=["small", "as_if_large"])
+def results(request, spark, odd_dir):
+    """The plan and rows of each selected query. They mostly wait, so four run at once."""
 
+    def run(query):
+        result = query(spark, odd_dir)
+        return result.toArrow(), physical_plan(result)
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        links.resolve_links,
-        links.link_resolution_report,
-        projects.project_link_matrix,
-        editors.revision_size_changes,
-        editors.minor_edit_histories,
-        graph.cleaning_threshold_sweep,
-        histories.consecutive_edit_links,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_plans_for_large_input_give_the_same_rows(spark, odd_dir, as_if_large, query):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, EQUIVALENT_SQL[query])
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with settings(spark, request.param), ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in reversed(selected)}
+
+
+@pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
+def test_query_matches_sql(results, odd_dir, query):
+    table, plan = results[query].result()
+    assert_matches_sql(table, odd_dir, EQUIVALENT_SQL[query])
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert step not in plan

@@ -8,12 +8,17 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RankingEvaluator
+from pyspark.sql import functions as F
 
 from linkloom import schemas
 from linkloom.core.frames import small_table
 from linkloom.operators.recommend import baselines, coediting, metrics, vector_search
 from linkloom.operators.recommend.interactions import split_interactions
-from linkloom.operators.recommend.similar_editors import similar_editors
+from linkloom.operators.recommend.similar_editors import (
+    candidate_pairs,
+    signatures,
+    similar_editors,
+)
 from linkloom.plans import histories, histories_sql
 from linkloom.plans.catalog import Catalog
 from linkloom.plans.dumps_sql import TO_INTERACTIONS
@@ -135,7 +140,19 @@ def test_similar_editors_are_found_where_no_page_is_rare(spark):
     jaccard = np.triu(shared / (24 - shared), 1)
     expected = {(a, b, jaccard[a, b]) for a, b in np.argwhere(jaccard >= 0.5).tolist()}
     found = rows(similar_editors(small_table(spark, pairs, schemas.INTERACTIONS)))
-    assert len(set(found) & expected) == len(found) > 0.97 * len(expected) > 500
+    assert found == sorted(expected) and len(found) > 500
+
+
+def test_a_growing_crowd_of_editors_is_not_compared_pair_by_pair(spark):
+    pages = np.sort(np.argsort(np.random.default_rng(8).random((8000, 50)))[:, :12]).tolist()
+    shares = []
+    for n in (2000, 8000):
+        sets = small_table(spark, list(enumerate(pages[:n])), "set bigint, pages array<bigint>")
+        meeting = signatures(sets, 0.5, 10).groupBy("signature")
+        pairs = meeting.agg(F.expr("(count(*) - 1) * count_if(can_be_smaller) AS n"))
+        shares.append(pairs.agg(F.sum("n")).first()[0] / n**2)
+    assert shares[1] < shares[0] / 2
+    assert candidate_pairs(sets, 0.5, 10).count() < 0.01 * n**2 / 2
 
 
 def test_a_large_group_of_identical_editors_is_listed_in_full(spark):
@@ -144,15 +161,16 @@ def test_a_large_group_of_identical_editors_is_listed_in_full(spark):
     assert rows(found) == [(*pair, 1.0) for pair in combinations(range(520), 2)]
 
 
-@pytest.mark.parametrize("head_size", [10, 1000])
-def test_dot_product_search_is_exact(spark, monkeypatch, head_size):
-    monkeypatch.setattr(vector_search, "_TILE_SIDE", 40)
+@pytest.mark.parametrize("n_items, region_size", [(400, 10), (400, 1000), (9000, 500)])
+def test_dot_product_search_is_exact(spark, monkeypatch, n_items, region_size):
+    monkeypatch.setattr(vector_search, "_TILE_QUERIES", 40)
+    monkeypatch.setattr(vector_search, "_TILE_ITEMS", n_items // 10)
     draw = np.random.default_rng(4)
-    items = draw.normal(size=(400, 5)) * draw.lognormal(size=(400, 1))
+    items = draw.normal(size=(n_items, 5)) * draw.lognormal(size=(n_items, 1))
     items[:150], items[150] = items[0], 0
     queries = np.vstack([draw.normal(size=(90, 5)), np.zeros(5)])
     found = vector_search.best_by_dot_product(
-        vector_table(spark, queries), vector_table(spark, items), 8, head_size
+        vector_table(spark, queries), vector_table(spark, items), 8, region_size
     )
     listed, scores = lists_of(found, 8)
     products = queries @ items.T
@@ -181,9 +199,16 @@ def test_seen_items_make_room_for_others(spark):
         vector_table(spark, items),
         small_table(spark, seen, schemas.INTERACTIONS),
         k=5,
-        head_size=30,
-        cell_size=60,
+        region_size=60,
     )
     listed, _ = lists_of(found, 5)
     assert not set(seen) & {(query, item) for query in range(40) for item in listed[query]}
-    assert np.mean([np.isin(listed[n], ranking[n, n : n + 5]) for n in range(40)]) > 0.9
+    assert listed.tolist() == [ranking[n, n : n + 5].tolist() for n in range(40)]
+
+
+def test_popular_lists_leave_out_an_editors_own_pages(spark):
+    own = {1: set(range(9)), 2: {0, 5}, 3: {5, 7}, 4: {5}}
+    pairs = [(user, page) for user in own for page in own[user]]
+    train, offered = small_table(spark, pairs, schemas.INTERACTIONS), spark.range(1, 11)
+    found = baselines.popular_new_pages(train, offered=offered.toDF("page_id"), k=3)
+    assert rows(found) == brute_force.popular_new_pages(own, range(1, 11), k=3)

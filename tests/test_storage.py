@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkloom.core import scratch
 from linkloom.core.frames import small_table
-from linkloom.storage.stages import run_stage
+from linkloom.storage.stages import run_stage, run_versioned_stage
 from linkloom.storage.tables import StoredTable
 from tests.support import rows
 
@@ -72,6 +72,18 @@ def test_compaction_keeps_rows_and_bounds_what_is_read(table):
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
 
 
+def test_merges_into_buckets_keep_updates_and_deletes(table):
+    table, expected = replace(table, compact_after=2, bucket_bytes=1000), {}
+    for version in range(10):
+        changes = {key: f"v{version}" for key in range(version, 40, version + 2)} | {version: None}
+        put(table, list(changes.items()))
+        expected |= changes
+    live = sorted(row for row in expected.items() if row[1])
+    assert rows(table.read()) == live
+    wanted = small_table(table.spark, [(4,), (20,)], "key int")
+    assert rows(table.read(matching=wanted)) == [(20, expected[20])]
+
+
 def test_scratch_tables_live_in_the_sessions_checkpoint_folder(spark):
     folder = folder_of(scratch.materialize(spark.range(3)))
     assert folder.is_relative_to(spark.conf.get(scratch.CHECKPOINT_DIR))
@@ -129,3 +141,16 @@ def test_a_stage_is_redone_until_it_finishes_and_then_reused(spark, tmp_path):
     assert list(tmp_path.glob("_unfinished-stage-*/part-1"))
     with pytest.raises(FileExistsError, match="other inputs or options"):
         run_stage(spark, job, output, limit=6)
+
+
+def test_a_stage_is_not_reused_once_its_files_have_changed(spark, tmp_path):
+    def job(spark, output, source):
+        Path(output).mkdir(parents=True)
+
+    inputs, versions = {"source": f"{tmp_path}/*.xml"}, []
+    for name, text in ("a", "1"), ("b", "2"), ("b", "22"):
+        (tmp_path / f"{name}.xml").write_text(text)
+        versions += [run_versioned_stage(spark, job, f"{tmp_path}/out", inputs) for _ in range(2)]
+    assert versions[::2] == versions[1::2] and len(set(versions)) == 3
+    with pytest.raises(FileExistsError, match="other inputs or options"):
+        run_stage(spark, job, versions[0], inputs)
