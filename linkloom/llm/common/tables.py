@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.core.partitions import input_bytes, is_plain_scan
+from linkloom.core.scratch import materialize
 from linkloom.functions.draws import DEFAULT_SEED
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,6 +25,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def as_stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as read from files, so that a repeated task meets them in the same order."""
+    return rows if rows.inputFiles() and is_plain_scan(rows) else materialize(rows)
+
+
 def on_all_cores(rows: DataFrame, min_task_bytes: int = 256 << 10) -> DataFrame:
     """Deal out a table that is stored in too few files to give each core a split.
 

@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linkloom.core.partitions import is_plain_scan
-from linkloom.core.scratch import materialize
 from linkloom.llm.common.batches import in_portions, utf8
-from linkloom.llm.common.tables import on_all_cores
+from linkloom.llm.common.tables import as_stored, on_all_cores
 from linkloom.llm.tokenizing import ID_BYTES, SharedEncoder
 
 # A worker ends on a partly filled sequence, which is negligible once it has read this much.
@@ -75,10 +73,8 @@ def pack_documents(
             packer.finish()
             yield packer.take_placed()
 
-    texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    # A task that is run again must meet the same rows in the same order, which only files promise.
-    stored = texts if texts.inputFiles() and is_plain_scan(texts) else materialize(texts)
-    workers = on_all_cores(stored, _MIN_WORKER_BYTES).withColumn("worker", F.spark_partition_id())
+    texts = as_stored(documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text")))
+    workers = on_all_cores(texts, _MIN_WORKER_BYTES).withColumn("worker", F.spark_partition_id())
     return workers.mapInArrow(pack, from_arrow_schema(_PLACED_PIECES))
 
 

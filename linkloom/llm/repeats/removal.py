@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkloom.core.partitions import spread
 from linkloom.core.scratch import materialize, materialize_measured, materialize_result
 from linkloom.llm.common.batches import utf8
-from linkloom.llm.common.tables import on_all_cores, shuffles_released, unused_name
+from linkloom.llm.common.tables import as_stored, on_all_cores, shuffles_released, unused_name
 from linkloom.llm.repeats.doubling import MAX_SORT_BYTES, repeated_windows
 from linkloom.llm.repeats.segments import shared_segments
 
@@ -44,7 +44,7 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataF
     identity = F.struct(F.col("doc_id").cast("long"), F.hash("text").alias("text_key"))
     keyed = documents.withColumn("text", utf8("text")).drop("removed")
     keyed = keyed.withColumn(origin, identity.cast("struct<doc_id long, text_key int>"))
-    texts = keyed.select(f"{origin}.*", "text").where("doc_id IS NOT NULL")
+    texts = as_stored(keyed.select(f"{origin}.*", "text").where("doc_id IS NOT NULL"))
     with shuffles_released(documents.sparkSession):
         spans = reduce(DataFrame.union, _repeated_spans(texts, min_bytes))
 
