@@ -18,7 +18,7 @@ from linkloom.core.ranking import top_per_group
 from linkloom.core.scratch import materialize, materialize_counted
 from linkloom.llm.score_at_a_time import ROSTER, search_shard
 
-SHARD_SIZE = 1 << 13
+_MIN_SHARD, _MAX_SHARD = 1 << 13, 1 << 16
 _MIN_QUERY_BLOCK, _MAX_QUERY_BLOCK = 1 << 7, 1 << 14
 
 
@@ -42,9 +42,14 @@ def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     )
 
 
-def build_index(vectors: DataFrame, shard_size: int = SHARD_SIZE) -> ImpactIndex:
-    """Index every row of ``(vec_id, vector)``. A repeated row is a candidate each time."""
-    n_shards = max(1, -(-vectors.count() // shard_size))
+def build_index(vectors: DataFrame, shard_size: int | None = None) -> ImpactIndex:
+    """Index every row of ``(vec_id, vector)``. A repeated row is a candidate each time.
+
+    Every query goes to every shard, so by default shards are as large as keeps all cores busy.
+    """
+    n_vectors, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shard_size = shard_size or min(max(n_vectors // cores, _MIN_SHARD), _MAX_SHARD)
+    n_shards = max(1, -(-n_vectors // shard_size))
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_shards)))
     member = F.row_number().over(Window.partitionBy("shard").orderBy("vec_id")) - 1
     postings = (
