@@ -1,4 +1,4 @@
-"""Allowing and blocking pages by their address, with rule lists of any realistic length.
+"""Allowing and blocking pages by their address, with rule lists of any length.
 
 Trying every rule on every address is too slow for block lists with a million entries. So each rule
 is filed under one token that every address it fits must contain: the one that is rarest in the
@@ -15,15 +15,19 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.core.frames import small_table
+from linkloom.core.scratch import materialize
+from linkloom.llm.common.batches import portions
 
 ALLOW, BLOCK = "allow", "block"
-# The index is broadcast, so that pages are never shuffled. This bounds it at about 2 million rules.
-MAX_RULE_BYTES = 48 << 20
+# The index is broadcast, so that pages are never shuffled. Longer lists than this, about a million
+# rules, are applied one part after another.
+RULE_BYTES_AT_ONCE = 24 << 20
 
 _TOKEN = "[A-Za-z0-9]+"
 _WHOLE_TOKEN = re.compile(rf"(?<![A-Za-z0-9*]){_TOKEN}(?![A-Za-z0-9*])")
@@ -65,21 +69,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) ->
     """
     if unknown := {default, *(rule.verdict for rule in rules)} - {ALLOW, BLOCK}:
         raise ValueError(f"a verdict must be {ALLOW} or {BLOCK}, not {sorted(unknown)}")
-    if sum(len(rule.host) + len(rule.path) + 1 for rule in rules) > MAX_RULE_BYTES:
-        raise ValueError(f"the rules are longer than {MAX_RULE_BYTES} bytes")
-    split = pages.withColumns(_host_and_path(F.col("url")))
-    index = index_rules(rules, token_counts(split, rules))
-    shared = pages.sparkSession.sparkContext.broadcast(index)
-
-    @F.arrow_udf("array<string>")
-    def decide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        matcher = Matcher(shared.value, default)
-        for hosts, paths in batches:
-            decisions = map(matcher.decide, hosts.to_pylist(), paths.to_pylist())
-            yield pa.array(decisions, pa.list_(pa.string()))
-
-    decided = split.withColumn("rule", decide(F.make_valid_utf8("host"), F.make_valid_utf8("path")))
-    return decided.withColumns({"rule": F.col("rule")[0], "verdict": F.col("rule")[1]})
+    undecided = {"rule": F.lit(None).cast("string"), "verdict": F.lit(default)}
+    judged = pages.withColumns(_host_and_path(F.col("url")) | undecided)
+    sizes = np.array([len(rule.host) + len(rule.path) + 1 for rule in rules], int)
+    for part in portions(sizes, RULE_BYTES_AT_ONCE):
+        judged = _apply_rules(materialize(judged) if part.start else judged, rules[part])
+    return judged
 
 
 def token_counts(addresses: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
@@ -108,9 +103,8 @@ def index_rules(rules: Sequence[Rule], counts: Mapping[str, int]) -> RuleIndex:
 class Matcher:
     """One task's view of the index. A pattern is compiled when an address first fetches it."""
 
-    def __init__(self, index: RuleIndex, default: str = ALLOW):
+    def __init__(self, index: RuleIndex):
         self._index = index
-        self._default = default
         self._compiled = lru_cache(maxsize=1 << 14)(_compile)
 
     def candidates(self, host: str, path: str) -> list[tuple[str, str, str]]:
@@ -120,19 +114,39 @@ class Matcher:
         tokens.update(_IN_PATH + token for token in re.findall(_TOKEN, path))
         return [rule for token in tokens for rule in self._index.get(token, ())]
 
-    def decide(self, host: str, path: str) -> tuple[str | None, str]:
-        """The winning rule's name and verdict."""
+    def decide(
+        self, host: str, path: str, rule: str | None = None, verdict: str = ALLOW
+    ) -> tuple[str | None, str]:
+        """The name and verdict of the winner among the fitting rules and the winner so far."""
         fitting = [
-            (rule_host + rule_path, verdict)
-            for verdict, rule_host, rule_path in self.candidates(host, path)
+            (rule_host + rule_path, rule_verdict)
+            for rule_verdict, rule_host, rule_path in self.candidates(host, path)
             if self._compiled(f"*.{rule_host}").match(f".{host}")
             and self._compiled(f"{rule_path}*").match(path)
         ]
-        return min(
-            fitting,
-            key=lambda fit: (-len(fit[0]), fit[1] != BLOCK, fit[0]),
-            default=(None, self._default),
-        )
+        fitting += [(rule, verdict)] if rule is not None else []
+        return min(fitting, key=_precedence, default=(rule, verdict))
+
+
+def _apply_rules(judged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    index = index_rules(rules, token_counts(judged, rules))
+    shared = judged.sparkSession.sparkContext.broadcast(index)
+
+    @F.arrow_udf("array<string>")
+    def decide(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        matcher = Matcher(shared.value)
+        for columns in batches:
+            decisions = map(matcher.decide, *(column.to_pylist() for column in columns))
+            yield pa.array(decisions, pa.list_(pa.string()))
+
+    address = F.make_valid_utf8("host"), F.make_valid_utf8("path")
+    decided = judged.withColumn("rule", decide(*address, "rule", "verdict"))
+    return decided.withColumns({"rule": F.col("rule")[0], "verdict": F.col("rule")[1]})
+
+
+def _precedence(fit: tuple[str, str]) -> tuple:
+    name, verdict = fit
+    return -len(name), verdict != BLOCK, name
 
 
 def _compile(pattern: str) -> re.Pattern:

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from linkloom.core.frames import small_table
-from linkloom.llm import queries, queries_sql
+from linkloom.llm import queries, queries_sql, url_filter
 from linkloom.llm.corpus import URL_RULES
 from linkloom.llm.url_filter import Matcher, Rule, index_rules, judge_urls, token_counts
 from tests.llm.support import with_clashes
@@ -38,6 +38,13 @@ def test_odd_and_repeated_addresses_get_the_longest_rule(spark):
     assert "Exchange" not in physical_plan(judged)
 
 
+@pytest.mark.parametrize("rules", [URL_RULES, URL_RULES[::-1]])
+def test_a_list_too_long_for_one_broadcast_gives_the_same_verdicts(spark, monkeypatch, rules):
+    monkeypatch.setattr(url_filter, "RULE_BYTES_AT_ONCE", 20)
+    judged = judge_urls(small_table(spark, [case[:1] for case in CASES], "url string"), rules)
+    assert rows(judged) == in_order(CASES)
+
+
 def test_no_pages_no_rules_and_bad_rules(spark):
     assert rows(judge_urls(small_table(spark, [], PAGES), URL_RULES)) == []
     pages = small_table(spark, [(1, "http://a.org/")], PAGES)
