@@ -59,25 +59,19 @@ def repeated_windows(passages: DataFrame, length: int) -> DataFrame:
     ``passages`` holds binary ``text`` that begins at byte ``start`` of a ``(doc_id, text_key)``.
     The more alike neighbouring passages are, the fewer pairs have to be sorted.
     """
-    spark = passages.sparkSession
     offsets = doubling_offsets(length)
-    schema = from_arrow_schema(_BLOCKS)
     blocks = LoopState(
-        passages.mapInArrow(partial(_first_blocks, length=length), schema),
+        passages.mapInArrow(partial(_first_blocks, length=length), from_arrow_schema(_BLOCKS)),
         n_blocks=F.count("*"),
         n_ranks=F.sum("n_ranks"),
     )
     while blocks.measured["n_blocks"]:
-        step = _Round(offsets, length)
-        pairs = blocks.rows.mapInArrow(partial(step.send_pairs, _bounds(blocks, step)), PARCELS)
-        answers = pairs.groupBy("address").applyInArrow(step.sort_range(), PARCELS)
-        answered = spread(blocks.rows, "address").groupBy("address")
-        answered = answered.cogroup(answers.groupBy("address"))
-        if step.is_last:
-            return answered.applyInArrow(step.find_repeats(), SPANS)
-        blocks.advance(answered.applyInArrow(step.rerank(), schema))
+        answered = _sorted_further(blocks, _Round(offsets, length))
+        if len(offsets) == 1:
+            return answered
+        blocks.advance(answered)
         offsets = offsets[1:]
-    return small_table(spark, [], SPANS)
+    return small_table(passages.sparkSession, [], SPANS)
 
 
 def doubling_offsets(length: int) -> tuple[int, ...]:
@@ -92,6 +86,18 @@ def pair_ranks(ranks: np.ndarray, next_ranks: np.ndarray) -> np.ndarray:
     return np.unique(major * len(ranks) + minor, return_inverse=True)[1]
 
 
+def _sorted_further(blocks: LoopState, step: _Round) -> DataFrame:
+    """One round: the blocks with their new ranks, or after the last round the repeated spans."""
+    pairs = blocks.rows.mapInArrow(partial(step.send_pairs, _bounds(blocks, step)), PARCELS)
+    # Spark counts a function's parameters, so it cannot be handed bound methods.
+    answers = pairs.groupBy("address").applyInArrow(lambda sent: step.sort_range(sent), PARCELS)
+    answered = spread(blocks.rows, "address").groupBy("address").cogroup(answers.groupBy("address"))
+    finish, schema = step.rerank, from_arrow_schema(_BLOCKS)
+    if step.is_last:
+        finish, schema = step.find_repeats, SPANS
+    return answered.applyInArrow(lambda block, received: finish(block, received), schema)
+
+
 @dataclass(frozen=True)
 class _Block:
     """Passages laid end to end, with a rank per byte and the windows that may still repeat."""
@@ -125,6 +131,7 @@ class _Round:
         return len(self.offsets) == 1
 
     def sample_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Draw a few pairs from each block."""
         for pairs in self._distinct_pairs(batches):
             drawn = np.random.default_rng(pairs["block"][0]).choice(pairs, _SAMPLES_PER_BLOCK)
             keys = records_of(_KEY, len(drawn), rank=drawn["rank"], next_rank=drawn["next_rank"])
@@ -133,57 +140,45 @@ class _Round:
     def send_pairs(
         self, bounds: np.ndarray, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        """Address each block's distinct pairs to the ranges between ``bounds``."""
         for pairs in self._distinct_pairs(batches):
             keys = records_of(_KEY, len(pairs), rank=pairs["rank"], next_rank=pairs["next_rank"])
             sizes = np.diff(np.searchsorted(keys, bounds), prepend=0, append=len(pairs))
             yield to_parcels(pairs, np.repeat(np.arange(len(sizes)), sizes))
 
-    def sort_range(self):
-        """Answers each pair of several documents with its rank, or at last its first document."""
-
-        def answer(parcels: pa.Table) -> pa.Table:
-            pairs = from_parcels(parcels, _PAIR)
-            ranks = pair_ranks(pairs["rank"], pairs["next_rank"])
-            first_docs, is_shared = _first_documents(ranks, pairs["first_doc"])
-            is_shared[ranks[pairs["is_shared"]]] = True
-            lowest_rank = parcels["address"][0].as_py() << 32
-            values = first_docs[ranks] if self.is_last else lowest_rank + ranks
-            sent = np.flatnonzero(is_shared[ranks])
-            answers = records_of(_ANSWER, len(sent), slot=pairs["slot"][sent], value=values[sent])
-            return pa.table(to_parcels(answers, pairs["block"][sent]))
-
-        return answer
-
-    def rerank(self):
-        """Gives a block its new ranks, and drops the windows with a part that is unique."""
-
-        def update(blocks: pa.Table, parcels: pa.Table) -> pa.Table:
-            block, values, is_shared = self._answered(blocks, parcels)
-            for offset in self.offsets[1:]:
-                is_shared[:-offset] &= is_shared[offset:].copy()
-            block = replace(block, windows=block.windows & is_shared)
-            ranks = values[block.needed(self.offsets[1:])]
-            stored = _row(block, len(ranks), ranks=pa.compress(ranks, "zstd", asbytes=True))
-            return pa.Table.from_pylist([stored] if len(ranks) else [], _BLOCKS)
-
-        return update
-
-    def find_repeats(self):
-        """Gives a block's runs of windows whose first document is an earlier one."""
-
-        def spans(blocks: pa.Table, parcels: pa.Table) -> pa.Table:
-            block, first_docs, is_shared = self._answered(blocks, parcels)
-            repeated = np.flatnonzero(is_shared & (first_docs < block.docs()))
-            ends = np.cumsum(block.passages["size"])
-            in_passage = np.searchsorted(ends, repeated, "right")
-            runs = run_starts(repeated - np.arange(len(repeated)), in_passage)
-            which = in_passage[runs]
-            found = block.passages.take(which)
-            found["start"] += repeated[runs] - (ends[which] - found["size"])
-            found["size"] = run_lengths(runs, len(repeated)) + self.length - 1
-            return pa.table({name: found[name].copy() for name in _PASSAGE.names})
-
-        return spans
+    def sort_range(self, parcels: pa.Table) -> pa.Table:
+        """Answer each pair of several documents with its rank, or at last its first document."""
+        pairs = from_parcels(parcels, _PAIR)
+        ranks = pair_ranks(pairs["rank"], pairs["next_rank"])
+        first_docs, is_shared = _first_documents(ranks, pairs["first_doc"])
+        is_shared[ranks[pairs["is_shared"]]] = True
+        lowest_rank = parcels["address"][0].as_py() << 32
+        values = first_docs[ranks] if self.is_last else lowest_rank + ranks
+        sent = np.flatnonzero(is_shared[ranks])
+        answers = records_of(_ANSWER, len(sent), slot=pairs["slot"][sent], value=values[sent])
+        return pa.table(to_parcels(answers, pairs["block"][sent]))
+
+    def rerank(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        """Give a block its new ranks, and drop the windows with a part that is unique."""
+        block, values, is_shared = self._answered(blocks, answers)
+        for offset in self.offsets[1:]:
+            is_shared[:-offset] &= is_shared[offset:].copy()
+        block = replace(block, windows=block.windows & is_shared)
+        ranks = values[block.needed(self.offsets[1:])]
+        stored = _row(block, len(ranks), ranks=pa.compress(ranks, "zstd", asbytes=True))
+        return pa.Table.from_pylist([stored] if len(ranks) else [], _BLOCKS)
+
+    def find_repeats(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        """A block's runs of windows whose first document is an earlier one."""
+        block, first_docs, is_shared = self._answered(blocks, answers)
+        repeated = np.flatnonzero(is_shared & (first_docs < block.docs()))
+        ends = np.cumsum(block.passages["size"])
+        in_passage = np.searchsorted(ends, repeated, "right")
+        runs = run_starts(repeated - np.arange(len(repeated)), in_passage)
+        found = block.passages.take(in_passage[runs])
+        found["start"] += repeated[runs] - (ends[in_passage[runs]] - found["size"])
+        found["size"] = run_lengths(runs, len(repeated)) + self.length - 1
+        return pa.table({name: found[name].copy() for name in _PASSAGE.names})
 
     def _load(self, row: dict) -> _Block:
         passages = np.frombuffer(row["passages"], _PASSAGE)
