@@ -1,13 +1,14 @@
 """From raw documents to training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents again, with the columns that they were given.
+All but the last return documents again, with the columns that they were given, whatever those are
+called. Texts count whole at any length, a row counts even if its id is null or repeated, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread."""
-    docs = corpus.table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(partial(stage, spark), docs, sf_dir)
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is stored as Parquet and reread, and freed once the next one is stored.
+    """
+
+    def through(docs: DataFrame, stages: list) -> DataFrame:
+        *earlier, (_, last) = stages
+        return last(spark, materialize_result(through, docs, earlier) if earlier else docs, sf_dir)
+
+    return materialize_result(through, corpus.table(spark, sf_dir, "documents"), STAGES)
 
 
 def main() -> None:
