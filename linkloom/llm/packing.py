@@ -21,6 +21,7 @@ from linkloom.llm.tokenizing import ID_BYTES, SharedEncoder
 
 # A worker ends on a partly filled sequence, which is negligible once it has read this much.
 _MIN_WORKER_BYTES = 1 << 20
+_ENCODED_AT_ONCE = 4 << 20
 
 _NUMBERS = ("sequence_id", "offset", "doc_id", "doc_tokens", "start", "length")
 _PLACED_PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -62,7 +63,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = None
-        for batch in in_portions(batches):
+        for batch in in_portions(batches, _ENCODED_AT_ONCE):
             packer = packer or HarmonicPacker(capacity, batch["worker"][0].as_py() << 32)
             encoded = shared.in_task().encode(batch["text"].to_pylist())
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):

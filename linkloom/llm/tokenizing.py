@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 from array import array
-from itertools import chain, islice
+from collections.abc import Sequence
+from itertools import batched
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -14,8 +18,9 @@ from tokenizers import Tokenizer
 # Ids are handled as strings of little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
-_CACHED_WORDS = 1 << 19
-_CACHED_BYTES = 32 << 20
+# Enough for about two million words with their ids.
+_REMEMBERED_BYTES = 72 << 20
+_WORDS_AT_ONCE = 512
 
 
 class Encoder:
@@ -30,8 +35,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = by_words
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
         probe = b"one  two\nthree, 4\t"
         if by_words and self.encode([probe]) != self._encode([probe]):
             raise ValueError("this tokenizer keeps white space, so it cannot encode by words")
@@ -40,17 +44,29 @@ class Encoder:
         """The ids of each UTF-8 text. An invalid byte counts as U+FFFD."""
         if not self._by_words:
             return self._encode(texts)
-        while len(self._known) > _CACHED_WORDS or self._known_bytes > _CACHED_BYTES:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._known_bytes = sum(map(len, self._known))
-        worded = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(worded)).difference(self._known))
-        self._known.update(zip(new, self._encode(new)))
-        self._known_bytes += sum(map(len, new))
-        return [b"".join(map(self._known.__getitem__, words)) for words in worded]
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        worded = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = worded.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids), b"").to_pylist()
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones are remembered while there is room.
+
+        Nothing is forgotten, because the frequent words are those that are met early.
+        """
+        places = pc.index_in(self._known["word"], words)
+        known_places = places.drop_null().to_numpy()
+        new_places = np.flatnonzero(np.bincount(known_places, minlength=len(words)) == 0)
+        new_words = words.take(new_places)
+        encoded = map(self._encode, batched(new_words.to_pylist(), _WORDS_AT_ONCE))
+        new_ids = pa.array([ids for some in encoded for ids in some], pa.binary())
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        if len(new_words) and self._known.nbytes < _REMEMBERED_BYTES:
+            learnt = pa.table([new_words, new_ids], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, learnt])
+        return ids.take(np.argsort(np.append(known_places, new_places)))
+
+    def _encode(self, texts: Sequence[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]

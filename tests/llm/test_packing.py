@@ -64,9 +64,9 @@ def test_a_closed_sequence_has_exactly_k_pieces_of_class_k(lengths, max_slack):
 
 
 def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 20)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
     encoder = tokenizing.Encoder(Tokenizer.from_file(tokenizer_file()).to_str(), by_words=True)
-    texts = [*ODD_TEXTS, *(prose(seed, 50) for seed in range(5))] * 2
+    texts = [*(prose(seed, 50) for seed in range(5)), *ODD_TEXTS] * 2
     assert [encoder.encode([text.encode()])[0] for text in texts] == encoded(texts, ending=())
 
 
