@@ -34,7 +34,8 @@ _ADDED = ("position", "epoch", "weight", "block", "release", "deadline", "slot")
 
 def source_sizes(documents: DataFrame) -> dict[str | None, int]:
     """The number of documents of each ``source``. Null is a source like any other."""
-    sizes = dict(documents.groupBy("source").count().limit(MAX_SOURCES + 1).collect())
+    counted = documents.groupBy(F.col("source").cast("string")).count()
+    sizes = dict(counted.limit(MAX_SOURCES + 1).collect())
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"a mixture can have at most {MAX_SOURCES} sources")
     return sizes
