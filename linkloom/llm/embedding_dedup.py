@@ -29,6 +29,7 @@ from linkloom.llm.spherical_kmeans import SCORES_AT_ONCE, fit_centres, nearest_c
 SAMPLE_PER_CELL, MAX_SAMPLE_VALUES = 16, 1 << 24
 
 _PEERS = ["label", "width"]
+_MIN_BLOCK = 64
 _ROUNDING = 1e-9
 _IS_COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
@@ -121,9 +122,11 @@ def _in_crowds(members: DataFrame) -> DataFrame:
 def _compared(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """``(row, n_links, root)`` for all other links, in one row per vector and pair of blocks.
 
-    A cell's largest crowd fills the last blocks, and those are not paired with each other.
+    A cell's largest crowd fills the last blocks, and those are not paired with each other. They are
+    no larger than the others, which spreads the crowd at no more than twice the cost.
     """
     cell = [*_PEERS, "cell"]
+    crowd_block = f"least(greatest(n - main.n_crowded, {_MIN_BLOCK}), {block_size})"
     entries = members.withColumn("cell", F.explode("cells"))
     layouts = (
         entries.groupBy(*cell, "crowd")
@@ -134,7 +137,7 @@ def _compared(members: DataFrame, threshold: float, block_size: int) -> DataFram
             *cell,
             "main.crowd AS main_crowd",
             f"ceil((n - main.n_crowded) / {block_size}) AS mixed_blocks",
-            f"ceil(main.n_crowded / {block_size}) AS crowd_blocks",
+            f"ceil(main.n_crowded / {crowd_block}) AS crowd_blocks",
         )
     )
     blocked = skew_join(entries, layouts, cell).where("mixed_blocks > 0").selectExpr(
