@@ -25,8 +25,9 @@ from linkloom.llm.toxicity.terms import count_terms
 
 THRESHOLD = 0.5
 
-# A term is used if a G-test links it to toxic texts this clearly: about one chance in 200.
-_MIN_EVIDENCE = 8.0
+# A term is used if it is this many times as common in toxic texts, and a G-test leaves that about
+# one chance in 200 of being luck.
+_MIN_RATIO, _MIN_EVIDENCE = 2.0, 8.0
 _RIDGE = 0.3
 # The constant feature is large, so that the ridge hardly pulls at the intercept.
 _INTERCEPT_SCALE = 5.0
@@ -146,7 +147,7 @@ def _untrained(examples: DataFrame, max_terms: int, n_toxic: int, n_clean: int)
         seen * F.log(F.greatest(seen, F.lit(1)) / (share * (toxic + clean)))
         for seen, share in ((toxic, prior), (clean, 1 - prior))
     )
-    telling = terms.where((evidence > _MIN_EVIDENCE) & (log_ratio > 0))
+    telling = terms.where((evidence > _MIN_EVIDENCE) & (log_ratio > np.log(_MIN_RATIO)))
     best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
     chosen = best.select("term", ((log_ratio / 3) ** 2).alias("scale")).toArrow()
     weights = np.zeros(2 + 2 * len(chosen))
