@@ -133,6 +133,7 @@ def _compared(members: DataFrame, threshold: float, block_size: int) -> DataFram
         .agg(F.count("*").alias("n"), F.count("crowd").alias("n_crowded"))
         .groupBy(*cell)
         .agg(F.sum("n").alias("n"), F.max(F.struct("n_crowded", "crowd")).alias("main"))
+        .where("n > greatest(main.n_crowded, 1)")
         .selectExpr(
             *cell,
             "main.crowd AS main_crowd",
@@ -140,7 +141,7 @@ def _compared(members: DataFrame, threshold: float, block_size: int) -> DataFram
             f"ceil(main.n_crowded / {crowd_block}) AS crowd_blocks",
         )
     )
-    blocked = skew_join(entries, layouts, cell).where("mixed_blocks > 0").selectExpr(
+    blocked = skew_join(entries, layouts, cell).selectExpr(
         *entries.columns,
         """if(crowd = main_crowd, mixed_blocks + pmod(hash(row), crowd_blocks),
             pmod(hash(row), mixed_blocks)) AS block""",
