@@ -73,12 +73,16 @@ def drop_near_duplicate_texts(
     All columns are kept.
     """
     _, leaders = _leaders(documents, shingle_words, max_distance)
-    identity, copy = unused_name(documents, "identity"), unused_name(documents, "copy")
-    kept = leaders.where("leader = first").select(F.col("leader").alias(identity))
+    *keys, copy = (unused_name(documents, name) for name in ("id", "row_hash", "copy"))
+
+    def as_keys(identity: Column) -> dict[str, Column]:
+        return dict(zip(keys, [F.nvl(identity.doc_id, F.lit(0)), identity.row_hash]))
+
+    kept = leaders.where("leader = first").withColumns(as_keys(F.col("leader"))).select(keys)
     # Repeated rows are cut to one before the shuffle, whose order the join then reuses.
-    copy_number = F.row_number().over(Window.partitionBy(identity).orderBy(identity))
-    single = documents.withColumn(identity, _identity()).withColumn(copy, copy_number)
-    return single.where(F.col(copy) == 1).join(kept, identity, "left_semi").drop(identity, copy)
+    copy_number = F.row_number().over(Window.partitionBy(keys).orderBy(keys))
+    single = documents.withColumns(as_keys(_identity())).withColumn(copy, copy_number)
+    return single.where(F.col(copy) == 1).join(kept, keys, "left_semi").drop(*keys, copy)
 
 
 def close_fingerprints(
@@ -136,7 +140,7 @@ def _leaders(
 
 def _identity() -> Column:
     """Tells rows apart unless they have the same id and text, and orders them by id, nulls last."""
-    return F.expr("struct(doc_id IS NULL AS lacks_id, doc_id, xxhash64(text) AS text_hash)")
+    return F.expr("struct(doc_id IS NULL AS lacks_id, doc_id, xxhash64(doc_id, text) AS row_hash)")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

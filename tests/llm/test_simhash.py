@@ -103,7 +103,7 @@ def test_odd_documents(spark, as_if_large):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    frame = with_clashes(texts_table(spark, ODD_DOCUMENTS), "identity", "copy")
+    frame = with_clashes(texts_table(spark, ODD_DOCUMENTS), "id", "copy")
     kept = [(*ODD_DOCUMENTS[place], *["extra"] * 3) for place in (0, 5, 7, 8, 9, 10, 13)]
     assert rows(drop_near_duplicate_texts(frame)) == in_order(kept)
 
