@@ -1,35 +1,34 @@
 """Interleaving sources so that every stretch of a training run has the target mixture.
 
-This is Pfair scheduling. Block j (from 0) of a source with weight w is released at slot
-floor(j / w) and due before slot ceil((j + 1) / w), and each slot goes to the released block with
-the earliest deadline. No deadline is then missed, so after any t slots every source is less than
-one block away from w * t.
-
-With whole-numbered weights the order repeats. One period is worked out, and every document then
-finds its place from its number within its source by arithmetic.
+A Pfair schedule says which block of which source fills each slot, and a seeded shuffle says which
+documents make up that block. Both are worked out on short keys, so the documents themselves are
+shuffled only once, to meet their positions.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from fractions import Fraction
-from itertools import count, islice
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from linkloom.core.frames import small_table
-from linkloom.core.partitions import task_count
+from linkloom.core.partitions import as_lookup, spread, task_count
+from linkloom.core.scratch import materialize
 from linkloom.functions.draws import DEFAULT_SEED
+from linkloom.llm.common.tables import as_stored
+from linkloom.llm.pfair import pfair_schedule, whole_shares
 
-# These two bound what is collected and broadcast.
+# This bounds what is collected and broadcast.
 MAX_SOURCES = 1 << 18
-MAX_PERIOD = 1 << 20
 
 _ROWS_PER_SLICE = 1 << 15
 _ADDED = ("position", "epoch", "weight", "block", "release", "deadline", "slot")
+# Rows that agree in these are copies, so any of them can stand in for the others.
+_ROW_KEY = ["number", "draw", "row_hash"]
+_NESTED = (ArrayType, MapType, StructType, VariantType)
 
 
 def source_sizes(documents: DataFrame) -> dict[str | None, int]:
@@ -63,95 +62,91 @@ def mix_sources(
     before; the source's ``weight``; and the document's ``block`` with its ``release``,
     ``deadline`` and ``slot``.
 
-    Weights are relative, and are rounded to millionths if they are not in a simpler ratio. Sources
-    without weight or without documents take no part. Every row counts as a document, whatever is
-    null or repeated in it; rows that agree in ``shuffle_by`` take neighbouring places in any order.
+    Weights are relative and met exactly, but one below a millionth of their sum is raised to that.
+    Sources without weight or without documents take no part, so an empty table stays empty. Every
+    row counts as a document, whatever is null or long in it. Copies of a row are shuffled apart,
+    and different rows that agree in ``shuffle_by`` take neighbouring places.
     """
     if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_size must be positive, and weights finite and not negative")
-    spark = documents.sparkSession
+    spark, documents = documents.sparkSession, as_stored(documents)
     sizes = {name: n for name, n in source_sizes(documents).items() if weights.get(name)}
     names = sorted(sizes, key=lambda name: (name is not None, name))
     shares = whole_shares([weights[name] for name in names])
-    period = sum(shares) or 1
+    whole = sum(shares)
     total = sum(sizes.values()) if total is None else total
-    n_slots = -(-total // block_size)
-
     sources = small_table(
         spark,
-        [
-            (name, number, sizes[name], share, -(-n_slots * share // period) * block_size)
-            for number, (name, share) in enumerate(zip(names, shares))
-        ],
-        "name string, number int, size long, share long, most_read long",
+        [(name, number, sizes[name], shares[number] / whole) for number, name in enumerate(names)],
+        "name string, number long, size long, weight double",
     )
-    turns = small_table(
-        spark,
-        list(islice(pfair_order(shares), min(period, n_slots))),
-        "first_slot long, number int, turn long",
+
+    schedule = pfair_schedule(spark, shares, -(-total // block_size))
+    reads = _reads(schedule, sources, block_size).where(F.col("position") < total)
+    keyed = _keyed(documents, sources, F.xxhash64(F.lit(seed), *shuffle_by))
+    n_slices = max(4 * task_count(documents), max(sizes.values(), default=0) // _ROWS_PER_SLICE)
+    # Spark takes the schedule for as small as the list of its stretches, and would broadcast it.
+    placed = _places(keyed, n_slices).join(reads.hint("merge"), ["number", "place"])
+
+    # Copies are cut to one before the shuffle, whose order the join then reuses.
+    copy = F.row_number().over(Window.partitionBy(_ROW_KEY).orderBy(_ROW_KEY))
+    single = keyed.withColumn("copy", copy).where("copy = 1")
+    return single.join(placed.hint("merge"), _ROW_KEY).select("row.*", *_ADDED)
+
+
+def _reads(schedule: DataFrame, sources: DataFrame, block_size: int) -> DataFrame:
+    """Each ``position`` of the schedule, with the ``place`` in its source that it reads."""
+    return (
+        schedule.join(F.broadcast(sources), "number")
+        .withColumn("within", F.expr(f"explode(sequence(0, {block_size - 1}))"))
+        .selectExpr(
+            *schedule.columns,
+            "weight",
+            f"slot * {block_size} + within AS position",
+            f"(block * {block_size} + within) div size AS epoch",
+            f"(block * {block_size} + within) % size AS place",
+        )
     )
+
+
+def _keyed(documents: DataFrame, sources: DataFrame, draw: Column) -> DataFrame:
+    """Each ``row`` of the weighted sources as one value, beside its key."""
     rows = documents.select(
         F.col("source").cast("string"),
-        F.xxhash64(F.lit(seed), *shuffle_by).alias("draw"),
+        draw.alias("draw"),
         F.struct("*").dropFields(*_ADDED).alias("row"),
     )
+    # The hash by itself would skip nulls and refuse maps.
+    parts = []
+    for field in rows.schema["row"].dataType:
+        value = F.col("row").getField(field.name)
+        is_nested = isinstance(field.dataType, _NESTED)
+        parts += [value.isNull(), F.to_json(value) if is_nested else value]
     weighted = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    n_slices = max(4 * task_count(documents), max(sizes.values(), default=0) // _ROWS_PER_SLICE)
-    reads = (
-        _with_places(weighted, n_slices)
-        .where("place < most_read")
-        .withColumn("epoch", F.expr("explode(sequence(0, (most_read - 1 - place) div size))"))
-        .withColumn("read", F.expr("epoch * size + place"))
-        .withColumn("block", F.expr(f"read div {block_size}"))
-        .withColumn("turn", F.expr("block % share"))
-    )
-    return (
-        reads.join(F.broadcast(turns), ["number", "turn"])
-        .withColumn("slot", F.expr(f"block div share * {period} + first_slot"))
-        .withColumn("position", F.expr(f"slot * {block_size} + read % {block_size}"))
-        .where(F.col("position") < total)
-        .withColumn("weight", F.col("share") / period)
-        .withColumn("release", F.expr(f"block * {period} div share"))
-        .withColumn("deadline", F.expr(f"((block + 1) * {period} + share - 1) div share"))
-        .select("row.*", *_ADDED)
-    )
+    return weighted.withColumn("row_hash", F.xxhash64(*parts)).select(*_ROW_KEY, "row")
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive whole numbers in the ratio of ``weights``, adding up to ``MAX_PERIOD`` at most."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    whole = sum(exact)
-    parts = [weight / whole for weight in exact]
-    period = math.lcm(*(part.denominator for part in parts))
-    if period > MAX_PERIOD:
-        period = MAX_PERIOD - len(parts)
-    return [math.ceil(part * period) for part in parts]
-
-
-def pfair_order(shares: Sequence[int]) -> Iterator[tuple[int, int, int]]:
-    """``(slot, source, block)`` by earliest deadline first; ties go to the earlier source."""
-    period = sum(shares)
-    unreleased = [(0, source, 0) for source in range(len(shares))]
-    released: list[tuple[int, int, int]] = []
-    for slot in count() if shares else ():
-        while unreleased and unreleased[0][0] <= slot:
-            _, source, block = heapq.heappop(unreleased)
-            heapq.heappush(released, (-(-(block + 1) * period // shares[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        heapq.heappush(unreleased, ((block + 1) * period // shares[source], source, block + 1))
-        yield slot, source, block
-
-
-def _with_places(rows: DataFrame, n_slices: int) -> DataFrame:
-    """Number each source's rows from 0 by their ``draw``, without sorting a source in one task.
-
-    Draws are uniform, so their leading bits cut a source into even slices that are in order. The
-    places do not depend on how many slices there are.
+def _places(keyed: DataFrame, n_slices: int) -> DataFrame:
+    """Each row's key with its ``place`` in its source, from 0. No task sorts a whole source.
+
+    Every row takes a uniform lot, so the leading bits cut a source into even slices that are in
+    order. The places do not depend on how many slices there are.
     """
-    sliced = rows.withColumn("slice", F.shiftright("draw", 64 - n_slices.bit_length()))
+    lots = materialize(_lots(keyed))
+    sliced = lots.withColumn("slice", F.shiftright("lot", 64 - n_slices.bit_length()))
     sizes = sliced.groupBy("number", "slice").count()
     so_far = F.sum("count").over(Window.partitionBy("number").orderBy("slice"))
-    starts = sizes.select("number", "slice", (so_far - F.col("count")).alias("slice_start"))
-    within = F.row_number().over(Window.partitionBy("number", "slice").orderBy("draw"))
-    numbered = sliced.withColumn("place", within - 1).join(starts, ["number", "slice"])
-    return numbered.withColumn("place", F.col("slice_start") + F.col("place"))
+    starts = materialize(sizes.select("number", "slice", (so_far - F.col("count")).alias("start")))
+    within = F.row_number().over(Window.partitionBy("number", "slice").orderBy("lot", "row_hash"))
+    numbered = sliced.withColumn("within", within - 1).join(as_lookup(starts), ["number", "slice"])
+    return numbered.selectExpr(*_ROW_KEY, "start + within AS place")
+
+
+def _lots(keyed: DataFrame) -> DataFrame:
+    """Each row's key with a ``lot`` of its own. Copies are counted, and then listed in parts."""
+    firsts = F.expr(f"explode(sequence(0, count - 1, {_ROWS_PER_SLICE}))")
+    parts = keyed.groupBy(_ROW_KEY).count().withColumn("first", firsts)
+    copies = spread(parts, *_ROW_KEY, "first").withColumn(
+        "copy", F.expr(f"explode(sequence(first, least(first + {_ROWS_PER_SLICE}, count) - 1))")
+    )
+    return copies.select(*_ROW_KEY, F.xxhash64("draw", "copy").alias("lot"))

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 
 from linkloom.core.frames import small_table
 from linkloom.llm import queries
-from linkloom.llm.mixing import MAX_PERIOD, mix_sources, pfair_order, whole_shares
+from linkloom.llm.mixing import mix_sources
+from linkloom.llm.pfair import pfair_order, pfair_schedule, whole_shares
 from tests.llm.support import stored_rows, with_clashes
-from tests.support import rows, settings
+from tests.support import physical_plan, rows, settings
 
 DOCUMENTS = "doc_id long, source string"
 
@@ -34,7 +35,7 @@ def slot_by_slot(shares, n_slots):
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_no_source_is_ever_a_block_off_its_target(shares):
     given_out = Counter()
-    for slot, source, _ in islice(pfair_order(shares), 2 * sum(shares)):
+    for slot, source, *_ in islice(pfair_order(shares), 2 * sum(shares)):
         given_out[source] += 1
         for other, share in enumerate(shares):
             assert abs(given_out[other] * sum(shares) - (slot + 1) * share) < sum(shares)
@@ -43,8 +44,31 @@ def test_no_source_is_ever_a_block_off_its_target(shares):
 def test_weights_become_whole_shares():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
     shares = whole_shares([math.pi, 1, 1e-12])
-    assert sum(shares) <= MAX_PERIOD and shares[2] == 1
-    assert shares[0] / shares[1] == pytest.approx(math.pi, rel=1e-5)
+    assert shares[2] / sum(shares) == pytest.approx(1e-6, rel=1e-5)
+    assert shares[0] / shares[1] == math.pi
+
+
+@given(st.lists(st.integers(1, 12) | st.integers(1, 300), min_size=1, max_size=9))
+def test_starting_at_any_slot_gives_the_order_from_the_first(shares):
+    from_first = list(islice(pfair_order(shares), 1000))
+    for start in range(1, 990, 61):
+        assert list(islice(pfair_order(shares, start), 10)) == from_first[start : start + 10]
+
+
+def test_uneven_weights_are_still_met_after_a_trillion_slots():
+    weights = [math.sqrt(n) for n in (2, 3, 500, 7_000_001)]
+    exact = [Fraction(str(weight)) for weight in weights]
+    for slot, source, block, *_ in islice(pfair_order(whole_shares(weights), 10**12), 5000):
+        weight = exact[source] / sum(exact)
+        assert abs(block - slot * weight) < 1 and abs(block + 1 - (slot + 1) * weight) < 1
+
+
+def test_tasks_work_out_their_own_stretches_of_one_schedule(spark):
+    shares = [37, 1, 12, 12, 5]
+    schedule = pfair_schedule(spark, shares, 700, slots_per_task=93)
+    assert schedule.rdd.getNumPartitions() == 8
+    expected = [(slot, *row) for slot, row in enumerate(slot_by_slot(shares, 700))]
+    assert sorted(map(tuple, schedule.collect())) == expected
 
 
 def test_a_hot_source_is_thinned_and_a_small_one_repeated(spark, as_if_large):
@@ -79,6 +103,24 @@ def test_null_and_repeated_rows_and_clashing_columns(spark):
     ]
 
 
+def test_rows_that_share_an_id_stay_apart(spark):
+    frame = spark.sql(
+        """SELECT 1L AS doc_id, 'a' AS source, * FROM VALUES ('x', NULL, map(1, 2)),
+        (NULL, 'x', map(1, 2)), (NULL, 'x', map(1, 3)), (repeat('x', 1000000), '', NULL)"""
+    )
+    mixture = mix_sources(frame, {"a": 1}).select(frame.columns)
+    assert sorted(map(str, mixture.collect())) == sorted(map(str, frame.collect()))
+
+
+def test_a_huge_group_of_copies_is_spread_over_the_mixture(spark):
+    frame = spark.range(120_000).selectExpr("if(id % 3 = 0, -1, id) AS doc_id", "'a' AS source")
+    mixture = mix_sources(frame, {"a": 1})
+    assert "WindowGroupLimit" in physical_plan(mixture)
+    ids = mixture.toArrow().sort_by("position")["doc_id"].to_numpy()
+    assert (len(ids), len(set(ids))) == (120_000, 80_001)
+    assert (ids == -1).reshape(20, -1).mean(axis=1) == pytest.approx(1 / 3, abs=0.03)
+
+
 def test_nothing_to_mix_and_bad_weights(spark):
     empty = small_table(spark, [], DOCUMENTS)
     assert rows(mix_sources(empty, {"a": 1}, total=10)) == []
