@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from linkloom.core.scratch import materialize_counted
+from linkloom.core.scratch import materialize
 from linkloom.operators.graph.components import connected_components
 
-LINKS_PER_TASK = 1 << 20
-
 
 class Forest:
     """Which of a task's ``size`` items are connected, in memory that does not grow with links."""
@@ -42,21 +38,10 @@ class Forest:
         return parents
 
 
-def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def linked_groups(links: DataFrame) -> DataFrame:
     """``(member, group)``: for each end of a ``(src, dst)`` link, the smallest one it reaches.
 
-    Searches hand in spanning trees rather than all pairs, so the links are few. If they fit into
-    one task they are resolved there; more are contracted in distributed passes, to the same result.
+    Searches hand in stars rather than all pairs, so a pass or two contract even a huge group.
     """
-    links, n_links = materialize_counted(links.select("src", "dst").where("src != dst"))
-    if n_links > links_per_task:
-        return connected_components(links).selectExpr("vertex_id member", "component_id `group`")
-    return links.groupBy(F.lit(True)).applyInArrow(_resolve, "member long, `group` long")
-
-
-def _resolve(links: pa.Table) -> pa.Table:
-    ends = np.concatenate([links["src"].to_numpy(), links["dst"].to_numpy()])
-    members, places = np.unique(ends, return_inverse=True)
-    forest = Forest(len(members))
-    forest.link(*places.reshape(2, -1))
-    return pa.table({"member": members, "group": members[forest.roots()]})
+    components = connected_components(materialize(links.select("src", "dst").where("src != dst")))
+    return components.selectExpr("vertex_id AS member", "component_id AS `group`")

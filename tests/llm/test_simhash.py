@@ -89,11 +89,13 @@ def test_links_from_many_shards_connect_what_all_pairs_do(spark):
     assert [groups.get(name, name) for name in names] == expected
 
 
-def test_groups_are_the_same_in_one_task_and_in_passes(spark):
+def test_groups_follow_long_paths_and_large_stars(spark):
     path = np.random.default_rng(0).permutation(60).tolist()
-    links = edge_table(spark, [*zip(path, path[1:]), (71, 70), (80, 80)])
+    star = [(member, 2**63 - 1) for member in (-(2**63), *range(100, 5000))]
+    links = edge_table(spark, [*zip(path, path[1:]), (71, 70), (80, 80), *star])
     expected = [*((member, 0) for member in range(60)), (70, 70), (71, 70)]
-    assert rows(linked_groups(links)) == rows(linked_groups(links, links_per_task=5)) == expected
+    expected += {(member, -(2**63)) for link in star for member in link}
+    assert rows(linked_groups(links)) == in_order(expected)
 
 
 def test_odd_documents(spark, as_if_large):
