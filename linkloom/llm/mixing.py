@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 from linkloom.core.frames import small_table
 from linkloom.core.partitions import as_lookup, spread, task_count
 from linkloom.core.scratch import materialize
+from linkloom.core.skew import HotKeys
 from linkloom.functions.draws import DEFAULT_SEED
 from linkloom.llm.common.tables import as_stored
 from linkloom.llm.pfair import pfair_schedule, whole_shares
@@ -25,6 +26,8 @@ from linkloom.llm.pfair import pfair_schedule, whole_shares
 MAX_SOURCES = 1 << 18
 
 _ROWS_PER_SLICE = 1 << 15
+# A document is about this many times as large as its key and position.
+_DOCUMENT_COST = 64
 _ADDED = ("position", "epoch", "weight", "block", "release", "deadline", "slot")
 # Rows that agree in these are copies, so any of them can stand in for the others.
 _ROW_KEY = ["number", "draw", "row_hash"]
@@ -86,12 +89,14 @@ def mix_sources(
     keyed = _keyed(documents, sources, F.xxhash64(F.lit(seed), *shuffle_by))
     n_slices = max(4 * task_count(documents), max(sizes.values(), default=0) // _ROWS_PER_SLICE)
     # Spark takes the schedule for as small as the list of its stretches, and would broadcast it.
-    placed = _places(keyed, n_slices).join(reads.hint("merge"), ["number", "place"])
+    placed = materialize(_places(keyed, n_slices).join(reads.hint("merge"), ["number", "place"]))
 
     # Copies are cut to one before the shuffle, whose order the join then reuses.
     copy = F.row_number().over(Window.partitionBy(_ROW_KEY).orderBy(_ROW_KEY))
     single = keyed.withColumn("copy", copy).where("copy = 1")
-    return single.join(placed.hint("merge"), _ROW_KEY).select("row.*", *_ADDED)
+    # A row with very many copies, or from a tiny source of great weight, has very many positions.
+    much_read = HotKeys(placed, _ROW_KEY, _DOCUMENT_COST)
+    return much_read.salted_join(placed, single).select("row.*", *_ADDED)
 
 
 def _reads(schedule: DataFrame, sources: DataFrame, block_size: int) -> DataFrame:

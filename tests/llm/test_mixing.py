@@ -121,6 +121,15 @@ def test_a_huge_group_of_copies_is_spread_over_the_mixture(spark):
     assert (ids == -1).reshape(20, -1).mean(axis=1) == pytest.approx(1 / 3, abs=0.03)
 
 
+def test_no_task_makes_all_repeats_of_a_tiny_source(spark, as_if_large):
+    frame = spark.range(4000).selectExpr("id AS doc_id", "if(id = 0, 'tiny', 'rest') AS source")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        mixture = mix_sources(frame, {"tiny": 1, "rest": 1})
+        made = mixture.selectExpr("source", "spark_partition_id()").collect()
+    repeats = Counter(task for source, task in made if source == "tiny")
+    assert repeats.total() == 2000 and max(repeats.values()) < 1000
+
+
 def test_nothing_to_mix_and_bad_weights(spark):
     empty = small_table(spark, [], DOCUMENTS)
     assert rows(mix_sources(empty, {"a": 1}, total=10)) == []
