@@ -1,14 +1,17 @@
-"""Gzipped WARC files on any file system that Spark can reach."""
+"""WARC files, plain or gzipped, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.llm.common.batches import in_portions
+from linkloom.core import files
+from linkloom.core.scratch import materialize_counted
+from linkloom.llm.common.batches import in_portions, map_texts
 from linkloom.llm.warc.records import RECORD_END, Message, missing_bytes
 
 _RECORD_START = b"WARC/"
@@ -16,53 +19,85 @@ _BOUNDARY = RECORD_END + _RECORD_START
 # A record that claims to be longer is taken for damaged, and does not swallow what follows it.
 _MAX_RECORD_BYTES = 1 << 30
 _RECORDS_PER_BATCH = 64
+_RECORDS = "file string, record binary, is_cut boolean"
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, record)`` for each record in the ``.gz`` files at a path or glob.
+    """``(file, record)`` for each record in the files at a path or glob.
 
-    Each file streams through one task, record by record. Bytes that are not a whole record come
-    out as a row too, so nothing is lost unnoticed.
+    Bytes that are not a whole record come out as a row too, so nothing is lost unnoticed. A gzipped
+    file streams through one task, and a plain one is split among several. A first pass finds the
+    rare file in which a split fell inside a captured archive; its splits are put together again.
     """
-    pieces = spark.read.text(path, lineSep=_BOUNDARY.decode())
-    if others := [name for name in pieces.inputFiles() if not name.endswith(".gz")]:
-        # Spark would split it, and a reader that starts in the middle cannot find a record's start.
-        raise ValueError(f"{others[0]} is not gzipped")
-    named = pieces.selectExpr("_metadata.file_path AS file", "binary(value) AS text")
-    return named.mapInArrow(_read, "file string, record binary")
+    pieces = spark.read.text(path, lineSep=_BOUNDARY.decode()).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "binary(value) text"
+    )
+    records = pieces.mapInArrow(_read, _RECORDS)
+    if all(name.endswith(".gz") for name in pieces.inputFiles()):
+        return records.drop("is_cut")
+    torn, n_torn = materialize_counted(records.where("is_cut").select("file").distinct())
+    if n_torn:
+        rejoined = (
+            pieces.selectExpr("*", "monotonically_increasing_id() AS place")
+            .join(torn, "file", "left_semi")
+            .repartition("file")
+            .sortWithinPartitions("file", "split", "place")
+            .selectExpr("file", "0L AS split", "text")
+            .mapInArrow(_read, _RECORDS)
+        )
+        records = records.join(torn, "file", "left_anti").union(rejoined)
+    return records.drop("is_cut")
 
 
 def write_archives(records: DataFrame, folder: str) -> None:
-    """Write the column ``record`` to a new folder, as one gzipped WARC file per partition."""
-    lines = records.selectExpr("string(record)")
-    lines.write.text(folder, compression="gzip", lineSep=RECORD_END.decode())
+    """Write the column ``record`` to a new folder, as one ``.warc.gz`` file per partition.
+
+    Each record is gzipped by itself, so that an index can point into the file. Nulls are skipped.
+    """
+    # The text sink ends every row with a separator, which stands in for the member's last byte.
+    members = map_texts(lambda raw: [_gzipped(record)[:-1] for record in raw], "record", "binary")
+    records.dropna(subset="record").select(members.cast("string")).write.text(folder, lineSep="\0")
+    for written in files.matching(records.sparkSession, folder, "part-*.txt"):
+        files.rename(records.sparkSession, written, written.removesuffix(".txt") + ".warc.gz")
+
+
+def _gzipped(record: bytes) -> bytes:
+    """Gzip that ends in a zero: the top byte of the size, or from 16 MiB on an empty member's."""
+    member = gzip.compress(record + RECORD_END, compresslevel=6, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in in_portions(batches) for row in batch.to_pylist())
-    for file, own in groupby(rows, key=lambda row: row["file"]):
-        for records in batched(_records(row["text"] for row in own), _RECORDS_PER_BATCH):
-            yield pa.record_batch({"file": [file] * len(records), "record": records})
+    for (file, split), own in groupby(rows, key=lambda row: (row["file"], row["split"])):
+        found = _records((row["text"] for row in own), begins_file=split == 0)
+        for some in batched(found, _RECORDS_PER_BATCH):
+            records, is_cut = zip(*some)
+            yield pa.record_batch({"file": [file] * len(some), "record": records, "is_cut": is_cut})
 
 
-def _records(pieces: Iterable[bytes]) -> Iterator[bytes]:
-    """Mend the pieces of a file that was cut wherever a record might start.
+def _records(pieces: Iterable[bytes], begins_file: bool) -> Iterator[tuple[bytes, bool]]:
+    """Mend pieces that were cut wherever a record might start, and say if one goes on after them.
 
     The declared lengths tell a real boundary from one inside a record, such as a captured archive.
     """
     held: list[bytes] = []
     missing = 0
     for piece in pieces:
-        if len(_BOUNDARY) <= missing <= _MAX_RECORD_BYTES:
+        if _goes_on(missing):
             held.append(_BOUNDARY + piece)
             missing -= len(held[-1])
             continue
         if held:
-            yield b"".join(held)
-        held = [_RECORD_START + piece if held else piece]
+            yield b"".join(held), False
+        held = [piece if begins_file and not held else _RECORD_START + piece]
         missing = missing_bytes(Message.parse(held[0] + RECORD_END))
         # If the block itself starts like a record, the cut has taken the head's empty line.
         missing = 0 if missing is None else missing + len(RECORD_END)
     if held:
         last = b"".join(held)
-        yield last.removesuffix(RECORD_END) if missing else last
+        yield last.removesuffix(RECORD_END) if missing else last, _goes_on(missing)
+
+
+def _goes_on(missing: int) -> bool:
+    return len(_BOUNDARY) <= missing <= _MAX_RECORD_BYTES

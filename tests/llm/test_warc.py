@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 
@@ -13,7 +14,7 @@ from linkloom.llm.warc.derivatives import build_derivatives, derive
 from linkloom.llm.warc.payloads import read_html
 from linkloom.llm.warc.records import Message, digest, format_record
 from tests.llm.support import with_clashes
-from tests.support import in_order, physical_plan, rows
+from tests.support import in_order, physical_plan, rows, settings
 
 PAGE = """<!DOCTYPE html><title>A &amp; B</title><script>var p = "</p>";</script><!-- <p>no -->
 <h1>Café</h1><p class="a>b">one <b>tw</b>o &lt;3 < 4<br><a href='/x?a=1&amp;b=2'>link</a>"""
@@ -120,5 +121,36 @@ def test_damage_in_a_file_is_reported(spark, tmp_path):
     kinds = build_derivatives(read_archives(spark, str(tmp_path))).select("warc_type")
     assert rows(kinds) == [("conversion",), ("metadata",), ("rejected",), ("rejected",)]
     (tmp_path / "b.warc").write_bytes(content)
-    with pytest.raises(ValueError, match="not gzipped"):
-        read_archives(spark, str(tmp_path))
+    both = read_archives(spark, str(tmp_path))
+    assert rows(both.groupBy("record").count().select("count")) == [(2,)] * 3
+
+
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [response(b"first"), response(b"x" * (17 << 20)), response(bytes(range(256)))]
+    frame = small_table(spark, [(record,) for record in (None, *records)], "record binary")
+    write_archives(frame.coalesce(1), str(tmp_path / "some"))
+    [file] = (tmp_path / "some").glob("*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert list(filter(None, members)) == [record + b"\r\n\r\n" for record in records]
+
+    write_archives(frame.limit(0), str(tmp_path / "none"))
+    assert rows(read_archives(spark, str(tmp_path / "none"))) == []
+
+
+@pytest.mark.parametrize("split_bytes", [701, 4096])
+def test_plain_files_give_the_same_records_wherever_they_are_split(spark, tmp_path, split_bytes):
+    simple = [response(b"page %d" % n * n) for n in range(20)]
+    captured = response(b"".join(record + b"\r\n\r\n" for record in simple))
+    archives = {"simple.warc": simple, "nested.warc": [*simple[:3], captured, *simple[3:6]]}
+    for name, records in archives.items():
+        (tmp_path / name).write_bytes(b"".join(record + b"\r\n\r\n" for record in records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = read_archives(spark, str(tmp_path)).collect()
+    assert sorted((file.rpartition("/")[2], bytes(record)) for file, record in found) == sorted(
+        (name, record) for name, records in archives.items() for record in records
+    )
