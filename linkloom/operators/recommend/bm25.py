@@ -15,6 +15,10 @@ from linkloom.schemas import ARTICLE_NS
 # The usual BM25 settings: how soon a term's count saturates, and how much length matters.
 K1, B = 1.2, 0.75
 
+# Sums of the same scores in another order differ by less than this.
+_ROUNDING = 1e-10
+_PAIR = ["user_id", "page_id"]
+
 
 def article_terms(articles: DataFrame, links: DataFrame, categories: DataFrame) -> DataFrame:
     """The distinct ``(page_id, term)``: each article's title, linked titles and categories."""
@@ -29,53 +33,75 @@ def article_terms(articles: DataFrame, links: DataFrame, categories: DataFrame)
 
 
 def bm25_recommendations(
-    terms: DataFrame,
-    n_articles: int,
-    train: DataFrame,
-    k: int = LIST_LENGTH,
-    depth: int = 256,
-    shortlist: int = 3,
+    terms: DataFrame, n_articles: int, train: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """``(user_id, pos, page_id, score)``: about the ``k`` best new articles for each editor.
+    """``(user_id, pos, page_id, score)``: exactly the ``k`` best new articles for each editor.
 
     An editor's query is the set of terms of their articles in ``train``. A term counts for most in
-    the shortest articles, and for little at all if it is common. So each term proposes only its
-    ``depth`` shortest articles, or as many more as it takes to fill a list. The best ``shortlist``
-    times ``k`` proposals are then scored with all their terms, so scores are exact.
+    the shortest articles, so its head of 2 * ``k`` such articles is read first. The k-th best sum
+    of those is a floor under the editor's list. The long tails of common terms are then read only
+    for articles that they could lift above the floor. Ties for the last place fall either way.
     """
-    postings = materialize(_postings(terms, n_articles, depth))
-    own = train.select("user_id", "page_id")
-    n_shelves = own.groupBy("user_id").agg(F.ceil((F.count("*") + k) / depth).alias("n_shelves"))
-    profiles = skew_join(own, postings, "page_id").select("user_id", "term").distinct()
-    profiles = materialize(skew_join(profiles, n_shelves, "user_id"))
-
-    shelves = F.expr("explode(sequence(0, n_shelves - 1)) AS shelf")
-    asking = spread_if_few_splits(profiles, "user_id").select("user_id", "term", shelves)
-    proposed = (
-        skew_join(asking, as_lookup(postings), ["term", "shelf"])
-        .groupBy("user_id", "page_id")
-        .agg(F.sum("score").alias("score"))
-        .join(own, ["user_id", "page_id"], "left_anti")
+    postings = materialize(_postings(terms, n_articles))
+    tails = materialize(_tails(postings.where(F.col("place") > 2 * k)))
+    unread = tails.groupBy("page_id").agg(F.sum("score").alias("unread"))
+    heads = materialize(skew_join(postings.where(f"place <= {2 * k}"), unread, "page_id", "left"))
+    own = train.select(_PAIR)
+    profiles = materialize(skew_join(own, postings, "page_id").select("user_id", "term").distinct())
+
+    begun = materialize(
+        skew_join(spread_if_few_splits(profiles, "user_id"), as_lookup(heads), "term")
+        .groupBy(_PAIR)
+        .agg(F.sum("score").alias("score"), F.max("unread").alias("unread"))
+        .join(own, _PAIR, "left_anti")
     )
-    promising = materialize(_best(proposed, shortlist * k).drop("pos"))
+    last = _best(begun, k).where(F.col("pos") == k)
+    floors = materialize(last.selectExpr("user_id", "score AS floor"))
+
+    def with_floor(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, floors, "user_id", "left").fillna({"floor": 0.0})
 
-    deeper = skew_join(promising.drop("score"), postings.where("shelf > 0"), "page_id")
-    missed = deeper.join(profiles, ["user_id", "term"]).where("shelf >= n_shelves")
-    parts = promising.union(missed.select(promising.columns))
-    scored = parts.groupBy("user_id", "page_id").agg(F.sum("score").alias("score"))
-    return _best(scored, k).select("user_id", "pos", "page_id", "score")
+    promising = with_floor(begun).where("score + nvl(unread, 0) >= floor").select(*_PAIR, "score")
+    late = _lifted_by_tails(with_floor(profiles), tails).join(own, _PAIR, "left_anti")
+    candidates = materialize(_summed(promising, late.withColumn("score", F.lit(0.0))))
+    offered = skew_join(candidates.select(_PAIR), as_lookup(tails), "page_id")
+    shared = offered.join(profiles, ["user_id", "term"], "left_semi")
+    return _best(_summed(candidates, shared), k).select("user_id", "pos", "page_id", "score")
 
 
-def _postings(terms: DataFrame, n_articles: int, depth: int) -> DataFrame:
-    """``(term, shelf, page_id, score)``: a term's articles in shelves of ``depth``, best first."""
+def _postings(terms: DataFrame, n_articles: int) -> DataFrame:
+    """``(term, place, page_id, score)``: each term's articles, numbered from the best."""
     terms, n_terms = materialize_counted(terms)
     lengths = terms.groupBy("page_id").agg(F.count("*").alias("length"))
     ranked = number_rows(skew_join(terms, lengths, "page_id"), "term", ["length", "page_id"])
     rarity = F.log1p((n_articles - F.col("group_size") + 0.5) / (F.col("group_size") + 0.5))
     relative_length = F.col("length") * (n_articles / max(n_terms, 1))
     score = rarity * (K1 + 1) / (1 + K1 * (1 - B + B * relative_length))
-    shelf = F.expr(f"(pos - 1) div {depth} AS shelf")
-    return ranked.select("term", shelf, "page_id", score.alias("score"))
+    return ranked.select("term", F.col("pos").alias("place"), "page_id", score.alias("score"))
+
+
+def _tails(postings: DataFrame) -> DataFrame:
+    """``(term, shelf, page_id, score, reach)``, on shelves that double in size as reach falls.
+
+    ``reach`` is the most that an article gets from tails if this is the strongest one it shares.
+    """
+    weakest_first = number_rows(postings, "page_id", ["score", "term"], weight="score")
+    reaching = weakest_first.selectExpr("term", "page_id", "score", "weight_before + score reach")
+    ranked = number_rows(reaching.selectExpr("*", "-reach AS rank"), "term", ["rank", "page_id"])
+    return ranked.select(*reaching.columns, F.floor(F.log2("pos")).alias("shelf"))
+
+
+def _lifted_by_tails(profiles: DataFrame, tails: DataFrame) -> DataFrame:
+    """The ``(user_id, page_id)`` that tails alone could take above the editor's ``floor``."""
+    is_in_reach = F.col("reach") > F.col("floor") + _ROUNDING
+    shelves = materialize(tails.groupBy("term", "shelf").agg(F.max("reach").alias("reach")))
+    opened = skew_join(profiles, as_lookup(shelves), "term").where(is_in_reach).drop("reach")
+    return skew_join(opened, as_lookup(tails), ["term", "shelf"]).where(is_in_reach).select(_PAIR)
+
+
+def _summed(scores: DataFrame, more: DataFrame) -> DataFrame:
+    parts = scores.unionByName(more.select(scores.columns))
+    return parts.groupBy(_PAIR).agg(F.sum("score").alias("score"))
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:

@@ -13,7 +13,7 @@ from linkloom import schemas
 from linkloom.core.frames import small_table
 from linkloom.jobs.recommender import export_factors, sweep_dimensions
 from linkloom.operators import labeling
-from linkloom.operators.recommend import als, baselines, kernels, metrics, training
+from linkloom.operators.recommend import als, baselines, bm25, kernels, metrics, training
 from linkloom.operators.recommend.interactions import Split, split_interactions
 from linkloom.plans import file_jobs, histories, histories_sql, models, projects
 from linkloom.plans.catalog import OUTPUT_DIR_SETTING, Catalog
@@ -212,7 +212,7 @@ def test_embedding_recommendations_are_new_and_beat_popularity(
     assert mean_recall(recommended, test) > 2 * popularity_recall
 
 
-def test_content_recommendations_have_exact_scores_and_nearly_exact_lists(spark, medium_dir):
+def test_content_recommendations_are_exact(spark, medium_dir):
     exact = defaultdict(dict)
     for user, page, score in run_sql(medium_dir, BM25_SCORES):
         exact[user][page] = score
@@ -222,7 +222,20 @@ def test_content_recommendations_have_exact_scores_and_nearly_exact_lists(spark,
         (user, n + 1) for user in exact for n in range(min(100, len(exact[user])))
     ]
     assert np.allclose([row[3] for row in listed], [exact[row[0]].pop(row[2]) for row in listed])
-    assert np.mean([score >= 0.999 * last[user] for user, _, _, score in listed]) > 0.99
+    assert all(score >= last[user] - 1e-9 for user, _, _, score in listed)
+
+
+def test_an_article_can_win_on_the_tails_of_common_terms_alone(spark, as_if_large):
+    short = [(10 + n, "abc"[n % 3]) for n in range(60)]
+    long = [(page, term) for page in (1, 2) for term in "abc"]
+    terms = small_table(spark, short + long, "page_id long, term string")
+    # The second editor already has all the short articles of their one term.
+    edited = [(7, 1), *((8, page) for page, term in short if term == "a"), (9, 999)]
+    train = small_table(spark, edited, "user_id long, page_id long")
+    first, second = rows(bm25.bm25_recommendations(terms, 62, train, k=1))
+    per_term = math.log1p(40.5 / 22.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 3 * 62 / 66))
+    assert first == (7, 1, 2, pytest.approx(3 * per_term))
+    assert second in [(8, 1, page, pytest.approx(per_term)) for page in (1, 2)]
 
 
 def test_the_comparison_has_the_same_editors_and_rule_in_every_row(spark, medium_dir, recent_split):
