@@ -148,13 +148,13 @@ def test_exactly_the_known_held_out_pairs_are_scored_and_beat_random_ones(
     assert np.mean([(pages @ users[user] < score).mean() for user, _, score in scored]) >= 0.8
 
 
-def test_similar_articles_are_nearly_always_the_nearest(spark, large_dir, tmp_path):
+def test_similar_articles_are_the_nearest(spark, large_dir, tmp_path):
     with settings(spark, {OUTPUT_DIR_SETTING: str(tmp_path)}):
         similar = rows(models.als_similar_articles(spark, large_dir))
     pages, vectors = zip(*rows(spark.read.parquet(str(tmp_path / "page_vectors"))))
     units = kernels.directions(np.array(vectors))
     tenth = {page: np.partition(units @ unit, -11)[-11] for page, unit in zip(pages, units)}
-    assert np.mean([cosine >= tenth[page] - 0.001 for page, _, _, cosine in similar]) >= 0.9
+    assert all(cosine >= tenth[page] - 1e-6 for page, _, _, cosine in similar)
 
 
 def test_top_recommendations_beat_popularity(spark, medium_dir, recent_split, popularity_recall):

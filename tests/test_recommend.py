@@ -178,15 +178,21 @@ def test_dot_product_search_is_exact(spark, monkeypatch, n_items, region_size):
     assert scores == pytest.approx(np.take_along_axis(products, listed, axis=1))
 
 
-def test_cosine_search_finds_nearly_all_neighbors(spark):
+@pytest.mark.parametrize("region_size", [30, 10_000])
+def test_cosine_search_is_exact(spark, region_size):
     vectors = np.random.default_rng(5).normal(size=(1500, 6))
     vectors[:500] = vectors[0]
     with_zero = vector_table(spark, np.vstack([vectors, np.zeros(6)]))
-    listed, scores = lists_of(vector_search.nearest_by_cosine(with_zero, 10, cell_size=30), 10)
+    listed, scores = lists_of(vector_search.nearest_by_cosine(with_zero, 10, region_size), 10)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - 9 * np.eye(len(units))
     assert scores == pytest.approx(np.take_along_axis(cosines, listed, axis=1))
-    assert (scores >= np.sort(cosines)[:, [-10]] - 1e-9).mean() > 0.95
+    assert scores == pytest.approx(-np.sort(-cosines)[:, :10])
+
+
+@pytest.mark.parametrize("vectors", [[], [[0.0, 0.0]], [[0.0, 0.0], [1.0, 2.0]]])
+def test_cosine_search_needs_two_directions(spark, vectors):
+    assert rows(vector_search.nearest_by_cosine(vector_table(spark, np.array(vectors)), 10)) == []
 
 
 def test_seen_items_make_room_for_others(spark):
