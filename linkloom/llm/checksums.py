@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
 
 _NOT_A_DIGIT = re.compile("[^0-9]")
@@ -41,6 +42,15 @@ def is_ip_address(candidate: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def is_ipv6_address(candidate: str) -> bool:
+    """A valid address with three or more groups written out, unlike ``a::b`` in source code."""
+    try:
+        ipaddress.IPv6Address(candidate)
+    except ValueError:
+        return False
+    return len(candidate.replace(":", " ").split()) >= 3
+
+
 def is_phone_number(candidate: str) -> bool:
     """9 to 15 digits."""
     return 9 <= len(_NOT_A_DIGIT.sub("", candidate)) <= 15

@@ -33,9 +33,12 @@ _SSN_WORDS = frozenset("ssn social security taxpayer".split())
 _DOUBTING_WORDS = frozenset("version release build isbn sku serial order invoice dummy".split())
 
 _WORD = re.compile(r"[^\W\d_]+")
+_LAST_WORD = re.compile(r"\w*\Z")
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IBAN = re.compile(r"[A-Z][A-Z](?<!\w..)[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# From the first colon on, which is far quicker to find than the hex digits before it.
+_IPV6_TAIL = re.compile(r":[0-9A-Fa-f]{0,4}+:(?:[0-9A-Fa-f:]++|\.(?=[0-9]))*+")
 # Every numeric format lies inside such a stretch, so one scan of the text serves them all.
 _NUMERIC_STRETCH = re.compile(r"[0-9+(][0-9 ().+-]{6,}")
 
@@ -75,7 +78,27 @@ def _emails(text: str, stretches: list[Bounds]) -> Iterator[Bounds]:
 
 
 def _ibans(text: str, stretches: list[Bounds]) -> Iterator[Bounds]:
-    return (match.span() for match in _IBAN.finditer(text))
+    # A bank code, an amount or the next account looks like further groups, so those are shed.
+    position = 0
+    while match := _IBAN.search(text, position):
+        account = match[0]
+        while " " in account and not checksums.is_iban(account):
+            account = account.rpartition(" ")[0]
+        position = match.start() + len(account)
+        yield match.start(), position
+
+
+def _ipv6s(text: str, stretches: list[Bounds]) -> Iterator[Bounds]:
+    for tail in _IPV6_TAIL.finditer(text):
+        before = text[max(0, tail.start() - 5) : tail.start()]
+        word = _LAST_WORD.search(before)[0]
+        # Anything but a group of hex digits is a label, as in "host:".
+        is_group = len(word) <= 4 and not word.strip(string.hexdigits)
+        begins_here = is_group and (word or tail[0].startswith("::"))
+        start = tail.start() - len(word) if begins_here else tail.start() + 1
+        end = tail.end() - (tail[0].endswith(":") and not tail[0].endswith("::"))
+        if not text[end : end + 1].isalnum():
+            yield start, end
 
 
 def _numeric(expression: str) -> Proposer:
@@ -101,6 +124,7 @@ DETECTORS = (
     Detector("card", _DIGIT_RUNS, checksums.is_card_number, 0.8, _CARD_WORDS),
     Detector("phone", _PHONES, checksums.is_phone_number, 0.8, _PHONE_WORDS),
     Detector("iban", _ibans, checksums.is_iban, 0.9, _BANK_WORDS),
+    Detector("ipv6", _ipv6s, checksums.is_ipv6_address, 0.7, _IP_WORDS),
     Detector("listed_card", _CARDS, checksums.is_card_number, 0.6, _CARD_WORDS, True),
     Detector("area_phone", _AREA_PHONES, checksums.is_phone_number, 0.6, _PHONE_WORDS, True),
     Detector("local_phone", _LOCAL_PHONES, checksums.is_phone_number, 0.3, _PHONE_WORDS, True),

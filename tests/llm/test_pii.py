@@ -71,13 +71,32 @@ def test_validators_and_context_decide(text, kinds):
     assert [span.kind for span in find_spans(text)] == kinds
 
 
+@pytest.mark.parametrize(
+    "marked",
+    [
+        "IBAN <BE68 5390 0754 7034> BIC ABCDBEBB",
+        "<BE68539007547034> 100 EUR",
+        "<BE68 5390 0754 7034> <GB82 WEST 1234 5698 7654 32>",
+        "AB13 <BE68 5390 0754 7034>",
+        "at <2001:db8::8a2e:370:7334>.",
+        "host:<2001:db8::1>: down, (addr):<2001:DB8:0:0:0:0:0:2>",
+        "http://[<2001:db8:1::>]:80 and <64:ff9b::192.0.2.1>",
+        "12:30:45 00:1a:2b:3c:4d:5e std::vector face::add x[1::2] 2001:db8::1st",
+    ],
+)
+def test_accounts_and_addresses_are_told_from_what_touches_them(marked):
+    text = re.sub("[<>]", "", marked)
+    spans = [span for span in find_spans(text) if span.kind in ("iban", "ipv6")]
+    assert [text[span.start : span.end] for span in spans] == re.findall("<(.*?)>", marked)
+
+
 def test_only_nearby_words_move_a_score():
     contexts = "version ", "", "login" + " " * 60, "login "
     assert [find_spans(f"{words}1.2.3.4")[0].score for words in contexts] == [0.55, 0.8, 0.8, 1.0]
     assert find_spans("version 1.2.3.4", threshold=0.7) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "9", "a@", "+1(", "999.", "@a-"])
+@pytest.mark.parametrize("unit", ["a", "9", "a@", "+1(", "999.", "@a-", "a:"])
 def test_long_hostile_texts_are_read_to_the_end(unit):
     assert [span.kind for span in find_spans(unit * 200_000 + "; x@y.z")] == ["email"]
 
