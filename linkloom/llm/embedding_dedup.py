@@ -1,11 +1,12 @@
 """Near-duplicates by meaning: vectors whose cosine is above a threshold.
 
-Spherical k-means divides the directions into cells, and only vectors in the same cell are
-compared. Each vector joins its few nearest cells, so that a pair across a boundary still meets.
+Equal vectors are counted and go on as one. Spherical k-means divides the directions into cells, and
+only vectors in the same cell are compared. A vector near a boundary joins its few nearest cells, so
+that a pair across the boundary still meets.
 
 A large cell is cut into blocks, and each pair of blocks is a task's matrix product. Vectors within
 half the threshold angle of their centre form its crowd. They are all linked to each other by the
-triangle inequality, so a huge group of copies costs no products among its members.
+triangle inequality, so a huge group of near copies costs no products among its members.
 """
 
 from __future__ import annotations
@@ -22,8 +23,14 @@ from linkloom.core.scratch import materialize
 from linkloom.core.skew import skew_join
 from linkloom.llm.common.batches import as_matrix
 from linkloom.llm.common.groups import Forest, linked_groups
-from linkloom.llm.common.tables import bounded_sample, on_all_cores
-from linkloom.llm.spherical_kmeans import SCORES_AT_ONCE, fit_centres, nearest_centres, unit_rows
+from linkloom.llm.common.tables import bounded_sample
+from linkloom.llm.spherical_kmeans import (
+    SCORES_AT_ONCE,
+    cells_in_reach,
+    fit_centres,
+    nearest_centres,
+    unit_rows,
+)
 
 # The centres are fitted on this many vectors per cell, and on this many numbers at most.
 SAMPLE_PER_CELL, MAX_SAMPLE_VALUES = 16, 1 << 24
@@ -33,6 +40,8 @@ _MIN_BLOCK = 64
 _ROUNDING = 1e-9
 _IS_COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
+# 128 bits that stand for a vector under its label, so that rows find their result without it.
+_DIGEST = "struct(xxhash64(label, vector) AS high, xxhash64(width, vector, label) AS low)"
 
 
 def near_duplicate_vectors(
@@ -56,25 +65,39 @@ def near_duplicate_vectors(
         "size(embedding) AS width",
         f"if({_IS_COMPARABLE}, embedding, NULL) AS vector",
     )
-    centres = _fit(vectors.where("vector IS NOT NULL"), threshold)
+    comparable = vectors.where("vector IS NOT NULL")
     placed = materialize(
-        on_all_cores(vectors)
-        .withColumn("placement", _placement(centres, probes, threshold))
-        .select(F.monotonically_increasing_id().alias("row"), *vectors.columns, "placement.*")
+        comparable.groupBy(F.expr(_DIGEST).alias("digest"), *_PEERS, "vector")
+        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+        .withColumn("placement", _placement(_fit(comparable, threshold), probes, threshold))
+        .select("*", "placement.*", F.monotonically_increasing_id().alias("row"))
+        .drop("placement")
     )
-    members = placed.where("vector IS NOT NULL").drop("vec_id")
+    members = placed.drop("digest", "first_id")
     found = materialize(_compared(members, threshold, block_size).union(_in_crowds(members)))
 
+    ids = materialize(vectors.selectExpr("vec_id", f"nvl2(vector, {_DIGEST}, NULL) AS digest"))
+    linked = skew_join(ids.where("digest IS NOT NULL"), _grouped(placed, found), "digest")
+    alone = ids.where("digest IS NULL").selectExpr("vec_id", "0L n_links", "vec_id component_id")
+    every = linked.select(alone.columns).union(alone)
+    return every.withColumn("kept", F.expr("(vec_id = component_id) IS true"))
+
+
+def _grouped(placed: DataFrame, found: DataFrame) -> DataFrame:
+    """``(digest, n_links, component_id)`` for each distinct vector, counting its own copies."""
     groups = linked_groups(found.selectExpr("row AS src", "root AS dst")).toDF("row", "group")
     degrees = found.groupBy("row").agg(F.sum("n_links").alias("n_links"))
-    described = placed.join(degrees, "row", "left").join(groups, "row", "left")
+    joined = placed.join(degrees, "row", "left").join(groups, "row", "left")
     described = materialize(
-        described.selectExpr("vec_id", "nvl(n_links, 0) n_links", "nvl(`group`, row) `group`")
-    )
-    names = described.groupBy("group").agg(F.min("vec_id").alias("component_id"))
-    return skew_join(described, names, "group").selectExpr(
-        "vec_id", "n_links", "component_id", "(vec_id = component_id) IS true AS kept"
+        joined.selectExpr(
+            "digest",
+            "first_id",
+            "nvl(n_links, 0) + copies - 1 AS n_links",
+            "nvl(`group`, row) AS `group`",
+        )
     )
+    names = described.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return skew_join(described, names, "group").select("digest", "n_links", "component_id")
 
 
 def _fit(vectors: DataFrame, threshold: float) -> np.ndarray:
@@ -101,22 +124,24 @@ def _placement(centres: np.ndarray, probes: int, threshold: float) -> Column:
     def place(vectors: pa.Array) -> pa.Array:
         directions = unit_rows(as_matrix(vectors))
         width = min(directions.shape[1], centres.shape[1])
-        cells, best = nearest_centres(directions[:, :width], centres[:, :width], probes)
+        nearest, cosines = nearest_centres(directions[:, :width], centres[:, :width], probes)
+        cells = cells_in_reach(nearest, cosines, threshold)
         offsets = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
-        crowds = pa.array(cells[:, 0], mask=best < crowd_cosine)
+        crowds = pa.array(cells[:, 0], mask=cosines[:, 0] < crowd_cosine)
         listed = pa.ListArray.from_arrays(offsets, cells.ravel())
         return pa.StructArray.from_arrays([listed, crowds], ["cells", "crowd"])
 
-    return place.asNondeterministic()(F.coalesce("vector", F.array(F.lit(0.0))))
+    return place.asNondeterministic()("vector")
 
 
 def _in_crowds(members: DataFrame) -> DataFrame:
     """``(row, n_links, root)`` for the links inside crowds."""
-    crowded = members.where("crowd IS NOT NULL").select("row", *_PEERS, "crowd")
+    crowded = members.where("crowd IS NOT NULL").select("row", "copies", *_PEERS, "crowd")
     crowds = crowded.groupBy(*_PEERS, "crowd").agg(
-        (F.count("*") - 1).alias("n_links"), F.min("row").alias("root")
+        F.sum("copies").alias("size"), F.min("row").alias("root")
     )
-    return skew_join(crowded, crowds, [*_PEERS, "crowd"]).select("row", "n_links", "root")
+    sized = skew_join(crowded, crowds, [*_PEERS, "crowd"])
+    return sized.selectExpr("row", "size - copies AS n_links", "root")
 
 
 def _compared(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
@@ -127,7 +152,7 @@ def _compared(members: DataFrame, threshold: float, block_size: int) -> DataFram
     """
     cell = [*_PEERS, "cell"]
     crowd_block = f"least(greatest(n - main.n_crowded, {_MIN_BLOCK}), {block_size})"
-    entries = members.withColumn("cell", F.explode("cells"))
+    entries = members.withColumn("cell", F.explode(F.array_distinct("cells")))
     layouts = (
         entries.groupBy(*cell, "crowd")
         .agg(F.count("*").alias("n"), F.count("crowd").alias("n_crowded"))
@@ -158,7 +183,7 @@ def _compared(members: DataFrame, threshold: float, block_size: int) -> DataFram
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """A pair counts in the lowest cell that it shares, and not at all if it shares a crowd."""
     tile = tile.sort_by("row")
-    rows, blocks = tile["row"].to_numpy(), tile["block"].to_numpy()
+    rows, copies, blocks = (tile[name].to_numpy() for name in ("row", "copies", "block"))
     vectors, cells = unit_rows(as_matrix(tile["vector"])), as_matrix(tile["cells"])
     crowds = tile["crowd"].fill_null(-1).to_numpy()
     lower_cells = np.where(cells < tile["cell"][0].as_py(), cells, -1)
@@ -172,7 +197,8 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
         is_new &= (crowds[left] != crowds[right]) | (crowds[left] < 0)
         left, right = left[is_new], right[is_new]
         is_new = ~(lower_cells[left, :, None] == cells[right, None, :]).any(axis=(1, 2))
-        n_links += np.bincount(np.append(left[is_new], right[is_new]), minlength=len(rows))
-        forest.link(left[is_new], right[is_new])
+        left, right = left[is_new], right[is_new]
+        np.add.at(n_links, np.append(left, right), copies[np.append(right, left)])
+        forest.link(left, right)
     linked = pa.table({"row": rows, "n_links": n_links, "root": rows[forest.roots()]})
     return linked.filter(n_links > 0)

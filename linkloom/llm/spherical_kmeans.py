@@ -6,6 +6,8 @@ import numpy as np
 
 SCORES_AT_ONCE = 1 << 19
 
+_ANGLE_ROUNDING = 1e-6
+
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1 in double precision, however long or short. Zero rows stay zero."""
@@ -32,19 +34,30 @@ def fit_centres(sample: np.ndarray, k: int, max_cosine: float, rounds: int = 8)
 def nearest_centres(
     vectors: np.ndarray, centres: np.ndarray, n: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit vector's ``n`` nearest centres, nearest first, and its cosine to the first."""
+    """Each unit vector's ``n`` nearest centres, nearest first, and its cosines to them."""
     n = min(n, len(centres))
-    cells, best = np.empty((len(vectors), n), np.int32), np.empty(len(vectors))
+    cells, best = np.empty((len(vectors), n), np.int32), np.empty((len(vectors), n))
     step = max(1, SCORES_AT_ONCE // len(centres))
     for rows in (slice(start, start + step) for start in range(0, len(vectors), step)):
         cosines = vectors[rows] @ centres.T
-        best[rows] = cosines.max(axis=1)
         for place in range(n):
             cells[rows, place] = cosines.argmax(axis=1)
-            cosines[np.arange(len(cosines)), cells[rows, place]] = -np.inf
+            nearest = np.arange(len(cosines)), cells[rows, place]
+            best[rows, place], cosines[nearest] = cosines[nearest], -np.inf
     return cells, best
 
 
+def cells_in_reach(cells: np.ndarray, cosines: np.ndarray, min_cosine: float) -> np.ndarray:
+    """A vector's nearest cells, with the first in place of those that it need not visit.
+
+    Those are farther off than the first by over twice the angle of ``min_cosine``. Any partner
+    that visits one of them is nearer to the first and visits that too, so no pair is lost.
+    """
+    angles = np.arccos(np.clip(cosines, -1, 1))
+    reach = angles[:, :1] + 2 * np.arccos(min_cosine) + _ANGLE_ROUNDING
+    return np.where(angles <= reach, cells, cells[:, :1])
+
+
 def _spaced(centres: np.ndarray, max_cosine: float) -> np.ndarray:
     kept = np.ones(len(centres), bool)
     for place in range(1, len(centres)):

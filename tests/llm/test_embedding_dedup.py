@@ -6,7 +6,7 @@ import pytest
 from linkloom.core.frames import small_table
 from linkloom.llm import queries, queries_sql
 from linkloom.llm.embedding_dedup import near_duplicate_vectors
-from linkloom.llm.spherical_kmeans import fit_centres, unit_rows
+from linkloom.llm.spherical_kmeans import cells_in_reach, fit_centres, nearest_centres, unit_rows
 from tests.llm.support import VECTORS, smallest_reachable, with_clashes
 from tests.support import assert_matches_sql, in_order, rows
 
@@ -35,6 +35,34 @@ def test_centres_find_clusters_and_a_crowd_gets_one():
     assert len(centres) == 3 and (centres @ directions.T).max(axis=0).min() > 0.999
 
 
+def test_cells_out_of_reach_are_skipped_without_parting_a_pair():
+    draw = np.random.default_rng(3)
+    centres, originals = (unit_rows(draw.normal(size=(n, 5))) for n in (12, 5000))
+    probed, visited = [], []
+    for side in originals, at_cosine(draw, originals, 0.93):
+        cells, cosines = nearest_centres(side, centres, 4)
+        probed.append(cells)
+        visited.append(cells_in_reach(cells, cosines, 0.93))
+
+    def meet(left, right):
+        return (left[:, :, None] == right[:, None, :]).any(axis=(1, 2))
+
+    assert np.array_equal(meet(*probed), meet(*visited)) and (probed[0] != visited[0]).any()
+    crowd = at_cosine(draw, np.eye(16)[[0] * 100], 0.99)
+    assert not cells_in_reach(*nearest_centres(crowd, np.eye(16), 4), 0.93).any()
+
+
+def test_large_groups_of_copies_link_without_being_compared_row_by_row(spark, as_if_large):
+    # Three directions 20 degrees apart: only the middle one links with both others.
+    angle = "radians(id % 3 * 20)"
+    frame = spark.range(150_000).selectExpr(
+        "id AS vec_id", f"array(float(cos({angle})), float(sin({angle}))) embedding", "1 AS label"
+    )
+    counted = near_duplicate_vectors(frame).groupBy("n_links", "component_id", "kept").count()
+    expected = [(99_999, 0, False, 99_999), (99_999, 0, True, 1), (149_999, 0, False, 50_000)]
+    assert rows(counted) == expected
+
+
 @pytest.mark.parametrize("block_size", [60, 4096])
 def test_crowds_with_ragged_edges_are_counted_exactly(spark, as_if_large, block_size):
     draw = np.random.default_rng(1)
