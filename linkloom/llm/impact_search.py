@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkloom.core.partitions import spread, task_count
 from linkloom.core.ranking import top_per_group
 from linkloom.core.scratch import materialize, materialize_counted
+from linkloom.llm.common.tables import as_stored
 from linkloom.llm.score_at_a_time import ROSTER, search_shard
 
 _MIN_SHARD, _MAX_SHARD = 1 << 13, 1 << 16
@@ -46,11 +47,14 @@ def build_index(vectors: DataFrame, shard_size: int | None = None) -> ImpactInde
     """Index every row of ``(vec_id, vector)``. A repeated row is a candidate each time.
 
     Every query goes to every shard, so by default shards are as large as keeps all cores busy.
+    Rows are dealt by their place in the table, so not even repeats of one row can crowd a shard.
     """
+    vectors = as_stored(vectors.select("vec_id", "vector"))
     n_vectors, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
     shard_size = shard_size or min(max(n_vectors // cores, _MIN_SHARD), _MAX_SHARD)
     n_shards = max(1, -(-n_vectors // shard_size))
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_shards)))
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    dealt = vectors.withColumn("shard", F.pmod(lot, F.lit(n_shards)))
     member = F.row_number().over(Window.partitionBy("shard").orderBy("vec_id")) - 1
     postings = (
         spread(dealt, "shard")
@@ -110,7 +114,7 @@ def _search(
     offered = index.segments.where(F.col("shard").between(shards[0], shards[-1])).withColumn(
         "block", F.expr(f"explode(sequence(0L, {n_blocks - 1}L))")
     )
-    asking = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
+    asking = queries.withColumn("block", F.pmod(F.xxhash64("query_id", "vector"), F.lit(n_blocks)))
     asking = asking.withColumn("shard", F.expr(f"explode(sequence({shards[0]}L, {shards[-1]}L))"))
     offered, asking = (
         side.repartition(tasks, "shard", "block").groupBy("shard", "block")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from linkloom.llm.common.batches import as_matrix
+from linkloom.llm.common.batches import as_matrix, run_lengths, run_starts
 
 # The segment of this dimension lists every member of the shard, with its id as the value.
 ROSTER = -1
@@ -35,17 +35,25 @@ class Stage(NamedTuple):
 
 
 class Shard:
-    """A shard's segments in reading order, and its vectors for exact scoring."""
+    """A shard's segments in reading order, and its vectors for exact scoring.
 
-    def __init__(self, segments: pa.Table):
+    Copies that cannot be in any list of ``k`` are passed over. No bound could part their ties, so
+    every query near them would have to score them all.
+    """
+
+    def __init__(self, segments: pa.Table, k: int):
         segments = segments.take(np.argsort(-np.abs(segments["impact"].to_numpy())))
         dims, impacts = segments["dim"].to_pylist(), segments["impact"].to_pylist()
         listed = list(zip(dims, impacts, _lists(segments["members"]), _lists(segments["values"])))
         _, _, members, ids = listed.pop(dims.index(ROSTER))
-        self.ids = ids[np.argsort(members)]
-        self.vectors = np.zeros((len(ids), max(dims) + 1), np.int64)
+        ids, vectors = ids[np.argsort(members)], np.zeros((len(ids), max(dims) + 1), np.int64)
         for dim, _, members, values in listed:
-            self.vectors[members, dim] = values
+            vectors[members, dim] = values
+
+        contends = _can_be_listed(ids, vectors, k)
+        numbers = np.cumsum(contends) - 1
+        listed = [(dim, impact, numbers[some[contends[some]]]) for dim, impact, some, _ in listed]
+        self.ids, self.vectors, self._k = ids[contends], vectors[contends], k
         self._lengths = np.linalg.norm(self.vectors, axis=1)
         # Accumulators are single precision; this covers their rounding many times over.
         self._rounding = self._lengths * (max(dims) + 8) * 2.0**-22
@@ -53,7 +61,7 @@ class Shard:
         self.postings_read = 0
 
     def possible_members(
-        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each query's number, with every member that could be in its top ``k`` above its floor."""
         lengths = np.maximum(np.linalg.norm(queries, axis=1), 1)
@@ -65,9 +73,9 @@ class Shard:
             for dim, impact, members in stage.segments:
                 sums[members] = sums.take(members, axis=0) + impact * weights[dim]
                 self.postings_read += len(members) * len(searching)
-            floors = np.maximum(floors, self._reached(sums, units, k))
+            floors = np.maximum(floors, self._reached(sums, units, self._k))
             possible = (sums + stage.unread[:, None] >= floors) & (sums > -np.inf)
-            is_proven = possible.sum(axis=0) <= _RESCORED_PER_RESULT * k
+            is_proven = possible.sum(axis=0) <= _RESCORED_PER_RESULT * self._k
             stops = is_proven | (stage is self._stages[-1])
             yield from zip(searching[stops], map(np.flatnonzero, possible.T[stops]))
             if stops.all():
@@ -89,9 +97,9 @@ class Shard:
             if segments and np.median(unread) < due:
                 yield Stage(segments, (unread + self._rounding).astype(np.float32))
                 due, segments = _NEXT_TRY * np.median(unread), []
-            for dim, impact, members, _ in level:
+            for dim, impact, members in level:
                 rest[members, dim] -= impact
-                segments.append((dim, np.float32(impact), members.astype(np.intp)))
+                segments.append((dim, np.float32(impact), members))
             unread = np.sqrt(np.einsum("ij,ij->i", rest, rest))
         yield Stage(segments, (unread + self._rounding).astype(np.float32))
 
@@ -109,13 +117,13 @@ class Shard:
 def search_shard(segments: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """``(query_id, vec_id, score)``: up to ``k`` rows for each ``(query_id, vector, floor)``."""
     found = [np.zeros((3, 0), np.int64)]
-    shard = Shard(segments) if len(segments) and len(queries) else None
+    shard = Shard(segments, k) if len(segments) and len(queries) else None
     for block in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE) if shard else ():
         query_ids = block["query_id"].to_numpy()
         vectors = as_matrix(block["vector"], shard.vectors.shape[1])
         floors = block["floor"].fill_null(_LONG.min).to_numpy()
         limits = np.where(floors == _LONG.min, -np.inf, floors)
-        for query, members in shard.possible_members(query_ids, vectors, limits, k):
+        for query, members in shard.possible_members(query_ids, vectors, limits):
             ids, scores = shard.ids[members], shard.exact_scores(vectors[query], members)
             best = np.lexsort((ids, ~scores))[:k]
             best = best[scores[best] >= floors[query]]
@@ -123,6 +131,21 @@ def search_shard(segments: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
+def _can_be_listed(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Of equal vectors, ``k`` rows each of the first ``k + 1`` ids: one may be the query's own."""
+    kinds = pa.array([row.tobytes() for row in vectors]).dictionary_encode().indices.to_numpy()
+    order = np.lexsort((ids, kinds))
+    id_starts = run_starts(kinds[order], ids[order])
+    kind_starts = run_starts(kinds[order[id_starts]])
+    earlier_ids = np.repeat(_places(kind_starts, len(id_starts)), run_lengths(id_starts, len(ids)))
+    return ((earlier_ids <= k) & (_places(id_starts, len(ids)) < k))[np.argsort(order)]
+
+
+def _places(starts: np.ndarray, total: int) -> np.ndarray:
+    """Each row's place in its run, from 0."""
+    return np.arange(total) - np.repeat(starts, run_lengths(starts, total))
+
+
 def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
     lists = column.combine_chunks()
     return np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths())[:-1])

@@ -6,7 +6,7 @@ import pytest
 from linkloom.core.frames import small_table
 from linkloom.llm import queries, queries_sql
 from linkloom.llm.impact_search import build_index, integer_vectors, top_inner_products
-from linkloom.llm.score_at_a_time import Shard
+from linkloom.llm.score_at_a_time import ROSTER, Shard
 from tests.llm.support import VECTORS, with_clashes
 from tests.support import assert_matches_sql, rows
 
@@ -48,13 +48,32 @@ def test_zero_short_huge_and_repeated_vectors(spark, k):
 def test_queries_stop_early_and_rescore_few_vectors(spark):
     matrix = np.random.default_rng(0).normal(0, 32, (3000, 64)).astype(int)
     index = build_index(small_table(spark, list(enumerate(matrix.tolist())), INTEGER_VECTORS))
-    shard = Shard(index.segments.toArrow())
+    shard = Shard(index.segments.toArrow(), 5)
     assert np.array_equal(shard.vectors, matrix)
-    possible = dict(shard.possible_members(np.arange(50), matrix[:50], np.full(50, -np.inf), 5))
+    possible = dict(shard.possible_members(np.arange(50), matrix[:50], np.full(50, -np.inf)))
     assert len(possible) == 50 and max(map(len, possible.values())) < 100
     assert shard.postings_read < 0.9 * 50 * np.count_nonzero(matrix)
 
 
+def test_a_much_repeated_row_is_spread_over_the_shards(spark):
+    vectors = [(n, [n % 7, 3]) for n in range(1000)] + [(4, [9, 9])] * 1000
+    index = build_index(small_table(spark, vectors, INTEGER_VECTORS), shard_size=200)
+    rosters = index.segments.where(f"dim = {ROSTER}").selectExpr("size(members)")
+    sizes = [size for (size,) in rows(rosters)]
+    assert sum(sizes) == 2000 and max(sizes) < 300
+    found = top_inner_products(index, small_table(spark, vectors[:8], INTEGER_VECTORS))
+    assert rows(found) == brute_force(vectors, vectors[:8], 5)
+
+
+def test_a_query_among_many_copies_rescores_only_the_first_of_them(spark):
+    matrix = np.random.default_rng(0).normal(0, 32, (3000, 16)).astype(int)
+    matrix[::3] = 100
+    index = build_index(small_table(spark, list(enumerate(matrix.tolist())), INTEGER_VECTORS))
+    shard = Shard(index.segments.toArrow(), 5)
+    [(_, members)] = shard.possible_members(np.array([3]), matrix[[3]], np.array([-np.inf]))
+    assert shard.ids[members].tolist() == [0, 6, 9, 12, 15]
+
+
 def test_unusable_embeddings_take_no_part(spark):
     odd = [None, [1.0, None], [np.nan], [-np.inf], [3e38], [], [-0.001, 0.999]]
     numbered = [(vec_id, vector, None) for vec_id, vector in enumerate(odd)]
