@@ -9,12 +9,14 @@ empty table stays empty.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.core import files
-from linkloom.core.scratch import discard_scratch, materialize_result
+from linkloom.core.scratch import discard_scratch, materialize_result, temporary_tables
 from linkloom.core.session import open_session
 from linkloom.llm import corpus
 from linkloom.llm.mixing import mix_sources, tempered_weights
@@ -22,6 +24,7 @@ from linkloom.llm.packing import assemble_sequences
 from linkloom.llm.pii import mask_personal_data
 from linkloom.llm.simhash import drop_near_duplicate_texts
 from linkloom.llm.toxicity.classifier import drop_toxic
+from linkloom.storage.stages import run_stage
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,16 +80,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return materialize_result(through, corpus.table(spark, sf_dir, "documents"), STAGES)
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like :func:`run`, but each stage's result stays in ``folder``, under the stage's name.
+
+    A second call goes on after the last finished stage, and is refused if the documents or labels
+    have changed since. The results before the masking stage still hold personal data.
+    """
+
+    def write(stage: Callable, spark: SparkSession, output: str, docs: str, labels: str) -> None:
+        stage(spark, spark.read.parquet(docs), sf_dir).write.parquet(output)
+
+    docs, labels = (files.child(sf_dir, f"{name}.parquet") for name in ("documents", "labels"))
+    for name, stage in STAGES:
+        output = files.child(folder, name)
+        with temporary_tables(spark):
+            run_stage(spark, partial(write, stage), output, {"docs": docs, "labels": labels})
+        docs = output
+    return spark.read.parquet(docs)
+
+
 def main() -> None:
     """Run the pipeline from the command line, and write its padded sequences."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--stages", help="folder that keeps each stage, so that a rerun resumes")
     arguments = parser.parse_args()
+    pipeline = partial(run_resumably, folder=arguments.stages) if arguments.stages else run
     with open_session("corpus pipeline") as spark:
         files.require_new(spark, output=arguments.output)
         try:
-            pieces = run(spark, arguments.tables)
+            pieces = pipeline(spark, arguments.tables)
             assemble_sequences(pieces, corpus.SEQUENCE_LENGTH).write.parquet(arguments.output)
         finally:
             discard_scratch(spark)

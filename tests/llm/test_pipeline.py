@@ -59,6 +59,26 @@ def test_each_stage_takes_effect(spark, corpus_dir, tmp_path):
     assert rows(in_one_run) == rows(docs.select("doc_id", "start", "ids"))
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(
+    spark, corpus_dir, small_dir, tmp_path, monkeypatch
+):
+    sizes = []
+
+    def halved(spark, docs, sf_dir):
+        sizes.append(docs.count())
+        if len(sizes) == 2:
+            raise RuntimeError("stopped")
+        return docs.limit(sizes[-1] // 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halved), ("second", halved)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run_resumably(spark, corpus_dir, str(tmp_path))
+    assert corpus_pipeline.run_resumably(spark, corpus_dir, str(tmp_path)).count() == 52
+    assert sizes == [208, 104, 104]
+    with pytest.raises(FileExistsError, match="other inputs"):
+        corpus_pipeline.run_resumably(spark, small_dir, str(tmp_path))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_no_rows_and_rows_of_nulls(spark, corpus_dir, name, stage):
     assert rows(stage(spark, small_table(spark, [], DOCUMENTS), corpus_dir)) == []
