@@ -7,13 +7,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.core.partitions import spread
 from linkloom.core.scratch import materialize, materialize_measured, materialize_result
+from linkloom.core.skew import HotKeys
 from linkloom.llm.common.batches import utf8
-from linkloom.llm.common.tables import as_stored, on_all_cores, shuffles_released, unused_name
+from linkloom.llm.common.tables import as_stored, on_all_cores, shuffles_released
 from linkloom.llm.repeats.doubling import MAX_SORT_BYTES, repeated_windows
 from linkloom.llm.repeats.segments import shared_segments
 
@@ -39,24 +40,27 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataF
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    origin = unused_name(documents, "origin")
     # The key tells different texts under one id apart.
     identity = F.struct(F.col("doc_id").cast("long"), F.hash("text").alias("text_key"))
-    keyed = documents.withColumn("text", utf8("text")).drop("removed")
-    keyed = keyed.withColumn(origin, identity.cast("struct<doc_id long, text_key int>"))
-    texts = as_stored(keyed.select(f"{origin}.*", "text").where("doc_id IS NOT NULL"))
+    origin = identity.cast("struct<doc_id long, text_key int>").alias("origin")
+    as_bytes = documents.withColumn("text", utf8("text")).drop("removed")
+    keyed = as_stored(as_bytes).select(origin, F.struct("*").alias("row"))
+    texts = keyed.select("origin.*", "row.text").where("doc_id IS NOT NULL")
     with shuffles_released(documents.sparkSession):
         spans = reduce(DataFrame.union, _repeated_spans(texts, min_bytes))
 
     packed = F.collect_set(F.expr("shiftleft(bigint(start), 32) + start + size"))
     merge = F.arrow_udf(_merge_spans, "array<struct<start int, end int>>")
-    cuts = spans.groupBy(F.struct("doc_id", "text_key").alias(origin)).agg(packed.alias("removed"))
+    by_text = spans.groupBy(F.struct("doc_id", "text_key").alias("origin"))
+    cuts = by_text.agg(packed.alias("removed")).withColumn("removed", merge("removed"))
     return (
-        keyed.join(cuts.withColumn("removed", merge("removed")), origin, "left")
+        HotKeys(keyed, "origin")
+        .salted_join(keyed, cuts, "left")
+        .select("row.*", "removed")
         .withColumn("n_bytes", F.length("text").cast("long"))
         .withColumn("removed", F.coalesce("removed", F.array()))
         .withColumn("kept", F.expr(_KEPT))
-        .drop(origin, "text")
+        .drop("text")
     )
 
 
@@ -85,13 +89,15 @@ def _repeated_spans(texts: DataFrame, length: int) -> Iterator[DataFrame]:
 
 
 def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = segments.groupBy("doc_id", "text_key").agg(
+    key = ["doc_id", "text_key"]
+    wanted = segments.groupBy(key).agg(
         F.collect_set(F.struct("start", "size", "anchor", "address")).alias("segments")
     )
+    # Repeated rows are cut to one before the shuffle, whose order the join then reuses.
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    single = texts.withColumn("copy", copy).where("copy = 1")
     cut = "struct(s.start, s.anchor, s.address, substring(text, s.start + 1, s.size) AS text)"
-    return texts.join(wanted, ["doc_id", "text_key"]).selectExpr(
-        "doc_id", "text_key", f"inline(transform(segments, s -> {cut}))"
-    )
+    return single.join(wanted, key).selectExpr(*key, f"inline(transform(segments, s -> {cut}))")
 
 
 def _merge_spans(packed: pa.Array) -> pa.Array:

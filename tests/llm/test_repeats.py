@@ -12,7 +12,7 @@ from linkloom.llm.repeats import removal
 from linkloom.llm.repeats.doubling import doubling_offsets, repeated_windows
 from linkloom.llm.repeats.removal import remove_repeated_passages
 from tests.llm.support import prose, stored_rows, texts_table, with_clashes
-from tests.support import in_order, rows
+from tests.support import in_order, rows, settings
 
 
 def brute_force(documents, length):
@@ -108,3 +108,13 @@ def test_the_query(spark, medium_dir):
         (doc_id, n_bytes, n_bytes - len(kept), len(starts), hashlib.sha256(kept).hexdigest())
         for doc_id, n_bytes, starts, _, kept in brute_force(documents, 50)
     ]
+
+
+def test_a_row_that_fills_the_table_is_cut_in_several_tasks(spark, as_if_large):
+    text = f"'{prose(1, 30)}' || if(id = 0, ' and more', '!') AS text"
+    documents = spark.range(0, 4001, 1, 16).selectExpr("least(id, 1) AS doc_id", text)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cut = remove_repeated_passages(with_clashes(documents, "row", "_salt", "copy"))
+        placed = cut.selectExpr("doc_id", "kept", "spark_partition_id() AS task")
+        kept, _, sizes = zip(*rows(placed.where("doc_id = 1").groupBy("kept", "task").count()))
+    assert set(kept) == {b"!"} and sum(sizes) == 4000 and len(sizes) > 1
