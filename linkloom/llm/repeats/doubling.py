@@ -81,9 +81,33 @@ def doubling_offsets(length: int) -> tuple[int, ...]:
 
 
 def pair_ranks(ranks: np.ndarray, next_ranks: np.ndarray) -> np.ndarray:
-    """Number pairs from 0 in ascending order; equal pairs get the same number."""
-    major, minor = (np.unique(part, return_inverse=True)[1] for part in (ranks, next_ranks))
-    return np.unique(major * len(ranks) + minor, return_inverse=True)[1]
+    """Number pairs from 0 in ascending order; equal pairs get the same number.
+
+    Most ranks are always followed by the same next one, so only the others are sorted twice.
+    """
+    ranks, next_ranks = map(np.ascontiguousarray, (ranks, next_ranks))
+    order = np.argsort(ranks)
+    is_new, following = _changes(ranks.take(order)), next_ranks.take(order)
+    ties = np.cumsum(is_new)
+    is_split = np.zeros(len(ties), bool)
+    is_split[ties.compress(_changes(following) & ~is_new)] = True
+
+    split = np.flatnonzero(is_split.take(ties))
+    by_next = split.take(np.argsort(following.take(split)))
+    # Sorting numbers that carry their place is stable, and quicker than a stable sort.
+    moved = by_next.take(np.sort((ties.take(by_next) << 32) + np.arange(len(split))) & 0xFFFFFFFF)
+    order[split], following[split] = order.take(moved), following.take(moved)
+
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(is_new | _changes(following))
+    return numbers
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    changes = np.zeros(len(values), bool)
+    changes[1:] = values[1:] != values[:-1]
+    return changes
 
 
 def _sorted_further(blocks: LoopState, step: _Round) -> DataFrame:

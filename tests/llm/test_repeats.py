@@ -4,12 +4,15 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from linkloom.core.frames import small_table
 from linkloom.llm import queries
 from linkloom.llm.repeats import removal
-from linkloom.llm.repeats.doubling import doubling_offsets, repeated_windows
+from linkloom.llm.repeats.doubling import doubling_offsets, pair_ranks, repeated_windows
 from linkloom.llm.repeats.removal import remove_repeated_passages
 from tests.llm.support import prose, stored_rows, texts_table, with_clashes
 from tests.support import in_order, rows, settings
@@ -118,3 +121,9 @@ def test_a_row_that_fills_the_table_is_cut_in_several_tasks(spark, as_if_large):
         placed = cut.selectExpr("doc_id", "kept", "spark_partition_id() AS task")
         kept, _, sizes = zip(*rows(placed.where("doc_id = 1").groupBy("kept", "task").count()))
     assert set(kept) == {b"!"} and sum(sizes) == 4000 and len(sizes) > 1
+
+
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2, 2**40, 2**64 - 1])] * 2)))
+def test_pairs_are_numbered_in_ascending_order(pairs):
+    numbers = pair_ranks(*np.array(pairs, np.uint64).reshape(-1, 2).T)
+    assert numbers.tolist() == list(map(sorted(set(pairs)).index, pairs))
