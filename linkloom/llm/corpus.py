@@ -23,13 +23,14 @@ MIN_REPEAT_BYTES = 50
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 3
 DUPLICATE_COSINE = 0.93
 MIXING_TEMPERATURE = 2.0
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 SEQUENCE_LENGTH, END_ID = 4096, 2
 # In the folder that the environment variable TOKENIZER_DIR names. It drops white space.
 TOKENIZER = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
 
 
