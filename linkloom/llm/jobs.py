@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from linkloom.core import files
 from linkloom.llm import corpus, impact_search, packing, pii, simhash
+from linkloom.llm.chat.formatting import format_conversations
+from linkloom.llm.chat.templates import TEMPLATES
 from linkloom.llm.embedding_dedup import near_duplicate_vectors
+from linkloom.llm.merkle import manifest as manifests
 from linkloom.llm.mixing import mix_sources
+from linkloom.llm.negatives import mining
 from linkloom.llm.repeats.removal import remove_repeated_passages
 from linkloom.llm.toxicity import classifier
 from linkloom.llm.url_filter import ALLOW, Rule, judge_urls
@@ -130,6 +134,46 @@ def search_vectors(spark: SparkSession, source: str, output: str, queries: str,
     impact_search.top_inner_products(index, asking, k).write.parquet(output)
 
 
+def mine_negatives(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    anchors: str,
+    positives: int = mining.N_POSITIVES,
+    negatives: int = mining.N_NEGATIVES,
+    min_percent: int = mining.WINDOW_PERCENT[0],
+    max_percent: int = mining.WINDOW_PERCENT[1],
+) -> None:
+    """List positives and hard negatives for ``anchors``, which are ``(vec_id, embedding, label)``."""
+    rows, asking = (mining.labelled_vectors(spark.read.parquet(path)) for path in (source, anchors))
+    window = min_percent, max_percent
+    mining.mine_hard_negatives(rows, asking, positives, negatives, window).write.parquet(output)
+
+
+def format_chats(spark: SparkSession, source: str, output: str, template: str = "instruct") -> None:
+    """Turn ``(conv_id, turn, role, text)`` into training text, with the assistant's spans marked.
+
+    The ``template`` is ``instruct`` or ``chat-markup``.
+    """
+    if template not in TEMPLATES:
+        raise ValueError(f"template must be one of {', '.join(TEMPLATES)}")
+    format_conversations(spark.read.parquet(source), TEMPLATES[template]).write.parquet(output)
+
+
+def write_manifest(
+    spark: SparkSession, source: str, output: str, key: str = "doc_id", shard_by: str = "lang"
+) -> None:
+    """Write a Merkle manifest over all columns of a table. Its ``summary`` holds the root."""
+    rows = spark.read.parquet(source)
+    manifests.build_manifest(rows, rows.columns, key, shard_by).save(output)
+
+
+def audit_table(spark: SparkSession, source: str, output: str, manifest: str, root: str) -> None:
+    """Say for each key whether its rows are those that a manifest with a trusted ``root`` lists."""
+    stored = manifests.Manifest.load(spark, manifest)
+    stored.audit(spark.read.parquet(source), root).write.parquet(output)
+
+
 JOBS = (
     derive_archives,
     filter_urls,
@@ -141,4 +185,8 @@ JOBS = (
     pack,
     group_vectors,
     search_vectors,
+    mine_negatives,
+    format_chats,
+    write_manifest,
+    audit_table,
 )

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from linkloom.core.frames import small_table
-from linkloom.llm import cli, corpus
+from linkloom.llm import cli, corpus, jobs
 from linkloom.llm.warc.archives import read_archives
 from linkloom.llm.warc.records import RECORD_END, format_record
 from tests.llm.support import TEXTS, VECTORS, prose
@@ -101,3 +101,27 @@ def test_vectors_are_searched_for_a_table_of_queries(stored, run):
     queries = stored([(9, [0.0, 0.5], 0)], VECTORS, "queries")
     found = run("search-vectors", vectors, "--queries", queries, "--k", "1")
     assert rows(found) == [(9, 1, 2, 128 * 256)]
+
+
+def test_negatives_are_mined_for_a_table_of_anchors(stored, run):
+    vectors = [(1, [1.0], 0), (2, [1.0], 0), (3, [0.5], 1), (4, [0.25], 1)]
+    anchors = stored(vectors[:1], VECTORS, "anchors")
+    found = run("mine-negatives", stored(vectors, VECTORS), "--anchors", anchors)
+    assert rows(found.select("anchor_id", "positive_id", "negative_id")) == [(1, 2, 3)]
+
+
+def test_chats_are_formatted_by_a_named_template(stored, run):
+    turns = stored([(1, 0, "user", "hi")], "conv_id long, turn int, role string, text string")
+    with pytest.raises(ValueError, match="instruct"):
+        run("format-chats", turns, "--template", "unknown")
+    formatted = run("format-chats", turns, "--template", "chat-markup")
+    assert rows(formatted.select("text")) == [("<|im_start|>user\nhi<|im_end|>\n",)]
+
+
+def test_a_table_is_audited_against_its_manifest(spark, stored, run, tmp_path):
+    schema, manifest = f"{TEXTS}, lang string", str(tmp_path / "manifest")
+    jobs.write_manifest(spark, stored([(1, "a", "en"), (2, "b", "en")], schema), manifest)
+    root = spark.read.json(f"{manifest}/summary").first().root
+    later = stored([(1, "a", "en"), (2, "B", "en")], schema, "later")
+    audited = run("audit-table", later, "--manifest", manifest, "--root", root)
+    assert rows(audited) == [(1, "intact"), (2, "changed")]
