@@ -96,12 +96,6 @@ def materialize_result(operator: Callable[..., DataFrame], rows: DataFrame, *opt
         return outside.run(materialize, operator(rows, *options))
 
 
-def materialize_long_texts(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows too large for Parquet to buffer thousands at a time."""
-    enable_checkpoints(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class LoopState:
     """The table that a loop replaces in every pass. Only the newest version takes up space."""
 

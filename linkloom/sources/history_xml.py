@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.core.frames import evaluate_once
-from linkloom.core.scratch import materialize, materialize_long_texts
+from linkloom.core.scratch import materialize
 from linkloom.core.skew import skew_join
 from linkloom.schemas import ARTICLE_NS
 from linkloom.sources.lines import Parsed, Source
-from linkloom.sources.xml_pages import END_TAG, LITERAL, START_TAG, read_page_texts
+from linkloom.sources.xml_pages import END_TAG, LITERAL, START_TAG, read_pages_in_place
 
 # Every value is read as text, so that one unreadable number does not cost the whole page.
 PAGE_SCHEMA = """
@@ -26,10 +26,11 @@ _DELETED_COMMENT = rf"<comment\s+deleted\s*=[^>/]*>((?:[^<]++|{LITERAL})*+)</com
 _ISO_TIME = r"\A\s*\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _BEGINS_AS_PAGE = rf"(?s)\A(?:\s++|<\?.*?\?>|<!--.*?-->)*+{START_TAG}"
 _PAGE_FIELDS = ("title", "ns", "id", "redirect")
+_EDIT_COLUMNS = [*_PAGE_FIELDS, "is_malformed", "edit", "raw"]
 
-REVISIONS_PER_PART = 500
+REVISIONS_PER_PART = 4096
 # A rejected page of more parts than this is too long for one row, and is kept in several.
-_PARTS_PER_REJECT = 256
+_PARTS_PER_REJECT = 32
 
 
 def read_revision_xml(
@@ -37,15 +38,15 @@ def read_revision_xml(
 ) -> Parsed:
     """Read the article edits of plain, gzip or bzip2 dump files, or of a table of ``page_xml``.
 
-    Text that is neither a well-formed page nor the dump's frame is rejected. Files are parsed in
-    parts of at most ``revisions_per_part`` revisions. Each part gets the fields of its whole page,
-    wherever they stand, and a page is accepted or rejected as a whole.
+    Text that is neither a well-formed page nor the dump's frame is rejected. A page is parsed by the
+    task that read it. One that crosses a split, or is much longer than ``revisions_per_part``, is
+    parsed in parts. Each part then gets the fields of its whole page, wherever they stand, and the
+    page is accepted or rejected as a whole.
     """
     if isinstance(source, DataFrame):
         return parse_revision_xml(source)
-    whole, parts = read_page_texts(spark, source, revisions_per_part)
-    pages = _parse(whole.selectExpr("page_xml", "page_xml AS raw"))
-    return _revisions(pages.unionByName(_reunited(materialize_long_texts(_parse(parts)))))
+    whole, parts = read_pages_in_place(spark, source, revisions_per_part, _edits)
+    return _revisions(whole.select(_EDIT_COLUMNS).union(_reunited(parts).select(_EDIT_COLUMNS)))
 
 
 def parse_revision_xml(records: DataFrame) -> Parsed:
@@ -54,7 +55,22 @@ def parse_revision_xml(records: DataFrame) -> Parsed:
     Edits whose contributor was deleted are left out; guests stay, with their address as the name
     and no id. A redirect's edits carry the title that it points to.
     """
-    return _revisions(_parse(records.selectExpr("page_xml", "page_xml AS raw")))
+    return _revisions(_edits(records.selectExpr("page_xml", "page_xml AS raw", "false AS is_part")))
+
+
+def _edits(records: DataFrame) -> DataFrame:
+    """A row for each ``edit`` that may count, with its page's fields and the other columns.
+
+    A record that is or may yet be rejected has a row in any case, and its first has the ``raw`` text.
+    """
+    pages = evaluate_once(_parse(records), is_accepted=_reason().isNull())
+    may_count = F.col("is_part") | (F.col("is_accepted") & _is_article())
+    entries = F.arrays_zip(
+        F.coalesce(F.when(may_count, F.col("revision")), F.array()).alias("edit"),
+        F.expr("if(is_part OR NOT is_accepted, array(raw), array())").alias("raw"),
+    )
+    carried = pages.drop("revision", "raw", "is_accepted").columns
+    return pages.select(*carried, F.inline(entries).alias("edit", "raw"))
 
 
 def _parse(records: DataFrame) -> DataFrame:
@@ -76,19 +92,17 @@ def _parse(records: DataFrame) -> DataFrame:
 
 def _reunited(parts: DataFrame) -> DataFrame:
     """Give each part its whole page's fields, and join the text of a rejected page again."""
-    pages = parts.groupBy("record").agg(
-        F.max("is_malformed").alias("is_malformed"),
-        *(F.expr(f"max_by({name}, nvl2({name}, place, NULL)) AS {name}") for name in _PAGE_FIELDS),
-    )
-    own = parts.select("record", "place", "raw", "revision")
-    shared = skew_join(own, materialize(pages), "record")
+    texts = parts.where("raw IS NOT NULL")
+    fields = (F.expr(f"max_by({name}, nvl2({name}, place, NULL)) {name}") for name in _PAGE_FIELDS)
+    is_malformed = F.expr("any(is_malformed OR is_cut_off) AS is_malformed")
+    pages = materialize(texts.groupBy("record").agg(*fields, is_malformed))
+    accepted = skew_join(parts.select("record", "edit"), pages.where(_reason().isNull()), "record")
     rejected = (
-        shared.where(_reason().isNotNull())
+        skew_join(texts["record", "place", "raw"], pages.where(_reason().isNotNull()), "record")
         .groupBy(*pages.columns, F.expr(f"place div {_PARTS_PER_REJECT} AS place"))
         .agg(F.expr("array_join(sort_array(collect_list(struct(place, raw))).raw, '') AS raw"))
     )
-    accepted = shared.where(_reason().isNull())
-    return accepted.unionByName(rejected, allowMissingColumns=True).drop("record", "place")
+    return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
 def _reason() -> Column:
@@ -96,11 +110,13 @@ def _reason() -> Column:
     return F.when(F.col("is_malformed"), "malformed_xml").when(has_no_id, "bad_page_id")
 
 
-def _revisions(parsed: DataFrame) -> Parsed:
-    pages = Parsed.classify(parsed, [*_PAGE_FIELDS, "revision"], _reason(), F.col("raw"))
-    articles = pages.narrowed(F.col("ns").try_cast("int") == ARTICLE_NS)
-    edits = articles.records.selectExpr("*", "inline_outer(if(reason IS NULL, revision, NULL))")
-    revisions = edits.select(
+def _is_article() -> Column:
+    return F.col("ns").try_cast("int") == ARTICLE_NS
+
+
+def _revisions(edits: DataFrame) -> Parsed:
+    judged = edits.select(*_PAGE_FIELDS, "edit.*", _reason().alias("reason"), "raw")
+    revisions = judged.where(F.col("reason").isNotNull() | _is_article()).select(
         F.expr("try_cast(contributor.id AS bigint) AS user_id"),
         F.expr("coalesce(nullif(contributor.username, ''), contributor.ip) AS user_name"),
         F.expr("try_cast(id AS bigint) AS page_id"),

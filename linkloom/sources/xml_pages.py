@@ -1,21 +1,25 @@
 """Cutting XML dump files into ``<page>`` elements of bounded size, without dropping any text.
 
-Files are cut at page tags, so a page that breaks off cannot swallow the next one. A busy page can
-have millions of revisions, so they are also cut after every so many of those. A record is a page
-or the text between two pages, and its parts are what the second kind of cut makes of it.
+A record is a page or the text between two pages. Files are cut at page tags, so a page that breaks
+off cannot swallow the next one. Each task cuts and parses its own split, so no text is shuffled on
+the way. Only a record that crosses the border of a split, or is too long for one chunk, comes out
+in parts. One summary row per chunk is enough to tell which parts belong together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.core.frames import evaluate_once
-from linkloom.core.partitions import as_lookup, spread
-from linkloom.core.scratch import materialize, materialize_counted, materialize_long_texts
+from linkloom.core.partitions import as_lookup
+from linkloom.core.scratch import materialize, materialize_counted, materialize_measured
 from linkloom.sources.lines import read_records
+from linkloom.sources.xml_chunks import CHUNKS, REVISION_TAG, join_revisions
 
 # Character data and comments, in which tags are only text. One that is left open protects nothing.
 LITERAL = (
@@ -24,7 +28,6 @@ LITERAL = (
 )
 START_TAG, END_TAG = r"<page[\s/>]", r"</page\s*>"
 
-_REVISION = "<revision"
 # Text that hangs on to an end tag shows that the page was damaged, and is rejected with it.
 _ENDING = rf"{END_TAG}[^<\s]*+"
 _RECORD = rf"(?:{START_TAG})?(?:[^<]++|{LITERAL}|(?!{START_TAG}|{END_TAG})<)*+(?:{_ENDING})?"
@@ -36,90 +39,124 @@ _FRAME = (
 )
 
 
-class PageTexts(NamedTuple):
-    """The ``page_xml`` of uncut records, and ``(record, place, raw, page_xml)`` for the others.
+class ParsedPages(NamedTuple):
+    """What a parser made of the uncut records, and of the parts of the others.
 
-    A part's ``page_xml`` is its ``raw`` text with the page tags that the cuts took from it.
+    Parts also have their ``record`` and their ``place`` in it, and say if the file ``is_cut_off``
+    in the middle of them.
     """
 
     whole: DataFrame
     parts: DataFrame
 
 
-def read_page_texts(spark: SparkSession, path: str, revisions_per_part: int) -> PageTexts:
-    """The records of the plain, gzip or bzip2 files that ``path`` matches."""
-    revisions = read_records(spark, path, _REVISION).selectExpr(
-        "line_id.file",
-        f"struct(line_id.block, line_id.row div {revisions_per_part}) AS chunk",
-        "struct(line_id.row, line AS text) AS piece",
+def read_pages_in_place(
+    spark: SparkSession, path: str, revisions_per_part: int, parse: Callable[[DataFrame], DataFrame]
+) -> ParsedPages:
+    """Parse the records of the plain, gzip or bzip2 files that ``path`` matches, in one pass.
+
+    ``parse`` gets ``(raw, page_xml, is_part)`` and must pass all other columns on. A part's
+    ``page_xml`` is its ``raw`` text with the page tags that the cuts took from it, and must give at
+    least one row. The chunks' summaries travel through it as parts without text.
+    """
+    pieces = read_records(spark, path, REVISION_TAG)
+    texts = pieces.selectExpr("line_id.file", "line_id.block", "binary(line)")
+    chunks = texts.mapInArrow(partial(join_revisions, limit=revisions_per_part), CHUNKS).selectExpr(
+        "file", "struct(split, number) AS chunk", "continues", "goes_on", "string(text) AS text"
+    )
+    is_doubtful = F.expr("summary.in_name OR summary.first_mark IS NOT NULL")
+    parsed, measured = materialize_measured(parse(_records(chunks)), n=F.count_if(is_doubtful))
+    if measured["n"] and (moves := _false_cuts(_summaries(parsed))) is not None:
+        mended = materialize(parse(_records(_rejoined(chunks, moves))))
+        parsed = parsed.join(moves, ["file", "chunk"], "left_anti").unionByName(mended)
+    return ParsedPages(parsed.where("NOT is_part"), _placed_parts(parsed))
+
+
+def _records(chunks: DataFrame) -> DataFrame:
+    """Each chunk's records and parts, and then a row with its ``summary``."""
+    marks = F.regexp_extract_all(F.regexp_replace("text", LITERAL, ""), F.lit(_LITERAL_ENDS), 0)
+    may_have = F.expr("contains(text, '<!') OR contains(text, ']]>') OR contains(text, '-->')")
+    cut = evaluate_once(
+        chunks,
+        found=F.regexp_extract_all("text", F.lit(_RECORD), 0),
+        loose_marks=F.when(may_have, marks),
+        in_name=F.substring("text", 1, len(REVISION_TAG) + 1).rlike(rf"{REVISION_TAG}[^\s/>]"),
     )
-    chunks = _mended(materialize_long_texts(_joined(revisions)))
-    found = F.regexp_extract_all("text", F.lit(_RECORD), 0)
     # The last match is empty. It stays only after an end tag, where it begins the next record.
     ends_closed = F.try_element_at("found", F.lit(-2)).rlike(_ENDING + r"(?<!\]\]>|-->)\z")
-    pieces = (
-        evaluate_once(chunks, found=found)
-        .withColumn("last", F.size("found") - F.when(~ends_closed, 2).otherwise(1))
-        .selectExpr("file", "chunk", "last", "posexplode(slice(found, 1, last + 1)) AS (i, raw)")
+    summary = """struct(
+        last > 0 OR NOT continues AS opens_record,
+        in_name,
+        get(loose_marks, 0) AS first_mark,
+        try_element_at(loose_marks, -1) AS last_mark) AS summary"""
+    position = ["file", "chunk", "continues", "goes_on", "last"]
+    records = (
+        cut.withColumn("last", F.size("found") - F.when(~ends_closed, 2).otherwise(1))
+        .selectExpr(*position, summary, "array_append(slice(found, 1, last + 1), NULL) AS found")
+        .selectExpr(*position, "summary", "posexplode(found) AS (i, raw)")
+        .select(
+            "file",
+            "chunk",
+            "raw",
+            F.expr("continues AND i = 0 AS continues"),
+            F.expr("goes_on AND i = last AS goes_on"),
+            F.expr("if(raw IS NULL, summary, NULL) AS summary"),
+            F.col("raw").rlike(_FRAME).alias("is_frame"),
+        )
     )
-    is_frame = F.col("raw").rlike(_FRAME)
-    whole = pieces.where("i > 0 AND i < last").where(~is_frame).selectExpr("raw AS page_xml")
-    parts = _placed(materialize_long_texts(pieces.where("i = 0 OR i = last")))
-    parts = parts.where(F.expr("continues OR goes_on") | ~is_frame)
     page_xml = "concat(if(continues, '<page>', ''), raw, if(goes_on, '</page>', '')) AS page_xml"
-    return PageTexts(whole, parts.selectExpr("record", "place", "raw", page_xml))
+    is_part = "continues OR goes_on OR raw IS NULL AS is_part"
+    return records.selectExpr("*", page_xml, is_part).where("is_part OR NOT is_frame")
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
-    text = f"array_join(sort_array(collect_list(piece)).text, '{_REVISION}') AS text"
-    return spread(pieces, "file", "chunk").groupBy("file", "chunk").agg(F.expr(text))
+def _summaries(parsed: DataFrame) -> DataFrame:
+    return parsed.where("summary IS NOT NULL").select("file", "chunk", "summary.*")
 
 
-def _mended(chunks: DataFrame) -> DataFrame:
-    """Undo the rare cuts that were not at a revision: inside a literal, or at a longer tag name."""
-    loose = F.regexp_extract_all(F.regexp_replace("text", LITERAL, ""), F.lit(_LITERAL_ENDS), 0)
-    may_have = F.expr("contains(text, '<!') OR contains(text, ']]>') OR contains(text, '-->')")
-    marks = evaluate_once(chunks, loose=F.when(may_have, loose)).selectExpr(
-        "file",
-        "chunk",
-        r"left(text, 1) RLIKE r'[^\s/>]' AS in_name",
-        "get(loose, 0) AS first",
-        "try_element_at(loose, -1) AS last",
-    )
+def _false_cuts(summaries: DataFrame) -> DataFrame | None:
+    """The chunks around the rare cuts inside a literal or a longer tag name, if there are any.
+
+    Those that belong together have the same ``target``.
+    """
     forwards = Window.partitionBy("file").orderBy("chunk")
-    opened = F.last("last", True).over(forwards.rowsBetween(Window.unboundedPreceding, -1))
-    closed = F.last("first", True).over(Window.partitionBy("file").orderBy(F.desc("chunk")))
+    opened = F.last("last_mark", True).over(forwards.rowsBetween(Window.unboundedPreceding, -1))
+    closed = F.last("first_mark", True).over(Window.partitionBy("file").orderBy(F.desc("chunk")))
     in_literal = F.concat_ws("", opened, closed).isin("<![CDATA[]]>", "<!---->")
-    cuts = marks.withColumn("cut", F.when(~in_literal & ~F.col("in_name"), F.col("chunk")))
+    cuts = summaries.withColumn("cut", F.when(~in_literal & ~F.col("in_name"), F.col("chunk")))
     target = F.coalesce(F.max("cut").over(forwards), F.min("chunk").over(forwards))
     moved = cuts.select("file", "chunk", target.alias("target")).where("chunk != target")
-    moves, n_moves = materialize_counted(moved)
-    if not n_moves:
-        return chunks
-    moves = materialize(moves.union(moves.select("file", "target", "target")).distinct())
-    touched = chunks.join(as_lookup(moves), ["file", "chunk"])
-    rejoined = _joined(touched.selectExpr("file", "target AS chunk", "struct(chunk, text) piece"))
-    return chunks.join(as_lookup(moves), ["file", "chunk"], "left_anti").union(rejoined)
+    moves, n_moves = materialize_counted(
+        moved.selectExpr("file", "explode(array(chunk, target)) AS chunk", "target").distinct()
+    )
+    return as_lookup(moves) if n_moves else None
+
 
+def _rejoined(chunks: DataFrame, moves: DataFrame) -> DataFrame:
+    """Undo false cuts. No text was kept for that, so it takes a second scan of the files."""
+    together = chunks.join(moves, ["file", "chunk"]).groupBy("file", "target")
+    return together.agg(
+        F.min_by("continues", "chunk").alias("continues"),
+        F.max_by("goes_on", "chunk").alias("goes_on"),
+        F.expr("array_join(sort_array(collect_list(struct(chunk, text))).text, '') AS text"),
+    ).withColumnRenamed("target", "chunk")
 
-def _placed(ends: DataFrame) -> DataFrame:
-    """Say which record the first and last piece of each chunk belong to, and where in it."""
+
+def _placed_parts(parsed: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("file").orderBy("chunk")
-    numbered = ends.where("i = last").select(
-        "file", "chunk", "last", F.row_number().over(in_order).alias("number")
-    )
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = _summaries(parsed).withColumn("number", F.row_number().over(in_order))
     borders = numbered.select(
         "file",
         "chunk",
         "number",
-        F.nvl(F.max(F.expr("if(last > 0, number, 0)")).over(before), F.lit(0)).alias("opened_in"),
-        F.lead("number").over(in_order).isNotNull().alias("has_next"),
+        F.max(F.expr("if(opens_record, number, 0)")).over(before).alias("opened_in"),
+        F.lead("number").over(in_order).isNull().alias("ends_file"),
     )
-    return ends.join(as_lookup(materialize(borders)), ["file", "chunk"]).selectExpr(
-        "struct(file, if(i = 0, opened_in, number) AS opened_in) AS record",
-        "if(i = 0, number - opened_in, 0) AS place",
-        "i = 0 AND number > 1 AS continues",
-        "i = last AND has_next AS goes_on",
-        f"if(i = 0 AND number > 1, '{_REVISION}' || raw, raw) AS raw",
+    parts = parsed.where("continues OR goes_on")
+    placed = parts.join(as_lookup(materialize(borders)), ["file", "chunk"])
+    return placed.where("continues OR NOT (is_frame AND ends_file)").selectExpr(
+        *parts.columns,
+        "struct(file, if(continues, opened_in, number) AS opened_in) AS record",
+        "if(continues, number - opened_in, 0) AS place",
+        "goes_on AND ends_file AS is_cut_off",
     )
