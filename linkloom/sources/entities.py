@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.core.frames import evaluate_once
-from linkloom.sources.lines import Parsed, Source, read_lines, with_json_object
+from linkloom.sources.lines import Parsed, Source, read_lines, with_json_members, with_json_object
 
 # Variants keep the JSON type of a value, so that a number is not mistaken for a string. Labels
 # and claims, the bulk of a dump, are skipped by the parser.
@@ -56,14 +56,26 @@ def flatten_sitelinks(spark: SparkSession, source: Source) -> Parsed:
 
 
 def read_sitelinks(spark: SparkSession, source: Source) -> Parsed:
-    """Read flattened ``{"enwiki":"Alpha", ...}`` lines. They hold no ``entity_id``."""
+    """Read flattened ``{"enwiki":"Alpha", ...}`` lines. They hold no ``entity_id``.
+
+    A line is rejected unless it is exactly one object that names each site once, and whose titles
+    are strings. A null title is no sitelink.
+    """
     flat = evaluate_once(
-        read_lines(spark, source).select("line"),
-        sitelinks=F.from_json("line", "map<string,string>"),
+        with_json_members(read_lines(spark, source).select("line")), object=F.col("object")
+    )
+    has_repeats = F.expr("size(array_distinct(map_keys(object))) < size(object)")
+    has_other_types = F.expr(
+        "exists(map_values(object), title -> schema_of_variant(title) NOT IN ('STRING', 'VOID'))"
     )
-    return Parsed.classify(
-        flat,
-        [F.lit(None).cast("string").alias("entity_id"), "sitelinks"],
-        F.when(F.col("sitelinks").isNull(), "malformed_json"),
-        F.col("line"),
+    reason = (
+        F.when(F.col("object").isNull(), "malformed_json")
+        .when(has_repeats, "repeated_site")
+        .when(has_other_types, "bad_title")
     )
+    titles = F.expr("map_filter(cast(object AS map<string, string>), (_, t) -> t IS NOT NULL)")
+    columns = [
+        F.lit(None).cast("string").alias("entity_id"),
+        F.when(F.col("reason").isNull(), titles).alias("sitelinks"),
+    ]
+    return Parsed.classify(flat, columns, reason, F.col("line"))

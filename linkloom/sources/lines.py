@@ -114,15 +114,22 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def with_json_object(lines: DataFrame, fields: str, trailing_comma: bool = False) -> DataFrame:
-    """Add ``object``: the declared ``fields`` of ``line``, or null unless it is one JSON object.
+    """Add ``object``: the declared ``fields`` of ``line``, or null unless it is one JSON object."""
+    return _with_sole_value(lines, f"struct<{fields}, end_of_line: variant>", trailing_comma)
 
-    Spark's parser ignores whatever follows the first value. So the line is parsed as the first of
-    two array elements, and counts only if the parser arrives at the second.
-    """
+
+def with_json_members(lines: DataFrame) -> DataFrame:
+    """Like :func:`with_json_object`, with a map of all members, whose values keep their types."""
+    return _with_sole_value(lines, "map<string, variant>", trailing_comma=False)
+
+
+def _with_sole_value(lines: DataFrame, value_type: str, trailing_comma: bool) -> DataFrame:
+    # Spark's parser ignores whatever follows the first value. So the line is parsed as the first of
+    # two array elements, and counts only if the parser arrives at the second.
     has_comma = r"endswith(line, ',') OR line RLIKE r',\s*\z'" if trailing_comma else "false"
     separator = F.expr(f"if({has_comma}, '', ',')")
     wrapped = F.concat(F.lit('{"values":['), "line", separator, F.lit('{"end_of_line":true}]}'))
-    schema = f"values array<struct<{fields}, end_of_line: variant>>, corrupt string"
+    schema = f"values array<{value_type}>, corrupt string"
     parsed = evaluate_once(lines, json=F.from_json(wrapped, schema, _STRICT_JSON))
     whole = F.expr(
         "json.corrupt IS NULL AND size(json.values) = 2"
