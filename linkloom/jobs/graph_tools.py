@@ -1,4 +1,4 @@
-"""Jobs on an edge list file: count it, clean it, analyse it, sample it."""
+"""Jobs on an edge list file: count it, clean it, analyse it, sample it, find its topics."""
 
 from __future__ import annotations
 
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from linkloom.core import files
 from linkloom.core.reports import log_table, preview
-from linkloom.core.scratch import scratch_path
+from linkloom.core.scratch import materialize, scratch_path
 from linkloom.functions.draws import DEFAULT_SEED
 from linkloom.jobs.intake import Intake, summarize
 from linkloom.operators.graph.cleaning import MAX_OUT_RATE, clean_graph
-from linkloom.operators.graph.degrees import graph_size, out_rate_histogram
+from linkloom.operators.graph.communities import MIN_GAIN, community_summary, find_communities
+from linkloom.operators.graph.degrees import Graph, graph_size, out_rate_histogram
 from linkloom.operators.graph.neighborhoods import HOPS, N_SAMPLES, sample_neighborhoods
 from linkloom.schemas import EDGES
 from linkloom.sources.edge_list import read_edge_list
@@ -33,6 +34,14 @@ class CleanedGraph(NamedTuple):
     n_edges: int
 
 
+class Communities(NamedTuple):
+    """``(vertex_id, community, n_members)`` for each kept vertex, and how good the division is."""
+
+    members: DataFrame
+    n_communities: int
+    modularity: float
+
+
 def count_graph(spark: SparkSession, *, edges: Source, rejects: str | None = None) -> DataFrame:
     """Count the vertices and edges of an edge list.
 
@@ -102,6 +111,27 @@ def sample_graph(
     return samples
 
 
+def group_articles(
+    spark: SparkSession,
+    *,
+    edges: Source,
+    output: str,
+    max_rate: int = MAX_OUT_RATE,
+    min_gain: float = MIN_GAIN,
+    seed: int = DEFAULT_SEED,
+) -> Communities:
+    """Divide the cleaned graph into densely linked topics, and write each article's as Parquet."""
+    files.require_new(spark, output=output)
+    intake = _take_in(spark, edges)
+    vertices, kept = clean_graph(intake["edges"], max_rate)
+    graph = Graph(vertices, materialize(kept))
+    members = write_table(find_communities(graph, min_gain, seed), output)
+    intake.quarantine(output)
+    found = Communities(members, *community_summary(graph.edges, members).first())
+    log.info("%d communities with a modularity of %.4f", found.n_communities, found.modularity)
+    return found
+
+
 def _take_in(spark: SparkSession, edges: Source) -> Intake:
     files.require_inputs(spark, edges=edges)
     return Intake(edges=read_edge_list(spark, edges))
