@@ -76,3 +76,13 @@ def recent_edit_holdout(histories: DataFrame, one_in: int = HOLD_OUT_ONE_IN) ->
     """
     held_out = (F.col("pos") > 1) & ((F.col("n_pages") - F.col("pos")) * one_in < F.col("n_pages"))
     return ordered_pages(histories).select("user_id", "pos", "page_id", held_out.alias("held_out"))
+
+
+def split_off_recent(ordered: DataFrame, one_in: int = HOLD_OUT_ONE_IN) -> Split:
+    """Divide :func:`ordered_pages` as :func:`recent_edit_holdout` does.
+
+    The training side keeps ``pos`` and has its own ``n_pages``, so it can be divided again.
+    """
+    n_earlier = F.expr(f"greatest(n_pages - (n_pages + {one_in - 1}) div {one_in}, 1)")
+    marked = ordered.select("user_id", "pos", "page_id", n_earlier.alias("n_pages"))
+    return Split(marked.where("pos <= n_pages"), marked.where("pos > n_pages")["user_id", "page_id"])
