@@ -12,8 +12,15 @@ from pyspark.sql import SparkSession
 from linkloom.core import files
 from linkloom.core.scratch import discard_scratch
 from linkloom.core.session import open_session
-from linkloom.jobs import editor_histories, graph_tools, incremental, language_mapping
+from linkloom.jobs import (
+    article_vectors,
+    editor_histories,
+    graph_tools,
+    incremental,
+    language_mapping,
+)
 from linkloom.jobs.article_graph import build_article_graph
+from linkloom.jobs.backlog import rank_backlogs
 from linkloom.jobs.dataset import build_dataset
 from linkloom.jobs.recommender import evaluate_recommender
 from linkloom.jobs.suggestions import suggest_articles
@@ -89,6 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
     _dump_commands(command)
     _editor_commands(command)
     _graph_commands(command)
+    _model_commands(command)
     _update_commands(command)
     _query_command(command)
     return parser
@@ -194,6 +202,36 @@ def _graph_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     sampling.add_argument("--hops", type=int, help="how many links away a draw may lie")
     sampling.add_argument("--seed", type=int, help="seed of the draws")
 
+    grouping = command("find-communities", graph_tools.group_articles)
+    _edge_list_option(grouping)
+    _output_option(grouping)
+    _max_rate_option(grouping)
+    grouping.add_argument("--min-gain", type=float, help="modularity that is worth another pass")
+    grouping.add_argument("--seed", type=int, help="seed of the order of moves")
+
+
+def _model_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    backlogs = command("rank-backlogs", rank_backlogs)
+    backlogs.add_argument("--histories", required=True, help="history JSON lines")
+    backlogs.add_argument("--edges", required=True, help="edge list files")
+    _output_option(backlogs)
+    backlogs.add_argument("--k", type=int, help="length of each list")
+
+    texts = command("embed-texts", article_vectors.learn_text_vectors)
+    texts.add_argument("--input", dest="documents", required=True, help="Parquet table of texts")
+    _output_option(texts)
+    texts.add_argument("--dim", type=int, help="dimensions of the vectors")
+    texts.add_argument("--min-texts", type=int, help="fewest texts of a word that is predicted")
+
+    learning = command("embed-graph", article_vectors.learn_graph_model)
+    learning.add_argument("--dim", type=int, help="dimensions of the vectors")
+    placing = command("place-articles", article_vectors.extend_graph_model)
+    placing.add_argument("--labels", help="labels from article-graph, to judge the placement")
+    for job in learning, placing:
+        _edge_list_option(job)
+        job.add_argument("--model", required=True, help="folder of the saved vectors")
+        _rejects_option(job)
+
 
 def _update_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     merge = command("merge-histories", incremental.merge_revision_file)

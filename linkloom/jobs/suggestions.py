@@ -41,8 +41,8 @@ def suggest_articles(
 ) -> DataFrame:
     """Store and return a hundred articles for each editor that they have not edited yet.
 
-    ``source`` is "graph" for a list that lies near the editor's articles in the link graph, and
-    "popular" for an editor none of whose articles is in it. Another run replaces the table, and
+    ``source`` is "graph" for a list by mean cosine with the graph vectors of the editor's articles,
+    and "popular" for an editor none of whose articles has one. Another run replaces the table, and
     repeats only the stages that were not finished or whose input has changed.
     """
     dumps = {"pages": pages, "redirects": redirects, "pagelinks": pagelinks}
@@ -62,7 +62,6 @@ def suggest_articles(
     titles = materialize(articles.groupBy("page_id").agg(F.min("title").alias("title")))
     lists = embedding_recommendations(
         spark.read.parquet(files.child(model, "vectors")),
-        spark.read.parquet(files.child(model, "edges")),
         materialize(to_interactions(histories)),
         offered=titles,
     )
@@ -80,5 +79,5 @@ def suggestions_table(spark: SparkSession, output: str) -> StoredTable:
 
 def _learn_vectors(spark: SparkSession, *, edges: str, output: str) -> None:
     vertices, kept = clean_graph(materialize(spark.read.csv(edges, EDGES, sep="\t")))
-    graph = Graph(vertices, write_table(kept, files.child(output, "edges")))
+    graph = Graph(vertices, materialize(kept))
     write_table(graph_embeddings(graph), files.child(output, "vectors"))

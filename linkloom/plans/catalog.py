@@ -43,6 +43,7 @@ TABLE_SCHEMAS = {
     "revision_lines": schemas.LINES,
     "edge_lines": schemas.LINES,
     "history_lines": schemas.LINES,
+    "documents": "doc_id bigint, text string",
 }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import editor_histories, graph_tools
 from linkloom.jobs.article_graph import build_article_graph
+from linkloom.jobs.backlog import rank_backlogs
 from linkloom.jobs.dataset import build_dataset
 from linkloom.jobs.language_mapping import LanguageMapping, extract_sitelinks, map_editions
 from linkloom.jobs.recommender import evaluate_recommender
@@ -145,15 +146,28 @@ def editor_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def article_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The densely linked topic of each article in the cleaned graph, and that topic's size."""
+    edges, output = Catalog(spark, data_dir).lines("edge_lines"), output_path(spark, "communities")
+    return graph_tools.group_articles(spark, edges=edges, output=output).members
+
+
+def learned_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each editor's 100 best pages among those of three recommenders, by a learned score."""
+    histories, edges = map(Catalog(spark, data_dir).lines, ("history_lines", "edge_lines"))
+    output = output_path(spark, "backlogs")
+    return rank_backlogs(spark, histories=histories, edges=edges, output=output).lists
+
+
 def _map_raw_editions(spark: SparkSession, data_dir: str, debug: bool) -> LanguageMapping:
-    catalog = Catalog(spark, data_dir)
+    catalog, sitelinks = Catalog(spark, data_dir), output_path(spark, "sitelinks")
+    extract_sitelinks(spark, dump=catalog.lines("entity_lines"), output=sitelinks)
     return map_editions(
         spark,
         **catalog.sql_dumps(from_pages=_PAGES, to_pages=_SISTER_PAGES),
         from_site=RAW_SITE,
         to_site=RAW_SISTER_SITE,
-        sitelinks=catalog.lines("entity_lines"),
-        from_entities=True,
+        sitelinks=sitelinks,
         output=output_path(spark, "language_pairs"),
         debug=debug,
     )
