@@ -50,8 +50,8 @@ def stream_project_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's degrees and cleaning verdict after all links have arrived."""
     catalog = Catalog(spark, data_dir)
-    pages, redirects = catalog.table("wiki_pages"), catalog.table("page_redirects")
-    job = LinkDegrees(spark, output_path(spark, "degrees"), pages, redirects)
+    links, pages, redirects = catalog.link_tables()
+    job = LinkDegrees(spark, output_path(spark, "degrees"), pages, redirects, typical_links=links)
     return catalog.backfill(job, "page_links")
 
 

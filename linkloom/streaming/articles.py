@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import schemas
+from linkloom.core.partitions import as_lookup
 from linkloom.core.scratch import materialize
-from linkloom.core.skew import reusable, skew_join
+from linkloom.core.skew import HotKeys, reusable, skew_join
 from linkloom.functions.times import utc_date, utc_month
 from linkloom.operators.activity import editors_per_window, trending_articles, window_blocks
 from linkloom.operators.graph.cleaning import MAX_OUT_RATE, is_clean
-from linkloom.operators.graph.degrees import vertex_degrees, vertices_of
-from linkloom.operators.links import look_up_links, title_index
+from linkloom.operators.graph.degrees import vertex_degrees
+from linkloom.operators.links import article_links, by_title, title_index
 from linkloom.streaming.base import StreamJob
 from linkloom.streaming.editors import EditStreamJob
 
@@ -97,9 +98,14 @@ class ProjectActivity(EditStreamJob):
 
 
 class LinkDegrees(StreamJob):
-    """Resolves arriving links against fixed page tables, and keeps each vertex's degrees."""
+    """Resolves arriving links against fixed page tables, and keeps each vertex's degrees.
+
+    A stream cannot be sampled ahead of its join. So if there are too many titles to broadcast, the
+    much-linked ones are looked for in ``typical_links``, such as an earlier dump.
+    """
 
     schema = schemas.PAGE_LINKS
+    is_stateful = True
 
     def __init__(
         self,
@@ -107,11 +113,12 @@ class LinkDegrees(StreamJob):
         folder: str,
         pages: DataFrame,
         redirects: DataFrame,
+        typical_links: DataFrame | None = None,
         max_out_rate: int = MAX_OUT_RATE,
     ):
         super().__init__(spark, folder)
         self._index = materialize(title_index(pages, redirects))
-        self._max_out_rate = max_out_rate
+        self._typical_links, self._max_out_rate = typical_links, max_out_rate
         self.edges = self.table("edges", schemas.EDGES)
         self.vertices = self.table(
             "vertices",
@@ -119,16 +126,24 @@ class LinkDegrees(StreamJob):
             key=["vertex_id"],
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        if self._typical_links is None:
+            resolved = _titled(stream).join(as_lookup(self._index), "title")
+        else:
+            hot_titles = HotKeys(_titled(self._typical_links), "title")
+            resolved = hot_titles.join(_titled(stream), self._index)
+        edges = resolved.selectExpr("src", "page_id AS dst")
+        return edges.unionByName(vertex_degrees(edges), allowMissingColumns=True)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        edges = self.edges.write(look_up_links(batch, self._index), batch_id)
-        totals = (
-            self.vertices.read(before=batch_id, matching=vertices_of(edges))
-            .unionByName(vertex_degrees(edges), allowMissingColumns=True)
-            .groupBy("vertex_id")
-            .agg(F.sum("in_degree").alias("in_degree"), F.sum("out_degree").alias("out_degree"))
-        )
-        self.vertices.write(totals.withColumn("kept", is_clean(self._max_out_rate)), batch_id)
+        self.edges.write(batch.where("in_degree IS NULL"), batch_id)
+        changed = batch.where("in_degree IS NOT NULL")
+        self.vertices.write(changed.withColumn("kept", is_clean(self._max_out_rate)), batch_id)
 
     def result(self) -> DataFrame:
         """``(vertex_id, in_degree, out_degree, kept)``, where ``kept`` is the cleaning verdict."""
         return self.vertices.read()
+
+
+def _titled(links: DataFrame) -> DataFrame:
+    return by_title(article_links(links), "target_title", "src")

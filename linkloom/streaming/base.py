@@ -1,12 +1,15 @@
 """What all streaming jobs share.
 
-Wiki data can arrive years late and must still count, so no watermark could ever release state.
-The jobs therefore keep their state in stored tables on the shared file system instead of in the
-executors. A batch looks up only the keys that it touches and writes only the rows that change.
+Wiki data can arrive years late and must still count, so there are no watermarks and no state is
+ever released. What matters is that a batch does not read more as the state grows:
 
-A batch reads each table as it was before that batch, and writes under the batch's number. So if
-a stop falls between two of its writes, the repeated batch computes the same rows, skips the write
-that was made and makes the other.
+* State per editor, vertex or entity lives in Spark's state store, on disk, where a batch looks up
+  just its own keys. Such a job only writes its stored tables.
+* State that is needed by time lives in the stored tables themselves. A batch opens the buckets of
+  the hours or days that it touches, as they were before that batch.
+
+A batch writes under its own number. So if a stop falls between two of its writes, the repeated
+batch computes the same rows, skips the write that was made and makes the other.
 """
 
 from __future__ import annotations
@@ -20,10 +23,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from linkloom.core import files
-from linkloom.core.scratch import scratch_path, temporary_tables
+from linkloom.core.scratch import materialize, scratch_path, temporary_tables
+from linkloom.core.session import default_settings
 from linkloom.storage.tables import StoredTable
 
 _MIN_ROWS_PER_FILE = 25_000
+# State is kept on the executors' disks rather than their heaps, and a batch uploads only changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -31,13 +42,15 @@ class StreamJob(ABC):
 
     # The columns that the job reads from its stream.
     schema: ClassVar[str]
+    # Whether ``prepare`` uses the state store, and so gives the rows that each batch changed.
+    is_stateful: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Filters and projections that the source can apply while it reads."""
+        """The part of the job that runs as a streaming query."""
         return stream
 
     @abstractmethod
@@ -53,11 +66,13 @@ class StreamJob(ABC):
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             with temporary_tables(self.spark):
-                self.apply(batch, batch_id)
+                # State is saved when a batch is computed, even if its writes are then skipped.
+                self.apply(materialize(batch) if self.is_stateful else batch, batch_id)
 
-        writer = self.prepare(stream).writeStream.foreachBatch(apply_batch)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(apply_batch)
         writer = writer.option("checkpointLocation", files.child(self.folder, "checkpoint"))
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        with default_settings(stream.sparkSession, _STATE_ON_DISK):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived so far and return the result."""

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkloom.core import files
-from linkloom.core.ranking import top_per_group
+from linkloom import schemas
 from linkloom.core.scratch import materialize
 from linkloom.core.skew import skew_join
 from linkloom.functions.times import period_number
-from linkloom.jobs.incremental import StoredHistories
 from linkloom.operators.activity import SESSION_GAP_SECONDS, edit_spans, join_spans
 from linkloom.operators.editors import MAX_PAGES, filter_revisions
 from linkloom.streaming.base import StreamJob
+from linkloom.streaming.first_edits import earliest_pages
 
 
 class EditStreamJob(StreamJob):
@@ -33,73 +32,72 @@ class EditStreamJob(StreamJob):
 
 
 class LiveHistories(EditStreamJob):
-    """Keeps every editor's ordered history current. A late edit can move a page forward."""
+    """Keeps every editor's ordered history current. A late edit can move a page forward.
+
+    An editor who passes ``max_pages`` is taken out of the table, and their state keeps them out.
+    """
+
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, max_pages: int = MAX_PAGES, **limits):
         super().__init__(spark, folder, **limits)
-        self.histories = StoredHistories(spark, files.child(folder, "histories"), max_pages)
+        self._max_pages = max_pages
+        self.histories = self.table(
+            "histories", f"{schemas.HISTORIES}, last_ts timestamp", key=["user_id"]
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        edits = super().prepare(stream).withColumn("is_new", F.lit(False))
+        return earliest_pages(edits, self._max_pages + 1).where("full_since IS NULL OR just_filled")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.histories.merge(batch, batch_id)
+        self.histories.write(batch, batch_id, delete=F.col("just_filled"))
 
     def result(self) -> DataFrame:
         """``(user_id, page_ids, last_ts)`` for the editors within the page limit."""
-        return self.histories.histories()
+        return self.histories.read()
 
 
 class HeavyEditorWatch(EditStreamJob):
     """Counts each editor's articles, and writes one alert when they pass ``max_pages``.
 
-    An editor's row holds only their earliest ``max_pages + 1`` first edits, the last of which is
-    the moment of passing. Late edits can only move first edits forward, so the rest never matter.
+    The pairs seen so far are state of their own, keyed by editor and page, so those of a bot are
+    spread over all tasks. An editor's state holds only their earliest ``max_pages + 1`` pages.
     """
 
+    is_stateful = True
+
     def __init__(self, spark: SparkSession, folder: str, max_pages: int = MAX_PAGES, **limits):
         super().__init__(spark, folder, **limits)
         self._max_pages = max_pages
         summary = "user_id bigint, n_pages bigint, heavy_since timestamp"
-        earliest = "earliest array<struct<ts: timestamp, page_id: bigint>>"
-        self.pages = self.table("pages", "user_id bigint, page_id bigint")
-        self.editors = self.table(
-            "editors", f"{summary}, {earliest}, just_passed boolean", key=["user_id"]
-        )
+        self.editors = self.table("editors", summary, key=["user_id"])
         self.alerts = self.table("alerts", summary)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new_pages = self.pages.add_new(batch.select("user_id", "page_id"), batch_id)
-        stored = self.editors.read(before=batch_id, matching=batch.select("user_id").distinct())
-        counts = (
-            stored.selectExpr("user_id", "n_pages", "n_pages AS n_before")
-            .union(new_pages.selectExpr("user_id", "1L", "0L"))
-            .groupBy("user_id")
-            .agg(F.sum("n_pages").alias("n_pages"), F.sum("n_before").alias("n_before"))
-        )
-        first_edits = (
-            batch.unionByName(stored.select("user_id", F.inline("earliest")))
-            .groupBy("user_id", "page_id")
-            .agg(F.min("ts").alias("ts"))
-        )
-        earliest = (
-            top_per_group(first_edits, "user_id", ["ts", "page_id"], self._max_pages + 1)
-            .groupBy("user_id")
-            .agg(F.expr("sort_array(collect_list(struct(ts, page_id))) AS earliest"))
-        )
-        passed = (F.col("n_before") <= self._max_pages) & (F.col("n_pages") > self._max_pages)
-        updated = counts.join(earliest, "user_id").withColumns(
-            {"heavy_since": F.get("earliest", self._max_pages)["ts"], "just_passed": passed}
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        edits = super().prepare(stream)
+        new_pairs = edits.dropDuplicates(["user_id", "page_id"]).withColumn("is_new", F.lit(True))
+        flagged = new_pairs.union(edits.withColumn("is_new", F.lit(False)))
+        return earliest_pages(flagged, self._max_pages + 1).selectExpr(
+            "user_id", "n_new AS n_pages", "full_since AS heavy_since", "just_filled"
         )
-        self.alerts.write(self.editors.write(updated, batch_id).where("just_passed"), batch_id)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.editors.write(batch, batch_id)
+        self.alerts.write(batch.where("just_filled"), batch_id)
 
     def result(self) -> DataFrame:
         """``(user_id, n_pages, heavy_since)`` for every editor."""
-        return self.editors.read().select("user_id", "n_pages", "heavy_since")
+        return self.editors.read()
 
 
 class EditSessions(EditStreamJob):
     """Groups each editor's edits into sittings, which a pause of over ``gap_seconds`` ends.
 
-    A late edit can bridge two stored sittings; the joined one then replaces its pieces. Only the
-    sittings that gain an edit are counted again.
+    Time is cut into periods of that length, so an editor's edits in one period belong to one sitting.
+    A sitting is stored under each of its periods, and both tables are bucketed by period. A batch
+    therefore reads only the hours around its edits, however many editors it has. A late edit can
+    bridge two sittings; the joined one then overwrites the periods of its pieces.
     """
 
     def __init__(
@@ -114,9 +112,10 @@ class EditSessions(EditStreamJob):
         )
         self.sessions = self.table(
             "sessions",
-            "user_id bigint, first_ts timestamp, last_ts timestamp, "
+            "user_id bigint, period bigint, first_ts timestamp, last_ts timestamp, "
             "n_revisions bigint, n_pages bigint",
-            key=["user_id", "first_ts"],
+            key=["user_id", "period"],
+            bucket_by="period",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -134,20 +133,16 @@ class EditSessions(EditStreamJob):
                 F.count_distinct("page_id").alias("n_pages"),
             )
         )
-        absorbed = pieces.where("NOT is_new AND first_ts != session_start").drop("last_ts")
-        changes = sessions.unionByName(absorbed, allowMissingColumns=True)
-        self.sessions.write(changes, batch_id, delete=F.col("last_ts").isNull())
+        self.sessions.write(sessions.withColumn("period", covered), batch_id)
 
     def result(self) -> DataFrame:
         """``(user_id, first_ts, last_ts, n_revisions, n_pages)``, open sittings included."""
-        return self.sessions.read()
+        return self.sessions.read().where(F.col("period") == self._period("first_ts")).drop("period")
 
     def _pieces_of_changed_sessions(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        # A sitting's end only moves forward, and a removed one has none, so no old version returns.
-        horizon = F.lit(arrived.agg(F.min("period") - 1).first()[0])
-        in_reach = F.col("last_ts").isNull() | (self._period("last_ts") >= horizon)
-        editors = arrived.select("user_id").distinct()
-        stored = self.sessions.read(before=batch_id, where=in_reach, matching=editors)
+        around = F.expr("explode(sequence(period - 1, period + 1)) AS period")
+        near = arrived.select("user_id", around).distinct()
+        stored = self.sessions.read(before=batch_id, matching=near).drop("period").distinct()
         span = ["user_id", "first_ts", "last_ts"]
         spans = stored.selectExpr(*span, "false AS is_new").union(
             edit_spans(arrived, self._gap_seconds).selectExpr(*span, "true")

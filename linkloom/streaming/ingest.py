@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkloom import schemas
 from linkloom.functions.times import utc_date, utc_year
 from linkloom.sources.entities import parse_entities
+from linkloom.sources.lines import Parsed
 from linkloom.streaming.base import StreamJob
 
 
@@ -65,6 +66,7 @@ class SitelinkUpserts(StreamJob):
     """
 
     schema = schemas.LINES
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -72,22 +74,16 @@ class SitelinkUpserts(StreamJob):
         self.entities = self.table("entities", f"{schemas.SITELINKS}, {version}", key=["entity_id"])
         self.rejects = self.table("rejects", "reason string, raw string")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # A malformed line is a group of its own. That spares parsing every line a second time.
+        entity = F.expr("if(reason IS NULL, entity_id, NULL) AS entity")
+        reject = F.expr("if(reason IS NULL, NULL, xxhash64(line_id, raw)) AS reject")
+        winner = F.expr("max_by(struct(*), struct(lastrevid, line_id)) AS winner")
+        return parse_entities(stream).records.groupBy(entity, reject).agg(winner).select("winner.*")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_entities(batch).staged()
-        if parsed.n_rejected:
-            self.rejects.write(parsed.rejects, batch_id)
-        arrived = parsed.rows
-        stored = self.entities.read(
-            before=batch_id, matching=arrived.select("entity_id").distinct()
-        )
-        winners = (
-            arrived.withColumn("is_stored", F.lit(False))
-            .unionByName(stored.withColumn("is_stored", F.lit(True)))
-            .groupBy("entity_id")
-            .agg(F.expr("max_by(struct(*), struct(lastrevid, line_id, is_stored)) AS winner"))
-            .select("winner.*")
-        )
-        self.entities.write(winners.where("NOT is_stored"), batch_id)
+        self.entities.write(Parsed(batch).rows, batch_id)
+        self.rejects.write(Parsed(batch).rejects, batch_id)
 
     def result(self) -> DataFrame:
         """``(entity_id, site, title, lastrevid)`` for every current sitelink."""

@@ -49,7 +49,8 @@ def run_stream(
         categories = fixed("categories", schemas.CATEGORY_LINKS).distinct()
         context = [article_projects(fixed("pages", schemas.PAGES), categories)]
     elif job_type is LinkDegrees:
-        context = [fixed("pages", schemas.PAGES), fixed("redirects", schemas.REDIRECTS)]
+        arrived = spark.read.schema(LinkDegrees.schema).parquet(inbox)
+        context = [fixed("pages", schemas.PAGES), fixed("redirects", schemas.REDIRECTS), arrived]
     else:
         context = []
     job = job_type(spark, state, *context)

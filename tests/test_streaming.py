@@ -2,12 +2,15 @@
 
 from dataclasses import replace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkloom import schemas
 from linkloom.core.frames import small_table
 from linkloom.storage.tables import StoredTable
+from linkloom.streaming import first_edits
 from linkloom.streaming.articles import LinkDegrees, ProjectActivity, TrendingArticles
 from linkloom.streaming.base import arriving_files, replay
 from linkloom.streaming.editors import EditSessions, HeavyEditorWatch, LiveHistories
@@ -92,6 +95,91 @@ def test_a_batch_opens_few_files_however_long_the_stream_has_run(spark, folder,
     assert max(per_batch) <= 6 and whole_table > 15
 
 
+def spaced_edits(spark, ids, editor, slot):
+    """One qualifying revision for each of ``ids``. Those of a slot are hours from all others."""
+    return spark.range(ids.start, ids.stop, numPartitions=1).selectExpr(
+        f"1 + {editor} AS user_id",
+        "'Editor' AS user_name",
+        "xxhash64(id) AS page_id",
+        "false AS minor",
+        "100L AS bytes",
+        f"timestamp_seconds(1500001200 + ({slot}) * 14400 + id % 600) AS ts",
+    )
+
+
+def keyed_stream(spark, folder, name):
+    """A job that keeps state per key, and a function that gives it one row for each id."""
+    if name == "degrees":
+        pages = spark.range(4000).selectExpr("id page_id", "0 ns", "id || '' title", "false is_redirect")
+        job = LinkDegrees(spark, folder, pages, small_table(spark, [], schemas.REDIRECTS))
+        columns = "id AS src", "0 AS target_ns", "string(id) AS target_title", "0 AS src_ns"
+    elif name == "sitelinks":
+        job = SitelinkUpserts(spark, folder)
+        columns = "id AS line_id", "to_json(struct('Q' || id AS id)) AS line"
+    else:
+        job = {"histories": LiveHistories, "heavy": HeavyEditorWatch}[name](spark, folder)
+        return job, lambda ids: spaced_edits(spark, ids, editor="id", slot="id")
+    return job, lambda ids: spark.range(ids.start, ids.stop, numPartitions=1).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("name", ["histories", "heavy", "degrees", "sitelinks"])
+def test_a_batch_looks_up_as_few_keys_in_ten_times_the_state(
+    spark, folder, tmp_path, monkeypatch, name
+):
+    (job, batch_of), inbox = keyed_stream(spark, folder, name), str(tmp_path / "inbox")
+    for ids in range(200), range(200, 2000), range(2000, 2200):
+        batch_of(ids).write.mode("append").parquet(inbox)
+    monkeypatch.delattr(StoredTable, "read")
+    query = job.start(arriving_files(spark, inbox, job.schema, files_per_batch=1))
+    query.awaitTermination()
+    first, _, last = (progress.stateOperators for progress in query.recentProgress)
+    for early, late in zip(first, last, strict=True):
+        assert (early.numRowsTotal, late.numRowsTotal) == (200, 2200)
+        assert late.customMetrics["rocksdbGetCount"] == early.customMetrics["rocksdbGetCount"]
+        assert late.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+
+
+def test_sittings_read_as_few_rows_in_ten_times_the_state(spark, tmp_path, monkeypatch):
+    read, rows_read = StoredTable.read, {}
+
+    def counting_read(table, *arguments, **options):
+        stored = read(table, *arguments, **options)
+        rows_read[n_slots] += spark.read.parquet(*stored.inputFiles()).count()
+        return stored
+
+    monkeypatch.setattr(StoredTable, "read", counting_read)
+    for n_slots in 8, 80:
+        job, rows_read[n_slots] = EditSessions(spark, str(tmp_path / str(n_slots))), 0
+        edits = job.prepare(spaced_edits(spark, range(300 * n_slots), "id % 300", "id div 300"))
+        edits = edits.selectExpr("*", "unix_seconds(ts) div 3600 AS period")
+        sittings = edits.selectExpr("*", "ts first_ts", "ts last_ts", "1 n_revisions", "1 n_pages")
+        for name, stored in ("edits", edits), ("sessions", sittings):
+            table = replace(getattr(job, name), bucket_bytes=3000)
+            table.write(stored, 0), table.write(stored.limit(0), 1), table.compact()
+        # All 300 editors go on with their last sitting, and one edit arrives very late.
+        batch = spaced_edits(spark, range(301), "id % 300", f"if(id < 300, {n_slots - 1}, 2)")
+        job.apply(job.prepare(batch), 2)
+    assert rows_read[80] < 2 * rows_read[8] and rows_read[80] < 2 * 300 * 80 / 8
+
+
+def test_a_task_condenses_a_bots_edits_without_changing_what_counts(monkeypatch):
+    monkeypatch.setattr(first_edits, "_ROWS_HELD", 100)
+    draw = np.random.default_rng(1)
+    edits = pd.DataFrame({name: draw.integers(0, 900, 6000) for name in ("page_id", "time")})
+    edits = edits.assign(user_id=draw.zipf(2.5, 6000), latest=edits["time"], n_new=1)
+    frames = (edits[start : start + 50] for start in range(0, len(edits), 50))
+    condensed = pd.concat(first_edits._condense(frames, limit=5))
+
+    def what_counts(table):
+        return {
+            user: (list(own["page_id"].unique()[:5]), own["latest"].max(), own["n_new"].sum())
+            for user, own in table.sort_values(["time", "page_id"]).groupby("user_id")
+        }
+
+    assert what_counts(condensed) == what_counts(edits)
+    assert (condensed["user_id"] == 1).sum() < (edits["user_id"] == 1).sum() / 100
+
+
 def test_late_edits_reorder_histories_and_heavy_editors_stay_out(spark, folder, feed):
     batches = [
         [revision(1, 10, 5), revision(1, 20, 6), revision(2, 1), revision(2, 2)],
