@@ -20,7 +20,7 @@ from linkloom.core.scratch import materialize
 from linkloom.core.skew import HotKeys
 from linkloom.functions.draws import DEFAULT_SEED
 from linkloom.llm.common.tables import as_stored
-from linkloom.llm.pfair import pfair_schedule, whole_shares
+from linkloom.llm.pfair import MAX_LEAD, pfair_schedule, whole_shares
 
 # This bounds what is collected and broadcast.
 MAX_SOURCES = 1 << 18
@@ -55,6 +55,7 @@ def mix_sources(
     block_size: int = 4,
     shuffle_by: Sequence[str] = ("doc_id",),
     seed: int = DEFAULT_SEED,
+    max_lead: float = MAX_LEAD,
 ) -> DataFrame:
     """A mixture of ``total`` documents, by default as many as the weighted sources have.
 
@@ -65,7 +66,9 @@ def mix_sources(
     before; the source's ``weight``; and the document's ``block`` with its ``release``,
     ``deadline`` and ``slot``.
 
-    Weights are relative and met exactly, but one below a millionth of their sum is raised to that.
+    Weights are relative and always met exactly. A share below one in ``max_lead`` would slow every
+    task of a mixture with more blocks than that, so such a mixture is refused unless it is raised.
+
     Sources without weight or without documents take no part, so an empty table stays empty. Every
     row counts as a document, whatever is null or long in it. Copies of a row are shuffled apart,
     and different rows that agree in ``shuffle_by`` take neighbouring places.
@@ -84,7 +87,7 @@ def mix_sources(
         "name string, number long, size long, weight double",
     )
 
-    schedule = pfair_schedule(spark, shares, -(-total // block_size))
+    schedule = pfair_schedule(spark, shares, -(-total // block_size), max_lead=max_lead)
     reads = _reads(schedule, sources, block_size).where(F.col("position") < total)
     keyed = _keyed(documents, sources, F.xxhash64(F.lit(seed), *shuffle_by))
     n_slices = max(4 * task_count(documents), max(sizes.values(), default=0) // _ROWS_PER_SLICE)

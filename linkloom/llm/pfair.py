@@ -21,9 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# The smallest weight sets how early a task must start.
-MIN_WEIGHT = Fraction(1, 1_000_000)
 SLOTS_PER_TASK = 1 << 22
+# How many slots early a task may have to start by default: about a minute of work.
+MAX_LEAD = 1 << 25
 
 _MIN_SLOTS_PER_TASK = 1 << 12
 _SLOTS_PER_BATCH = 1 << 14
@@ -31,9 +31,21 @@ _COLUMNS = ("slot", "number", "block", "release", "deadline")
 
 
 def pfair_schedule(
-    spark: SparkSession, shares: Sequence[int], n_slots: int, slots_per_task: int = SLOTS_PER_TASK
+    spark: SparkSession,
+    shares: Sequence[int],
+    n_slots: int,
+    slots_per_task: int = SLOTS_PER_TASK,
+    max_lead: float = MAX_LEAD,
 ) -> DataFrame:
-    """``(slot, number, block, release, deadline)``, where ``number`` is a place in ``shares``."""
+    """``(slot, number, block, release, deadline)``, where ``number`` is a place in ``shares``.
+
+    A task starts early by one block of the smallest share. More than ``max_lead`` slots are refused.
+    """
+    if shares and (lead := min(_longest_wait(shares), n_slots)) > max_lead:
+        raise ValueError(
+            f"for the smallest weight, tasks would have to start {lead} slots early;"
+            " leave that source out, give it more weight, or raise max_lead"
+        )
     per_core = -(-n_slots // spark.sparkContext.defaultParallelism)
     stretch = min(slots_per_task, max(per_core, _MIN_SLOTS_PER_TASK))
 
@@ -50,8 +62,7 @@ def pfair_schedule(
 def pfair_order(shares: Sequence[int], start: int = 0) -> Iterator[tuple[int, ...]]:
     """The rows of :func:`pfair_schedule` from slot ``start`` on. Ties go to the earlier source."""
     whole = sum(shares)
-    longest_wait = -(-whole // min(shares))
-    early = max(0, start - longest_wait)
+    early = max(0, start - _longest_wait(shares))
     unreleased = sorted(
         (block * whole // shares[source], source, block)
         for source, block in enumerate(_apportioned(shares, early))
@@ -69,13 +80,15 @@ def pfair_order(shares: Sequence[int], start: int = 0) -> Iterator[tuple[int, ..
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the exact ratio of ``weights``, each raised to ``MIN_WEIGHT`` of the sum."""
+    """Whole numbers in the exact ratio of ``weights``."""
     exact = [Fraction(str(weight)) for weight in weights]
-    least = MIN_WEIGHT * sum(exact)
-    raised = [max(weight, least) for weight in exact]
-    whole = sum(raised)
-    scale = math.lcm(*((weight / whole).denominator for weight in raised))
-    return [int(weight / whole * scale) for weight in raised]
+    whole = sum(exact)
+    scale = math.lcm(*((weight / whole).denominator for weight in exact))
+    return [int(weight / whole * scale) for weight in exact]
+
+
+def _longest_wait(shares: Sequence[int]) -> int:
+    return -(-sum(shares) // min(shares))
 
 
 def _apportioned(shares: Sequence[int], n_slots: int) -> list[int]:

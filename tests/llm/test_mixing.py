@@ -44,7 +44,7 @@ def test_no_source_is_ever_a_block_off_its_target(shares):
 def test_weights_become_whole_shares():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
     shares = whole_shares([math.pi, 1, 1e-12])
-    assert shares[2] / sum(shares) == pytest.approx(1e-6, rel=1e-5)
+    assert shares[2] * 10**12 == shares[1]
     assert shares[0] / shares[1] == math.pi
 
 
@@ -63,6 +63,19 @@ def test_uneven_weights_are_still_met_after_a_trillion_slots():
         assert abs(block - slot * weight) < 1 and abs(block + 1 - (slot + 1) * weight) < 1
 
 
+def test_tiny_weights_are_met_or_refused_but_never_raised(spark):
+    shares = whole_shares([0.9999, *[1e-9] * 100_000])
+    sources = [source for _, source, *_ in islice(pfair_order(shares), 50_000)]
+    assert sources.count(0) == 49_995
+
+    shares = whole_shares([0.7, 0.3, 1e-9])
+    with pytest.raises(ValueError, match="max_lead"):
+        pfair_schedule(spark, shares, 10**8)
+    assert pfair_schedule(spark, shares, 10**8, max_lead=math.inf).columns
+    expected = [(slot, *row) for slot, row in enumerate(slot_by_slot(shares, 300))]
+    assert rows(pfair_schedule(spark, shares, 300, slots_per_task=70, max_lead=300)) == expected
+
+
 def test_tasks_work_out_their_own_stretches_of_one_schedule(spark):
     shares = [37, 1, 12, 12, 5]
     schedule = pfair_schedule(spark, shares, 700, slots_per_task=93)
@@ -137,11 +150,14 @@ def test_nothing_to_mix_and_bad_weights(spark):
         mix_sources(empty, {"a": -1})
 
 
-def test_the_query_follows_its_weights_all_along(spark, medium_dir):
+def test_the_query_follows_the_roots_of_the_sizes_all_along(spark, medium_dir):
     mixture = queries.source_mixture(spark, medium_dir).orderBy("position").collect()
-    documents = stored_rows(medium_dir, "documents", "source")
-    weights, seen = {row.source: row.weight for row in mixture}, Counter()
-    assert (len(mixture), len(weights)) == (len(documents), len(set(documents)))
+    documents = dict(stored_rows(medium_dir, "documents", "doc_id", "source"))
+    sizes = dict(sorted(Counter(documents.values()).items()))
+    weights = [Fraction(str(n**0.5)) for n in sizes.values()]
+    slots = slot_by_slot(weights, len(documents) // 4)
+    assert [row.source for row in mixture] == [list(sizes)[n] for n, *_ in slots for _ in range(4)]
+    seen, shares = Counter(), [float(weight / sum(weights)) for weight in weights]
     for length, row in enumerate(mixture, 1):
-        seen[row.source] += 1
-        assert all(abs(seen[source] - weight * length) < 4 for source, weight in weights.items())
+        seen[documents[row.doc_id]] += 1
+        assert all(abs(seen[source] - share * length) < 4 for source, share in zip(sizes, shares))
