@@ -33,14 +33,14 @@ class ImpactIndex(NamedTuple):
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``(vec_id, vector)`` with floor(``scale`` * x) for each component x of ``embedding``.
 
-    A row is left out if its id or vector is null, or if a component is null, not finite or beyond
-    a long once scaled. Other columns are ignored.
+    A row is left out if its id or vector is null, or if a component is null or not finite. A finite
+    one that is beyond a long once scaled is an error. Other columns are ignored.
     """
-    is_usable = f"forall(embedding, x -> nvl(abs(double(x) * {scale}) < {2**63}D, false))"
-    usable = embeddings.where(f"vec_id IS NOT NULL AND {is_usable}")
-    return usable.selectExpr(
-        "bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor(double(x) * {scale})) vector"
-    )
+    is_finite = "forall(embedding, x -> nvl(abs(double(x)) < double('inf'), false))"
+    refusal = f"raise_error('vector ' || vec_id || ' is too long for a scale of {scale}')"
+    scaled = f"if(abs(double(x) * {scale}) < {2**63}D, floor(double(x) * {scale}), {refusal})"
+    usable = embeddings.where(f"vec_id IS NOT NULL AND {is_finite}")
+    return usable.selectExpr("bigint(vec_id) vec_id", f"transform(embedding, x -> {scaled}) vector")
 
 
 def build_index(vectors: DataFrame, shard_size: int | None = None) -> ImpactIndex:
@@ -76,7 +76,7 @@ def top_inner_products(index: ImpactIndex, queries: DataFrame, k: int = 5) -> Da
     Ties go to the smaller id. No row with the query's own id is a candidate, and a query with fewer
     than ``k`` candidates gets them all. A shorter vector counts as filled up with zeros, and a
     score beyond a long as the nearest long. Repeated queries count once, and different ones with
-    the same id share one list.
+    the same id share one list. Without vectors or without queries there are no rows.
 
     A few shards are searched first. Their k-th score is a floor for all others, which lets those
     stop sooner and keeps them from each returning ``k`` rows per query.

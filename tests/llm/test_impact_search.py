@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from linkloom.core.frames import small_table
 from linkloom.llm import queries, queries_sql
 from linkloom.llm.impact_search import build_index, integer_vectors, top_inner_products
 from linkloom.llm.score_at_a_time import ROSTER, Shard
-from tests.llm.support import VECTORS, with_clashes
+from tests.llm.support import VECTORS, stored_rows, with_clashes
 from tests.support import assert_matches_sql, rows
 
 INTEGER_VECTORS = "vec_id long, vector array<long>"
@@ -75,16 +76,26 @@ def test_a_query_among_many_copies_rescores_only_the_first_of_them(spark):
 
 
 def test_unusable_embeddings_take_no_part(spark):
-    odd = [None, [1.0, None], [np.nan], [-np.inf], [3e38], [], [-0.001, 0.999]]
+    odd = [None, [1.0, None], [np.nan], [-np.inf], [3e38, np.nan], [], [-0.001, 0.999]]
     numbered = [(vec_id, vector, None) for vec_id, vector in enumerate(odd)]
     frame = small_table(spark, [*numbered, (None, [1], 1)], VECTORS)
     assert rows(integer_vectors(with_clashes(frame, "vector"))) == [(5, []), (6, [-1, 255])]
 
 
+def test_a_vector_too_long_to_scale_is_an_error_and_not_dropped(spark):
+    frame = small_table(spark, [(1, [2.0**54], None), (2, [1.0, 2.0**55], None)], VECTORS)
+    assert rows(integer_vectors(frame.where("vec_id = 1"))) == [(1, [2**62])]
+    with pytest.raises(PySparkException, match="vector 2 is too long"):
+        rows(integer_vectors(frame))
+
+
 def test_no_vectors_or_no_queries(spark):
     assert searched(spark, [], [(1, [1])], 5, 10) == searched(spark, [(1, [1])], [], 5, 10) == []
 
 
-def test_the_query_matches_its_sql(spark, medium_dir):
+def test_the_query_matches_all_products_and_its_sql(spark, medium_dir):
+    embeddings = stored_rows(medium_dir, "embeddings", "vec_id", "embedding")
+    vectors = [(key, [int(256 * x // 1) for x in vector]) for key, vector in embeddings]
     nearest = queries.nearest_vectors(spark, medium_dir)
+    assert rows(nearest) == brute_force(vectors, [row for row in vectors if row[0] % 50 == 0], 5)
     assert_matches_sql(nearest, medium_dir, queries_sql.NEAREST_VECTORS)
