@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import ipaddress
+import math
 import re
+from collections import Counter
 
 _NOT_A_DIGIT = re.compile("[^0-9]")
 
@@ -54,3 +56,13 @@ def is_ipv6_address(candidate: str) -> bool:
 def is_phone_number(candidate: str) -> bool:
     """9 to 15 digits."""
     return 9 <= len(_NOT_A_DIGIT.sub("", candidate)) <= 15
+
+
+def is_random_string(candidate: str) -> bool:
+    """Letters with digits among them, at three bits of entropy or more per character.
+
+    Names, dates and placeholders such as ``your_key_goes_here_123`` keep their digits together.
+    """
+    shares = (n / len(candidate) for n in Counter(candidate).values())
+    is_mixed = len(re.findall("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", candidate)) >= 3
+    return is_mixed and -sum(share * math.log2(share) for share in shares) >= 3

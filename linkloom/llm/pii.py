@@ -1,8 +1,9 @@
-"""Finding and masking personal data.
+"""Finding and masking personal data and secrets.
 
 A regular expression proposes a span, a validator confirms it, and the words around it raise or
 lower its score. Formats that speak for themselves start high enough to stay in any context. A
-bare number starts below the threshold and is reported only beside a word that explains it.
+bare number or random string starts below the threshold and is reported only beside a word that
+explains it.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ _CARD_WORDS = frozenset("card credit debit visa mastercard amex payment".split()
 _PHONE_WORDS = frozenset("phone telephone tel call mobile cell fax".split())
 _BANK_WORDS = frozenset("iban bank account routing aba wire transfer".split())
 _SSN_WORDS = frozenset("ssn social security taxpayer".split())
+_SECRET_WORDS = frozenset(
+    "token secret key apikey password passwd credential credentials auth authorization bearer".split()
+)
 _DOUBTING_WORDS = frozenset("version release build isbn sku serial order invoice dummy".split())
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -39,6 +43,16 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IBAN = re.compile(r"[A-Z][A-Z](?<!\w..)[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 # From the first colon on, which is far quicker to find than the hex digits before it.
 _IPV6_TAIL = re.compile(r":[0-9A-Fa-f]{0,4}+:(?:[0-9A-Fa-f:]++|\.(?=[0-9]))*+")
+_ASSIGNED = re.compile(r"""[=:][ \t]{0,8}+["']?(?:Bearer |Basic )?([A-Za-z0-9_+/-]{20,}+={0,2})""")
+# Credentials that announce themselves: cloud key ids, code host and chat tokens, signed web tokens
+# and private keys. Each is searched by itself, which is quick as it starts with fixed text.
+_CREDENTIALS = (
+    re.compile(r"AKIA(?<!\w....)[A-Z0-9]{16}\b"),
+    re.compile(r"gh[pousr]_[A-Za-z0-9]{36,}+"),
+    re.compile(r"xox[abprs]-[A-Za-z0-9-]{20,}+"),
+    re.compile(r"eyJ(?<![\w-]...)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+", re.ASCII),
+    re.compile(r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY-----)[\sA-Za-z0-9+/=]++-----END \1"),
+)
 # Every numeric format lies inside such a stretch, so one scan of the text serves them all.
 _NUMERIC_STRETCH = re.compile(r"[0-9+(][0-9 ().+-]{6,}")
 
@@ -101,6 +115,18 @@ def _ipv6s(text: str, stretches: list[Bounds]) -> Iterator[Bounds]:
             yield start, end
 
 
+def _credentials(text: str, stretches: list[Bounds]) -> Iterator[Bounds]:
+    free_from = 0
+    for start, end in sorted(match.span() for form in _CREDENTIALS for match in form.finditer(text)):
+        if start >= free_from:
+            free_from = end
+            yield start, end
+
+
+def _assigned_values(text: str, stretches: list[Bounds]) -> Iterator[Bounds]:
+    return (match.span(1) for match in _ASSIGNED.finditer(text))
+
+
 def _numeric(expression: str) -> Proposer:
     pattern = re.compile(expression)
     return lambda text, stretches: (
@@ -130,6 +156,8 @@ DETECTORS = (
     Detector("local_phone", _LOCAL_PHONES, checksums.is_phone_number, 0.3, _PHONE_WORDS, True),
     Detector("ssn", _SSNS, checksums.is_social_security_number, 0.3, _SSN_WORDS, True),
     Detector("routing", _NINE_DIGITS, checksums.is_routing_number, 0.3, _BANK_WORDS, True),
+    Detector("credential", _credentials, bool, 0.9, _SECRET_WORDS),
+    Detector("secret", _assigned_values, checksums.is_random_string, 0.45, _SECRET_WORDS, True),
 )
 
 
@@ -138,7 +166,8 @@ def find_personal_data(documents: DataFrame, threshold: float = THRESHOLD) -> Da
 
     Spans are ordered by kind as in ``DETECTORS`` and then by start; those of one kind never
     overlap. A null or empty text has none, and time is linear in a text's length. Every row stays,
-    repeated ones too, with all its columns except one that is already named ``spans``.
+    repeated ones too, with all its columns except one that is already named ``spans``. An empty
+    table stays empty.
     """
 
     def find(texts: list[bytes]) -> list[list[Span]]:

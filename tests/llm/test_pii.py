@@ -1,4 +1,4 @@
-"""Personal data. Every address and number here is made up for the tests."""
+"""Personal data. Every address, number and secret here is made up for the tests."""
 
 import hashlib
 import re
@@ -13,6 +13,7 @@ from tests.llm.support import stored_rows, texts_table, with_clashes
 from tests.support import in_order, rows
 
 CARD = "4111111111111111"
+RANDOM = hashlib.sha1(b"made up").hexdigest()
 
 
 def digits(text):
@@ -65,6 +66,15 @@ def test_the_main_kinds_are_found_as_by_plain_expressions_in_any_context(text):
         ("routing 123456781", []),
         ("call 555-010-0199", ["local_phone"]),
         ("call about order 555-010-0199", []),
+        (f'token = "{RANDOM}"', ["secret"]),
+        (f'{{"version": 2, "API_KEY":"{RANDOM.upper()}"}}', ["secret"]),
+        (f"Authorization: Bearer {RANDOM}", ["secret"]),
+        (f"commit: {RANDOM}", []),
+        ("token = your_token_goes_here_123", []),
+        (f"password: {'a1' * 20}", []),
+        (f"key: ghp_{RANDOM}", ["credential"]),
+        (f"AKIA{RANDOM[:16].upper()} or eyJ{RANDOM}.{RANDOM}.{RANDOM}", ["credential"] * 2),
+        (f"-----BEGIN EC PRIVATE KEY-----\n{RANDOM}\n-----END EC PRIVATE KEY-----", ["credential"]),
     ],
 )
 def test_validators_and_context_decide(text, kinds):
@@ -96,7 +106,7 @@ def test_only_nearby_words_move_a_score():
     assert find_spans("version 1.2.3.4", threshold=0.7) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "9", "a@", "+1(", "999.", "@a-", "a:"])
+@pytest.mark.parametrize("unit", ["a", "9", "a@", "+1(", "999.", "@a-", "a:", "eyJ", "= "])
 def test_long_hostile_texts_are_read_to_the_end(unit):
     assert [span.kind for span in find_spans(unit * 200_000 + "; x@y.z")] == ["email"]
 
@@ -111,6 +121,18 @@ def test_masking_keeps_every_row_and_column(spark):
         assert rows(operator(texts_table(spark, []))) == []
 
 
+def test_stored_tokens_are_masked_and_no_other_text_is_taken_for_a_secret(spark, medium_dir):
+    def n_tokens(text):
+        return len(re.findall(r'(?i)token = "\w{40}"', text))
+
+    texts = dict(stored_rows(medium_dir, "documents", "doc_id", "text"))
+    masked = mask_personal_data(spark.read.parquet(f"{medium_dir}/documents.parquet"))
+    for doc_id, text in rows(masked.select("doc_id", "text")):
+        assert (n_tokens(text), text.count("<SECRET>")) == (0, n_tokens(texts[doc_id]))
+        assert "<CREDENTIAL>" not in text
+    assert sum(map(n_tokens, texts.values())) > 5
+
+
 def test_the_audit_matches_plain_expressions(spark, medium_dir):
     expected = []
     for doc_id, text in stored_rows(medium_dir, "documents", "doc_id", "text"):
