@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.core.frames import small_table
 from linkloom.core.partitions import input_bytes, is_plain_scan
 from linkloom.core.scratch import materialize
 from linkloom.functions.draws import DEFAULT_SEED
@@ -15,6 +16,8 @@ from linkloom.functions.draws import DEFAULT_SEED
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPLIT_BYTES = 128 << 20
 _ROWS_PER_RUN = 64
+# Spark's increasing ids count the rows of a task below this.
+_ROWS_PER_TASK = 1 << 33
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -35,12 +38,7 @@ def on_all_cores(rows: DataFrame, min_task_bytes: int = 256 << 10) -> DataFrame:
 
     Runs of neighbouring rows stay together and in order. Any other table is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows)
-    tasks = min(cores, size // min_task_bytes)
-    if size >= cores * _SPLIT_BYTES or not is_plain_scan(rows):
-        return rows
-    if not 0 < len(rows.inputFiles()) < tasks:
+    if not (tasks := _tasks_to_deal_to(rows, min_task_bytes)):
         return rows
     place = unused_name(rows, "place")
     placed = rows.withColumn(place, F.monotonically_increasing_id())
@@ -48,6 +46,30 @@ def on_all_cores(rows: DataFrame, min_task_bytes: int = 256 << 10) -> DataFrame:
     return dealt.sortWithinPartitions(place).drop(place)
 
 
+def in_stretches(stored: DataFrame, name: str, min_task_bytes: int) -> DataFrame:
+    """Cut a stored table into stretches of consecutive rows, numbered in the order of its files.
+
+    Spark's own tasks are not in that order, since it hands out the largest splits first. A stretch
+    is a split, or part of one if there are too few for the cores. Its rows stay together and in
+    order. What is collected and broadcast is one row per stretch, like Spark's own list of splits.
+    """
+    tasks = _tasks_to_deal_to(stored, min_task_bytes)
+    length = stored.count() // tasks + 1 if tasks else _ROWS_PER_TASK
+    place, origin, key = (unused_name(stored, word) for word in ("place", "origin", "key"))
+    split = "length(input_file_name()), input_file_name(), input_file_block_start()"
+    placed = (
+        stored.withColumn(place, F.monotonically_increasing_id() % _ROWS_PER_TASK)
+        .withColumn(origin, F.expr(f"struct({split}, {place} div {length})"))
+        .withColumn(key, F.xxhash64(origin))
+    )
+    keys = [row[key] for row in sorted(placed.select(origin, key).distinct().collect())]
+    numbers = small_table(stored.sparkSession, list(enumerate(keys)), f"{name} int, {key} long")
+    numbered = placed.join(F.broadcast(numbers), key, "left").drop(origin, key)
+    if tasks:
+        numbered = numbered.repartitionById(tasks, F.col(name)).sortWithinPartitions(name, place)
+    return numbered.drop(place)
+
+
 def bounded_sample(rows: DataFrame, n_rows: int, size: int, key: Column | str) -> DataFrame:
     """About ``size`` of a table's ``n_rows`` rows and never more, chosen by a hash of ``key``."""
     draw = F.xxhash64(F.lit(DEFAULT_SEED), key)
@@ -65,3 +87,12 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _tasks_to_deal_to(rows: DataFrame, min_task_bytes: int) -> int:
+    """How many tasks a stored table is worth if it has too few files for them, and otherwise 0."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = input_bytes(rows)
+    tasks = min(cores, size // min_task_bytes)
+    is_small_scan = size < cores * _SPLIT_BYTES and is_plain_scan(rows)
+    return tasks if is_small_scan and 0 < len(rows.inputFiles()) < tasks else 0

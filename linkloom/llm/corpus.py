@@ -44,7 +44,9 @@ def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     return train_toxicity_model(documents, table(spark, data_dir, "labels").where(~is_held_out()))
 
 
-def packed(documents: DataFrame) -> DataFrame:
+def packed(documents: DataFrame, keep_order: bool = False) -> DataFrame:
     """The documents' token ids, as pieces of training sequences."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return pack_documents(documents, tokenizer_file, END_ID, SEQUENCE_LENGTH, by_words=True)
+    return pack_documents(
+        documents, tokenizer_file, END_ID, SEQUENCE_LENGTH, by_words=True, keep_order=keep_order
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from linkloom.llm.common.batches import in_portions, utf8
-from linkloom.llm.common.tables import as_stored, on_all_cores
+from linkloom.llm.common.tables import as_stored, in_stretches, on_all_cores
 from linkloom.llm.tokenizing import ID_BYTES, SharedEncoder
 
 # A worker ends on a partly filled sequence, which is negligible once it has read this much.
@@ -44,6 +44,7 @@ def pack_documents(
     capacity: int = 4096,
     max_slack: int = 64,
     by_words: bool = False,
+    keep_order: bool = False,
 ) -> DataFrame:
     """``(sequence_id, offset, doc_id, doc_tokens, start, length, ids)`` for each piece.
 
@@ -52,9 +53,10 @@ def pack_documents(
     ``capacity``, and where its place in a sequence would hold over ``max_slack`` ids of padding.
     ``by_words`` is much faster, for tokenizers that drop white space.
 
-    Sequences draw on neighbouring documents, so they follow the mixture of an ordered input. Their
-    ids are unique but have gaps. A null or empty text is just ``end_id``. Each row is a document of
-    its own, even if its ``doc_id`` is null or repeated. Other columns are ignored.
+    Sequences draw on neighbouring documents, and their ids are unique but have gaps. With
+    ``keep_order``, rising ids follow the input through its files, so that a mixture stays in its
+    training order. A null or empty text is just ``end_id``. Each row is a document of its own, even
+    if its ``doc_id`` is null or repeated. Other columns are ignored, and no rows give no pieces.
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("capacity must be positive and max_slack must not be negative")
@@ -62,20 +64,24 @@ def pack_documents(
     ending = end_id.to_bytes(ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = None
+        packer, current = HarmonicPacker(capacity, 0), 0
         for batch in in_portions(batches, _ENCODED_AT_ONCE):
-            packer = packer or HarmonicPacker(capacity, batch["worker"][0].as_py() << 32)
             encoded = shared.in_task().encode(batch["text"].to_pylist())
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+            origins = (batch[name].to_pylist() for name in ("worker", "doc_id"))
+            for worker, doc_id, ids in zip(*origins, encoded):
+                if worker != current:
+                    packer.restart((current := worker) << 32)
                 for piece in cut_document(doc_id, ids + ending, capacity, max_slack):
                     packer.add(piece)
             yield packer.take_placed()
-        if packer:
-            packer.finish()
-            yield packer.take_placed()
+        packer.finish()
+        yield packer.take_placed()
 
     texts = as_stored(documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text")))
-    workers = on_all_cores(texts, _MIN_WORKER_BYTES).withColumn("worker", F.spark_partition_id())
+    if keep_order:
+        workers = in_stretches(texts, "worker", _MIN_WORKER_BYTES)
+    else:
+        workers = on_all_cores(texts, _MIN_WORKER_BYTES).withColumn("worker", F.spark_partition_id())
     return workers.mapInArrow(pack, from_arrow_schema(_PLACED_PIECES))
 
 
@@ -143,6 +149,11 @@ class HarmonicPacker:
             self._close(taken)
             left = passed
 
+    def restart(self, first_id: int) -> None:
+        """Finish, and go on as another worker whose sequences are numbered from ``first_id``."""
+        self.finish()
+        self._next_id = first_id
+
     def take_placed(self) -> pa.RecordBatch:
         """The pieces of the sequences that were closed since the last call."""
         placed, self._placed = self._placed, []
