@@ -38,7 +38,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count the characters anew. A null text and its count stay null."""
+    """Mask personal data and secrets, and count the characters anew. Nulls stay null."""
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -54,8 +54,11 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids as pieces of sequences. Each copy of a repeated document is packed on its own."""
-    return corpus.packed(docs)
+    """Token ids as pieces of sequences, whose rising ids follow the training order.
+
+    Each copy of a repeated document is packed on its own.
+    """
+    return corpus.packed(docs, keep_order=True)
 
 
 STAGES = [
