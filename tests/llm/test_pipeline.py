@@ -1,14 +1,17 @@
 """The pipeline, stage by stage. Its insults and addresses are made up for the tests."""
 
 from collections import Counter
+from itertools import islice
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from linkloom.core.frames import small_table
+from linkloom.llm import packing
 from tests.llm.support import prose, with_clashes
-from tests.support import rows
+from tests.support import rows, settings
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 TOXIC = set(range(0, 200, 5))
@@ -84,3 +87,16 @@ def test_a_stage_takes_no_rows_and_rows_of_nulls(spark, corpus_dir, name, stage)
     assert rows(stage(spark, small_table(spark, [], DOCUMENTS), corpus_dir)) == []
     nulls = small_table(spark, [(None,) * 5] * 2, DOCUMENTS)
     assert len(rows(stage(spark, nulls, corpus_dir))) == (1 if name == "simhash_near_dedup" else 2)
+
+
+@pytest.mark.parametrize("sizes", [[300, 100, 900, 50, 700, 400], [700, 1800]])
+def test_sequences_follow_the_mixture_through_unequal_files(spark, tmp_path, monkeypatch, sizes):
+    monkeypatch.setattr(packing, "_MIN_WORKER_BYTES", 1000)
+    positions = iter(range(sum(sizes)))
+    for number, size in enumerate(sizes):
+        mixed = pa.table({"doc_id": list(islice(positions, size)), "text": ["the " * 400] * size})
+        pq.write_table(mixed, tmp_path / f"part-{number:05d}.parquet", row_group_size=100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        pieces = corpus_pipeline.packed(spark, spark.read.parquet(str(tmp_path)), "")
+        placed = rows(pieces.select("sequence_id", "offset", "doc_id"))
+    assert [doc_id for _, _, doc_id in placed] == list(range(sum(sizes)))
