@@ -27,7 +27,9 @@ _KEPT = """binary(concat_ws('', transform(
     gap -> string(substring(text, gap.`0` + 1, gap.`1` - gap.`0`)))))"""
 
 
-def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, min_bytes: int = 50, sort_copies: bool = False
+) -> DataFrame:
     """Remove every byte inside ``min_bytes`` that a document with a smaller ``doc_id`` also has.
 
     ``text`` is replaced by ``n_bytes``, its length in UTF-8; ``removed``, the maximal
@@ -36,7 +38,10 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataF
 
     Every row stays, with its other columns unless they have one of the three new names. A null text
     is empty. Rows with the same id take nothing from each other, and a row with a null id neither
-    loses nor takes anything.
+    loses nor takes anything. A very long text counts whole, in slabs, and no rows give no rows.
+
+    Stretches that are whole copies are recognised by a digest. With ``sort_copies`` they go through
+    the suffix sort as well, so that its ranks decide every removed byte. That costs far more.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -47,7 +52,7 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataF
     keyed = as_stored(as_bytes).select(origin, F.struct("*").alias("row"))
     texts = keyed.select("origin.*", "row.text").where("doc_id IS NOT NULL")
     with shuffles_released(documents.sparkSession):
-        spans = reduce(DataFrame.union, _repeated_spans(texts, min_bytes))
+        spans = reduce(DataFrame.union, _repeated_spans(texts, min_bytes, sort_copies))
 
     packed = F.collect_set(F.expr("shiftleft(bigint(start), 32) + start + size"))
     merge = F.arrow_udf(_merge_spans, "array<struct<start int, end int>>")
@@ -64,7 +69,7 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataF
     )
 
 
-def _repeated_spans(texts: DataFrame, length: int) -> Iterator[DataFrame]:
+def _repeated_spans(texts: DataFrame, length: int, sort_copies: bool) -> Iterator[DataFrame]:
     """Tables of overlapping ``(doc_id, text_key, start, size)`` that together cover all repeats.
 
     Equal windows share their anchor, so the sort can go through the anchors in independent passes.
@@ -72,7 +77,7 @@ def _repeated_spans(texts: DataFrame, length: int) -> Iterator[DataFrame]:
     """
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     segments, measured = materialize_measured(
-        shared_segments(on_all_cores(texts), n_bytes, length),
+        shared_segments(on_all_cores(texts), n_bytes, length, sort_copies),
         contested=F.sum(F.when(F.col("anchor").isNotNull(), F.col("size"))),
     )
     yield segments.where("anchor IS NULL").select("doc_id", "text_key", "start", "size")

@@ -7,12 +7,14 @@ form a segment, and each segment is one of three things:
 * a copy of a segment in an earlier document, which stands for it in the sort;
 * alone with its anchor in one document, so that none of its windows can be a repeat;
 * contested: different segments of several documents share its anchor, and must be sorted.
+
+Copies are told by a 64-bit digest among the segments of one anchor. Where that is not to be relied
+on, they count as contested too, and the sort alone decides what repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +41,11 @@ _FOUND = "doc_id long, text_key int, start int, size int, anchor int, address lo
 _SLAB_BYTES = 1 << 15
 _SENT_BYTES = 4 << 20
 _SEGMENTS_PER_BUCKET = 1 << 19
+_MAX_TASKS = 1 << 18
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shared_segments(texts: DataFrame, n_bytes: int, length: int) -> DataFrame:
+def shared_segments(texts: DataFrame, n_bytes: int, length: int, sort_copies: bool) -> DataFrame:
     """``(doc_id, text_key, start, size, anchor, address)`` of the segments that are not alone.
 
     ``texts`` has ``(doc_id, text_key, text)`` with ``n_bytes`` of binary text. A copy has a null
@@ -52,12 +55,19 @@ def shared_segments(texts: DataFrame, n_bytes: int, length: int) -> DataFrame:
     n_segments = 2 * n_bytes // (length - anchor_length + 2)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(n_segments // _SEGMENTS_PER_BUCKET, 4 * cores)
-    send = partial(_send, length=length, anchor_length=anchor_length, n_buckets=n_buckets)
-    return texts.mapInArrow(send, PARCELS).groupBy("address").applyInArrow(_receive, _FOUND)
+    parcels = texts.mapInArrow(
+        lambda batches: _send(batches, length, anchor_length, n_buckets, sort_copies), PARCELS
+    )
+    buckets = parcels.repartition(min(n_buckets, _MAX_TASKS), "address").groupBy("address")
+    return buckets.applyInArrow(lambda bucket: _receive(bucket, sort_copies), _FOUND)
 
 
 def _send(
-    batches: Iterator[pa.RecordBatch], length: int, anchor_length: int, n_buckets: int
+    batches: Iterator[pa.RecordBatch],
+    length: int,
+    anchor_length: int,
+    n_buckets: int,
+    sort_copies: bool,
 ) -> Iterator[pa.RecordBatch]:
     """Address segments by their anchors, after settling what a few megabytes of text can settle.
 
@@ -65,18 +75,18 @@ def _send(
     ones travel together under a negative address.
     """
     for segments, anchors in _segments(batches, length, anchor_length):
-        speaks_for_anchor = _classify(segments, anchors)
+        speaks_for_anchor = _classify(segments, anchors, sort_copies)
         is_settled = (segments["state"] != _ALONE) & ~speaks_for_anchor
         buckets = (anchors >> np.uint64(32)).astype(np.int64) % n_buckets
         aside = -1 - xxhash.xxh32_intdigest(segments[:1].tobytes())
         yield to_parcels(segments, np.where(is_settled, aside, buckets))
 
 
-def _receive(parcels: pa.Table) -> pa.Table:
+def _receive(parcels: pa.Table, sort_copies: bool) -> pa.Table:
     address = parcels["address"][0].as_py()
     segments = from_parcels(parcels, _SEGMENT)
     if address >= 0:
-        _classify(segments, segments["anchor"])
+        _classify(segments, segments["anchor"], sort_copies)
     found = segments.compress(segments["state"] != _ALONE)
     is_copy = found["state"] == _COPY
     return pa.table(
@@ -88,7 +98,7 @@ def _receive(parcels: pa.Table) -> pa.Table:
     )
 
 
-def _classify(segments: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+def _classify(segments: np.ndarray, anchors: np.ndarray, sort_copies: bool) -> np.ndarray:
     """Update the segments' states, and mark one that is no copy for each repeated anchor."""
     _, codes, counts = np.unique(anchors, return_inverse=True, return_counts=True)
     rows = np.flatnonzero(counts[codes] > 1)
@@ -99,6 +109,7 @@ def _classify(segments: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     rows = rows[np.lexsort((docs[rows], digests[rows], codes[rows]))]
     firsts = run_starts(codes[rows], digests[rows])
     is_copy = docs[rows] > np.repeat(docs[rows[firsts]], run_lengths(firsts, len(rows)))
+    is_copy &= not sort_copies
     states[rows[is_copy]] = _COPY
 
     rows = rows[~is_copy]

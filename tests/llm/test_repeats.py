@@ -33,8 +33,8 @@ def brute_force(documents, length):
     return in_order(results)
 
 
-def cleaned(frame, length):
-    result = remove_repeated_passages(frame, length)
+def cleaned(frame, length, **options):
+    result = remove_repeated_passages(frame, length, **options)
     return rows(result.select("doc_id", "n_bytes", "removed.start", "removed.end", "kept"))
 
 
@@ -81,6 +81,19 @@ def test_quotations_of_every_length(spark, length):
     assert cleaned(texts_table(spark, documents), length) == brute_force(documents, length)
 
 
+def test_the_sort_can_decide_every_removed_byte_without_digests(spark, monkeypatch):
+    documents = patchwork(3, 300) + [(1000 + n, prose(n % 2, 40)) for n in range(50)]
+    all_spans = removal._repeated_spans
+
+    def sorted_spans(*options):
+        by_digest, *by_sorting = all_spans(*options)
+        assert rows(by_digest) == []
+        return by_sorting
+
+    monkeypatch.setattr(removal, "_repeated_spans", sorted_spans)
+    assert cleaned(texts_table(spark, documents), 50, sort_copies=True) == brute_force(documents, 50)
+
+
 def test_a_passage_in_most_documents_sorted_in_several_passes(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(removal, "_MIN_PASS_SHUFFLE", 3 << 20)
     documents = [(n, f"{prose(n, 8)} {prose(0, 20)} {prose(-n, 8)}") for n in range(1500)]
