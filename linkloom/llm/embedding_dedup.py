@@ -34,6 +34,8 @@ from linkloom.llm.spherical_kmeans import (
 
 # The centres are fitted on this many vectors per cell, and on this many numbers at most.
 SAMPLE_PER_CELL, MAX_SAMPLE_VALUES = 16, 1 << 24
+# More probes than there can be cells.
+EVERY_CELL = MAX_SAMPLE_VALUES
 
 _PEERS = ["label", "width"]
 _MIN_BLOCK = 64
@@ -51,11 +53,13 @@ def near_duplicate_vectors(
 
     Vectors of the same label and length link if they share one of their ``probes`` cells and their
     cosine is at least ``threshold``. So a link is never false, and rarely missed. ``component_id``
-    is the smallest id that links lead to, and the row with that id is ``kept``.
+    is the smallest id that links lead to, and the row with that id is ``kept``. With ``EVERY_CELL``
+    probes, a vector joins every cell that a partner of it could be nearest to, and no link is
+    missed. In many dimensions that is most cells, so it suits checks on tables of moderate size.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or holds a null
     or non-finite value. Repeated rows link with each other. A null id names no component and is
-    not kept. Other columns are ignored.
+    not kept. Other columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1 or min(probes, block_size) < 1:
         raise ValueError("threshold must be a cosine, and probes and block_size positive")

@@ -57,7 +57,8 @@ def near_duplicate_texts(
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest id that links lead to. Null and empty texts are copies of each other. Each row is
     judged by its own text, even if its id is repeated; a null id never names a component, so one
-    without any id has a null name. Other columns are ignored.
+    without any id has a null name. A very long text counts whole, and is hashed in portions. Other
+    columns are ignored, and an empty table gives no rows.
     """
     prints, leaders = _leaders(documents, shingle_words, max_distance)
     return skew_join(prints, leaders, "fingerprint").selectExpr(
@@ -70,7 +71,7 @@ def drop_near_duplicate_texts(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_texts`: one with its smallest id.
 
-    All columns are kept.
+    All columns are kept, and an empty table stays empty.
     """
     _, leaders = _leaders(documents, shingle_words, max_distance)
     *keys, copy = (unused_name(documents, name) for name in ("id", "row_hash", "copy"))

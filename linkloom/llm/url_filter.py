@@ -65,7 +65,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) ->
     follows up to ``?`` or ``#``. Both are empty if the address is null or has no ``://``. Where no
     rule fits, ``rule`` is null and the verdict is ``default``. Among equally long rules a blocking
     one wins, and then the first by name. Every row stays, repeated ones too, and other columns are
-    kept unless they have one of the four new names.
+    kept unless they have one of the four new names. Addresses count whole at any length, and an
+    empty table stays empty.
     """
     if unknown := {default, *(rule.verdict for rule in rules)} - {ALLOW, BLOCK}:
         raise ValueError(f"a verdict must be {ALLOW} or {BLOCK}, not {sorted(unknown)}")

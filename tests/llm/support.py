@@ -1,6 +1,7 @@
 """Small corpora for the tests."""
 
 import random
+from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 
@@ -42,3 +43,28 @@ def smallest_reachable(names, links):
             for place in smaller:
                 groups[place] = larger
     return [min({names[place] for place in group} - {None}, default=None) for group in groups]
+
+
+def stored_folder(frame, folder, table):
+    """A folder of tables that holds just this one."""
+    frame.write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+class VisibleText(HTMLParser):
+    """What Python's own parser shows of a page."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.text, self._hidden = "", False
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attributes):
+        self._hidden = tag in ("script", "style", "title")
+
+    def handle_endtag(self, tag):
+        self._hidden = False
+
+    def handle_data(self, data):
+        self.text += "" if self._hidden else data

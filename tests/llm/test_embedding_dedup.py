@@ -5,9 +5,9 @@ import pytest
 
 from linkloom.core.frames import small_table
 from linkloom.llm import queries, queries_sql
-from linkloom.llm.embedding_dedup import near_duplicate_vectors
+from linkloom.llm.embedding_dedup import EVERY_CELL, near_duplicate_vectors
 from linkloom.llm.spherical_kmeans import cells_in_reach, fit_centres, nearest_centres, unit_rows
-from tests.llm.support import VECTORS, smallest_reachable, with_clashes
+from tests.llm.support import VECTORS, smallest_reachable, stored_folder, with_clashes
 from tests.support import assert_matches_sql, in_order, rows
 
 
@@ -83,6 +83,15 @@ def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below(spark):
     assert sum(row[1] for row in found) >= 0.99 * 4000
 
 
+def test_probing_every_cell_finds_the_links_that_one_probe_misses(spark):
+    draw = np.random.default_rng(4)
+    originals = unit_rows(draw.normal(size=(400, 24)))
+    vectors = np.vstack([originals, at_cosine(draw, originals, 0.9301)])
+    frame, truth = table_and_truth(spark, vectors, np.zeros(800, int))
+    assert rows(near_duplicate_vectors(frame, probes=1)) != truth
+    assert rows(near_duplicate_vectors(frame, probes=EVERY_CELL)) == truth
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]] * 2
     alone = [(10 + n, vector, 1) for n, vector in enumerate([*unusable, [1.0, 0.0, 0.0]])]
@@ -101,3 +110,14 @@ def test_an_empty_table(spark):
 def test_the_query_matches_its_sql(spark, medium_dir):
     groups = queries.embedding_groups(spark, medium_dir)
     assert_matches_sql(groups, medium_dir, queries_sql.EMBEDDING_GROUPS)
+
+
+def test_the_query_follows_planted_chains_within_each_label(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    chains = [unit_rows(draw.normal(size=(150, 64)))]
+    for _ in range(3):
+        chains.append(at_cosine(draw, chains[-1], 0.96))
+    frame, truth = table_and_truth(spark, np.vstack(chains), (draw.random(600) < 0.2).astype(int))
+    groups = queries.embedding_groups(spark, stored_folder(frame, tmp_path, "embeddings"))
+    assert rows(groups) == truth and 200 < sum(kept for *_, kept in truth) < 400
+    assert_matches_sql(groups, tmp_path, queries_sql.EMBEDDING_GROUPS)

@@ -11,7 +11,14 @@ from linkloom.llm import queries
 from linkloom.llm.common.groups import linked_groups
 from linkloom.llm.simhash import close_fingerprints, drop_near_duplicate_texts, near_duplicate_texts
 from linkloom.llm.vantage_tree import ALL_BITS, LEAF_SIZE, Branch, ShardTree, close_pairs
-from tests.llm.support import prose, smallest_reachable, stored_rows, texts_table, with_clashes
+from tests.llm.support import (
+    prose,
+    smallest_reachable,
+    stored_folder,
+    stored_rows,
+    texts_table,
+    with_clashes,
+)
 from tests.support import edge_table, in_order, rows
 
 ODD_DOCUMENTS = [
@@ -114,8 +121,14 @@ def test_an_empty_table(spark):
     assert rows(near_duplicate_texts(texts_table(spark, []))) == []
 
 
-def test_the_query(spark, small_dir):
-    expected = brute_force(stored_rows(small_dir, "documents", "doc_id", "text"))
-    assert rows(queries.simhash_groups(spark, small_dir)) == [
+def test_the_query_on_enough_texts_to_grow_a_tree(spark, small_dir, tmp_path):
+    documents = stored_rows(small_dir, "documents", "doc_id", "text")
+    documents += [(1000 + n, prose(n, 5)) for n in range(2500)]
+    documents += [(5000 + n, prose(n // 3, 150) + " more" * (n % 3)) for n in range(90)]
+    expected = brute_force(documents)
+    n_prints, n_groups = (len({row[field] for row in expected}) for field in (1, 2))
+    assert n_prints > 10 * LEAF_SIZE and n_groups < n_prints - 20
+    folder = stored_folder(texts_table(spark, documents), tmp_path, "documents")
+    assert rows(queries.simhash_groups(spark, folder)) == [
         (doc_id, f"{bits:016x}", group) for doc_id, bits, group in expected
     ]

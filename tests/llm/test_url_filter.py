@@ -1,5 +1,8 @@
 """Address rules and their index."""
 
+from fnmatch import fnmatchcase
+from urllib.parse import urlsplit
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -8,7 +11,7 @@ from linkloom.core.frames import small_table
 from linkloom.llm import queries, queries_sql, url_filter
 from linkloom.llm.corpus import URL_RULES
 from linkloom.llm.url_filter import Matcher, Rule, index_rules, judge_urls, token_counts
-from tests.llm.support import with_clashes
+from tests.llm.support import stored_rows, with_clashes
 from tests.support import assert_matches_sql, in_order, physical_plan, rows
 
 PAGES = "page_id long, url string"
@@ -86,6 +89,40 @@ def test_the_index_never_hides_a_rule(rules, host, path):
     assert Matcher(index_rules(rules, {})).decide(host, path) == tries_all.decide(host, path)
 
 
+def judged_plainly(rules, host, path):
+    """The verdict of trying every rule as a shell pattern."""
+    fitting = [
+        (-len(rule.host + rule.path), rule.verdict != "block", rule.host + rule.path, rule.verdict)
+        for rule in rules
+        if fnmatchcase(f".{host}", f"*.{rule.host}") and fnmatchcase(path, f"{rule.path}*")
+    ]
+    return min(fitting)[2:] if fitting else (None, "allow")
+
+
+@given(
+    st.lists(
+        st.builds(
+            Rule,
+            st.sampled_from(["allow", "block"]),
+            st.text("a.*", min_size=1, max_size=4),
+            st.text("a/*", max_size=3).map("/{}".format),
+        )
+    ),
+    st.text("ab.", max_size=5),
+    st.text("ab/", max_size=5).map("/{}".format),
+)
+def test_rules_decide_as_shell_patterns_would(rules, host, path):
+    assert Matcher(index_rules(rules, {})).decide(host, path) == judged_plainly(rules, host, path)
+
+
+def test_the_query_decides_as_shell_patterns_would(spark, medium_dir):
+    pages = stored_rows(medium_dir, "pages", "page_id", "url")
+    addresses = [(key, urlsplit(url).netloc.lower(), urlsplit(url).path) for key, url in pages]
+    expected = [(*address, *judged_plainly(URL_RULES, *address[1:])) for address in addresses]
+    assert rows(queries.url_verdicts(spark, medium_dir)) == expected
+    assert {row[-1] for row in expected} == {"allow", "block"}
+
+
 def test_the_query_matches_its_sql(spark, medium_dir):
     verdicts = queries.url_verdicts(spark, medium_dir)
     assert_matches_sql(verdicts, medium_dir, queries_sql.URL_VERDICTS)
