@@ -15,15 +15,16 @@ from linkloom.core import files
 from linkloom.llm import corpus, impact_search, packing, pii, simhash
 from linkloom.llm.chat.formatting import format_conversations
 from linkloom.llm.chat.templates import TEMPLATES
-from linkloom.llm.embedding_dedup import near_duplicate_vectors
+from linkloom.llm.embedding_dedup import EVERY_CELL, near_duplicate_vectors
 from linkloom.llm.merkle import manifest as manifests
 from linkloom.llm.mixing import mix_sources
 from linkloom.llm.negatives import mining
 from linkloom.llm.repeats.removal import remove_repeated_passages
 from linkloom.llm.toxicity import classifier
 from linkloom.llm.url_filter import ALLOW, Rule, judge_urls
-from linkloom.llm.warc.archives import read_archives, write_archives
+from linkloom.llm.warc.archives import MAX_RECORD_BYTES, read_archives, write_archives
 from linkloom.llm.warc.derivatives import build_derivatives
+from linkloom.llm.warc.payloads import MAX_UNPACKED_BYTES
 
 
 def filter_urls(
@@ -42,18 +43,22 @@ def filter_urls(
 def mask_personal_data(
     spark: SparkSession, source: str, output: str, threshold: float = pii.THRESHOLD
 ) -> None:
-    """Replace the personal data in each ``text`` by marks such as ``<EMAIL>``."""
+    """Replace the personal data and secrets in each ``text`` by marks such as ``<EMAIL>``."""
     pii.mask_personal_data(spark.read.parquet(source), threshold).write.parquet(output)
 
 
 def cut_repeats(
-    spark: SparkSession, source: str, output: str, min_bytes: int = corpus.MIN_REPEAT_BYTES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    min_bytes: int = corpus.MIN_REPEAT_BYTES,
+    sort_copies: bool = False,
 ) -> None:
     """Cut from each ``text`` the passages that a document with a smaller ``doc_id`` has.
 
-    What a cut leaves of a character becomes U+FFFD.
+    What a cut leaves of a character becomes U+FFFD. ``sort_copies`` trusts no digest, and is slower.
     """
-    cut = remove_repeated_passages(spark.read.parquet(source), min_bytes)
+    cut = remove_repeated_passages(spark.read.parquet(source), min_bytes, sort_copies)
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     cut.withColumn("text", text).drop("kept").write.parquet(output)
 
@@ -100,29 +105,51 @@ def pack(
     end_id: int,
     capacity: int = corpus.SEQUENCE_LENGTH,
     by_words: bool = False,
+    keep_order: bool = False,
 ) -> None:
-    """Tokenize documents with a local ``tokenizer`` file, and pack them into padded sequences."""
+    """Tokenize documents with a local ``tokenizer`` file, and pack them into padded sequences.
+
+    With ``keep_order``, rising sequence ids follow the order that ``mix`` wrote.
+    """
     documents = spark.read.parquet(source)
-    pieces = packing.pack_documents(documents, tokenizer, end_id, capacity, by_words=by_words)
+    pieces = packing.pack_documents(
+        documents, tokenizer, end_id, capacity, by_words=by_words, keep_order=keep_order
+    )
     packing.assemble_sequences(pieces, capacity).write.parquet(output)
 
 
-def derive_archives(spark: SparkSession, source: str, output: str) -> None:
+def derive_archives(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    max_record_bytes: float = MAX_RECORD_BYTES,
+    max_unpacked_bytes: float = MAX_UNPACKED_BYTES,
+) -> None:
     """Derive metadata and text records from WARC files.
 
     The table ``records`` has them beside the rejected input, and ``archives`` as WARC files.
+    Both limits guard a task's memory, and can be ``inf``.
     """
-    derived, table = build_derivatives(read_archives(spark, source)), files.child(output, "records")
+    derived = build_derivatives(read_archives(spark, source, max_record_bytes), max_unpacked_bytes)
+    table = files.child(output, "records")
     derived.write.parquet(table)
     stored = spark.read.schema(derived.schema).parquet(table)
     write_archives(stored.where("warc_type != 'rejected'"), files.child(output, "archives"))
 
 
 def group_vectors(
-    spark: SparkSession, source: str, output: str, threshold: float = corpus.DUPLICATE_COSINE
+    spark: SparkSession,
+    source: str,
+    output: str,
+    threshold: float = corpus.DUPLICATE_COSINE,
+    exact: bool = False,
 ) -> None:
-    """Group the near copies among ``(vec_id, embedding, label)``, and mark one of each as kept."""
-    near_duplicate_vectors(spark.read.parquet(source), threshold).write.parquet(output)
+    """Group the near copies among ``(vec_id, embedding, label)``, and mark one of each as kept.
+
+    With ``exact`` no link is missed, at a far higher cost.
+    """
+    options = {"probes": EVERY_CELL} if exact else {}
+    near_duplicate_vectors(spark.read.parquet(source), threshold, **options).write.parquet(output)
 
 
 def search_vectors(spark: SparkSession, source: str, output: str, queries: str, k: int = 5) -> None:

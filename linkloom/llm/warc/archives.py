@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gzip
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
+from functools import partial
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -12,27 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.core import files
 from linkloom.core.scratch import materialize_counted
 from linkloom.llm.common.batches import in_portions, map_texts
-from linkloom.llm.warc.records import RECORD_END, Message, missing_bytes
+from linkloom.llm.warc.records import EMPTY_LINE, RECORD_END, Message, contradicts, missing_bytes
+
+MAX_RECORD_BYTES = 1 << 30
 
 _RECORD_START = b"WARC/"
 _BOUNDARY = RECORD_END + _RECORD_START
-# A record that claims to be longer is taken for damaged, and does not swallow what follows it.
-_MAX_RECORD_BYTES = 1 << 30
+# Where a record may start: after a boundary, or with its version line in the middle of a cut one.
+_HEAD = re.compile(rb"WARC/(?:(?<=\r\n\r\nWARC/)|[01]\.[0-9]+\r?\n)")
 _RECORDS_PER_BATCH = 64
 _RECORDS = "file string, record binary, is_cut boolean"
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: float = MAX_RECORD_BYTES
+) -> DataFrame:
     """``(file, record)`` for each record in the files at a path or glob.
 
-    Bytes that are not a whole record come out as a row too, so nothing is lost unnoticed. A gzipped
-    file streams through one task, and a plain one is split among several. A first pass finds the
-    rare file in which a split fell inside a captured archive; its splits are put together again.
+    Bytes that are not a whole record come out as a row too, so nothing is lost unnoticed. A record
+    with a wrong length costs only itself. To check a length, a task reads that far ahead, so one
+    above ``max_record_bytes``, which may be infinite, is not followed past the next record's head.
+
+    A gzipped file streams through one task, and a plain one is split among several. A first pass
+    finds the rare file in which a record reaches beyond its split; that file is read in one piece.
     """
     pieces = spark.read.text(path, lineSep=_BOUNDARY.decode()).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS split", "binary(value) text"
     )
-    records = pieces.mapInArrow(_read, _RECORDS)
+    read = partial(_read, max_record_bytes=max_record_bytes)
+    records = pieces.mapInArrow(read, _RECORDS)
     if all(name.endswith(".gz") for name in pieces.inputFiles()):
         return records.drop("is_cut")
     torn, n_torn = materialize_counted(records.where("is_cut").select("file").distinct())
@@ -43,7 +53,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             .repartition("file")
             .sortWithinPartitions("file", "split", "place")
             .selectExpr("file", "0L AS split", "text")
-            .mapInArrow(_read, _RECORDS)
+            .mapInArrow(read, _RECORDS)
         )
         records = records.join(torn, "file", "left_anti").union(rejoined)
     return records.drop("is_cut")
@@ -67,37 +77,57 @@ def _gzipped(record: bytes) -> bytes:
     return member + gzip.compress(b"", mtime=0) if member[-1] else member
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch], max_record_bytes: float) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in in_portions(batches) for row in batch.to_pylist())
     for (file, split), own in groupby(rows, key=lambda row: (row["file"], row["split"])):
-        found = _records((row["text"] for row in own), begins_file=split == 0)
+        restored = (
+            (_RECORD_START if split or number else b"") + row["text"] + RECORD_END
+            for number, row in enumerate(own)
+            if split or number or row["text"]
+        )
+        found = _records(restored, max_record_bytes)
         for some in batched(found, _RECORDS_PER_BATCH):
             records, is_cut = zip(*some)
             yield pa.record_batch({"file": [file] * len(some), "record": records, "is_cut": is_cut})
 
 
-def _records(pieces: Iterable[bytes], begins_file: bool) -> Iterator[tuple[bytes, bool]]:
+def _records(pieces: Iterator[bytes], max_record_bytes: float) -> Iterator[tuple[bytes, bool]]:
     """Mend pieces that were cut wherever a record might start, and say if one goes on after them.
 
     The declared lengths tell a real boundary from one inside a record, such as a captured archive.
+    Where a length proves wrong, the record is taken to end at the next head.
     """
-    held: list[bytes] = []
-    missing = 0
-    for piece in pieces:
-        if _goes_on(missing):
-            held.append(_BOUNDARY + piece)
-            missing -= len(held[-1])
-            continue
-        if held:
-            yield b"".join(held), False
-        held = [piece if begins_file and not held else _RECORD_START + piece]
-        missing = missing_bytes(Message.parse(held[0] + RECORD_END))
-        # If the block itself starts like a record, the cut has taken the head's empty line.
-        missing = 0 if missing is None else missing + len(RECORD_END)
-    if held:
-        last = b"".join(held)
-        yield last.removesuffix(RECORD_END) if missing else last, _goes_on(missing)
-
-
-def _goes_on(missing: int) -> bool:
-    return len(_BOUNDARY) <= missing <= _MAX_RECORD_BYTES
+    ahead = bytearray()
+    # The last piece of a file has its own ending as well, which is then all that is left.
+    while (ahead := ahead or bytearray(next(pieces, b""))) not in (b"", RECORD_END):
+        end = _declared_end(ahead)
+        wanted = end + len(_BOUNDARY) if 0 < end <= max_record_bytes else 0
+        while len(ahead) < wanted and (piece := next(pieces, None)):
+            ahead += piece
+        if end and _ends_at(ahead, end):
+            stop, is_cut = end + len(RECORD_END), False
+        else:
+            following = _HEAD.search(ahead, 1)
+            stop, is_cut = following.start() if following else len(ahead), len(ahead) < wanted
+        yield bytes(ahead[:stop]).removesuffix(RECORD_END), is_cut
+        del ahead[:stop]
+
+
+def _declared_end(ahead: bytearray) -> int:
+    """Where the first record says that it ends, or 0 if it has no whole head."""
+    empty_line = EMPTY_LINE.search(ahead)
+    head = bytes(ahead[: empty_line.end()]) if empty_line else b""
+    length = missing_bytes(Message.parse(head))
+    # A head that breaks off runs into the next one, and then has that one's type as well.
+    runs_on = _HEAD.search(head, 1) and head.lower().count(b"\nwarc-type:") > 1
+    return 0 if length is None or runs_on else len(head) + length
+
+
+def _ends_at(ahead: bytearray, end: int) -> bool:
+    """Whether the first record can end there. One that would swallow others has to prove it."""
+    after = ahead[end : end + len(_BOUNDARY)]
+    if not after.startswith(RECORD_END) or not _HEAD.search(ahead, 1, end):
+        return after.startswith(RECORD_END)
+    record = Message.parse(bytes(ahead[:end]))
+    is_boundary = after in (_BOUNDARY, RECORD_END, 2 * RECORD_END)
+    return is_boundary and not contradicts(record.get("WARC-Block-Digest"), record.content)

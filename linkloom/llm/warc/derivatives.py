@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.common.batches import map_texts
 from linkloom.llm.common.tables import on_all_cores, unused_name
-from linkloom.llm.warc.payloads import Page, UnreadablePayload, payload_of, read_page
+from linkloom.llm.warc.payloads import (
+    MAX_UNPACKED_BYTES,
+    Page,
+    UnreadablePayload,
+    payload_of,
+    read_page,
+)
 from linkloom.llm.warc.records import Message, contradicts, digest, format_record, missing_bytes
 
 
@@ -36,25 +42,32 @@ class Derivative(NamedTuple):
 _DERIVATIVES = ", ".join(f"{name} string" for name in Derivative._fields[:-1]) + ", record binary"
 
 
-def build_derivatives(records: DataFrame) -> DataFrame:
+def build_derivatives(
+    records: DataFrame, max_unpacked_bytes: float = MAX_UNPACKED_BYTES
+) -> DataFrame:
     """The records derived from a binary column ``record``, with the columns of :class:`Derivative`.
 
     Each HTTP response gives a ``metadata`` record: JSON with all its WARC and HTTP fields, its
     digests, title and links. If it is HTML or plain text, even empty, it also gives a
-    ``conversion`` record with its whole text. A wrong digest or an undecodable body is named in
-    ``problem``. Records of other types give nothing, and a null, cut or otherwise malformed one is
-    passed on unchanged as ``rejected``.
+    ``conversion`` record with its whole text. A wrong digest, an undecodable body or an element that
+    is left open and hides the rest of the page is named in ``problem``. So is a compressed body of
+    over ``max_unpacked_bytes``, which guards a task's memory and may be infinite. Records of other
+    types give nothing, and a null, cut or otherwise malformed one is passed on as ``rejected``.
 
-    Repeated responses give repeated derivatives. Other columns are copied to each derivative unless
-    it has one of the same name.
+    Repeated responses give repeated derivatives, and an empty table gives none. Other columns are
+    copied to each derivative unless it has one of the same name.
     """
+
+    def derive_all(some: list[bytes]) -> list[list[Derivative]]:
+        return [derive(raw, max_unpacked_bytes) for raw in some]
+
     derived = unused_name(records, "derived")
-    made = map_texts(lambda raw: list(map(derive, raw)), "record", f"array<struct<{_DERIVATIVES}>>")
+    made = map_texts(derive_all, "record", f"array<struct<{_DERIVATIVES}>>")
     carried = on_all_cores(records).withColumn(derived, made).drop(*Derivative._fields)
     return carried.select("*", F.inline(derived)).drop(derived)
 
 
-def derive(raw: bytes) -> list[Derivative]:
+def derive(raw: bytes, max_unpacked_bytes: float = MAX_UNPACKED_BYTES) -> list[Derivative]:
     """The derivatives of one record."""
     source = Message.parse(raw)
     if missing_bytes(source) != 0:
@@ -70,7 +83,8 @@ def derive(raw: bytes) -> list[Derivative]:
     payload, page, problem = response.content, None, None
     try:
         payload = payload_of(response)
-        page = read_page(response, payload)
+        page = read_page(response, payload, max_unpacked_bytes)
+        problem = "unclosed_element" if page and page.ends_hidden else None
     except UnreadablePayload as reason:
         problem = str(reason)
     stated = source.get("WARC-Payload-Digest")

@@ -6,13 +6,17 @@ import codecs
 import html
 import re
 import zlib
+from contextlib import suppress
+from itertools import batched
 from typing import NamedTuple
 
 from linkloom.llm.warc.records import Message
 
-# A compressed body that unpacks to more than this is reported rather than unpacked.
+# By default, a compressed body that unpacks to more than this is reported rather than unpacked.
 MAX_UNPACKED_BYTES = 256 << 20
 
+_GZIP_START = b"\x1f\x8b"
+_UNPACKED_AT_ONCE = 1 << 13
 _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[^\n]*\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _BYTE_ORDER_MARKS = {
@@ -21,12 +25,16 @@ _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF16_BE: "utf-16",
 }
 
-# Whatever is left open runs to the end of the page, so matching never starts over.
+# Whatever is left open runs to the end of the page, so matching never starts over. A hidden
+# element that closes itself is empty, as in XHTML and SVG, unless the next tag is its end tag.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        !--.*?(?:-->|\Z)
-        | (script|style|template|title)(?=[\s/>]){_ATTRIBUTES}>?(.*?)(?:</\1\s*>|\Z)
+        !--(?:-?>|.*?(?:--!?>|(\Z)))
+        | (script|style|template|title)(?=[\s/>]){_ATTRIBUTES}(?:
+            (?<=/)>(?![^<]*+</\2[\s/>])
+            | >?(.*?)(?:</\2(?=[\s/>]){_ATTRIBUTES}>?|(\Z))
+        )
         | (/?[a-z][^\s/>]*+|[!?])({_ATTRIBUTES})>?
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
@@ -46,11 +54,15 @@ class UnreadablePayload(ValueError):
 
 
 class Page(NamedTuple):
-    """A page's title, its visible text in lines, and the ``(element, address)`` of its links."""
+    """A page's title, its visible text in lines, and the ``(element, address)`` of its links.
+
+    It ``ends_hidden`` if a comment or a hidden element is never closed, and so hides all the rest.
+    """
 
     title: str | None
     text: str
     links: list[tuple[str, str]]
+    ends_hidden: bool = False
 
 
 def payload_of(response: Message) -> bytes:
@@ -67,53 +79,69 @@ def payload_of(response: Message) -> bytes:
     return b"".join(chunks) if head else response.content
 
 
-def read_page(response: Message, payload: bytes) -> Page | None:
+def read_page(response: Message, payload: bytes, max_unpacked_bytes: float) -> Page | None:
     """What the response says, if it is HTML or plain text. An unlabelled one is taken for HTML."""
     content_type = response.get("Content-Type") or "text/html"
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
         return None
-    text = _decoded(_unpacked(payload, response.get("Content-Encoding", "")), content_type)
+    body = _unpacked(payload, response.get("Content-Encoding", ""), max_unpacked_bytes)
+    text = _decoded(body, content_type)
     return Page(None, text, []) if media_type == "text/plain" else read_html(text)
 
 
 def read_html(source: str) -> Page:
-    """The text and links of a page, however broken its markup, in time linear in its length."""
+    """The text and links of a page, however broken its markup, in time linear in its length.
+
+    White space is collapsed, except inside ``pre``.
+    """
     first, *rest = _MARKUP.split(_ENDLESS_NUMBER.sub("�", source.replace("\0", "")))
-    title, links, parts = None, [], [first]
-    for hidden, hidden_text, element, attributes, following in zip(*[iter(rest)] * 5):
+    title, links, parts, pre_depths, ends_hidden = None, [], [first], [0], False
+    for open_comment, hidden, content, open_end, element, attributes, following in batched(rest, 7):
         if element:
             element = element.lower()
             if element.lstrip("/") in _BLOCKS:
                 parts.append("\0")
+                pre_depths.append(max(0, pre_depths[-1] + (element == "pre") - (element == "/pre")))
             if attributes and (target := _TARGET.search(attributes)):
                 links.append((element, target[target.lastindex].strip().replace("&amp;", "&")))
-        elif hidden and title is None and hidden.lower() == "title":
-            title = " ".join(html.unescape(hidden_text).split())
+        else:
+            ends_hidden = open_comment is not None or open_end is not None
+            if content is not None and title is None and hidden.lower() == "title":
+                title = " ".join(html.unescape(content).split())
         parts.append(following)
-    lines = (" ".join(line.split()) for line in html.unescape("".join(parts)).split("\0"))
-    return Page(title, "\n".join(filter(None, lines)), links)
+    blocks = zip(html.unescape("".join(parts)).split("\0"), pre_depths)
+    lines = (text.strip("\r\n") if in_pre else " ".join(text.split()) for text, in_pre in blocks)
+    return Page(title, "\n".join(filter(None, lines)), links, ends_hidden)
 
 
-def _unpacked(payload: bytes, content_encoding: str) -> bytes:
+def _unpacked(payload: bytes, content_encoding: str, max_bytes: float) -> bytes:
     if content_encoding.lower() in ("", "identity") or not payload:
         return payload
     if content_encoding.lower() not in ("gzip", "x-gzip", "deflate"):
         raise UnreadablePayload("unknown_content_encoding")
     # With a gzip or zlib header first, then as the bare stream that some servers send.
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-        unpacker = zlib.decompressobj(window_bits)
-        try:
-            body = unpacker.decompress(payload, MAX_UNPACKED_BYTES)
-        except zlib.error:
-            continue
-        if unpacker.eof:
-            return body
-        if len(body) == MAX_UNPACKED_BYTES:
-            raise UnreadablePayload("unpacks_too_far")
+        with suppress(zlib.error):
+            return _inflated(payload, window_bits, max_bytes)
     raise UnreadablePayload("broken_compression")
 
 
+def _inflated(payload: bytes, window_bits: int, max_bytes: float) -> bytes:
+    """All members of a compressed stream. Padding after the last one is ignored."""
+    body, position, member = bytearray(), 0, zlib.decompressobj(window_bits)
+    while not member.eof:
+        if not (fed := payload[position : position + _UNPACKED_AT_ONCE]):
+            raise zlib.error("the stream breaks off")
+        body += member.decompress(fed)
+        position += len(fed) - len(member.unused_data)
+        if len(body) > max_bytes:
+            raise UnreadablePayload("unpacks_too_far")
+        if member.eof and payload.startswith(_GZIP_START, position):
+            member = zlib.decompressobj(window_bits)
+    return bytes(body)
+
+
 def _decoded(body: bytes, content_type: str) -> str:
     """By the byte order mark, else the declared character set, else the page's own, else UTF-8."""
     names = [name for mark, name in _BYTE_ORDER_MARKS.items() if body.startswith(mark)]

@@ -9,8 +9,8 @@ from typing import NamedTuple
 
 # In a file, this follows each record. The ``record`` columns of tables do not include it.
 RECORD_END = b"\r\n\r\n"
+EMPTY_LINE = re.compile(rb"\n\r?\n")
 
-_EMPTY_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LINE_BREAKS = str.maketrans("\r\n", "  ")
 _LENGTH = re.compile("[0-9]{1,18}")
@@ -30,7 +30,7 @@ class Message(NamedTuple):
     @classmethod
     def parse(cls, raw: bytes) -> Message:
         """Split any bytes. Without an empty line there is no content."""
-        head, *content = _EMPTY_LINE.split(raw, maxsplit=1)
+        head, *content = EMPTY_LINE.split(raw, maxsplit=1)
         first_line, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")
         parts = (line.partition(":") for line in lines)
         fields = [(name.strip(), value.strip()) for name, colon, value in parts if colon]

@@ -4,16 +4,19 @@ import base64
 import gzip
 import hashlib
 import json
+import math
 import zlib
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from linkloom.core.frames import small_table
 from linkloom.llm.warc.archives import read_archives, write_archives
 from linkloom.llm.warc.derivatives import build_derivatives, derive
 from linkloom.llm.warc.payloads import read_html
 from linkloom.llm.warc.records import Message, digest, format_record
-from tests.llm.support import with_clashes
+from tests.llm.support import VisibleText, stored_rows, with_clashes
 from tests.support import in_order, physical_plan, rows, settings
 
 PAGE = """<!DOCTYPE html><title>A &amp; B</title><script>var p = "</p>";</script><!-- <p>no -->
@@ -70,6 +73,11 @@ def test_derivatives_are_linked_and_keep_headers_and_digests():
             ["Transfer-Encoding: chunked", "content-encoding: gzip"],
         ),
         (TEXT, ["Content-Type: text/plain"]),
+        (
+            b"".join(gzip.compress(part.encode()) for part in (PAGE[:99], PAGE[99:])) + b"\0\0",
+            ["Content-Encoding: gzip"],
+        ),
+        (zlib.compress(PAGE.encode(), wbits=-15), ["Content-Encoding: deflate"]),
     ],
 )
 def test_encodings(body, fields):
@@ -77,11 +85,54 @@ def test_encodings(body, fields):
     assert (text.problem, Message.parse(text.record).content) == (None, TEXT)
 
 
-@pytest.mark.parametrize("unit", ["<a ", '<a b="', "<!--", "<script>", "&#1", "1", "<"])
+@pytest.mark.parametrize("unit", ["<a ", '<a b="', "<!--", "<script>", "&#1", "1", "<", "<style/>"])
 def test_long_hostile_markup_is_read_quickly(unit):
     assert read_html("<p>start</p>&#" + unit * 200_000).text.startswith("start")
 
 
+@pytest.mark.parametrize(
+    "page, text, problem",
+    [
+        ("<svg><title/></svg><p>body text</p>", "body text", None),
+        ("a<!-->b<!--->c<!-- d --!>e", "abce", None),
+        ('<script src="a.js"/><p>a<script>b</script>c', "ac", None),
+        ("<script src=a/>hidden</script>a", "a", None),
+        ("<script>a</script foo='>'>b<style>c</styles></STYLE/>d", "bd", None),
+        ("a  b<pre>\nif <b>x</b>:\n\n    y &lt; 1\n</pre> c  d", "a b\nif x:\n\n    y < 1\nc d", None),
+        ("a<script>b<p>c", "a", "unclosed_element"),
+        ("a<!-- b<p>c", "a", "unclosed_element"),
+    ],
+)
+def test_elements_end_by_the_rules_of_html_or_are_reported(page, text, problem):
+    _, converted = derive(response(page.encode()))
+    assert (Message.parse(converted.record).content.decode(), converted.problem) == (text, problem)
+
+
+def shows_what_a_parser_shows(page):
+    _, converted = derive(response(page.encode(), "Content-Type: text/html; charset=utf-8"))
+    texts = Message.parse(converted.record).content.decode(), VisibleText(page).text
+    return "".join(texts[0].split()) == "".join(texts[1].split())
+
+
+MARKUP = """<p>|</p>|<pre>|</pre>|<br/>|<a href='a>b'>|<svg><title/></svg>|<script src="a"/>|é
+|<script>x<y</script>|<style>p{}</style >|<title>t</title>|<!-- <p> -->|word| < |&amp;|&#233;"""
+
+
+@given(st.lists(st.sampled_from(MARKUP.split("|"))).map("".join))
+def test_any_markup_shows_what_a_parser_shows(page):
+    assert shows_what_a_parser_shows(page)
+
+
+def test_the_stored_pages_show_what_a_parser_shows(medium_dir):
+    assert all(shows_what_a_parser_shows(page) for (page,) in stored_rows(medium_dir, "pages", "html"))
+
+
+def test_the_limit_on_unpacking_is_reported_and_can_be_lifted():
+    raw = response(gzip.compress(b"a" * 1000), "Content-Encoding: gzip")
+    problems = [[record.problem for record in derive(raw, limit)] for limit in (999, 1000, math.inf)]
+    assert problems == [["unpacks_too_far"], [None, None], [None, None]]
+
+
 def test_each_odd_record_has_a_defined_outcome(spark):
     both, rejected = ["metadata", "conversion"], ["rejected"]
     cases = [
@@ -125,6 +176,32 @@ def test_damage_in_a_file_is_reported(spark, tmp_path):
     assert rows(both.groupBy("record").count().select("count")) == [(2,)] * 3
 
 
+@pytest.mark.parametrize("name", ["a.warc", "a.warc.gz"])
+def test_a_cut_record_costs_only_itself(spark, tmp_path, name):
+    good = [response(b"page %03d" % n) for n in range(100)]
+    long, stride = response(b"x" * 500_000), len(good[0]) + 4
+    # The third is cut so that its length ends exactly where a later record does.
+    cuts = [long[:400] + b"\r\n\r\n", long[:-999], long[: -3 * stride] + b"\r\n\r\n", long[:70]]
+    others = b"".join(record + b"\r\n\r\n" for record in good)
+    content = b"".join(cut + others for cut in cuts)
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200000"}):
+        found = rows(read_archives(spark, str(tmp_path)).select("record"))
+    assert [record for (record,) in found] == sorted([*good * 4, *(cut.rstrip() for cut in cuts)])
+
+
+def test_the_limit_on_reading_ahead_can_be_lifted(spark, tmp_path):
+    inner, plain = response(b"inner"), response(b"x" * 5000)
+    captured = response(b"\r\n\r\n".join([inner] * 9))
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"\r\n\r\n".join([captured, plain, b""])))
+    lifted, limited = (
+        [record for _, record in rows(read_archives(spark, str(tmp_path), limit))]
+        for limit in (len(captured), len(captured) - 1)
+    )
+    assert lifted == sorted([captured, plain])
+    assert (len(limited), limited.count(inner), limited.count(plain)) == (11, 9, 1)
+
+
 def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     records = [response(b"first"), response(b"x" * (17 << 20)), response(bytes(range(256)))]
     frame = small_table(spark, [(record,) for record in (None, *records)], "record binary")
