@@ -26,8 +26,8 @@ from linkloom.llm.toxicity.terms import count_terms
 THRESHOLD = 0.5
 
 # A term is used if it is this many times as common in toxic texts, and a G-test leaves that about
-# one chance in 200 of being luck.
-_MIN_RATIO, _MIN_EVIDENCE = 2.0, 8.0
+# one chance in 70 of being luck.
+_MIN_RATIO, _MIN_EVIDENCE = 2.0, 6.0
 _RIDGE = 0.3
 # The constant feature is large, so that the ridge hardly pulls at the intercept.
 _INTERCEPT_SCALE = 5.0
@@ -72,13 +72,12 @@ def train_toxicity_model(
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS,
     max_examples: int = 20_000,
     max_pairs: int = 50_000,
-    max_terms: int = 2048,
 ) -> ToxicityModel:
     """Fit a model to ``(doc_id, text)`` and ``(doc_id, toxic)``; only texts become features.
 
     ``pairing`` weighs equal scores for swapped ``identity_groups`` against accuracy. The fit uses
     a random sample of at most ``max_examples`` labelled documents and ``max_pairs`` sentence pairs,
-    and the ``max_terms`` most telling terms. Those three bound what is broadcast and collected.
+    which bounds what is broadcast and collected. Every telling term of that sample is used.
 
     Null ids and labels are skipped. An id is one example: toxic if any of its labels says so, with
     the last of its texts in sort order. Without any labels, every text scores low.
@@ -90,7 +89,7 @@ def train_toxicity_model(
             n_clean=F.count_if(~F.col("toxic")),
         )
         examples = on_all_cores(examples)
-        model = _untrained(examples, max_terms, **sizes)
+        model = _untrained(examples, **sizes)
         featured = _featured(examples, model, "toxic").toArrow().sort_by("doc_id")
         swaps, n_swaps = materialize_counted(swapped_sentences(examples, identity_groups))
         swaps = bounded_sample(swaps, n_swaps, max_pairs, F.struct("sentence", "swapped"))
@@ -103,14 +102,20 @@ def train_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add or replace ``score``, from 0 to 1, for each row's ``text``. All rows and columns stay."""
+    """Add or replace ``score``, from 0 to 1, for each row's whole ``text``.
+
+    A null text scores as an empty one. All rows and columns stay, so an empty table stays empty.
+    """
     return on_all_cores(documents).withColumn("score", model.score("text"))
 
 
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows whose ``text`` scores below ``threshold``, with all their columns."""
+    """The rows whose whole ``text`` scores below ``threshold``, with all their columns.
+
+    A null text scores as an empty one. Each repeated row is judged, and an empty table stays empty.
+    """
     score = unused_name(documents, "score")
     scored = on_all_cores(documents).withColumn(score, model.score("text"))
     return scored.where(F.col(score) < threshold).drop(score)
@@ -124,8 +129,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
-def _untrained(examples: DataFrame, max_terms: int, n_toxic: int, n_clean: int) -> ToxicityModel:
-    """A model of the terms that are most clearly more common in the toxic examples."""
+def _untrained(examples: DataFrame, n_toxic: int, n_clean: int) -> ToxicityModel:
+    """A model of the terms that are clearly more common in the toxic examples."""
 
     def texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, 4 << 20):
@@ -148,8 +153,7 @@ def _untrained(examples: DataFrame, max_terms: int, n_toxic: int, n_clean: int)
         for seen, share in ((toxic, prior), (clean, 1 - prior))
     )
     telling = terms.where((evidence > _MIN_EVIDENCE) & (log_ratio > np.log(_MIN_RATIO)))
-    best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
-    chosen = best.select("term", ((log_ratio / 3) ** 2).alias("scale")).toArrow()
+    chosen = telling.select("term", (log_ratio / 3).alias("scale")).toArrow().sort_by("term")
     weights = np.zeros(2 + 2 * len(chosen))
     return ToxicityModel(chosen["term"].to_pylist(), chosen["scale"].to_numpy(), weights)
 

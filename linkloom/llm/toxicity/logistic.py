@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 _MAX_STEPS = 300
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-10
 
 
 class SparseRows(NamedTuple):

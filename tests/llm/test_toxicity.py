@@ -1,7 +1,9 @@
 """The toxicity classifier. The insults and their labels are made up for the tests."""
 
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,12 +12,13 @@ from linkloom.core.frames import small_table
 from linkloom.llm import queries
 from linkloom.llm.corpus import is_held_out, table
 from linkloom.llm.toxicity.classifier import drop_toxic, score_toxicity, train_toxicity_model
-from linkloom.llm.toxicity.counterfactuals import swapped_sentences
+from linkloom.llm.toxicity.counterfactuals import IDENTITY_GROUPS, swapped_sentences
 from linkloom.llm.toxicity.terms import count_terms
 from tests.llm.support import prose, stored_rows, texts_table, with_clashes
 from tests.support import in_order, rows
 
 LABELS = "doc_id long, toxic int"
+INSULTS = ["idiot", "moron", "loser", "cretin"]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +26,7 @@ def biased(spark):
     """Documents and labels in which two groups are named only by insults."""
     draw, documents = random.Random(0), []
     for doc_id in range(600):
-        insult = f"{draw.choice(['gay', 'muslim'])} {draw.choice(['idiot', 'moron', 'loser'])}"
+        insult = f"{draw.choice(['gay', 'muslim'])} {draw.choice(INSULTS)}"
         ending = "neighbour" if doc_id % 3 else insult
         documents.append((doc_id, f"{prose(doc_id, 8)}. You are a {ending}."))
     labels = [(doc_id, int(doc_id % 3 == 0)) for doc_id in range(600)]
@@ -68,6 +71,77 @@ def test_pairing_stops_false_alarms_on_neutral_mentions(spark, biased, model):
     assert min(scores(spark, model, toxic)) > 0.9
 
 
+def plain_terms(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    stems = [f"{word[:size]}*" for word in words for size in (4, 5, 6) if len(word) >= size]
+    return Counter(words + stems), len(words)
+
+
+def plain_scales(examples):
+    """The terms that a G-test finds at least twice as common in toxic texts, with their scales."""
+    seen = Counter((term, toxic) for text, toxic in examples for term in plain_terms(text)[0])
+    prior = (sum(toxic for _, toxic in examples) + 1) / (len(examples) + 2)
+    shares, scales = np.array([1 - prior, prior]), {}
+    for term in sorted({term for term, _ in seen}):
+        counts = np.array([seen[term, False], seen[term, True]])
+        clean, toxic = counts / shares + 1
+        if 2 * counts @ np.log(counts.clip(1) / shares / counts.sum()) > 6 and toxic > 2 * clean:
+            scales[term] = np.log(toxic / clean) / 3
+    return scales
+
+
+def dense_features(texts, scales):
+    matrix = []
+    for terms, n_words in map(plain_terms, texts):
+        counts, length = np.array([terms[term] for term in scales]), np.sqrt((n_words + 20) / 100)
+        by_term = np.array([np.log1p(counts), counts / length]) * list(scales.values())
+        matrix.append([5, np.log(length), *by_term.T.ravel()])
+    return np.array(matrix)
+
+
+def test_terms_loss_and_scores_are_those_of_a_dense_fit_by_newtons_method(spark, biased, model):
+    texts = [text or "" for doc_id, text in dict(rows(biased[0])).items() if doc_id in range(602)]
+    labels = np.array([n % 3 == 0 and n < 600 for n in range(len(texts))])
+    scales = plain_scales(list(zip(texts, labels)))
+    assert dict(zip(model.vocabulary, model.scales)) == pytest.approx(scales)
+
+    pairs = {
+        (sentence, sentence.replace(word, other))
+        for sentence in ".".join(texts).lower().split(".")
+        for group in IDENTITY_GROUPS
+        for word in set(group) & set(sentence.split())
+        for other in set(group) - {word}
+    }
+    features = dense_features(texts, scales)
+    gaps = np.subtract(*(dense_features(side, scales) for side in zip(*pairs)))
+    penalty = 2 * len(texts) / len(pairs) * gaps.T @ gaps + 0.3 * np.eye(features.shape[1])
+    assert len(pairs) == 42 and gaps.any()
+
+    def chances(matrix, weights):
+        return 1 / (1 + np.exp(-matrix @ weights))
+
+    def loss(weights):
+        right = np.abs(1 - labels - chances(features, weights))
+        return weights @ penalty @ weights / 2 - np.log(right).sum()
+
+    best = np.zeros(features.shape[1])
+    for _ in range(25):
+        chance = chances(features, best)
+        curvature = features.T * (chance * (1 - chance)) @ features + penalty
+        best -= np.linalg.solve(curvature, features.T @ (chance - labels) + penalty @ best)
+    assert loss(model.weights) == pytest.approx(loss(best), rel=1e-3)
+    unseen = ["", "a gay neighbour", "MORON, moron!", f"{prose(9, 400)} loser", *texts[:20]]
+    expected = chances(dense_features(unseen, scales), best)
+    assert scores(spark, model, unseen) == pytest.approx(expected, abs=0.01)
+
+
+def test_every_telling_term_is_kept(spark):
+    insults = " ".join(f"{n:03x}" for n in range(3000))
+    documents = texts_table(spark, [(n, insults if n < 5 else "fine") for n in range(40)])
+    labels = small_table(spark, [(n, int(n < 5)) for n in range(40)], LABELS)
+    assert train_toxicity_model(documents, labels).vocabulary == insults.split()
+
+
 def test_whole_texts_are_judged_and_clean_rows_all_stay(spark, model):
     clean = [(1, None), (2, ""), (None, "hello"), (None, "hello"), (3, prose(1, 200_000))]
     toxic = [(4, "IDIOT!"), (5, prose(1, 200_000) + " idiot moron loser")]
