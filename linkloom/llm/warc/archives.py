@@ -9,9 +9,11 @@ from functools import partial
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from linkloom.core import files
+from linkloom.core.partitions import as_lookup
 from linkloom.core.scratch import materialize_counted
 from linkloom.llm.common.batches import in_portions, map_texts
 from linkloom.llm.warc.records import EMPTY_LINE, RECORD_END, Message, contradicts, missing_bytes
@@ -23,7 +25,7 @@ _BOUNDARY = RECORD_END + _RECORD_START
 # Where a record may start: after a boundary, or with its version line in the middle of a cut one.
 _HEAD = re.compile(rb"WARC/(?:(?<=\r\n\r\nWARC/)|[01]\.[0-9]+\r?\n)")
 _RECORDS_PER_BATCH = 64
-_RECORDS = "file string, record binary, is_cut boolean"
+_RECORDS = "file string, split long, record binary, size long, missing long"
 
 
 def read_archives(
@@ -36,7 +38,7 @@ def read_archives(
     above ``max_record_bytes``, which may be infinite, is not followed past the next record's head.
 
     A gzipped file streams through one task, and a plain one is split among several. A first pass
-    finds the rare file in which a record reaches beyond its split; that file is read in one piece.
+    finds the rare record that reaches beyond its split; just the splits that it spans are joined.
     """
     pieces = spark.read.text(path, lineSep=_BOUNDARY.decode()).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS split", "binary(value) text"
@@ -44,19 +46,20 @@ def read_archives(
     read = partial(_read, max_record_bytes=max_record_bytes)
     records = pieces.mapInArrow(read, _RECORDS)
     if all(name.endswith(".gz") for name in pieces.inputFiles()):
-        return records.drop("is_cut")
-    torn, n_torn = materialize_counted(records.where("is_cut").select("file").distinct())
-    if n_torn:
+        return records.select("file", "record")
+    joins, n_joins = materialize_counted(_splits_to_join(records))
+    if n_joins:
+        joins = as_lookup(joins)
         rejoined = (
             pieces.selectExpr("*", "monotonically_increasing_id() AS place")
-            .join(torn, "file", "left_semi")
-            .repartition("file")
+            .join(joins, ["file", "split"])
+            .repartition("file", "first")
             .sortWithinPartitions("file", "split", "place")
-            .selectExpr("file", "0L AS split", "text")
+            .selectExpr("file", "first AS split", "text")
             .mapInArrow(read, _RECORDS)
         )
-        records = records.join(torn, "file", "left_anti").union(rejoined)
-    return records.drop("is_cut")
+        records = records.join(joins, ["file", "split"], "left_anti").union(rejoined)
+    return records.select("file", "record")
 
 
 def write_archives(records: DataFrame, folder: str) -> None:
@@ -71,6 +74,23 @@ def write_archives(records: DataFrame, folder: str) -> None:
         files.rename(records.sparkSession, written, written.removesuffix(".txt") + ".warc.gz")
 
 
+def _splits_to_join(records: DataFrame) -> DataFrame:
+    """``(file, split, first)`` for each run of splits that must be read as one, from its first."""
+    in_order = Window.partitionBy("file").orderBy("split")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_reached = F.max(F.expr("end + missing")).over(earlier) > F.expr("end - size")
+    return (
+        records.groupBy("file", "split")
+        .agg(F.sum("size").alias("size"), F.max("missing").alias("missing"))
+        .withColumn("end", F.sum("size").over(in_order))
+        .withColumn("is_reached", is_reached)
+        .withColumn("first", F.max(F.expr("if(is_reached, NULL, split)")).over(in_order))
+        .where("is_reached")
+        .selectExpr("file", "explode(array(first, split)) AS split", "first")
+        .distinct()
+    )
+
+
 def _gzipped(record: bytes) -> bytes:
     """Gzip that ends in a zero: the top byte of the size, or from 16 MiB on an empty member's."""
     member = gzip.compress(record + RECORD_END, compresslevel=6, mtime=0)
@@ -87,15 +107,15 @@ def _read(batches: Iterator[pa.RecordBatch], max_record_bytes: float) -> Iterato
         )
         found = _records(restored, max_record_bytes)
         for some in batched(found, _RECORDS_PER_BATCH):
-            records, is_cut = zip(*some)
-            yield pa.record_batch({"file": [file] * len(some), "record": records, "is_cut": is_cut})
+            yield pa.RecordBatch.from_pylist([{"file": file, "split": split} | row for row in some])
 
 
-def _records(pieces: Iterator[bytes], max_record_bytes: float) -> Iterator[tuple[bytes, bool]]:
-    """Mend pieces that were cut wherever a record might start, and say if one goes on after them.
+def _records(pieces: Iterator[bytes], max_record_bytes: float) -> Iterator[dict]:
+    """Mend pieces that were cut wherever a record might start.
 
     The declared lengths tell a real boundary from one inside a record, such as a captured archive.
-    Where a length proves wrong, the record is taken to end at the next head.
+    Where a length proves wrong, the record is taken to end at the next head. Each ``record`` comes
+    with the ``size`` that it took up, and the bytes that were ``missing`` to check its length.
     """
     ahead = bytearray()
     # The last piece of a file has its own ending as well, which is then all that is left.
@@ -105,11 +125,13 @@ def _records(pieces: Iterator[bytes], max_record_bytes: float) -> Iterator[tuple
         while len(ahead) < wanted and (piece := next(pieces, None)):
             ahead += piece
         if end and _ends_at(ahead, end):
-            stop, is_cut = end + len(RECORD_END), False
+            stop, missing = end + len(RECORD_END), 0
         else:
             following = _HEAD.search(ahead, 1)
-            stop, is_cut = following.start() if following else len(ahead), len(ahead) < wanted
-        yield bytes(ahead[:stop]).removesuffix(RECORD_END), is_cut
+            stop = following.start() if following else len(ahead)
+            missing = max(0, wanted - len(ahead))
+        record = bytes(ahead[:stop]).removesuffix(RECORD_END)
+        yield {"record": record, "size": stop, "missing": missing}
         del ahead[:stop]
 
 

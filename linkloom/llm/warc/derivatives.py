@@ -49,8 +49,8 @@ def build_derivatives(
 
     Each HTTP response gives a ``metadata`` record: JSON with all its WARC and HTTP fields, its
     digests, title and links. If it is HTML or plain text, even empty, it also gives a
-    ``conversion`` record with its whole text. A wrong digest, an undecodable body or an element that
-    is left open and hides the rest of the page is named in ``problem``. So is a compressed body of
+    ``conversion`` record with its whole text. ``problem`` names a wrong digest, an undecodable
+    body, or an element that is left open and hides the rest. It also names a compressed body of
     over ``max_unpacked_bytes``, which guards a task's memory and may be infinite. Records of other
     types give nothing, and a null, cut or otherwise malformed one is passed on as ``rejected``.
 

@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from linkloom.core.frames import small_table
+from linkloom.llm.warc import archives
 from linkloom.llm.warc.archives import read_archives, write_archives
 from linkloom.llm.warc.derivatives import build_derivatives, derive
 from linkloom.llm.warc.payloads import read_html
@@ -98,7 +99,7 @@ def test_long_hostile_markup_is_read_quickly(unit):
         ('<script src="a.js"/><p>a<script>b</script>c', "ac", None),
         ("<script src=a/>hidden</script>a", "a", None),
         ("<script>a</script foo='>'>b<style>c</styles></STYLE/>d", "bd", None),
-        ("a  b<pre>\nif <b>x</b>:\n\n    y &lt; 1\n</pre> c  d", "a b\nif x:\n\n    y < 1\nc d", None),
+        ("a  b<pre>\nif <b>x</b>:\n\n  y&lt;1\n</pre> c  d", "a b\nif x:\n\n  y<1\nc d", None),
         ("a<script>b<p>c", "a", "unclosed_element"),
         ("a<!-- b<p>c", "a", "unclosed_element"),
     ],
@@ -124,12 +125,13 @@ def test_any_markup_shows_what_a_parser_shows(page):
 
 
 def test_the_stored_pages_show_what_a_parser_shows(medium_dir):
-    assert all(shows_what_a_parser_shows(page) for (page,) in stored_rows(medium_dir, "pages", "html"))
+    for (page,) in stored_rows(medium_dir, "pages", "html"):
+        assert shows_what_a_parser_shows(page)
 
 
 def test_the_limit_on_unpacking_is_reported_and_can_be_lifted():
     raw = response(gzip.compress(b"a" * 1000), "Content-Encoding: gzip")
-    problems = [[record.problem for record in derive(raw, limit)] for limit in (999, 1000, math.inf)]
+    problems = [[made.problem for made in derive(raw, limit)] for limit in (999, 1000, math.inf)]
     assert problems == [["unpacks_too_far"], [None, None], [None, None]]
 
 
@@ -223,11 +225,29 @@ def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
 def test_plain_files_give_the_same_records_wherever_they_are_split(spark, tmp_path, split_bytes):
     simple = [response(b"page %d" % n * n) for n in range(20)]
     captured = response(b"".join(record + b"\r\n\r\n" for record in simple))
-    archives = {"simple.warc": simple, "nested.warc": [*simple[:3], captured, *simple[3:6]]}
-    for name, records in archives.items():
+    files = {"simple.warc": simple, "nested.warc": [*simple[:3], captured, *simple[3:6]]}
+    for name, records in files.items():
         (tmp_path / name).write_bytes(b"".join(record + b"\r\n\r\n" for record in records))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         found = read_archives(spark, str(tmp_path)).collect()
     assert sorted((file.rpartition("/")[2], bytes(record)) for file, record in found) == sorted(
-        (name, record) for name, records in archives.items() for record in records
+        (name, record) for name, records in files.items() for record in records
     )
+
+
+def test_only_the_splits_around_a_captured_archive_are_read_as_one(spark, tmp_path, monkeypatch):
+    simple = [response(b"page %d" % n) for n in range(100)]
+    captured = response(b"".join(record + b"\r\n\r\n" for record in simple[:15]))
+    records = [*simple[:50], captured, *simple[50:], simple[0][:-3]]
+    (tmp_path / "a.warc").write_bytes(b"\r\n\r\n".join(records))
+    splits_to_join, joined = archives._splits_to_join, []
+
+    def watched(found):
+        joined.extend(rows(splits_to_join(found).select("split", "first")))
+        return splits_to_join(found)
+
+    monkeypatch.setattr(archives, "_splits_to_join", watched)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        found = rows(read_archives(spark, str(tmp_path)).select("record"))
+    assert [record for (record,) in found] == sorted(records)
+    assert 2 <= len(joined) <= 3 and len({first for _, first in joined}) == 1
