@@ -27,7 +27,7 @@ def assemble(
     template: ChatTemplate,
     learned_roles: Collection[str],
 ) -> tuple[pa.Array, pa.Array]:
-    """The text and the loss spans of each run of ``(part, role, text)`` that begins at ``starts``."""
+    """The text and loss spans of the runs of ``(part, role, text)`` that begin at ``starts``."""
     roles = turns["role"].dictionary_encode()
     names, codes = roles.dictionary.to_pylist(), roles.indices.to_numpy()
     headers, footers = (pa.array(marks).take(codes) for marks in zip(*map(template.marks, names)))

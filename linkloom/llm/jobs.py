@@ -56,7 +56,8 @@ def cut_repeats(
 ) -> None:
     """Cut from each ``text`` the passages that a document with a smaller ``doc_id`` has.
 
-    What a cut leaves of a character becomes U+FFFD. ``sort_copies`` trusts no digest, and is slower.
+    What a cut leaves of a character becomes U+FFFD. With ``sort_copies``, copies are found by the
+    suffix sort too instead of by digests, which is slower.
     """
     cut = remove_repeated_passages(spark.read.parquet(source), min_bytes, sort_copies)
     text = F.make_valid_utf8(F.col("kept").cast("string"))
@@ -171,7 +172,10 @@ def mine_negatives(
     min_percent: int = mining.WINDOW_PERCENT[0],
     max_percent: int = mining.WINDOW_PERCENT[1],
 ) -> None:
-    """List positives and hard negatives for ``anchors``, which are ``(vec_id, embedding, label)``."""
+    """List the positives and hard negatives of ``anchors``.
+
+    Both tables have ``(vec_id, embedding, label)``.
+    """
     rows, asking = (mining.labelled_vectors(spark.read.parquet(path)) for path in (source, anchors))
     window = min_percent, max_percent
     mining.mine_hard_negatives(rows, asking, positives, negatives, window).write.parquet(output)

@@ -42,9 +42,9 @@ def build_manifest(
 ) -> Manifest:
     """Make each row a leaf over its ``fields``, in the tree of its shard, ordered by ``key``.
 
-    Shards are ordered by their value. Null is a shard or a key like any other, and comes first. Rows
-    with the same key are ordered by their leaves, and a repeated row is a leaf each time. Texts
-    count whole, and an empty table has no root. Of the other columns, only those named in ``keep``
+    Shards are ordered by their value. Null is a shard or a key like any other, and comes first.
+    Rows with the same key are ordered by their leaves, and a repeated row is a leaf each time.
+    Texts count whole, and an empty table has no root. Of the other columns, only those in ``keep``
     are stored with the leaves. A large shard is numbered and hashed by many tasks.
     """
     if fanout < 2:

@@ -68,7 +68,7 @@ class HashTrees:
     def with_proofs(self, leaves: DataFrame) -> DataFrame:
         """Add to any of the leaves the ``root`` of their tree, and a ``proof`` for it.
 
-        A proof has one step per level, upwards, with the siblings ``before`` and ``after`` the node.
+        A proof has one step per level, upwards: the siblings ``before`` and ``after`` the node.
         Proofs are handed down from the roots, so a step is worked out once for all leaves below it.
         """
         top, *lower = reversed([leaves, *self.levels[1:]])
@@ -111,9 +111,9 @@ def _handed_down(parents: DataFrame, nodes: DataFrame) -> DataFrame:
     joined = placed.join(above.hint("merge"), ["tree", "run"], "left")
 
     own, parent = F.col("position") % len(slots), F.col("parent")
-    before = [F.when(own > slot, parent[name]) for slot, name in enumerate(slots)]
-    after = [F.when(own < slot, parent[name]) for slot, name in enumerate(slots)]
-    step = F.struct(F.concat_ws("", *before).alias("before"), F.concat_ws("", *after).alias("after"))
+    before = F.concat_ws("", *(F.when(own > slot, parent[name]) for slot, name in enumerate(slots)))
+    after = F.concat_ws("", *(F.when(own < slot, parent[name]) for slot, name in enumerate(slots)))
+    step = F.struct(before.alias("before"), after.alias("after"))
     return joined.select(
         *nodes.columns,
         F.coalesce(parent["root"], "digest").alias("root"),

@@ -70,7 +70,7 @@ def mine_hard_negatives(
         raise ValueError("scores could exceed 64 bits; scale the vectors down")
     grid = _Grid(offered, asking)
 
-    found = grid.search(asking.table, lambda block, shard: best_positives(block, shard, n_positives))
+    found = grid.search(asking.table, best_positives, n_positives)
     positives = (
         top_per_group(found, "anchor", _BEST_FIRST, n_positives)
         .groupBy("anchor")
@@ -79,10 +79,7 @@ def mine_hard_negatives(
     )
     paired = materialize(asking.table.join(positives, "anchor"))
 
-    found = grid.search(
-        paired.drop("positive_ids"),
-        lambda block, shard: best_negatives(block, shard, n_negatives, percent),
-    )
+    found = grid.search(paired.drop("positive_ids"), best_negatives, n_negatives, percent)
     negatives = top_per_group(found, F.struct("anchor", "positive_rank"), _BEST_FIRST, n_negatives)
     names = paired.selectExpr("anchor", "vec_id AS anchor_id", "positive_ids", "positive_scores")
     return negatives.join(names, "anchor").selectExpr(
@@ -128,17 +125,19 @@ class _Grid:
     def __init__(self, rows: _Vectors, anchors: _Vectors):
         per_side = max(1, _TILE_COMPONENTS // (max(rows.width, anchors.width) + _ROW_OVERHEAD))
         cores = rows.table.sparkSession.sparkContext.defaultParallelism
+        to_fill_cores = min(cores, rows.size // _WORTH_A_TASK)
         self._rows = rows.table
         self._counts = {
             "block": max(1, math.ceil(anchors.size / min(per_side, _TILE_ANCHORS))),
-            "shard": max(1, math.ceil(rows.size / per_side), min(cores, rows.size // _WORTH_A_TASK)),
+            "shard": max(1, math.ceil(rows.size / per_side), to_fill_cores),
         }
 
-    def search(self, anchors: DataFrame, pick: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
-        """What ``pick`` chooses in each tile."""
+    def search(self, anchors: DataFrame, pick: Callable[..., pa.Table], *options) -> DataFrame:
+        """What ``pick(block, shard, *options)`` chooses in each tile."""
         blocks = self._tiled(anchors, "anchor", "block", "shard")
         shards = self._tiled(self._rows, "row", "shard", "block")
-        picks = blocks.cogroup(shards).applyInArrow(pick, PICKS)
+        tiles = blocks.cogroup(shards)
+        picks = tiles.applyInArrow(lambda block, shard: pick(block, shard, *options), PICKS)
         return picks.withColumn("falling_score", -F.col("score"))
 
     def _tiled(self, vectors: DataFrame, number: str, own: str, other: str) -> GroupedData:

@@ -17,7 +17,7 @@ _MAX_SLICE = 4096
 
 
 def choose_primes(width: int, bound: float) -> list[int]:
-    """The fewest primes that tell all scores within ±``bound`` apart, for sums of ``width`` terms."""
+    """The fewest primes that tell scores within ±``bound`` apart, for sums of ``width`` terms."""
     primes: list[int] = []
     for candidate in range(2 * math.isqrt(_EXACT_IN_FLOAT32 // width) + 1, 2, -2):
         if all(candidate % factor for factor in range(3, math.isqrt(candidate) + 1, 2)):

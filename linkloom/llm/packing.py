@@ -81,7 +81,8 @@ def pack_documents(
     if keep_order:
         workers = in_stretches(texts, "worker", _MIN_WORKER_BYTES)
     else:
-        workers = on_all_cores(texts, _MIN_WORKER_BYTES).withColumn("worker", F.spark_partition_id())
+        dealt = on_all_cores(texts, _MIN_WORKER_BYTES)
+        workers = dealt.withColumn("worker", F.spark_partition_id())
     return workers.mapInArrow(pack, from_arrow_schema(_PLACED_PIECES))
 
 

@@ -39,7 +39,7 @@ def pfair_schedule(
 ) -> DataFrame:
     """``(slot, number, block, release, deadline)``, where ``number`` is a place in ``shares``.
 
-    A task starts early by one block of the smallest share. More than ``max_lead`` slots are refused.
+    A task starts early by one block of the smallest share. Over ``max_lead`` slots are refused.
     """
     if shares and (lead := min(_longest_wait(shares), n_slots)) > max_lead:
         raise ValueError(

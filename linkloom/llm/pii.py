@@ -32,7 +32,7 @@ _PHONE_WORDS = frozenset("phone telephone tel call mobile cell fax".split())
 _BANK_WORDS = frozenset("iban bank account routing aba wire transfer".split())
 _SSN_WORDS = frozenset("ssn social security taxpayer".split())
 _SECRET_WORDS = frozenset(
-    "token secret key apikey password passwd credential credentials auth authorization bearer".split()
+    "token secret key apikey password passwd credentials auth authorization bearer".split()
 )
 _DOUBTING_WORDS = frozenset("version release build isbn sku serial order invoice dummy".split())
 
@@ -116,8 +116,8 @@ def _ipv6s(text: str, stretches: list[Bounds]) -> Iterator[Bounds]:
 
 
 def _credentials(text: str, stretches: list[Bounds]) -> Iterator[Bounds]:
-    free_from = 0
-    for start, end in sorted(match.span() for form in _CREDENTIALS for match in form.finditer(text)):
+    found, free_from = (match.span() for form in _CREDENTIALS for match in form.finditer(text)), 0
+    for start, end in sorted(found):
         if start >= free_from:
             free_from = end
             yield start, end

@@ -91,7 +91,8 @@ def test_the_sort_can_decide_every_removed_byte_without_digests(spark, monkeypat
         return by_sorting
 
     monkeypatch.setattr(removal, "_repeated_spans", sorted_spans)
-    assert cleaned(texts_table(spark, documents), 50, sort_copies=True) == brute_force(documents, 50)
+    found = cleaned(texts_table(spark, documents), 50, sort_copies=True)
+    assert found == brute_force(documents, 50)
 
 
 def test_a_passage_in_most_documents_sorted_in_several_passes(spark, monkeypatch, as_if_large):
