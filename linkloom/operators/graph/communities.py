@@ -31,24 +31,20 @@ def find_communities(
     """``(vertex_id, community, n_members)``, where a community is named by its lowest vertex.
 
     Edges count as undirected links, once each and without self-loops. A vertex without links is
-    alone. Moving stops once all moves together promise less than ``min_gain`` of modularity. At the
-    end single vertices move once more, since merging carries some into the wrong community.
+    alone. Moving stops once all moves together promise less than ``min_gain`` of modularity.
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")
     links, n_ends = materialize_counted(both_ways(graph.edges).selectExpr("*", "1L AS weight"))
     members = graph.vertices.selectExpr("vertex_id", "vertex_id AS community")
     if n_ends:
-        seeds = count(seed)
-        level = finest = _Level(links, n_ends)
+        level, seeds = _Level(links, n_ends), count(seed)
         while (groups := level.regroup(min_gain, seeds)) is not None:
             members = materialize(_renamed(members, groups))
             level = level.contracted(groups)
-        if (groups := finest.regroup(min_gain, seeds, start=members)) is not None:
-            members = materialize(members.join(groups, "vertex_id", "left_anti").union(groups))
-    names = members.groupBy("community").agg(F.min("vertex_id").alias("name"), F.count("*"))
-    named = skew_join(members, names, "community").drop("community")
-    return named.toDF("vertex_id", "community", "n_members")
+    names = members.groupBy("community").agg(F.expr("min(vertex_id) lowest"), F.expr("count(*) n"))
+    named = skew_join(members, names, "community")
+    return named.selectExpr("vertex_id", "lowest AS community", "n AS n_members")
 
 
 def community_summary(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -72,7 +68,7 @@ def community_summary(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 
 class _Level:
-    """A graph of ``(src, dst, weight)`` both ways. A self-loop holds the link ends inside a vertex."""
+    """Links as ``(src, dst, weight)`` both ways. A self-loop has the link ends inside a vertex."""
 
     def __init__(self, links: DataFrame, n_ends: int):
         self._n_ends = n_ends
@@ -80,17 +76,11 @@ class _Level:
         self._vertices = strengths.withColumnRenamed("src", "vertex_id")
         self._links = materialize(skew_join(links, strengths, "src"))
 
-    def regroup(
-        self, min_gain: float, seeds: Iterator[int], start: DataFrame | None = None
-    ) -> DataFrame | None:
-        """A better ``(vertex_id, community)`` than ``start``, or None if moves would gain little.
-
-        By default every vertex starts alone.
-        """
+    def regroup(self, min_gain: float, seeds: Iterator[int]) -> DataFrame | None:
+        """``(vertex_id, community)``, or None if the vertices gain little by not staying alone."""
         alone = self._vertices.withColumn("community", F.col("vertex_id"))
-        members = alone if start is None else self._vertices.join(start, "vertex_id")
         with RepeatedJoin(self._links.where("src != dst"), "dst") as links:
-            state = LoopState(self._moved(members, links, next(seeds)), gain=F.sum("gain"))
+            state = LoopState(self._moved(alone, links, next(seeds)), gain=F.sum("gain"))
             if state.measured["gain"] < min_gain:
                 return None
             for seed in islice(seeds, _MAX_PASSES_PER_LEVEL):

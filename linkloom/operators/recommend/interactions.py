@@ -85,4 +85,5 @@ def split_off_recent(ordered: DataFrame, one_in: int = HOLD_OUT_ONE_IN) -> Split
     """
     n_earlier = F.expr(f"greatest(n_pages - (n_pages + {one_in - 1}) div {one_in}, 1)")
     marked = ordered.select("user_id", "pos", "page_id", n_earlier.alias("n_pages"))
-    return Split(marked.where("pos <= n_pages"), marked.where("pos > n_pages")["user_id", "page_id"])
+    recent = marked.where("pos > n_pages").select("user_id", "page_id")
+    return Split(marked.where("pos <= n_pages"), recent)

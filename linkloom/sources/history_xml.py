@@ -38,10 +38,10 @@ def read_revision_xml(
 ) -> Parsed:
     """Read the article edits of plain, gzip or bzip2 dump files, or of a table of ``page_xml``.
 
-    Text that is neither a well-formed page nor the dump's frame is rejected. A page is parsed by the
-    task that read it. One that crosses a split, or is much longer than ``revisions_per_part``, is
-    parsed in parts. Each part then gets the fields of its whole page, wherever they stand, and the
-    page is accepted or rejected as a whole.
+    Text that is neither a well-formed page nor the dump's frame is rejected. A page is parsed by
+    the task that read it. One that crosses a split, or is much longer than ``revisions_per_part``,
+    is parsed in parts. Each part then gets the fields of its whole page, wherever they stand, and
+    the page is accepted or rejected as a whole.
     """
     if isinstance(source, DataFrame):
         return parse_revision_xml(source)
@@ -61,7 +61,7 @@ def parse_revision_xml(records: DataFrame) -> Parsed:
 def _edits(records: DataFrame) -> DataFrame:
     """A row for each ``edit`` that may count, with its page's fields and the other columns.
 
-    A record that is or may yet be rejected has a row in any case, and its first has the ``raw`` text.
+    A record that is or may yet be rejected always has a row, and its first has the ``raw`` text.
     """
     pages = evaluate_once(_parse(records), is_accepted=_reason().isNull())
     may_count = F.col("is_part") | (F.col("is_accepted") & _is_article())

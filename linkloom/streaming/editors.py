@@ -94,7 +94,7 @@ class HeavyEditorWatch(EditStreamJob):
 class EditSessions(EditStreamJob):
     """Groups each editor's edits into sittings, which a pause of over ``gap_seconds`` ends.
 
-    Time is cut into periods of that length, so an editor's edits in one period belong to one sitting.
+    Time is cut into periods of that length, so an editor's edits in a period are of one sitting.
     A sitting is stored under each of its periods, and both tables are bucketed by period. A batch
     therefore reads only the hours around its edits, however many editors it has. A late edit can
     bridge two sittings; the joined one then overwrites the periods of its pieces.
@@ -137,7 +137,8 @@ class EditSessions(EditStreamJob):
 
     def result(self) -> DataFrame:
         """``(user_id, first_ts, last_ts, n_revisions, n_pages)``, open sittings included."""
-        return self.sessions.read().where(F.col("period") == self._period("first_ts")).drop("period")
+        is_first = F.col("period") == self._period("first_ts")
+        return self.sessions.read().where(is_first).drop("period")
 
     def _pieces_of_changed_sessions(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         around = F.expr("explode(sequence(period - 1, period + 1)) AS period")

@@ -38,8 +38,8 @@ def earliest_pages(edits: DataFrame, limit: int) -> DataFrame:
         "unix_micros(ts) AS latest",
         "bigint(is_new) AS n_new",
     )
-    editors = numbers.mapInPandas(partial(_condense, limit=limit), numbers.schema).groupBy("user_id")
-    changes = editors.applyInPandasWithState(
+    condensed = numbers.mapInPandas(partial(_condense, limit=limit), numbers.schema)
+    changes = condensed.groupBy("user_id").applyInPandasWithState(
         lambda key, frames, state: _update(key, frames, state, limit),
         _CHANGE,
         _STATE,

@@ -22,7 +22,11 @@ def lists_of(ranked):
 
 def test_candidates_are_described_by_the_earlier_pages_alone(spark, as_if_large):
     histories = {1: [10, 11, 12, 13], 2: [20, 10], 3: [20]}
-    earlier = [(u, n, page, len(own)) for u, own in histories.items() for n, page in enumerate(own, 1)]
+    earlier = [
+        (user, pos, page, len(pages))
+        for user, pages in histories.items()
+        for pos, page in enumerate(pages, start=1)
+    ]
     pooled = pool_candidates(
         small_table(spark, earlier, "user_id long, pos int, page_id long, n_pages long"),
         edge_table(spark, [(10, 30), (12, 30), (13, 30), (13, 30), (13, 11), (20, 30), (10, 20)]),

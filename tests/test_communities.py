@@ -28,7 +28,8 @@ def grouped(spark, tmp_path, edges):
 def test_cliques_around_a_hub_an_island_and_a_lone_vertex(spark, tmp_path, as_if_large):
     cliques = [range(first, first + 6) for first in (-(2**63), 10, 2**40)]
     links = [pair for clique in cliques for pair in combinations(clique, 2)]
-    links += [(10, member) for clique in cliques[::2] for member in clique[:2]] + [(50, 51), (60, 60)]
+    links += [(10, member) for clique in cliques[::2] for member in clique[:2]]
+    links += [(50, 51), (60, 60)]
     edges = links + [(dst, src) for src, dst in links] + links[:5]
     found = grouped(spark, tmp_path, edges)
     groups = [*cliques, (50, 51), (60,)]

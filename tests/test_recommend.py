@@ -218,3 +218,8 @@ def test_popular_lists_leave_out_an_editors_own_pages(spark):
     train, offered = small_table(spark, pairs, schemas.INTERACTIONS), spark.range(1, 11)
     found = baselines.popular_new_pages(train, offered=offered.toDF("page_id"), k=3)
     assert rows(found) == brute_force.popular_new_pages(own, range(1, 11), k=3)
+
+
+def test_a_large_catalogue_may_be_searched_for_nobody(spark):
+    items = vector_table(spark, np.eye(9))
+    assert rows(vector_search.best_by_dot_product(items.limit(0), items, 2, region_size=3)) == []

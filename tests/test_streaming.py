@@ -110,7 +110,7 @@ def spaced_edits(spark, ids, editor, slot):
 def keyed_stream(spark, folder, name):
     """A job that keeps state per key, and a function that gives it one row for each id."""
     if name == "degrees":
-        pages = spark.range(4000).selectExpr("id page_id", "0 ns", "id || '' title", "false is_redirect")
+        pages = small_table(spark, [(n, 0, str(n), False) for n in range(2200)], schemas.PAGES)
         job = LinkDegrees(spark, folder, pages, small_table(spark, [], schemas.REDIRECTS))
         columns = "id AS src", "0 AS target_ns", "string(id) AS target_title", "0 AS src_ns"
     elif name == "sitelinks":
