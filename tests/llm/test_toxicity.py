@@ -115,7 +115,7 @@ def test_terms_loss_and_scores_are_those_of_a_dense_fit_by_newtons_method(spark,
     features = dense_features(texts, scales)
     gaps = np.subtract(*(dense_features(side, scales) for side in zip(*pairs)))
     penalty = 2 * len(texts) / len(pairs) * gaps.T @ gaps + 0.3 * np.eye(features.shape[1])
-    assert len(pairs) == 42 and gaps.any()
+    assert len(pairs) == 2 * 7 * len(INSULTS) and gaps.any()
 
     def chances(matrix, weights):
         return 1 / (1 + np.exp(-matrix @ weights))
