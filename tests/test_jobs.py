@@ -18,6 +18,7 @@ from linkloom.operators.links import resolve_links
 from linkloom.plans import file_jobs, file_jobs_sql
 from linkloom.plans.dumps_sql import SITELINKS
 from linkloom.storage.compact_graph import CompactGraph
+from linkloom.streaming.editors import LiveHistories
 from tests import brute_force
 from tests.support import (
     at, column, edge_table, revision, rows, run_sql, write_lines, written_lines
@@ -159,8 +160,8 @@ def test_a_stream_command_takes_up_where_it_stopped(spark, run, tmp_path):
         arrived = small_table(spark, [revision(1, page, -page)], schemas.REVISIONS)
         arrived.write.mode("append").parquet(str(tmp_path / "inbox"))
         run("stream histories --inbox @inbox --state @state")
-    stored = StoredHistories(spark, str(tmp_path / "state" / "histories"))
-    assert rows(stored.histories().select("page_ids")) == [([20, 10],)]
+    stored = LiveHistories(spark, str(tmp_path / "state"))
+    assert rows(stored.result().select("page_ids")) == [([20, 10],)]
 
 
 def test_stored_tables_are_updated_from_files(spark, run, tmp_path, capsys):

@@ -195,7 +195,8 @@ def test_cosine_search_needs_two_directions(spark, vectors):
     assert rows(vector_search.nearest_by_cosine(vector_table(spark, np.array(vectors)), 10)) == []
 
 
-def test_seen_items_make_room_for_others(spark):
+def test_seen_items_make_room_for_others(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "_LONGEST_GATHERED", 35)
     draw = np.random.default_rng(6)
     items, queries = draw.normal(size=(600, 3)), draw.normal(size=(40, 3))
     ranking = np.argsort(-(queries @ items.T))
