@@ -4,6 +4,8 @@ A record is a page or the text between two pages. Files are cut at page tags, so
 off cannot swallow the next one. Each task cuts and parses its own split, so no text is shuffled on
 the way. Only a record that crosses the border of a split, or is too long for one chunk, comes out
 in parts. One summary row per chunk is enough to tell which parts belong together.
+
+Gzip files have no splits. If they are large and too few for the cores, their chunks are shared out.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.core.frames import evaluate_once
-from linkloom.core.partitions import as_lookup
+from linkloom.core.partitions import as_lookup, is_large, spread
 from linkloom.core.scratch import materialize, materialize_counted, materialize_measured
 from linkloom.sources.lines import read_records
 from linkloom.sources.xml_chunks import CHUNKS, REVISION_TAG, join_revisions
@@ -59,11 +61,7 @@ def read_pages_in_place(
     ``page_xml`` is its ``raw`` text with the page tags that the cuts took from it, and must give at
     least one row. The chunks' summaries travel through it as parts without text.
     """
-    pieces = read_records(spark, path, REVISION_TAG)
-    texts = pieces.selectExpr("line_id.file", "line_id.block", "binary(line)")
-    chunks = texts.mapInArrow(partial(join_revisions, limit=revisions_per_part), CHUNKS).selectExpr(
-        "file", "struct(split, number) AS chunk", "continues", "goes_on", "string(text) AS text"
-    )
+    chunks = _chunks(spark, path, revisions_per_part)
     is_doubtful = F.expr("summary.in_name OR summary.first_mark IS NOT NULL")
     parsed, measured = materialize_measured(parse(_records(chunks)), n=F.count_if(is_doubtful))
     if measured["n"] and (moves := _false_cuts(_summaries(parsed))) is not None:
@@ -72,6 +70,18 @@ def read_pages_in_place(
     return ParsedPages(parsed.where("NOT is_part"), _placed_parts(parsed))
 
 
+def _chunks(spark: SparkSession, path: str, n_revisions: int) -> DataFrame:
+    pieces = read_records(spark, path, REVISION_TAG)
+    texts = pieces.selectExpr("line_id.file", "line_id.block", "binary(line)")
+    chunks = texts.mapInArrow(partial(join_revisions, limit=n_revisions), CHUNKS).selectExpr(
+        "file", "struct(split, number) AS chunk", "continues", "goes_on", "string(text) AS text"
+    )
+    # Parsing is far slower than unpacking, so a few large gzip files would leave most cores idle.
+    n_unsplittable = sum(name.endswith(".gz") for name in pieces.inputFiles())
+    is_starved = 0 < 2 * n_unsplittable <= spark.sparkContext.defaultParallelism
+    return spread(chunks, "file", "chunk") if is_starved and is_large(pieces) else chunks
+
+
 def _records(chunks: DataFrame) -> DataFrame:
     """Each chunk's records and parts, and then a row with its ``summary``."""
     marks = F.regexp_extract_all(F.regexp_replace("text", LITERAL, ""), F.lit(_LITERAL_ENDS), 0)
