@@ -153,7 +153,8 @@ def _untrained(examples: DataFrame, n_toxic: int, n_clean: int) -> ToxicityModel
         for seen, share in ((toxic, prior), (clean, 1 - prior))
     )
     telling = terms.where((evidence > _MIN_EVIDENCE) & (log_ratio > np.log(_MIN_RATIO)))
-    chosen = telling.select("term", (log_ratio / 3).alias("scale")).toArrow().sort_by("term")
+    scaled = telling.select("term", ((log_ratio / 3) ** 2).alias("scale"))
+    chosen = scaled.toArrow().sort_by("term")
     weights = np.zeros(2 + 2 * len(chosen))
     return ToxicityModel(chosen["term"].to_pylist(), chosen["scale"].to_numpy(), weights)
 

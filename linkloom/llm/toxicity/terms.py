@@ -24,7 +24,7 @@ class TermCounts(NamedTuple):
 
 def count_terms(texts: list[bytes], vocabulary: pa.Array | None = None) -> TermCounts:
     """Count the terms of whole UTF-8 texts: those of ``vocabulary``, or else all of them."""
-    spaced = [text.translate(_SPACE_OUT_ASCII).decode(errors="replace") for text in texts]
+    spaced = [text.translate(_SPACE_OUT_ASCII).strip().decode(errors="replace") for text in texts]
     chunks = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
     coded = chunks.flatten().dictionary_encode()
 
@@ -45,7 +45,7 @@ def count_terms(texts: list[bytes], vocabulary: pa.Array | None = None) -> TermC
     found = terms_of_chunk.take(coded.indices)
     in_text = np.repeat(chunks.value_parent_indices().to_numpy(), found.value_lengths())
     cells, counts = np.unique((in_text << 32) + found.flatten().to_numpy(), return_counts=True)
-    n_words = chunks.value_lengths().to_numpy()
+    n_words = chunks.value_lengths().to_numpy() * [bool(text) for text in spaced]
     return TermCounts(vocabulary, cells >> 32, cells & 0xFFFFFFFF, counts, n_words)
 
 

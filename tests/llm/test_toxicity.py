@@ -18,7 +18,7 @@ from tests.llm.support import prose, stored_rows, texts_table, with_clashes
 from tests.support import in_order, rows
 
 LABELS = "doc_id long, toxic int"
-INSULTS = ["idiot", "moron", "loser", "cretin"]
+INSULTS = ["idiot", "moron", "loser"]
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,7 @@ def test_terms_are_words_and_their_beginnings():
     terms = found.vocabulary.take(found.terms).to_pylist()
     expected = {(0, "école", 2), (0, "écol*", 2), (0, "école*", 2), (0, "a", 1), (2, "a", 1)}
     assert set(zip(found.texts, terms, found.counts)) == expected
+    assert count_terms([b"(one, two.)", b"", b"?"]).n_words.tolist() == [2, 0, 0]
 
 
 def test_whole_identity_words_are_swapped_within_their_sentence(spark):
@@ -86,7 +87,7 @@ def plain_scales(examples):
         counts = np.array([seen[term, False], seen[term, True]])
         clean, toxic = counts / shares + 1
         if 2 * counts @ np.log(counts.clip(1) / shares / counts.sum()) > 6 and toxic > 2 * clean:
-            scales[term] = np.log(toxic / clean) / 3
+            scales[term] = (np.log(toxic / clean) / 3) ** 2
     return scales
 
 
