@@ -39,7 +39,7 @@ def test_candidates_are_described_by_the_earlier_pages_alone(spark, as_if_large)
     ]
 
 
-def test_the_learned_order_beats_the_recommenders_and_ignores_held_out_pages(
+def test_the_learned_order_beats_the_baselines_and_ignores_held_out_pages(
     spark, medium_dir, tmp_path
 ):
     train, test = defaultdict(list), defaultdict(set)
@@ -64,7 +64,6 @@ def test_the_learned_order_beats_the_recommenders_and_ignores_held_out_pages(
         list(map(recall, (learned, popular, linked)))
     )
     assert reported["learned"] > 1.05 * max(reported["popularity"], reported["links"])
-    assert reported["learned"] > reported["factors"]
     assert Ranker.load(spark, f"{tmp_path}/backlogs/model").weights.keys() == FEATURES.keys()
 
     # With made-up pages in place of the held-out ones, only the report may change.
@@ -83,6 +82,13 @@ def test_the_learned_order_beats_the_recommenders_and_ignores_held_out_pages(
     assert {row.recall for row in again.report.collect()} == {0}
 
 
+def test_with_more_articles_the_learned_order_beats_the_factors_too(spark, large_dir, tmp_path):
+    with settings(spark, {OUTPUT_DIR_SETTING: str(tmp_path)}):
+        file_jobs.learned_ranking_job(spark, large_dir)
+    recall = dict(rows(spark.read.parquet(f"{tmp_path}/backlogs/report")["recommender", "recall"]))
+    assert recall.pop("learned") > 1.08 * max(recall.values())
+
+
 def test_editors_get_lists_even_if_there_is_nothing_to_learn_from(spark, tmp_path):
     lines = ['{"userId":1,"pageIds":[10,20]}', '{"userId":2,"pageIds":[20]}']
     ranked = rank_backlogs(
