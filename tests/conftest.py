@@ -3,12 +3,19 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from linkloom.core.session import open_session
 from tests.odd_rows import copy_with_odd_rows
 from tests.support import LARGE_INPUT_PLANS, settings
 
+# Spark shares the machine with the property tests, so the time of one example means nothing.
+hypothesis.settings.register_profile(
+    "beside_spark", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
