@@ -10,7 +10,7 @@ from linkloom.core.scratch import materialize
 from linkloom.core.skew import skew_join
 from linkloom.schemas import ARTICLE_NS
 from linkloom.sources.lines import Parsed, Source
-from linkloom.sources.xml_pages import END_TAG, LITERAL, START_TAG, read_pages_in_place
+from linkloom.sources.xml_pages import END_TAG, LITERAL, START_TAG, ParsedPages, read_pages_in_place
 
 # Every value is read as text, so that one unreadable number does not cost the whole page.
 PAGE_SCHEMA = """
@@ -41,12 +41,12 @@ def read_revision_xml(
     Text that is neither a well-formed page nor the dump's frame is rejected. A page is parsed by
     the task that read it. One that crosses a split, or is much longer than ``revisions_per_part``,
     is parsed in parts. Each part then gets the fields of its whole page, wherever they stand, and
-    the page is accepted or rejected as a whole.
+    the page is accepted or rejected as a whole. Page texts, if the dump has them, are passed over.
     """
     if isinstance(source, DataFrame):
         return parse_revision_xml(source)
-    whole, parts = read_pages_in_place(spark, source, revisions_per_part, _edits)
-    return _revisions(whole.select(_EDIT_COLUMNS).union(_reunited(parts).select(_EDIT_COLUMNS)))
+    parsed = read_pages_in_place(spark, source, revisions_per_part, _edits)
+    return _revisions(parsed.whole[_EDIT_COLUMNS].union(_reunited(parsed)[_EDIT_COLUMNS]))
 
 
 def parse_revision_xml(records: DataFrame) -> Parsed:
@@ -90,15 +90,16 @@ def _parse(records: DataFrame) -> DataFrame:
     return checked.select(*records.drop("page_xml").columns, *fields, "is_malformed")
 
 
-def _reunited(parts: DataFrame) -> DataFrame:
+def _reunited(parsed: ParsedPages) -> DataFrame:
     """Give each part its whole page's fields, and join the text of a rejected page again."""
-    texts = parts.where("raw IS NOT NULL")
+    parts, texts = parsed.parts, parsed.parts.where("raw IS NOT NULL")
     fields = (F.expr(f"max_by({name}, nvl2({name}, place, NULL)) {name}") for name in _PAGE_FIELDS)
     is_malformed = F.expr("any(is_malformed OR is_cut_off) AS is_malformed")
     pages = materialize(texts.groupBy("record").agg(*fields, is_malformed))
     accepted = skew_join(parts.select("record", "edit"), pages.where(_reason().isNull()), "record")
+    bare_texts = texts.drop(*_PAGE_FIELDS, "is_malformed", "edit")
     rejected = (
-        skew_join(texts["record", "place", "raw"], pages.where(_reason().isNotNull()), "record")
+        parsed.with_text(skew_join(bare_texts, pages.where(_reason().isNotNull()), "record"))
         .groupBy(*pages.columns, F.expr(f"place div {_PARTS_PER_REJECT} AS place"))
         .agg(F.expr("array_join(sort_array(collect_list(struct(place, raw))).raw, '') AS raw"))
     )

@@ -5,6 +5,9 @@ off cannot swallow the next one. Each task cuts and parses its own split, so no
 the way. Only a record that crosses the border of a split, or is too long for one chunk, comes out
 in parts. One summary row per chunk is enough to tell which parts belong together.
 
+In a dump with page texts, most bytes lie in long pages. So the text of a long part is not stored
+with what was parsed from it. In the rare case that it is wanted, it is read from the files again.
+
 Gzip files have no splits. If they are large and too few for the cores, their chunks are shared out.
 """
 
@@ -39,17 +42,22 @@ _FRAME = (
     r"\A(?:[\s\uFEFF]++|<\?[^>]*+>|<!DOCTYPE[^>]*+>|</?mediawiki[^<>]*+>"
     r"|(?s:<!--.*?-->|<siteinfo[\s>].*?</siteinfo\s*>))*+\z"
 )
+_LONGEST_STORED_PART = 256 << 10
+# A chunk has at most two parts, and only the first can continue a record.
+_PART_KEY = ["file", "chunk", "continues"]
 
 
 class ParsedPages(NamedTuple):
     """What a parser made of the uncut records, and of the parts of the others.
 
     Parts also have their ``record`` and their ``place`` in it, and say if the file ``is_cut_off``
-    in the middle of them.
+    in the middle of them. A long part ``lacks_text``: its ``raw`` is empty until it is passed
+    through ``with_text``, which then costs a second scan of the files.
     """
 
     whole: DataFrame
     parts: DataFrame
+    with_text: Callable[[DataFrame], DataFrame]
 
 
 def read_pages_in_place(
@@ -63,11 +71,17 @@ def read_pages_in_place(
     """
     chunks = _chunks(spark, path, revisions_per_part)
     is_doubtful = F.expr("summary.in_name OR summary.first_mark IS NOT NULL")
-    parsed, measured = materialize_measured(parse(_records(chunks)), n=F.count_if(is_doubtful))
-    if measured["n"] and (moves := _false_cuts(_summaries(parsed))) is not None:
-        mended = materialize(parse(_records(_rejoined(chunks, moves))))
-        parsed = parsed.join(moves, ["file", "chunk"], "left_anti").unionByName(mended)
-    return ParsedPages(parsed.where("NOT is_part"), _placed_parts(parsed))
+    parsed, counts = materialize_measured(
+        _without_long_texts(parse(_records(chunks))),
+        doubtful=F.count_if(is_doubtful),
+        lacking=F.count_if("lacks_text"),
+    )
+    if counts["doubtful"] and (moves := _false_cuts(_summaries(parsed))) is not None:
+        # A rejoined chunk is not one that a scan gives, so its parts keep their text.
+        mended = parse(_records(_rejoined(chunks, moves))).withColumn("lacks_text", F.lit(False))
+        parsed = parsed.join(moves, ["file", "chunk"], "left_anti").unionByName(materialize(mended))
+    with_text = partial(_with_text, chunks) if counts["lacking"] else lambda parts: parts
+    return ParsedPages(parsed.where("NOT is_part"), _placed_parts(parsed), with_text)
 
 
 def _chunks(spark: SparkSession, path: str, n_revisions: int) -> DataFrame:
@@ -119,6 +133,23 @@ def _records(chunks: DataFrame) -> DataFrame:
     return records.selectExpr("*", page_xml, is_part).where("is_part OR NOT is_frame")
 
 
+def _without_long_texts(parsed: DataFrame) -> DataFrame:
+    is_long = F.expr(f"is_part AND nvl(octet_length(raw), 0) > {_LONGEST_STORED_PART}")
+    raw = F.when(is_long, "").otherwise(F.col("raw"))
+    return parsed.withColumns({"lacks_text": is_long, "raw": raw})
+
+
+def _with_text(chunks: DataFrame, parts: DataFrame) -> DataFrame:
+    """``parts`` with all their text. Only the chunks that hold some of it are cut again."""
+    parts, counts = materialize_measured(parts, lacking=F.count_if("lacks_text"))
+    if not counts["lacking"]:
+        return parts
+    lacking = as_lookup(materialize(parts.where("lacks_text").drop("raw")))
+    records = _records(chunks.join(lacking, ["file", "chunk"], "left_semi"))
+    texts = records.where("continues OR goes_on").select(*_PART_KEY, "raw")
+    return parts.where("NOT lacks_text").unionByName(materialize(texts.join(lacking, _PART_KEY)))
+
+
 def _summaries(parsed: DataFrame) -> DataFrame:
     return parsed.where("summary IS NOT NULL").select("file", "chunk", "summary.*")
 
