@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from linkloom.llm.chat.templates import ChatTemplate
 from linkloom.llm.common.batches import run_lengths
 
-_SEGMENTS, _TEXT = 4, 2
+_SEGMENTS, _TEXT, _FOOTER = 4, 2, 3
 # A scatter index takes eight bytes for each byte, so a long text is copied this much at a time.
 _SCATTER_BYTES = 1 << 18
 
@@ -26,6 +26,7 @@ def assemble(
     starts: np.ndarray,
     template: ChatTemplate,
     learned_roles: Collection[str],
+    learn_footers: bool = False,
 ) -> tuple[pa.Array, pa.Array]:
     """The text and loss spans of the runs of ``(part, role, text)`` that begin at ``starts``."""
     roles = turns["role"].dictionary_encode()
@@ -47,7 +48,8 @@ def assemble(
     characters = _offsets([pc.utf8_length(column) for column in columns])
     origins = np.repeat(characters[starts * _SEGMENTS], run_lengths(starts, len(turns)))
     learned = np.flatnonzero(np.array([name in learned_roles for name in names])[codes])
-    ends = [characters[learned * _SEGMENTS + _TEXT + end] - origins[learned] for end in (0, 1)]
+    edges = _TEXT, _SEGMENTS if learn_footers else _FOOTER
+    ends = [characters[learned * _SEGMENTS + edge] - origins[learned] for edge in edges]
     spans = pa.StructArray.from_arrays(ends, ["start", "end"])
     mask = pa.ListArray.from_arrays(np.searchsorted(learned, bounds).astype(np.int32), spans)
     return texts.cast(pa.string()), mask

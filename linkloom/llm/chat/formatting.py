@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,16 @@ def format_conversations(
     template: ChatTemplate = INSTRUCT,
     learned_roles: Collection[str] = ("assistant",),
     part_bytes: int = PART_BYTES,
+    learn_footers: bool = False,
 ) -> DataFrame:
     """``(conv_id, part, n_turns, text, loss_spans, is_long)`` from ``(conv_id, turn, role, text)``.
 
     ``loss_spans`` has the ``start`` and ``end``, in code points, of each text by one of the
-    ``learned_roles``. A conversation is one row with ``part`` 0, unless it has over ``part_bytes``.
-    Then it ``is_long``, and many tasks format it in parts that end between turns. Joined by rising
+    ``learned_roles``. With ``learn_footers``, a span also covers the mark that ends its turn, from
+    which a model learns when to stop.
+
+    A conversation is one row with ``part`` 0, unless it has over ``part_bytes``. Then it
+    ``is_long``, and many tasks format it in parts that end between turns. Joined by rising
     ``part``, those are the whole text. A single turn is never cut, however long.
 
     Turns go by their number, with nulls last and ties by role and text. A repeated row is repeated
@@ -52,13 +57,15 @@ def format_conversations(
     sizes = rows.groupBy("conversation").agg(F.sum("size").alias("size"))
     long, n_long = materialize_counted(sizes.where(F.col("size") > part_bytes).drop("size"))
 
+    write = partial(
+        assemble, template=template, learned_roles=learned_roles, learn_footers=learn_footers
+    )
     short = skew_join(rows, long, "conversation", "left_anti") if n_long else rows
-    whole = _formatted(short.withColumn("part", F.lit(0).cast("long")), template, learned_roles)
+    whole = _formatted(short.withColumn("part", F.lit(0).cast("long")), write)
     result = whole.withColumn("is_long", F.lit(False))
     if n_long:
         cut = _in_parts(skew_join(rows, long, "conversation", "left_semi"), part_bytes)
-        parts = _formatted(cut, template, learned_roles)
-        result = result.union(parts.withColumn("is_long", F.lit(True)))
+        result = result.union(_formatted(cut, write).withColumn("is_long", F.lit(True)))
     return result
 
 
@@ -69,13 +76,11 @@ def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     return numbered.withColumn("part", F.expr(f"weight_before div {part_bytes}"))
 
 
-def _formatted(
-    rows: DataFrame, template: ChatTemplate, learned_roles: Collection[str]
-) -> DataFrame:
+def _formatted(rows: DataFrame, write: Callable[..., tuple[pa.Array, pa.Array]]) -> DataFrame:
     def format_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turns in _whole_parts(batches):
             starts = _part_starts(turns)
-            text, loss_spans = assemble(turns, starts, template, learned_roles)
+            text, loss_spans = write(turns, starts)
             keys = {key: turns[key].take(starts) for key in ("conv_id", "part")}
             n_turns = run_lengths(starts, len(turns))
             yield pa.record_batch(dict(keys, n_turns=n_turns, text=text, loss_spans=loss_spans))

@@ -75,6 +75,17 @@ def test_no_role_or_text_can_forge_a_turn(template, chats):
         assert list(map(template.unescaped, learned)) == [t for r, t in chat if r == "assistant"]
 
 
+@pytest.mark.parametrize("template, footer", [(INSTRUCT, "</s>"), (CHAT_MARKUP, "<|im_end|>\n")])
+def test_the_mask_can_cover_the_marks_that_end_learned_turns(spark, template, footer):
+    answers = {(1, 1): "né", (1, 3): "", (2, 1): "😀" * 40, (2, 3): "last"}
+    turns = [(*key, "assistant", text) for key, text in answers.items()]
+    turns += [(conv_id, turn - 1, "user", "é?") for conv_id, turn in answers]
+    table = small_table(spark, turns, TURNS)
+    parts = rows(format_conversations(table, template, part_bytes=150, learn_footers=True))
+    learned = [text[span["start"] : span["end"]] for *_, text, mask, _ in parts for span in mask]
+    assert learned == [text + footer for text in answers.values()] and len(parts) == 3
+
+
 def test_the_stored_conversations_match_plain_joining(spark, medium_dir):
     turns = stored_rows(medium_dir, "conversations", "conv_id", "turn", "role", "text")
     formatted = format_conversations(spark.read.parquet(f"{medium_dir}/conversations.parquet"))
