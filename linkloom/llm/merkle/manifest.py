@@ -102,21 +102,25 @@ class Manifest:
         """
         key = _column(self.key).alias("key")
         listed = self.proofs().where(folded_root("leaf", "proof") == F.lit(trusted_root))
-        both = listed.select(key, "leaf", F.lit(-1).alias("surplus")).union(
-            rows.select(key, leaf_digest(*self.fields), F.lit(1))
-        )
-        leaves = both.groupBy("key", "leaf").agg(
-            F.expr("any(surplus < 0) AS is_listed"),
-            F.expr("any(surplus > 0) AS is_present"),
-            F.expr("sum(surplus) = 0 AS agrees"),
-        )
-        status = (
-            F.when(F.every("agrees"), "intact")
-            .when(~F.some("is_present"), "missing")
-            .when(~F.some("is_listed"), "unlisted")
-            .otherwise("changed")
-        )
-        return leaves.groupBy("key").agg(status.alias("status"))
+        return _compared(listed.select(key, "leaf"), rows.select(key, leaf_digest(*self.fields)))
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """``(shard, key, change)`` for what was "added", "removed" or "changed" after ``earlier``.
+
+        Neither data set is needed, and a shard whose subroot stayed the same is not compared. A row
+        that moved is removed from one shard and added to the other. Both manifests are trusted.
+        """
+        if (list(earlier.fields), earlier.key) != (list(self.fields), self.key):
+            raise ValueError("manifests with different fields or keys cannot be compared")
+        compared = _compared(earlier._leaves_apart_from(self), self._leaves_apart_from(earlier))
+        changes = compared.where("status != 'intact'").selectExpr("key.*", "status AS change")
+        return changes.replace({"unlisted": "added", "missing": "removed"}, subset="change")
+
+    def _leaves_apart_from(self, other: Manifest) -> DataFrame:
+        differing = self.crown.leaves.join(other.crown.leaves, ["shard", "digest"], "left_anti")
+        trees = differing.selectExpr("shard AS tree")
+        leaves = skew_join(self.shards.leaves, trees, "tree", "left_semi")
+        return leaves.selectExpr("struct(tree.value AS shard, key)", "digest")
 
     def save(self, path: str) -> None:
         """Write the trees to a new folder, and last a ``summary`` with the root."""
@@ -137,5 +141,23 @@ class Manifest:
         return cls(summary.fields, summary.key, *trees)
 
 
+def _compared(listed: DataFrame, present: DataFrame) -> DataFrame:
+    """``(key, status)`` from two tables of keys and leaves."""
+    both = listed.select("*", F.lit(-1)).union(present.select("*", F.lit(1)))
+    copies = both.toDF("key", "leaf", "surplus").groupBy("key", "leaf")
+    leaves = copies.agg(
+        F.expr("any(surplus < 0) AS is_listed"),
+        F.expr("any(surplus > 0) AS is_present"),
+        F.expr("sum(surplus) = 0 AS agrees"),
+    )
+    status = (
+        F.when(F.every("agrees"), "intact")
+        .when(~F.some("is_present"), "missing")
+        .when(~F.some("is_listed"), "unlisted")
+        .otherwise("changed")
+    )
+    return leaves.groupBy("key").agg(status.alias("status"))
+
+
 def _column(field: Column | str) -> Column:
     return F.col(f"`{field.replace('`', '``')}`") if isinstance(field, str) else field

@@ -100,3 +100,20 @@ def test_a_saved_manifest_shows_what_changed_and_a_forged_one_proves_nothing(spa
 
     forged = replace(manifest_of(spark, now), crown=manifest.crown)
     assert {status for _, status in rows(forged.audit(table, manifest.root()))} == {"unlisted"}
+
+
+def test_two_releases_are_compared_by_their_manifests(spark):
+    kept = [document(1), document(2, "de"), document(3, None), document(7)]
+    earlier = manifest_of(spark, [*kept, document(4), document(5, "fr"), document(None, None)])
+    later = manifest_of(spark, [*kept, document(4, text=None), document(5, "es"), document(7)])
+    assert rows(later.changes_since(earlier)) == [
+        (None, None, "removed"),
+        ("en", 4, "changed"),
+        ("en", 7, "changed"),
+        ("es", 5, "added"),
+        ("fr", 5, "removed"),
+    ]
+    assert rows(later.changes_since(later)) == []
+    assert rows(later.changes_since(manifest_of(spark, [])).select("change")) == [("added",)] * 6
+    with pytest.raises(ValueError, match="different fields"):
+        later.changes_since(replace(earlier, fields=["doc_id"]))
