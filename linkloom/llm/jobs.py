@@ -181,14 +181,24 @@ def mine_negatives(
     mining.mine_hard_negatives(rows, asking, positives, negatives, window).write.parquet(output)
 
 
-def format_chats(spark: SparkSession, source: str, output: str, template: str = "instruct") -> None:
-    """Turn ``(conv_id, turn, role, text)`` into training text, with the assistant's spans marked.
+def format_chats(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    template: str = "instruct",
+    learned_roles: str = "assistant",
+    learn_footers: bool = False,
+) -> None:
+    """Turn ``(conv_id, turn, role, text)`` into training text, with the spans to learn marked.
 
-    The ``template`` is ``instruct`` or ``chat-markup``.
+    The ``template`` is ``instruct`` or ``chat-markup``. Commas separate the ``learned_roles``.
+    With ``learn_footers``, a span includes the mark that ends its turn.
     """
     if template not in TEMPLATES:
         raise ValueError(f"template must be one of {', '.join(TEMPLATES)}")
-    format_conversations(spark.read.parquet(source), TEMPLATES[template]).write.parquet(output)
+    turns, roles = spark.read.parquet(source), [role.strip() for role in learned_roles.split(",")]
+    formatted = format_conversations(turns, TEMPLATES[template], roles, learn_footers=learn_footers)
+    formatted.write.parquet(output)
 
 
 def write_manifest(
@@ -205,6 +215,12 @@ def audit_table(spark: SparkSession, source: str, output: str, manifest: str, ro
     stored.audit(spark.read.parquet(source), root).write.parquet(output)
 
 
+def compare_manifests(spark: SparkSession, source: str, output: str, earlier: str) -> None:
+    """List the keys added, removed or changed between an ``earlier`` manifest and ``source``."""
+    before, after = (manifests.Manifest.load(spark, path) for path in (earlier, source))
+    after.changes_since(before).write.parquet(output)
+
+
 JOBS = (
     derive_archives,
     filter_urls,
@@ -220,4 +236,5 @@ JOBS = (
     format_chats,
     write_manifest,
     audit_table,
+    compare_manifests,
 )

@@ -118,6 +118,13 @@ def test_chats_are_formatted_by_a_named_template(stored, run):
     assert rows(formatted.select("text")) == [("<|im_start|>user\nhi<|im_end|>\n",)]
 
 
+def test_the_roles_and_marks_to_learn_can_be_chosen(stored, run):
+    chat = [(1, 0, "system", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c")]
+    turns = stored(chat, "conv_id long, turn int, role string, text string")
+    row = run("format-chats", turns, "--learned-roles", "user,assistant", "--learn-footers").first()
+    assert [row.text[start:end] for start, end in row.loss_spans] == ["b[/INST]", "c</s>"]
+
+
 def test_a_table_is_audited_against_its_manifest(spark, stored, run, tmp_path):
     schema, manifest = f"{TEXTS}, lang string", str(tmp_path / "manifest")
     jobs.write_manifest(spark, stored([(1, "a", "en"), (2, "b", "en")], schema), manifest)
@@ -125,3 +132,11 @@ def test_a_table_is_audited_against_its_manifest(spark, stored, run, tmp_path):
     later = stored([(1, "a", "en"), (2, "B", "en")], schema, "later")
     audited = run("audit-table", later, "--manifest", manifest, "--root", root)
     assert rows(audited) == [(1, "intact"), (2, "changed")]
+
+
+def test_two_stored_manifests_are_compared(spark, stored, run, tmp_path):
+    for text in ("old", "new"):
+        release = stored([(1, text, "en")], f"{TEXTS}, lang string", f"{text}-rows")
+        jobs.write_manifest(spark, release, str(tmp_path / text))
+    changes = run("compare-manifests", str(tmp_path / "new"), "--earlier", str(tmp_path / "old"))
+    assert rows(changes) == [("en", 1, "changed")]
