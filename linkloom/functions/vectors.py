@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ def length(vector: Column | str) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
+def is_finite(vector: Column | str) -> Column:
+    """True only for a vector that has elements, none of them null, infinite or not a number."""
+    # Where a vector lacks the value but has a null, ``array_contains`` gives null.
+    has_numbers = ~F.array_contains(vector, math.nan)
+    return has_numbers & (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+
+
 def scaled(vector: Column | str, factor: Column) -> Column:
     """A vector times a number. ``factor`` is evaluated per element, so it should be cheap."""
     return F.transform(vector, lambda element: element * factor)

@@ -195,6 +195,17 @@ def test_cosine_search_needs_two_directions(spark, vectors):
     assert rows(vector_search.nearest_by_cosine(vector_table(spark, np.array(vectors)), 10)) == []
 
 
+@pytest.mark.parametrize("region_size", [1, 100])
+def test_vectors_without_a_score_take_no_part(spark, region_size):
+    unusable = [None, [], [1.0, None], [math.nan, 1.0], [math.inf, 0.0], [1.0, -math.inf]]
+    vectors = list(enumerate([[1.0, 0.0], [2.0, 2.0], *unusable]))
+    table = small_table(spark, vectors, "id bigint, vector array<float>")
+    found = vector_search.best_by_dot_product(table, table, 3, region_size)
+    assert rows(found) == [(0, 1, 1, 2.0), (0, 2, 0, 1.0), (1, 1, 1, 8.0), (1, 2, 0, 2.0)]
+    nearest = vector_search.nearest_by_cosine(table, 3, region_size)
+    assert [row[:3] for row in rows(nearest)] == [(0, 1, 1), (1, 1, 0)]
+
+
 def test_seen_items_make_room_for_others(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "_LONGEST_GATHERED", 35)
     draw = np.random.default_rng(6)
