@@ -58,8 +58,8 @@ def flatten_sitelinks(spark: SparkSession, source: Source) -> Parsed:
 def read_sitelinks(spark: SparkSession, source: Source) -> Parsed:
     """Read flattened ``{"enwiki":"Alpha", ...}`` lines. They hold no ``entity_id``.
 
-    A line is rejected unless it is exactly one object that names each site once, and whose titles
-    are strings. A null title is no sitelink.
+    A line is rejected unless it is UTF-8 and exactly one object that names each site once, and
+    whose titles are strings. A null title is no sitelink.
     """
     flat = evaluate_once(
         with_json_members(read_lines(spark, source).select("line")), object=F.col("object")
@@ -69,7 +69,8 @@ def read_sitelinks(spark: SparkSession, source: Source) -> Parsed:
         "exists(map_values(object), title -> schema_of_variant(title) NOT IN ('STRING', 'VOID'))"
     )
     reason = (
-        F.when(F.col("object").isNull(), "malformed_json")
+        F.when(~F.is_valid_utf8("line"), "bad_encoding")
+        .when(F.col("object").isNull(), "malformed_json")
         .when(has_repeats, "repeated_site")
         .when(has_other_types, "bad_title")
     )
@@ -78,4 +79,4 @@ def read_sitelinks(spark: SparkSession, source: Source) -> Parsed:
         F.lit(None).cast("string").alias("entity_id"),
         F.when(F.col("reason").isNull(), titles).alias("sitelinks"),
     ]
-    return Parsed.classify(flat, columns, reason, F.col("line"))
+    return Parsed.classify(flat, columns, reason, F.make_valid_utf8("line"))

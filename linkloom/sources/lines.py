@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkloom.core import files
 from linkloom.core.frames import evaluate_once
-from linkloom.core.partitions import spread
+from linkloom.core.partitions import input_bytes, is_large, spread
 from linkloom.core.scratch import materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Unpacking and parsing a byte of a gzip file is about this many times the work of joining one.
+_GZIP_COST = 64
 
 
 @dataclass(frozen=True)
@@ -80,14 +82,34 @@ class Parsed:
             log.info("rejected input is in %s", path)
 
 
-def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    path: str,
+    separator: str,
+    in_split: Callable[[DataFrame], DataFrame] = lambda records: records,
+    keys: Sequence[str] = ("line_id",),
+) -> DataFrame:
     """``(line_id, line)`` for the text between separators in the files that ``path`` matches.
 
-    ``line_id`` sorts in file order. Plain and bzip2 files are read in parallel pieces.
+    ``line_id`` sorts in file order. Plain and bzip2 files are read in parallel pieces, but a gzip
+    file by one task. If it holds twice a core's share of the input or more, its rows are shared out
+    by their ``keys``, since parsing is far slower than unpacking. All other text stays in the task
+    that read it. ``in_split`` can make other rows of the records first, while they are in order.
     """
     # Given a pattern, Spark logs a stack trace about it before it goes on to read the matches.
     paths = [files.literal(match) for match in files.expand(spark, path)] or [path]
     text = spark.read.option("lineSep", separator).text(paths)
+    has_gzip = any(name.endswith(".gz") for name in text.inputFiles())
+    if not (has_gzip and is_large(text, _GZIP_COST)):
+        return in_split(_numbered(text))
+    fair_share = input_bytes(text) // spark.sparkContext.defaultParallelism
+    # Spark applies this to its list of files, so each of them is still read only once.
+    is_heavy = f"endswith(_metadata.file_name, '.gz') AND _metadata.file_size >= {2 * fair_share}"
+    light, heavy = (in_split(_numbered(text.where(own))) for own in (f"NOT ({is_heavy})", is_heavy))
+    return light.union(spread(heavy, *keys))
+
+
+def _numbered(text: DataFrame) -> DataFrame:
     position = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -96,12 +118,6 @@ def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     return text.select(position.alias("line_id"), F.col("value").alias("line"))
 
 
-def spread_if_gzipped(records: DataFrame) -> DataFrame:
-    """A gzip file can only be unpacked by one task, so share out its records before parsing."""
-    is_gzipped = any(name.endswith(".gz") for name in records.inputFiles())
-    return spread(records, "line_id") if is_gzipped else records
-
-
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     """``(line_id, line)`` of text files. Lines end in LF or CRLF; a lone CR is part of the text.
 
@@ -110,7 +126,7 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     without_cr = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return evaluate_once(spread_if_gzipped(read_records(spark, source, "\n")), line=without_cr)
+    return evaluate_once(read_records(spark, source, "\n"), line=without_cr)
 
 
 def with_json_object(lines: DataFrame, fields: str, trailing_comma: bool = False) -> DataFrame:

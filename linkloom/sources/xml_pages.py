@@ -8,7 +8,7 @@ in parts. One summary row per chunk is enough to tell which parts belong togethe
 In a dump with page texts, most bytes lie in long pages. So the text of a long part is not stored
 with what was parsed from it. In the rare case that it is wanted, it is read from the files again.
 
-Gzip files have no splits. If they are large and too few for the cores, their chunks are shared out.
+Gzip files have no splits. The chunks of one that would hold up the other cores are shared out.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.core.frames import evaluate_once
-from linkloom.core.partitions import as_lookup, is_large, spread
+from linkloom.core.partitions import as_lookup
 from linkloom.core.scratch import materialize, materialize_counted, materialize_measured
 from linkloom.sources.lines import read_records
 from linkloom.sources.xml_chunks import CHUNKS, REVISION_TAG, join_revisions
@@ -69,7 +69,8 @@ def read_pages_in_place(
     ``page_xml`` is its ``raw`` text with the page tags that the cuts took from it, and must give at
     least one row. The chunks' summaries travel through it as parts without text.
     """
-    chunks = _chunks(spark, path, revisions_per_part)
+    in_chunks = partial(_chunks, n_revisions=revisions_per_part)
+    chunks = read_records(spark, path, REVISION_TAG, in_chunks, keys=["file", "chunk"])
     is_doubtful = F.expr("summary.in_name OR summary.first_mark IS NOT NULL")
     parsed, counts = materialize_measured(
         _without_long_texts(parse(_records(chunks))),
@@ -84,16 +85,11 @@ def read_pages_in_place(
     return ParsedPages(parsed.where("NOT is_part"), _placed_parts(parsed), with_text)
 
 
-def _chunks(spark: SparkSession, path: str, n_revisions: int) -> DataFrame:
-    pieces = read_records(spark, path, REVISION_TAG)
+def _chunks(pieces: DataFrame, n_revisions: int) -> DataFrame:
     texts = pieces.selectExpr("line_id.file", "line_id.block", "binary(line)")
-    chunks = texts.mapInArrow(partial(join_revisions, limit=n_revisions), CHUNKS).selectExpr(
+    return texts.mapInArrow(partial(join_revisions, limit=n_revisions), CHUNKS).selectExpr(
         "file", "struct(split, number) AS chunk", "continues", "goes_on", "string(text) AS text"
     )
-    # Parsing is far slower than unpacking, so a few large gzip files would leave most cores idle.
-    n_unsplittable = sum(name.endswith(".gz") for name in pieces.inputFiles())
-    is_starved = 0 < 2 * n_unsplittable <= spark.sparkContext.defaultParallelism
-    return spread(chunks, "file", "chunk") if is_starved and is_large(pieces) else chunks
 
 
 def _records(chunks: DataFrame) -> DataFrame:
