@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkloom.core import files
 from linkloom.core.frames import small_table
@@ -26,10 +27,22 @@ def leaf_digest(*fields: Column | str) -> Column:
     """The digest of a row. Each field counts as its UTF-8 length, ``:`` and its text, or as ``-``.
 
     The lengths keep one field from borrowing from the next, and ``-`` tells null from empty.
+    This suits texts and integers. For fields of any type, use :func:`row_digest`.
     """
-    texts = [_column(field).cast("string") for field in fields]
-    framed = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts]
-    return digest(*(F.coalesce(text, F.lit("-")) for text in framed))
+    return digest(*(_framed(_column(field)) for field in fields))
+
+
+def row_digest(rows: DataFrame, fields: Sequence[str]) -> Column:
+    """The :func:`leaf_digest` of some columns of ``rows``, each spelled in just one way.
+
+    Spark's own spelling will not do: it prints ``["a, b"]`` like ``["a", "b"]``, a timestamp by the
+    session's zone, and a fraction by the Java version. Here an array or struct is its parts, each
+    counted like a field, and a map its entries in byte order. A timestamp is its microseconds since
+    1970, and a floating-point number its exact hexadecimal form.
+    """
+    columns = list(map(_column, fields))
+    types = [field.dataType for field in rows.select(columns).schema]
+    return leaf_digest(*map(_spelled, columns, types))
 
 
 def build_manifest(
@@ -52,7 +65,7 @@ def build_manifest(
     leaves = rows.select(
         F.struct(_column(shard_by).alias("value")).alias("tree"),
         _column(key).alias("key"),
-        leaf_digest(*fields).alias("digest"),
+        row_digest(rows, fields).alias("digest"),
         # This lets the repeats of one row be numbered in several tasks.
         F.monotonically_increasing_id().alias("copy"),
         F.struct(*map(_column, dict.fromkeys([key, *keep]))).alias("kept"),
@@ -102,7 +115,8 @@ class Manifest:
         """
         key = _column(self.key).alias("key")
         listed = self.proofs().where(folded_root("leaf", "proof") == F.lit(trusted_root))
-        return _compared(listed.select(key, "leaf"), rows.select(key, leaf_digest(*self.fields)))
+        present = rows.select(key, row_digest(rows, self.fields))
+        return _compared(listed.select(key, "leaf"), present)
 
     def changes_since(self, earlier: Manifest) -> DataFrame:
         """``(shard, key, change)`` for what was "added", "removed" or "changed" after ``earlier``.
@@ -159,5 +173,28 @@ def _compared(listed: DataFrame, present: DataFrame) -> DataFrame:
     return leaves.groupBy("key").agg(status.alias("status"))
 
 
+def _spelled(value: Column, kind: T.DataType) -> Column:
+    match kind:
+        case T.ArrayType(elementType=element):
+            return F.array_join(F.transform(value, lambda x: _framed(_spelled(x, element))), "")
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            entries = F.transform(F.map_entries(value), lambda x: _spelled(x, entry))
+            return F.array_join(F.sort_array(entries), "")
+        case T.StructType():
+            parts = (_framed(_spelled(value[part.name], part.dataType)) for part in kind)
+            return F.when(value.isNotNull(), F.concat_ws("", *parts))
+        case T.TimestampType():
+            return F.unix_micros(value)
+        case T.FloatType() | T.DoubleType():
+            return F.when(value.isNotNull(), F.format_string("%a", value.cast("double")))
+    return value
+
+
+def _framed(value: Column) -> Column:
+    text = value.cast("string")
+    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+
 def _column(field: Column | str) -> Column:
     return F.col(f"`{field.replace('`', '``')}`") if isinstance(field, str) else field

@@ -8,10 +8,10 @@ import pytest
 
 from linkloom.core.frames import small_table
 from linkloom.llm.corpus import DOCUMENT_FIELDS
-from linkloom.llm.merkle.manifest import Manifest, build_manifest
+from linkloom.llm.merkle.manifest import Manifest, build_manifest, row_digest
 from linkloom.llm.merkle.trees import folded_root
 from tests.llm.support import with_clashes
-from tests.support import in_order, rows
+from tests.support import in_order, rows, settings
 
 DOCUMENTS = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -102,6 +102,37 @@ def test_a_saved_manifest_shows_what_changed_and_a_forged_one_proves_nothing(spa
     assert {status for _, status in rows(forged.audit(table, manifest.root()))} == {"unlisted"}
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        ["array('a, b')", "array('a', 'b')", "array('null')", "array(NULL)"],
+        ["array('')", "array()"],
+        ["struct('a, b', 'c')", "struct('a', 'b, c')", "struct(NULL, NULL)"],
+        ["map('a', 'b, c -> d')", "map('a', 'b', 'c', 'd')", "map('a', NULL)", "map('a', 'null')"],
+        ["array(array('a], [b'))", "array(array('a'), array('b'))", "array(array('a', 'b'))"],
+        # The clocks of the session's zone show the same time twice in this night.
+        ["timestamp'2024-04-06T13:30:00Z'", "timestamp'2024-04-06T14:30:00Z'"],
+        ["0.1D", "0.10000000000000002D", "double('nan')", "double('inf')"],
+    ],
+)
+def test_values_that_look_alike_get_different_leaves(spark, values):
+    table = spark.sql(f"SELECT explode(array(NULL, {', '.join(values)})) AS `odd.name`")
+    assert len(set(rows(table.select(row_digest(table, ["odd.name"]))))) == len(values) + 1
+
+
+def test_a_manifest_holds_in_another_zone_and_for_reordered_maps(spark):
+    def table(entries):
+        time = "timestamp'1970-01-01T00:00:01Z'"
+        return spark.sql(f"SELECT 1 AS id, {time} AS time, map({entries}) AS tags, 1.5F AS weight")
+
+    original = table("'b', array(7), 'a', NULL")
+    manifest = build_manifest(original, original.columns, "id", "id")
+    assert manifest.root() == leaf_of([1, 1_000_000, "1:a-1:b3:1:7", "0x1.8p0"])
+    with settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
+        audited = manifest.audit(table("'a', NULL, 'b', array(7)"), manifest.root())
+        assert rows(audited) == [(1, "intact")]
+
+
 def test_two_releases_are_compared_by_their_manifests(spark):
     kept = [document(1), document(2, "de"), document(3, None), document(7)]
     earlier = manifest_of(spark, [*kept, document(4), document(5, "fr"), document(None, None)])
