@@ -46,6 +46,11 @@ def format_conversations(
     in the text. A null role or text is empty, bytes that are not UTF-8 become U+FFFD, and rows with
     a null id form one conversation. Other columns are ignored, and no turns give no rows.
     """
+    if isinstance(learned_roles, str):
+        # Every part of that name, the empty role included, would count as learned.
+        raise TypeError("learned_roles must be a collection of roles, not one text")
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
     rows = reusable(
         turns.selectExpr(
             "struct(conv_id) AS conversation",

@@ -86,6 +86,14 @@ def test_the_mask_can_cover_the_marks_that_end_learned_turns(spark, template, fo
     assert learned == [text + footer for text in answers.values()] and len(parts) == 3
 
 
+def test_settings_that_would_spoil_the_output_are_refused(spark):
+    table = small_table(spark, [], TURNS)
+    with pytest.raises(TypeError, match="collection"):
+        format_conversations(table, learned_roles="assistant")
+    with pytest.raises(ValueError, match="positive"):
+        format_conversations(table, part_bytes=0)
+
+
 def test_the_stored_conversations_match_plain_joining(spark, medium_dir):
     turns = stored_rows(medium_dir, "conversations", "conv_id", "turn", "role", "text")
     formatted = format_conversations(spark.read.parquet(f"{medium_dir}/conversations.parquet"))
