@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from linkloom.core.partitions import as_lookup, spread_if_few_splits
-from linkloom.core.ranking import number_rows, top_per_group
-from linkloom.core.scratch import materialize, materialize_counted
+from linkloom.core.groups import Groups
+from linkloom.core.partitions import as_lookup, tasks_for
+from linkloom.core.ranking import top_per_group
+from linkloom.core.scratch import materialize, materialize_counted, materialize_measured
 from linkloom.core.skew import skew_join
 from linkloom.operators.recommend.metrics import LIST_LENGTH
+from linkloom.operators.recommend.term_index import SERIAL_BITS, odds_against, search_shard
 from linkloom.schemas import ARTICLE_NS
 
 # The usual BM25 settings: how soon a term's count saturates, and how much length matters.
 K1, B = 1.2, 0.75
 
-# Sums of the same scores in another order differ by less than this.
-_ROUNDING = 1e-10
+# About how many terms of articles and of profiles a task holds, and how many are worth a task.
+_SHARD_TERMS, _BLOCK_TERMS, _FEWEST_BLOCK_TERMS = 5_000_000, 5_000_000, 20_000
+# An editor's articles may name this many terms and still be gathered in one row.
+_LONGEST_PROFILE = 1_000_000
+_TERM_BUCKETS = 4096
 _PAIR = ["user_id", "page_id"]
 
 
@@ -37,71 +45,110 @@ def bm25_recommendations(
 ) -> DataFrame:
     """``(user_id, pos, page_id, score)``: exactly the ``k`` best new articles for each editor.
 
-    An editor's query is the set of terms of their articles in ``train``. A term counts for most in
-    the shortest articles, so its head of 2 * ``k`` such articles is read first. The k-th best sum
-    of those is a floor under the editor's list. The long tails of common terms are then read only
-    for articles that they could lift above the floor. Ties for the last place fall either way.
+    An editor's query is the set of terms of their articles in ``train``. Blocks of editors meet
+    shards of articles, and only the best of each meeting leave its task. So there is no table of
+    editors and candidates, except for the few editors whose terms are too many for one row. Ties
+    for the last place fall either way.
     """
-    postings = materialize(_postings(terms, n_articles))
-    tails = materialize(_tails(postings.where(F.col("place") > 2 * k)))
-    unread = tails.groupBy("page_id").agg(F.sum("score").alias("unread"))
-    heads = materialize(skew_join(postings.where(f"place <= {2 * k}"), unread, "page_id", "left"))
-    own = train.select(_PAIR)
-    profiles = materialize(skew_join(own, postings, "page_id").select("user_id", "term").distinct())
-
-    begun = materialize(
-        skew_join(spread_if_few_splits(profiles, "user_id"), as_lookup(heads), "term")
-        .groupBy(_PAIR)
-        .agg(F.sum("score").alias("score"), F.max("unread").alias("unread"))
-        .join(own, _PAIR, "left_anti")
-    )
-    last = _best(begun, k).where(F.col("pos") == k)
-    floors = materialize(last.selectExpr("user_id", "score AS floor"))
-
-    def with_floor(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, floors, "user_id", "left").fillna({"floor": 0.0})
-
-    promising = with_floor(begun).where("score + nvl(unread, 0) >= floor").select(*_PAIR, "score")
-    late = _lifted_by_tails(with_floor(profiles), tails).join(own, _PAIR, "left_anti")
-    candidates = materialize(_summed(promising, late.withColumn("score", F.lit(0.0))))
-    offered = skew_join(candidates.select(_PAIR), as_lookup(tails), "page_id")
-    shared = offered.join(profiles, ["user_id", "term"], "left_semi")
-    return _best(_summed(candidates, shared), k).select("user_id", "pos", "page_id", "score")
-
-
-def _postings(terms: DataFrame, n_articles: int) -> DataFrame:
-    """``(term, place, page_id, score)``: each term's articles, numbered from the best."""
     terms, n_terms = materialize_counted(terms)
-    lengths = terms.groupBy("page_id").agg(F.count("*").alias("length"))
-    ranked = number_rows(skew_join(terms, lengths, "page_id"), "term", ["length", "page_id"])
-    rarity = F.log1p((n_articles - F.col("group_size") + 0.5) / (F.col("group_size") + 0.5))
-    relative_length = F.col("length") * (n_articles / max(n_terms, 1))
-    score = rarity * (K1 + 1) / (1 + K1 * (1 - B + B * relative_length))
-    return ranked.select("term", F.col("pos").alias("place"), "page_id", score.alias("score"))
+    articles = materialize(_articles(terms, n_articles / max(n_terms, 1)))
+    own = train.select(*(F.col(name).cast("long") for name in _PAIR))
+    edited = materialize(skew_join(own, articles.drop("norm"), "page_id"))
+    editors = Groups(edited, "user_id", _LONGEST_PROFILE, weight="size(terms)")
+    profiles = (
+        editors.small(edited)
+        .repartition(tasks_for(edited, editors.total), "user_id")
+        .groupBy("user_id")
+        .agg(
+            F.expr("sort_array(array_distinct(flatten(collect_list(terms)))) AS terms"),
+            F.collect_set("page_id").alias("own"),
+        )
+    )
+    lists = _best_in_shards(profiles, articles, n_articles, n_terms // _SHARD_TERMS + 1, k)
+    if editors.any_large:
+        lists = lists.union(_best_by_join(editors.large(edited), articles, n_articles, k))
+    return lists
+
+
+def _articles(terms: DataFrame, articles_per_term: float) -> DataFrame:
+    """``(page_id, terms, norm)``: rising term ids, and what the length makes of shared weight."""
+    terms = terms.where("page_id IS NOT NULL")
+    bucket = f"pmod(xxhash64(term), {_TERM_BUCKETS})"
+    serial = f"row_number() OVER (PARTITION BY {bucket} ORDER BY term) * {_TERM_BUCKETS}L"
+    counted = terms.groupBy("term").count()
+    ids = counted.selectExpr("term", f"shiftleft(count, {SERIAL_BITS}) + {serial} + {bucket} AS id")
+    norm = (K1 + 1) / (1 + K1 * (1 - B + B * (F.count("*") * articles_per_term)))
+    return (
+        skew_join(terms, ids, "term", "left")
+        .groupBy(F.col("page_id").cast("long").alias("page_id"))
+        .agg(F.sort_array(F.collect_list("id")).alias("terms"), norm.alias("norm"))
+    )
 
 
-def _tails(postings: DataFrame) -> DataFrame:
-    """``(term, shelf, page_id, score, reach)``, on shelves that double in size as reach falls.
+def _best_in_shards(
+    profiles: DataFrame, articles: DataFrame, n_articles: int, n_shards: int, k: int
+) -> DataFrame:
+    """Shards are drawn by lot, so each is first asked for little more than its share of a list.
 
-    ``reach`` is the most that an article gets from tails if this is the strongest one it shares.
+    An editor whose list took all that some shard offered asks all shards again, for whole lists.
     """
-    weakest_first = number_rows(postings, "page_id", ["score", "term"], weight="score")
-    reaching = weakest_first.selectExpr("term", "page_id", "score", "weight_before + score reach")
-    ranked = number_rows(reaching.selectExpr("*", "-reach AS rank"), "term", ["rank", "page_id"])
-    return ranked.select(*reaching.columns, F.floor(F.log2("pos")).alias("shelf"))
-
-
-def _lifted_by_tails(profiles: DataFrame, tails: DataFrame) -> DataFrame:
-    """The ``(user_id, page_id)`` that tails alone could take above the editor's ``floor``."""
-    is_in_reach = F.col("reach") > F.col("floor") + _ROUNDING
-    shelves = materialize(tails.groupBy("term", "shelf").agg(F.max("reach").alias("reach")))
-    opened = skew_join(profiles, as_lookup(shelves), "term").where(is_in_reach).drop("reach")
-    return skew_join(opened, as_lookup(tails), ["term", "shelf"]).where(is_in_reach).select(_PAIR)
 
-
-def _summed(scores: DataFrame, more: DataFrame) -> DataFrame:
-    parts = scores.unionByName(more.select(scores.columns))
-    return parts.groupBy(_PAIR).agg(F.sum("score").alias("score"))
+    def search(asking: DataFrame, n_editors: int, n_terms: int, depth: int) -> DataFrame:
+        cores = asking.sparkSession.sparkContext.defaultParallelism
+        to_fill_cores = min(math.ceil(cores / n_shards), n_terms // _FEWEST_BLOCK_TERMS)
+        n_blocks = max(n_terms // _BLOCK_TERMS + 1, to_fill_cores)
+
+        def tiled(rows: DataFrame, block: str, shard: str) -> GroupedData:
+            placed = rows.selectExpr("*", f"{block} AS block", f"{shard} AS shard")
+            tiles = placed.selectExpr(*rows.columns, f"int(block * {n_shards} + shard) AS tile")
+            return tiles.repartitionById(n_blocks * n_shards, F.col("tile")).groupBy("tile")
+
+        def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
+            return search_shard(block, shard, n_articles, depth)
+
+        one, each = "pmod(xxhash64({}), {})".format, "explode(sequence(0, {} - 1))".format
+        lists = (
+            tiled(asking, one("user_id", n_blocks), each(n_shards))
+            .cogroup(tiled(articles, each(n_blocks), one("page_id", n_shards)))
+            .applyInArrow(meet, "user_id bigint, pages array<bigint>, scores array<double>")
+        )
+        if n_shards > 1:
+            lists = lists.repartition(tasks_for(asking, n_editors * n_shards * depth), "user_id")
+        entries = lists.selectExpr("*", "posexplode(pages) AS (index, page_id)").selectExpr(
+            "user_id",
+            "index + 1 AS pos",
+            "page_id",
+            "scores[index] AS score",
+            f"index + 1 = {depth} AS is_last_offer",
+        )
+        return entries if n_shards == 1 else _best(entries, k).select(entries.columns)
+
+    sizes = {"n_editors": F.count("*"), "n_terms": F.expr("coalesce(sum(size(terms)), 0L)")}
+    profiles, measured = materialize_measured(profiles, **sizes)
+    depth = min(k, math.ceil(k / n_shards + 4 * math.sqrt(k / n_shards)) + 2)
+    lists = search(profiles, **measured, depth=depth)
+    if depth < k:
+        lists = materialize(lists)
+        unsure = lists.where(f"is_last_offer AND pos < {k}").select("user_id")
+        unsure = as_lookup(materialize(unsure))
+        again, measured = materialize_measured(profiles.join(unsure, "user_id", "semi"), **sizes)
+        if measured["n_editors"]:
+            lists = lists.join(unsure, "user_id", "anti").union(search(again, **measured, depth=k))
+    return lists.drop("is_last_offer")
+
+
+def _best_by_join(edited: DataFrame, articles: DataFrame, n_articles: int, k: int) -> DataFrame:
+    """For editors who share terms with much of the wiki. Each is spread over all tasks."""
+    profiles = materialize(edited.selectExpr("user_id", "explode(terms) AS term").distinct())
+    postings = articles.selectExpr("page_id", "norm", "explode(terms) AS term")
+    rarity = F.log1p(odds_against(F.shiftright("term", SERIAL_BITS), n_articles))
+    scored = (
+        skew_join(postings, as_lookup(profiles), "term")
+        .groupBy(_PAIR)
+        .agg(F.sum(rarity * F.col("norm")).alias("score"))
+        .join(edited.select(_PAIR), _PAIR, "left_anti")
+    )
+    return _best(scored, k).select("user_id", "pos", "page_id", "score")
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import hypothesis
 import pytest
 
+from linkloom.core import scratch
 from linkloom.core.session import open_session
 from tests.odd_rows import copy_with_odd_rows
 from tests.support import LARGE_INPUT_PLANS, settings
@@ -67,3 +68,17 @@ def as_if_large(spark):
     """Plan as for a large input: nothing is small enough to broadcast and hot keys are sought."""
     with settings(spark, LARGE_INPUT_PLANS):
         yield
+
+
+@pytest.fixture
+def stored_tables(monkeypatch):
+    """A list that gains every scratch table that is written."""
+    tables, write = [], scratch._write
+
+    def recording(*arguments):
+        table, measured = write(*arguments)
+        tables.append(table)
+        return table, measured
+
+    monkeypatch.setattr(scratch, "_write", recording)
+    return tables
