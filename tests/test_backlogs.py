@@ -8,6 +8,7 @@ import pytest
 
 from linkloom.core.frames import small_table
 from linkloom.jobs.backlog import rank_backlogs
+from linkloom.operators.recommend import candidates
 from linkloom.operators.recommend.candidates import pool_candidates
 from linkloom.operators.recommend.ranker import FEATURES, Ranker
 from linkloom.plans import dumps_sql, file_jobs, histories_sql
@@ -39,6 +40,31 @@ def test_candidates_are_described_by_the_earlier_pages_alone(spark, as_if_large)
     ]
 
 
+def test_candidates_are_described_without_storing_a_row_for_each(
+    spark, as_if_large, stored_tables, monkeypatch
+):
+    monkeypatch.setattr(candidates, "_USUAL_PAGES", 15)
+    histories = {user: [user % 50, (7 * user + 1) % 50] for user in range(100)}
+    earlier = [(user, n + 1, pages[n], 2) for user, pages in histories.items() for n in (0, 1)]
+    edges = {(page, (page + step) % 50) for page in range(50) for step in (2, 5, 9)}
+    edges |= {(0, page) for page in range(1, 60)}
+    pooled = pool_candidates(
+        small_table(spark, earlier, "user_id long, pos int, page_id long, n_pages long"),
+        edge_table(spark, sorted(edges)),
+        spark.range(100).toDF("user_id"),
+        k=10,
+    ).collect()
+    for row in pooled:
+        first, last = ((page, row.page_id) in edges for page in histories[row.user_id])
+        assert (row.votes, row.recent_votes) == (first + last if row.links else 0, first / 2 + last)
+        assert row.n_editors == sum(row.page_id in pages for pages in histories.values())
+        assert row.in_degree == sum(dst == row.page_id for _, dst in edges)
+    for name in ("popularity", "factors"):
+        places = sorted((row.user_id, row[name]) for row in pooled if row[name])
+        assert places == [(user, n + 1) for user in histories for n in range(10)]
+    assert max(table.count() for table in stored_tables) < len(pooled) / 4
+
+
 def test_the_learned_order_beats_the_baselines_and_ignores_held_out_pages(
     spark, medium_dir, tmp_path
 ):

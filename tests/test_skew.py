@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from linkloom.core.partitions import LARGE_INPUT_SETTING
 from linkloom.core.ranking import number_rows, top_overall, top_per_group
 from linkloom.core.scratch import materialize
+from linkloom.core.sieve import might_match
 from linkloom.core.skew import HotKeys, RepeatedJoin, skew_join
 from linkloom.plans import editors, links
 from tests.support import physical_plan, rows, settings
@@ -65,6 +66,13 @@ def test_a_repeated_join_shuffles_only_its_lookups(spark, as_if_large, skewed):
     assert "_salt" in above_cache and "Exchange" not in above_cache and "Sort [" not in above_cache
 
 
+def test_sifting_keeps_every_match_and_few_other_rows(spark, as_if_large):
+    many, few = spark.range(50_000), spark.range(0, 50_000, 100).selectExpr("int(id) AS id")
+    kept = {key for (key,) in rows(many.where(might_match(many, few, ["id"])))}
+    assert kept >= set(range(0, 50_000, 100)) and len(kept) < 5000
+    assert many.where(might_match(many, few.limit(0), ["id"])).isEmpty()
+
+
 def test_small_input_is_not_searched_for_hot_keys(skewed):
     assert HotKeys(skewed, "key").salts == {}
 
