@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -23,7 +24,7 @@ from linkloom.plans import histories, histories_sql
 from linkloom.plans.catalog import Catalog
 from linkloom.plans.dumps_sql import TO_INTERACTIONS
 from tests import brute_force
-from tests.support import assert_matches_sql, edge_table, rows, run_sql
+from tests.support import assert_matches_sql, edge_table, physical_plan, rows, run_sql
 
 
 def evaluation(spark, lists):
@@ -232,6 +233,25 @@ def test_popular_lists_leave_out_an_editors_own_pages(spark):
     assert rows(found) == brute_force.popular_new_pages(own, range(1, 11), k=3)
 
 
+def test_own_pages_are_struck_off_without_shuffling_each_entry(spark, as_if_large):
+    train = small_table(spark, [(0, 0), (1, 1), (2, 1)], schemas.INTERACTIONS)
+    vectors = vector_table(spark, np.array([[1.0], [2.0], [-1.0]]))
+    popular = baselines.popular_new_pages(train, k=1)
+    nearest = vector_search.best_unseen_items(vectors, vectors, train, k=1)
+    assert rows(popular) == [(0, 1, 1), (1, 1, 0), (2, 1, 0)]
+    assert rows(nearest) == [(0, 1, 1, 2.0), (1, 1, 0, 2.0), (2, 1, 2, 1.0)]
+    for lists in (popular, nearest):
+        assert not re.search(r"hashpartitioning\(\S+, (page|item)_id", physical_plan(lists))
+
+
+def test_popular_lists_are_the_same_for_histories_too_long_to_gather(spark, monkeypatch):
+    monkeypatch.setattr(baselines, "_LONGEST_HISTORY", 2)
+    own = {1: set(range(9)), 2: {0, 5}, 3: {5, 7}, 4: {5}, 5: {9, 10}}
+    pairs = [(user, page) for user in own for page in own[user]]
+    found = baselines.popular_new_pages(small_table(spark, pairs, schemas.INTERACTIONS), k=3)
+    assert rows(found) == brute_force.popular_new_pages(own, range(11), k=3)
+
+
 def test_a_large_catalogue_may_be_searched_for_nobody(spark):
     items = vector_table(spark, np.eye(9))
     assert rows(vector_search.best_by_dot_product(items.limit(0), items, 2, region_size=3)) == []
