@@ -207,6 +207,24 @@ def test_vectors_without_a_score_take_no_part(spark, region_size):
     assert [row[:3] for row in rows(nearest)] == [(0, 1, 1), (1, 1, 0)]
 
 
+def test_a_larger_catalogue_is_not_cut_into_more_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "REGION_SIZE", 10)
+    monkeypatch.setattr(vector_search, "_FEWEST_TILE_QUERIES", 2)
+    monkeypatch.setattr(vector_search, "_USUAL_TILES", 4)
+    n_tiles = []
+
+    def counted(session, shapes, schema):
+        n_tiles.append(sum(n_rows * n_columns for _, n_rows, n_columns in shapes))
+        return small_table(session, shapes, schema)
+
+    monkeypatch.setattr(vector_search, "small_table", counted)
+    vectors = np.random.default_rng(9).normal(size=(1000, 8))
+    table = vector_table(spark, vectors)
+    _, scores = lists_of(vector_search.best_by_dot_product(table, table, 3), 3)
+    assert scores == pytest.approx(-np.sort(-vectors @ vectors.T)[:, :3])
+    assert 1 < max(n_tiles) <= 12
+
+
 def test_seen_items_make_room_for_others(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "_LONGEST_GATHERED", 35)
     draw = np.random.default_rng(6)
