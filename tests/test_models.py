@@ -92,6 +92,26 @@ def test_an_editor_and_a_page_with_a_third_of_the_pairs_get_sparks_own_model(spa
         np.testing.assert_allclose(*vectors, atol=1e-5)
 
 
+def test_fewer_page_blocks_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(training, "_MIN_BLOCK_PAIRS", 100)
+    solvers = []
+
+    def recorded(**options):
+        solvers.append(ALS(**options))
+        return solvers[-1]
+
+    monkeypatch.setattr(training, "ALS", recorded)
+    pairs = [divmod(cell, 80) for cell in random.Random(1).sample(range(8000), 1200)]
+    prepared = training.TrainingSet(small_table(spark, pairs, schemas.INTERACTIONS))
+    model = als.fit_als(prepared, rank=3, max_iter=3)
+    (solver,) = solvers
+    assert (solver.getNumUserBlocks(), solver.getNumItemBlocks()) == (12, 6)
+    fitted = solver.setNumItemBlocks(12).fit(prepared.ratings)
+    for ours, theirs in ((model.users, fitted.userFactors), (model.pages, fitted.itemFactors)):
+        vectors = (np.sort([row[1] for row in rows(side)], axis=0) for side in (ours, theirs))
+        np.testing.assert_allclose(*vectors, atol=1e-6)
+
+
 def test_a_model_of_nothing_recommends_nothing(spark):
     nothing = small_table(spark, [], schemas.INTERACTIONS)
     assert rows(als.recommend_pages(als.fit_als(nothing), nothing)) == []
