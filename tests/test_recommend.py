@@ -225,6 +225,17 @@ def test_a_larger_catalogue_is_not_cut_into_more_tiles(spark, monkeypatch):
     assert 1 < max(n_tiles) <= 12
 
 
+def test_floors_take_one_shuffle_of_the_first_lists(spark, as_if_large):
+    asking = [(1, 2, [0]), (2, 3, [0, 1]), (3, 3, [1]), (4, 1, [])]
+    lists = [(1, 0, [9.0, 7.0]), (2, 0, [8.0, 2.0]), (2, 1, [5.0, 4.0, 1.0]), (3, 1, [6.0])]
+    floored = vector_search._with_floors(
+        small_table(spark, asking, "query_id long, wanted long, homes array<long>"),
+        small_table(spark, lists, "query_id long, cell long, scores array<double>"),
+    )
+    assert not re.search(r"hashpartitioning\(\S+, cell", physical_plan(floored))
+    assert [row[-1] for row in rows(floored)] == [7.0, 4.0, -math.inf, -math.inf]
+
+
 def test_seen_items_make_room_for_others(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "_LONGEST_GATHERED", 35)
     draw = np.random.default_rng(6)
