@@ -51,14 +51,14 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return not re.search(rf"(?m)^[ :+-]*({_COSTLY_STEPS})", plan)
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether a stored table is within the session's broadcast limit.
+def is_broadcastable(rows: DataFrame, passes: int = 1) -> bool:
+    """Whether a stored table is within the session's broadcast limit, if sent ``passes`` times.
 
     Its rows are counted too, because any number of copies compresses to next to nothing.
     """
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimate <= settings.autoBroadcastJoinThreshold() and rows.count() <= _MAX_BROADCAST_ROWS
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimate * passes <= limit and rows.count() * passes <= _MAX_BROADCAST_ROWS
 
 
 def as_lookup(table: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ from linkloom.core.frames import small_table
 from linkloom.core.scratch import materialize
 from linkloom.functions.draws import DEFAULT_SEED
 
+# Every broadcast goes through the driver, so this many passes of a loop share the limit for one.
+LOOP_PASSES = 16
+
 _SAMPLE_BYTES_PER_TASK = 1 << 20
 _MIN_SAMPLE = 0.001
 # Salts are hashed to tasks, so it takes several small ones per task to come out even.
@@ -31,15 +34,18 @@ _SALT = "_salt"
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner", passes: int = 1
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)``, for ``rows`` in which some keys may be very frequent."""
-    if partitions.is_large(rows):
+    """``rows.join(lookup, keys, how)``, for ``rows`` in which some keys may be very frequent.
+
+    A loop says in about how many ``passes`` it makes such a join.
+    """
+    if partitions.is_large(rows, passes):
         lookup = _stored(lookup)
-        if partitions.is_broadcastable(lookup):
+        if partitions.is_broadcastable(lookup, passes):
             return rows.join(F.broadcast(lookup), keys, how)
         rows = _stored(rows)
-    return HotKeys(rows, keys).salted_join(rows, lookup, how)
+    return HotKeys(rows, keys, passes).salted_join(rows, lookup, how)
 
 
 def reusable(rows: DataFrame, cost: int = 1) -> DataFrame:
@@ -138,7 +144,7 @@ class RepeatedJoin(AbstractContextManager):
 
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
         self._rows = rows
-        self._hot = HotKeys(rows, keys)
+        self._hot = HotKeys(rows, keys, LOOP_PASSES)
         self._arranged: DataFrame | None = None
 
     def join(self, lookup: DataFrame) -> DataFrame:
@@ -146,7 +152,7 @@ class RepeatedJoin(AbstractContextManager):
         if not self._hot.can_occur:
             return self._rows.join(lookup, self._hot.keys)
         lookup = _stored(lookup)
-        if partitions.is_broadcastable(lookup):
+        if partitions.is_broadcastable(lookup, LOOP_PASSES):
             return self._rows.join(F.broadcast(lookup), self._hot.keys)
         return self.join_in_place(lookup)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.core.scratch import LoopState, materialize, materialize_counted
-from linkloom.core.skew import RepeatedJoin, reusable, skew_join
+from linkloom.core.skew import LOOP_PASSES, RepeatedJoin, reusable, skew_join
 from linkloom.functions.draws import DEFAULT_SEED, uniform
 from linkloom.operators.graph.degrees import Graph, both_ways, join_ends
 
@@ -97,7 +97,7 @@ class _Level:
     def _moved(self, members: DataFrame, links: RepeatedJoin, seed: int) -> DataFrame:
         """The members after one pass, with the ``gain`` that each one's best move promised."""
         totals = members.groupBy("community").agg(F.sum("strength").alias("total"))
-        placed = reusable(skew_join(members, totals, "community"))
+        placed = reusable(skew_join(members, totals, "community", passes=LOOP_PASSES), LOOP_PASSES)
         ties = links.join(placed.selectExpr("vertex_id AS dst", "community", "total"))
         shared = ["strength", "community", "total"]
         options = (

@@ -66,6 +66,16 @@ def test_a_repeated_join_shuffles_only_its_lookups(spark, as_if_large, skewed):
     assert "_salt" in above_cache and "Exchange" not in above_cache and "Sort [" not in above_cache
 
 
+def test_a_loop_broadcasts_only_lookups_that_are_small_over_all_passes(spark, skewed):
+    stored = materialize(skewed)
+    lookup = materialize(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    limits = {LARGE_INPUT_SETTING: "400000", "spark.sql.autoBroadcastJoinThreshold": "400000"}
+    with settings(spark, limits), RepeatedJoin(stored, "key") as repeated:
+        assert "SortMergeJoin" in physical_plan(repeated.join(lookup))
+        assert "SortMergeJoin" not in physical_plan(repeated.join(lookup.limit(10)))
+        assert rows(repeated.join(lookup)) == rows(stored.join(lookup, "key"))
+
+
 def test_sifting_keeps_every_match_and_few_other_rows(spark, as_if_large):
     many, few = spark.range(50_000), spark.range(0, 50_000, 100).selectExpr("int(id) AS id")
     kept = {key for (key,) in rows(many.where(might_match(many, few, ["id"])))}
