@@ -236,6 +236,22 @@ def test_floors_take_one_shuffle_of_the_first_lists(spark, as_if_large):
     assert [row[-1] for row in rows(floored)] == [7.0, 4.0, -math.inf, -math.inf]
 
 
+def test_a_cosine_query_visits_only_the_regions_around_it(spark, monkeypatch):
+    score_cells, n_visits = vector_search._score_cells, []
+
+    def counted(queries, items):
+        n_visits.append(queries.count())
+        return score_cells(queries, items)
+
+    monkeypatch.setattr(vector_search, "_score_cells", counted)
+    vectors = np.random.default_rng(10).normal(size=(12_000, 5)) * [8, 4, 2, 1, 1]
+    found = vector_search.nearest_by_cosine(vector_table(spark, vectors), 2, region_size=1000)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = -np.sort(-units[::20] @ units.T)[:, 1:3]
+    np.testing.assert_allclose(lists_of(found, 2)[1][::20], best, rtol=1e-12)
+    assert sum(n_visits) < 2.5 * len(vectors)
+
+
 def test_seen_items_make_room_for_others(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "_LONGEST_GATHERED", 35)
     draw = np.random.default_rng(6)
