@@ -28,6 +28,8 @@ LOOP_PASSES = 16
 
 _SAMPLE_BYTES_PER_TASK = 1 << 20
 _MIN_SAMPLE = 0.001
+# Each task reports to the driver in every step of a loop, so it gets at least this much input.
+_LOOP_TASK_BYTES = 8 << 20
 # Salts are hashed to tasks, so it takes several small ones per task to come out even.
 _SALTS_PER_SHARE = 4
 _SALT = "_salt"
@@ -114,9 +116,16 @@ class HotKeys:
         draw = f"xxhash64({', '.join(['spark_partition_id()', *scalars])})"
         return self._salted(rows, f"int(pmod({draw}, _salts))")
 
-    def merge(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join scattered rows to ``lookup``, whose rows are repeated for each of their salts."""
+    def merge(
+        self, scattered: DataFrame, lookup: DataFrame, how: str = "inner", tasks: int | None = None
+    ) -> DataFrame:
+        """Join scattered rows to ``lookup``, whose rows are repeated for each of their salts.
+
+        If the rows have been dealt to a number of ``tasks``, the lookup is sent to the same ones.
+        """
         copied = self._salted(lookup, "explode(sequence(0, _salts - 1))")
+        if tasks:
+            copied = copied.repartition(tasks, *self.salted_keys)
         return scattered.join(copied.hint("merge"), self.salted_keys, how).drop(_SALT)
 
     def _hash(self) -> Column:
@@ -161,11 +170,13 @@ class RepeatedJoin(AbstractContextManager):
         hot = self._hot
         if not hot.can_occur:
             return self._rows.join(lookup.hint("shuffle_hash"), hot.keys)
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        filled = partitions.input_bytes(self._rows) // _LOOP_TASK_BYTES
+        tasks = min(partitions.task_count(self._rows), max(cores, filled))
         if self._arranged is None:
-            tasks = partitions.task_count(self._rows)
             placed = hot.scattered(self._rows).repartition(tasks, *hot.salted_keys)
             self._arranged = placed.sortWithinPartitions(*hot.salted_keys).persist()
-        return hot.merge(self._arranged, lookup)
+        return hot.merge(self._arranged, lookup, tasks=tasks)
 
     def __exit__(self, *failure) -> None:
         if self._arranged is not None:

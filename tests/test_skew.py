@@ -76,6 +76,15 @@ def test_a_loop_broadcasts_only_lookups_that_are_small_over_all_passes(spark, sk
         assert rows(repeated.join(lookup)) == rows(stored.join(lookup, "key"))
 
 
+def test_the_steps_of_a_loop_are_not_cut_into_tiny_tasks(spark, as_if_large):
+    edges = materialize(spark.range(300_000).selectExpr("id AS key", "xxhash64(id) AS dst"))
+    lookup = spark.range(100).toDF("key").groupBy("key").count()
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        with RepeatedJoin(edges, "key") as repeated:
+            tasks = rows(repeated.join_in_place(lookup).select("count", F.spark_partition_id()))
+    assert len(tasks) == 100 and len(set(tasks)) == spark.sparkContext.defaultParallelism
+
+
 def test_sifting_keeps_every_match_and_few_other_rows(spark, as_if_large):
     many, few = spark.range(50_000), spark.range(0, 50_000, 100).selectExpr("int(id) AS id")
     kept = {key for (key,) in rows(many.where(might_match(many, few, ["id"])))}
