@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.core.partitions import as_lookup, spread
 from linkloom.core.scratch import materialize
 from linkloom.core.session import side_by_side
+from linkloom.core.sieve import might_match
 from linkloom.core.skew import HotKeys, RepeatedJoin, skew_join
 from linkloom.operators.graph.degrees import join_ends, simple_edges, vertex_degrees
 from linkloom.operators.graph.hubs import HUB_DEGREE, all_hubs
@@ -104,35 +105,52 @@ def _search(users: _End, pages: _End, pairs: DataFrame, n_links: int) -> DataFra
 
 
 class _End:
-    """One end of the search: where each ``origin`` gets to in at most one of ``steps``."""
+    """One end of the search: where each ``origin`` gets to in at most one of ``steps``.
+
+    ``near`` has a row for each way of getting there. Few repeat, so they are not worth merging.
+    """
 
     def __init__(self, origin: str, starts: DataFrame, steps: DataFrame):
         self.origin = origin
         self._steps = steps
-        self.near = materialize(self._widen(starts.withColumn("hops", F.lit(0))))
+        starts = starts.withColumn("hops", F.lit(0))
+        self.near = materialize(starts.unionByName(self._further(starts)))
 
     def costs(self) -> DataFrame:
-        """How many rows a walk of one link and of two would take for each origin."""
-        fan_out = skew_join(self.near, self._steps.groupBy("at").count(), "at", "left")
-        return fan_out.groupBy(self.origin).agg(
-            F.count("*").alias(f"{self.origin}_cost_1"),
-            F.expr("sum(1 + coalesce(count, 0))").alias(f"{self.origin}_cost_2"),
+        """At most how many rows a walk of one link and of two would take for each origin."""
+        degrees = self._steps.groupBy("at").count().toDF("next", "onward")
+        fan_out = (
+            skew_join(self._steps, degrees, "next", "left")
+            .groupBy("at")
+            .agg(F.count("*").alias("first"), F.sum("onward").alias("second"))
+        )
+        starts = skew_join(self.near.where("hops = 0"), fan_out, "at", "left")
+        return starts.groupBy(self.origin).agg(
+            F.expr("sum(1 + nvl(first, 0))").alias(f"{self.origin}_cost_1"),
+            F.expr("sum(nvl(second, 0))").alias(f"{self.origin}_cost_2"),
         )
 
     def meet(self, other: _End, pairs: DataFrame, n_links: int) -> DataFrame:
-        """Walk one or two links from the origins of ``pairs``, and look for ``other`` there."""
-        reached = self.near
+        """Walk one or two links from the origins of ``pairs``, and look for ``other`` there.
+
+        Two links are for pairs without a shorter path, so only paths of three are looked for.
+        """
+        reached, rests = self._near_for(pairs), other._near_for(pairs)
         if n_links == 2:
             origins = pairs.select(self.origin).distinct()
-            reached = self._widen(skew_join(reached, origins, self.origin, "left_semi"))
-        walks = skew_join(pairs, spread(reached, self.origin, "at"), self.origin)
-        rests = as_lookup(other.near.withColumnRenamed("hops", "rest"))
-        met = walks.join(rests, [other.origin, "at"])
+            onward = skew_join(reached.where("hops = 1"), origins, self.origin, "left_semi")
+            reached = spread(self._further(onward.distinct()), self.origin, "at").distinct()
+            rests = rests.where("hops = 1")
+        else:
+            reached = spread(reached, self.origin, "at").distinct()
+        walks = skew_join(pairs, reached, self.origin)
+        met = walks.join(as_lookup(rests.withColumnRenamed("hops", "rest")), [other.origin, "at"])
         return met.selectExpr("user_id", "page_id", "hops + rest AS hops")
 
-    def _widen(self, reached: DataFrame) -> DataFrame:
-        further = skew_join(reached, self._steps, "at").selectExpr(
+    def _near_for(self, pairs: DataFrame) -> DataFrame:
+        return self.near.where(might_match(self.near, pairs, [self.origin]))
+
+    def _further(self, reached: DataFrame) -> DataFrame:
+        return skew_join(reached, self._steps, "at").selectExpr(
             self.origin, "next AS at", "hops + 1 AS hops"
         )
-        both = reached.unionByName(further)
-        return both.groupBy(self.origin, "at").agg(F.min("hops").alias("hops"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkloom import schemas
 from linkloom.core.frames import small_table
 from linkloom.core.scratch import LoopState
-from linkloom.operators.graph import cleaning, components, degrees
+from linkloom.operators.graph import cleaning, components, degrees, distances
 from linkloom.operators.graph.distances import link_distances
 from linkloom.operators.graph.neighborhoods import sample_neighborhoods
 from linkloom.operators.graph.pagerank import pagerank
@@ -205,6 +205,24 @@ def test_link_distances_with_and_without_hub_masks(spark, hub_degree):
     assert rows(found) == [(*target, n if n <= 3 else None) for target, n in zip(targets, hops)]
 
 
+def test_a_search_moves_only_the_surroundings_of_its_own_pairs(spark, as_if_large, monkeypatch):
+    moved, spread = [], distances.spread
+
+    def counted(reached, *keys):
+        moved.append(reached.count())
+        return spread(reached, *keys)
+
+    monkeypatch.setattr(distances, "spread", counted)
+    ids = spark.range(2000)
+    users, pages = (
+        distances._End(key, ids.selectExpr(f"id {key}", "id at"), ids.selectExpr("id at", step))
+        for key, step in (("user_id", "id + 1 AS next"), ("page_id", "id - 1 AS next"))
+    )
+    pairs = small_table(spark, [(5, 7), (9, 20)], schemas.INTERACTIONS)
+    assert rows(users.meet(pages, pairs, 1)) == [(5, 7, 2)]
+    assert max(moved) < 400
+
+
 def test_labels_spread_in_waves(spark, odd_dir):
     edges = run_sql(odd_dir, f"SELECT src, dst FROM ({RESOLVE_LINKS})")
     expected = brute_force.spread_labels(edges, run_sql(odd_dir, ARTICLE_PROJECTS))
