@@ -12,6 +12,7 @@ from pyspark.ml.evaluation import RankingEvaluator
 from pyspark.sql import functions as F
 
 from linkloom import schemas
+from linkloom.core import partitions
 from linkloom.core.frames import small_table
 from linkloom.operators.recommend import baselines, coediting, metrics, vector_search
 from linkloom.operators.recommend.interactions import split_interactions
@@ -128,6 +129,19 @@ def test_link_recommendations_are_exact_when_hubs_vote_by_mask(spark):
     assert rows(found) == expected
 
 
+def test_a_task_tallies_a_bounded_number_of_link_votes(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(partitions, "_ROWS_PER_TASK", 300)
+    train = spark.range(1000).selectExpr("id AS user_id", "id % 10 AS page_id")
+    edges = edge_table(spark, [(page, 10 + n) for page in range(10) for n in range(9)])
+    found = baselines.link_neighbor_recommendations(train, edges)
+    listed = rows(found.select("*", F.spark_partition_id()))
+    expected = [(user, n + 1, 10 + n, 1) for user in range(1000) for n in range(9)]
+    assert [row[:4] for row in listed] == expected
+    assert max(Counter(row[4] for row in listed).values()) < 600
+    monkeypatch.setattr(baselines, "_LONGEST_HISTORY", 0)
+    assert rows(baselines.link_neighbor_recommendations(train, edges)) == expected
+
+
 def test_coediting_is_exact_when_popular_pages_are_split(spark, odd_dir):
     found = coediting.coedited_articles(Catalog(spark, odd_dir).interactions(), block_work=200)
     assert_matches_sql(found, odd_dir, histories_sql.COEDITED_ARTICLES)
