@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.core.scratch import LoopState, materialize
-from linkloom.core.skew import RepeatedJoin, reusable, skew_join
+from linkloom.core.skew import LOOP_PASSES, RepeatedJoin, reusable, skew_join
 from linkloom.functions.draws import DEFAULT_SEED, seeded_hash
 from linkloom.operators.graph.chains import follow_chains
 from linkloom.operators.graph.degrees import join_ends, undirected_pairs, vertices_of
@@ -128,7 +128,8 @@ def _first_in_reach(edges: DataFrame, seed: int) -> DataFrame:
             senders = state.rows.withColumnRenamed("vertex_id", "sender")
             shortcuts = state.rows.selectExpr("forward", "label AS sender", "vertex_id")
             from_neighbors = listeners.join(senders.where("is_new"))
-            heard = from_neighbors.union(skew_join(shortcuts, senders, ["forward", "sender"]))
+            from_labels = skew_join(shortcuts, senders, ["forward", "sender"], passes=LOOP_PASSES)
+            heard = from_neighbors.union(from_labels)
             held = state.rows.withColumn("held", F.col("label"))
             state.advance(first_offers(held.unionByName(heard, allowMissingColumns=True)))
     return state.rows.groupBy("vertex_id").agg(

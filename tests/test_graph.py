@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom import schemas
 from linkloom.core.frames import small_table
+from linkloom.core.partitions import LARGE_INPUT_SETTING
 from linkloom.core.scratch import LoopState
 from linkloom.operators.graph import cleaning, components, degrees, distances
 from linkloom.operators.graph.distances import link_distances
@@ -20,7 +21,7 @@ from linkloom.plans.graph_sql import VERTEX_DEGREES
 from linkloom.plans.links_sql import RESOLVE_LINKS
 from linkloom.plans.projects_sql import ARTICLE_PROJECTS
 from tests import brute_force
-from tests.support import edge_table, rows, run_sql, settings
+from tests.support import edge_table, physical_plan, rows, run_sql, settings
 
 SMALL = [(1, 2), (1, 2), (1, 3), (2, 1), (3, 1), (3, 4), (5, 1), (5, 6), (6, 4), (7, 7)]
 
@@ -128,6 +129,21 @@ def test_a_long_ring_is_one_strong_component_after_few_passes(spark, passes):
     assert len(passes) < 40
 
 
+def test_the_search_for_cycles_does_not_broadcast_its_labels_in_every_pass(spark, monkeypatch):
+    plans, advance = [], LoopState.advance
+
+    def recording(state, table):
+        plans.append(physical_plan(table))
+        advance(state, table)
+
+    monkeypatch.setattr(LoopState, "advance", recording)
+    edges = edge_table(spark, [(src, dst) for src in range(4) for dst in range(4)])
+    limits = {LARGE_INPUT_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "5000"}
+    with settings(spark, limits):
+        assert rows(components.strong_components(edges)) == [(vertex, 0, 4) for vertex in range(4)]
+    assert plans and not any("BroadcastHashJoin [forward" in plan for plan in plans)
+
+
 def test_every_pagerank_is_within_the_tolerance(spark, odd_dir, odd_edges):
     scores = dict(rows(graph.article_pagerank(spark, odd_dir)))
     assert scores == pytest.approx(brute_force.pagerank(odd_edges), rel=0.001)
