@@ -49,10 +49,14 @@ def coedited_articles(
     )
     deliveries = (
         skew_join(pairs, pages, "page_id")
+        .select("user_id", "page_id", "n_parts")
+        .repartition("user_id")
+        .groupBy("user_id", block.alias("block"))
+        .agg(F.collect_list("page_id").alias("own"))
         .groupBy("user_id")
-        .agg(F.collect_list(F.struct("page_id", block.alias("block"))).alias("list"))
-        .selectExpr("list.page_id AS pages", "list.block AS blocks")
-        .withColumn("block", F.explode(F.array_distinct("blocks")))
+        .agg(F.collect_list(F.struct("block", "own")).alias("parts"))
+        .selectExpr("sort_array(flatten(parts.own)) AS pages", "parts")
+        .select("pages", F.inline("parts"))
     )
     tallies = (
         spread(deliveries, "block")

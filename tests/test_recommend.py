@@ -147,6 +147,22 @@ def test_coediting_is_exact_when_popular_pages_are_split(spark, odd_dir):
     assert_matches_sql(found, odd_dir, histories_sql.COEDITED_ARTICLES)
 
 
+def test_a_block_receives_a_list_with_only_its_own_pages_named_again(spark, monkeypatch):
+    sent, spread = [], coediting.spread
+
+    def recording(deliveries, *keys):
+        sent.extend(rows(deliveries))
+        return spread(deliveries, *keys)
+
+    monkeypatch.setattr(coediting, "spread", recording)
+    pairs = [(user, page) for user in range(3) for page in range(40)]
+    table = small_table(spark, pairs, schemas.INTERACTIONS)
+    found = coediting.coedited_articles(table, top=1, block_work=500)
+    assert rows(found) == [(page, 1, int(page == 0), 3, 1.0) for page in range(40)]
+    n_values = sum(len(value) for row in sent for value in row if isinstance(value, list))
+    assert n_values == 40 * len(sent) + len(pairs)
+
+
 def test_similar_editors_are_found_where_no_page_is_rare(spark):
     draw = np.random.default_rng(8)
     edited = np.argsort(draw.random((2500, 50))) < 12
