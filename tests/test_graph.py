@@ -168,6 +168,13 @@ def test_samples_are_near_and_do_not_depend_on_line_order(spark, odd_dir, odd_ed
     assert rows(sample_neighborhoods(edge_table(spark, odd_edges[::-1]).repartition(3))) == samples
 
 
+def test_the_first_step_of_a_walk_moves_no_walker(spark, as_if_large):
+    samples = sample_neighborhoods(edge_table(spark, [*SMALL, *[(1, 5)] * 40]), hops=1)
+    assert "Exchange" not in physical_plan(samples)
+    slots = [(vertex, slot) for vertex in range(1, 8) for slot in range(50)]
+    assert [row[:2] for row in rows(samples)] == slots
+
+
 def test_neighborhood_sizes_are_close_and_never_fall(spark, medium_dir):
     adjacent = brute_force.neighbors(run_sql(medium_dir, EDGES))
     reach = [
