@@ -66,8 +66,10 @@ def suggest_articles(
         offered=titles,
     )
     table = suggestions_table(spark, output)
-    titled = skew_join(lists, titles, "page_id")
-    table.replace(titled.withColumn("source", F.expr("if(score IS NULL, 'popular', 'graph')")))
+    # The join may store the lists, whose scores would take up more room than all the rest.
+    source = "if(score IS NULL, 'popular', 'graph') AS source"
+    entries = lists.selectExpr("user_id", "pos", "page_id", source)
+    table.replace(skew_join(entries, titles, "page_id"))
     log_table("editors per source", table.read().where("pos = 1").groupBy("source").count())
     return table.read()
 

@@ -10,7 +10,7 @@ import pytest
 from linkloom import cli, schemas
 from linkloom.core.frames import small_table
 from linkloom.core.reports import preview
-from linkloom.jobs import dataset, editor_histories
+from linkloom.jobs import dataset, editor_histories, suggestions
 from linkloom.jobs.incremental import StoredGraph, StoredHistories
 from linkloom.jobs.staging import REJECTS, stage_dumps, staged_table
 from linkloom.jobs.suggestions import suggestions_table
@@ -21,7 +21,16 @@ from linkloom.storage.compact_graph import CompactGraph
 from linkloom.streaming.editors import LiveHistories
 from tests import brute_force
 from tests.support import (
-    at, column, edge_table, revision, rows, run_sql, write_lines, written_lines
+    LARGE_INPUT_PLANS,
+    at,
+    column,
+    edge_table,
+    revision,
+    rows,
+    run_sql,
+    settings,
+    write_lines,
+    written_lines,
 )
 
 # A made-up wiki, with one deliberately cut line in its link dump.
@@ -267,6 +276,23 @@ def test_suggestions_are_replaced_and_only_changed_stages_redone(spark, run, tmp
     assert versions == {"model": 1, "editors": 2}
 
 
+def test_suggestions_are_not_stored_with_scores_to_get_their_titles(
+    spark, run, tmp_path, monkeypatch, stored_tables
+):
+    join = suggestions.skew_join
+
+    def join_as_if_large(*arguments):
+        with settings(spark, LARGE_INPUT_PLANS):
+            return join(*arguments)
+
+    monkeypatch.setattr(suggestions, "skew_join", join_as_if_large)
+    write_lines(tmp_path / "h.xml", FILES["history.xml"][:1])
+    run(f"suggest-articles {GRAPH_DUMPS} --history @h.xml --output @out")
+    assert stored_tables[-1].columns == ["user_id", "pos", "page_id", "source"]
+    stored = suggestions_table(spark, str(tmp_path / "out")).read()
+    assert rows(stored) == [(5, 1, 2, "B_b", "graph")]
+
+
 def test_a_page_that_becomes_a_redirect_moves_its_links_in_the_stored_graph(spark, tmp_path):
     links = small_table(spark, [(1, 0, "B", 0), (1, 0, "C", 0), (3, 0, "B", 0)], schemas.PAGE_LINKS)
     redirects = small_table(spark, [(2, 0, "C")], schemas.REDIRECTS)
