@@ -330,3 +330,21 @@ def test_popular_lists_are_the_same_for_histories_too_long_to_gather(spark, monk
 def test_a_large_catalogue_may_be_searched_for_nobody(spark):
     items = vector_table(spark, np.eye(9))
     assert rows(vector_search.best_by_dot_product(items.limit(0), items, 2, region_size=3)) == []
+
+
+def test_only_lists_from_several_tiles_are_moved_to_be_merged(spark, as_if_large, monkeypatch):
+    by_query, moved = vector_search._by_query, set()
+
+    def recording(found):
+        moved.update(query for (query,) in rows(found.rows.select("query_id")))
+        return by_query(found)
+
+    monkeypatch.setattr(vector_search, "_by_query", recording)
+    draw, schema = np.random.default_rng(4), "id long, vector array<double>"
+    queries, items = draw.normal(size=(200, 3)), draw.normal(size=(300, 3)).repeat(2, axis=0)
+    tables = (small_table(spark, list(enumerate(m.tolist())), schema) for m in (queries, items))
+    listed = rows(vector_search.best_by_dot_product(*tables, k=4, region_size=150))
+    scores = (queries[:, None] * items).sum(axis=2)
+    best = np.argsort(-scores, kind="stable")[:, :4]
+    assert [row[:3] for row in listed] == [(q, n + 1, i) for (q, n), i in np.ndenumerate(best)]
+    assert len(moved) < len(queries) / 2
