@@ -142,6 +142,19 @@ def test_a_task_tallies_a_bounded_number_of_link_votes(spark, as_if_large, monke
     assert rows(baselines.link_neighbor_recommendations(train, edges)) == expected
 
 
+def test_link_votes_stay_spread_with_many_hubs_and_a_long_history(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(partitions, "_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(baselines, "_LONGEST_HISTORY", 2)
+    # Only the first 64 pages fit into the mask, so all links of the others are followed.
+    edges = edge_table(spark, [(page, 100 + n) for page in range(70) for n in range(40)])
+    pairs = [(user, page) for user in range(600) for page in (user % 64, 64 + user % 6)]
+    train = small_table(spark, [*pairs, (0, 69)], schemas.INTERACTIONS)
+    found = baselines.link_neighbor_recommendations(train, edges, k=1, hub_degree=2)
+    listed = rows(found.select("*", F.spark_partition_id()))
+    assert [row[:4] for row in listed] == [(user, 1, 100, 2 + (user == 0)) for user in range(600)]
+    assert max(Counter(row[4] for row in listed).values()) * 40 < 2 * 1000
+
+
 def test_coediting_is_exact_when_popular_pages_are_split(spark, odd_dir):
     found = coediting.coedited_articles(Catalog(spark, odd_dir).interactions(), block_work=200)
     assert_matches_sql(found, odd_dir, histories_sql.COEDITED_ARTICLES)
